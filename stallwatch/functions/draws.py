@@ -38,11 +38,15 @@ class Draws:
         """One of 0 to `count` - 1."""
         return F.pmod(self.bits(purpose), F.lit(count))
 
+    def index(self, purpose: str, count: Column | int) -> Column:
+        """Like `integer`, as the 32-bit number that array and date functions take."""
+        return self.integer(purpose, count).cast("int")
+
     def element(self, purpose: str, options: Column) -> Column:
         """One element of an array column."""
-        return F.get(options, self.integer(purpose, F.size(options)).cast("int"))
+        return F.get(options, self.index(purpose, F.size(options)))
 
-    def weighted(self, purpose: str, weights: Mapping[str, float]) -> Column:
+    def weighted(self, purpose: str, weights: Mapping[str, float] | Mapping[int, float]) -> Column:
         """One key of `weights`, with a chance in proportion to its weight."""
         limits = list(accumulate(weights.values()))
         draw = self.uniform(purpose, 0.0, limits[-1])
@@ -53,9 +57,14 @@ class Draws:
         radius = F.sqrt(F.log(1 - self.uniform(f"{purpose} radius")) * -2)
         return radius * F.cos(self.uniform(f"{purpose} angle", 0.0, math.tau)) * deviation + mean
 
-    def poisson(self, purpose: str, mean: Column | float) -> Column:
+    def capped_poisson(self, purpose: str, mean: float, cap: int) -> Column:
+        """A Poisson count with a fixed mean, where anything above `cap` becomes `cap`."""
+        chances = {count: math.exp(-mean) * mean**count / math.factorial(count) for count in range(cap)}
+        return self.weighted(purpose, {**chances, cap: 1 - sum(chances.values())})
+
+    def poisson(self, purpose: str, mean: Column) -> Column:
         """A Poisson count: how many terms of the distribution it takes to use up one uniform draw."""
-        mean = F.lit(mean).cast("double")
+        mean = mean.cast("double")
 
         def spend(state: Column, count: Column) -> Column:
             left = state["left"] - state["term"]

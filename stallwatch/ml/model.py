@@ -20,7 +20,7 @@ from stallwatch.sources.folders import Journal
 from stallwatch.workspace import checkpoint
 
 # Starting a task costs about as much as passing over this many rows.
-_ROWS_PER_TASK_START = 2_000
+_ROWS_PER_TASK_START = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -118,7 +118,7 @@ class TrainingSet:
             train = with_synthetic_rows(train, synthetic_rows(train, counts, len(inputs.names), missing, seed=seed))
             counts = ClassCounts(counts.majority, counts.majority)
         size = counts.churned + counts.active
-        tasks = max(2, math.isqrt(size // _ROWS_PER_TASK_START), math.ceil(size / _MAX_ROWS_PER_TASK))
+        tasks = max(1, math.isqrt(size // _ROWS_PER_TASK_START), math.ceil(size / _MAX_ROWS_PER_TASK))
         identity = [column for column in ("seller_id", "synthetic_id") if column in train.columns]
         laid_out = train.repartition(tasks, *identity).sortWithinPartitions(*identity)
         return cls(inputs, checkpoint(laid_out.select("label", "inputs")), counts)

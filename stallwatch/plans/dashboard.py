@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from stallwatch.operators import features, portfolio, reports, scoring
 from stallwatch.operators.features import DEFAULT_CUTOFF
 from stallwatch.operators.portfolio import ReportTables
-from stallwatch.operators.reshape import money_as_double, union_all
+from stallwatch.operators.reshape import literal_table, money_as_double, union_all
 from stallwatch.operators.selections import select_sellers
 from stallwatch.plans.scoring import decline_scores
 from stallwatch.sources.outputs import Outputs
-from stallwatch.sources.tables import read_marketplace, read_table, read_tables
+from stallwatch.sources.tables import has_table, read_marketplace, read_table, read_tables
 from stallwatch.workspace import concurrently, staged
 
 Names = Sequence[str]
@@ -71,7 +71,11 @@ def dashboard_refresh(
 
 
 def _filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "dashboard_filters")
+    """The saved filters, or a single one that selects everybody if none have been saved."""
+    if has_table(spark, data_dir, "dashboard_filters"):
+        return read_table(spark, data_dir, "dashboard_filters")
+    anything = F.lit(None).cast("array<string>")
+    return literal_table(spark, [{"filter_id": F.lit(1).cast("long"), "categories": anything, "risk_tiers": anything}])
 
 
 def _selected(spark: SparkSession, data_dir: str, categories: Names, risk_tiers: Names) -> DataFrame:

@@ -1,0 +1,44 @@
+"""Jobs that make synthetic data: a whole marketplace, or new activity for an existing one."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stallwatch.functions.draws import SEED
+from stallwatch.operators.audits import profile
+from stallwatch.sources import synthetic
+from stallwatch.sources.csv_files import write_csv
+from stallwatch.sources.outputs import Outputs
+from stallwatch.sources.schemas import FEED_SCHEMAS
+from stallwatch.sources.tables import CSV_NAMES, Marketplace, read_marketplace, read_table, read_tables
+
+
+def generate_marketplace(
+    spark: SparkSession, output_dir: str, seller_count: int = 500, seed: int = SEED, as_csv: bool = False
+) -> DataFrame:
+    """Write a synthetic marketplace that can serve as `data_dir`; returns its profile."""
+    outputs = Outputs(spark, output_dir)
+    sellers = synthetic.generate_sellers(spark, seller_count, seed)
+    orders = synthetic.generate_orders(sellers, seed)
+    returns = synthetic.generate_returns(orders, sellers, seed)
+    for name, table in Marketplace(sellers, orders, returns, synthetic.generate_listings(sellers, seed)).by_name().items():
+        if as_csv:
+            write_csv(table.select(*FEED_SCHEMAS[name].names), outputs.path(CSV_NAMES[name]))
+        else:
+            outputs.write_parquet(name, table)
+    return profile(read_marketplace(spark, output_dir))
+
+
+def generate_orders(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Make an order log for the real seller master, to load-test the jobs without real revenue figures."""
+    return synthetic.generate_orders(read_table(spark, data_dir, "sellers"), seed)
+
+
+def generate_returns(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Make a return log with a known churn signal for the real orders."""
+    return synthetic.generate_returns(*read_tables(spark, data_dir, "seller_orders", "sellers"), seed)
+
+
+def generate_listings(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Make a catalogue for the real seller master, to load-test the jobs without real prices."""
+    return synthetic.generate_listings(read_table(spark, data_dir, "sellers"), seed)

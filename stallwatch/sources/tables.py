@@ -40,17 +40,16 @@ class Marketplace(NamedTuple):
             table.createOrReplaceTempView(name)
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies as a Parquet file or folder."""
-    return posixpath.join(data_dir, f"{name}.parquet")
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether `<name>.parquet` is there, as a file or a folder."""
+    return Folder(spark, data_dir).has(f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema: from Parquet, or from its CSV export if there is only that."""
-    folder = Folder(spark, data_dir)
-    if name in CSV_NAMES and folder.has(CSV_NAMES[name]) and not folder.has(f"{name}.parquet"):
+    if name in CSV_NAMES and not has_table(spark, data_dir, name) and Folder(spark, data_dir).has(CSV_NAMES[name]):
         return read_csv(spark, posixpath.join(data_dir, CSV_NAMES[name]), FEED_SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

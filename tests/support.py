@@ -6,10 +6,13 @@ import csv
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +20,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from stallwatch.sources.folders import Journal
 from stallwatch.sources.schemas import SCHEMAS
 
 _PARSERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, "decimal": Decimal}
@@ -101,3 +105,26 @@ def csv_records(folder: Path) -> list[dict[str, str]]:
         with path.open(newline="", encoding="utf-8") as stream:
             records.extend(csv.DictReader(stream, strict=True))
     return records
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop_before_commit(number: int) -> AbstractContextManager[Any]:
+    """Within the block, a job stops when it has written the files of its `number`th commit but not its entry."""
+    commits, add = count(1), Journal.add
+
+    def add_or_stop(journal: Journal, entry: dict[str, Any]) -> None:
+        if next(commits) == number:
+            raise Stopped
+        add(journal, entry)
+
+    return patch.object(Journal, "add", add_or_stop)
+
+
+def pairwise_auc(labelled_scores: Iterable[Sequence[float]]) -> float:
+    """The ROC area by its definition, over all pairs of a churned and an active seller."""
+    pairs = list(labelled_scores)
+    churned, active = ([score for label, score in pairs if label == wanted] for wanted in (1, 0))
+    return sum((left > right) + (left == right) / 2 for left in churned for right in active) / len(churned) / len(active)

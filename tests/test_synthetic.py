@@ -1,0 +1,71 @@
+"""Generated tables have sound keys, the intended distributions and the planted churn signal."""
+
+from __future__ import annotations
+
+import pytest
+
+from stallwatch.plans import generate
+from stallwatch.sources import synthetic
+from stallwatch.sources.schemas import SCHEMAS
+from tests.support import connect
+
+
+@pytest.fixture(scope="module")
+def ask(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("generated"))
+    generate.generate_marketplace(spark, folder, seller_count=1000)
+    with connect(folder) as connection:
+        yield lambda sql: connection.execute(sql).fetchall()
+
+
+def test_ids_are_unique_and_links_hold(ask):
+    for name in ("sellers", "seller_orders", "order_returns", "product_listings"):
+        assert ask(f"SELECT count(*) = count(DISTINCT {SCHEMAS[name].names[0]}) FROM {name}") == [(True,)]
+    assert ask("SELECT count(*) FROM sellers ANTI JOIN product_listings USING (seller_id)") == [(0,)]
+    assert ask(
+        "SELECT bool_and(coalesce(return_date - order_date BETWEEN 1 AND 30, false)) "
+        "FROM order_returns LEFT JOIN seller_orders USING (order_id, seller_id)"
+    ) == [(True,)]
+
+
+def test_sizes_and_shares(ask):
+    shares = dict(ask("SELECT category, count(*) / 1000 FROM sellers GROUP BY 1"))
+    assert shares == pytest.approx({name: kind.seller_share for name, kind in synthetic.CATEGORIES.items()}, abs=0.05)
+    reasons = dict(ask("SELECT return_reason, count(*) / sum(count(*)) OVER () FROM order_returns GROUP BY 1"))
+    assert reasons == pytest.approx(synthetic.REASON_SHARES, abs=0.01)
+    assert ask("SELECT count(*) / 1000, avg(num_items) FROM seller_orders")[0] == pytest.approx((560, 2.4), rel=0.07)
+    prices = ask("SELECT min(competitor_price / listed_price), max(competitor_price / listed_price) FROM product_listings")
+    assert prices[0] == pytest.approx((0.85, 1.15), abs=1e-3)
+
+
+def test_leavers_get_more_returns_and_fade_out(ask):
+    rates = ask(
+        "SELECT is_active, count(return_id) / count(*) FROM seller_orders o JOIN sellers USING (seller_id) "
+        "LEFT JOIN order_returns USING (order_id) WHERE o.category = 'Footwear' GROUP BY 1"
+    )
+    assert dict(rates) == pytest.approx({1: 0.15, 0: 0.24}, abs=0.015)
+    june_to_december = ask(
+        "SELECT is_active, count(*) FILTER (order_date >= '2024-06-01') / count(*) FILTER (month(order_date) = 12) "
+        "FROM seller_orders JOIN sellers USING (seller_id) GROUP BY 1"
+    )
+    assert dict(june_to_december) == pytest.approx({1: 1.05 / 1.10, 0: 0.03}, abs=0.03)
+
+
+def test_partitioning_changes_no_row(spark):
+    sellers = synthetic.generate_sellers(spark, 10)
+    for derive in (synthetic.generate_orders, synthetic.generate_listings):
+        assert set(derive(sellers.coalesce(1)).collect()) == set(derive(sellers.repartition(7)).collect())
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (generate.generate_orders, "seller_orders"),
+        (generate.generate_returns, "order_returns"),
+        (generate.generate_listings, "product_listings"),
+    ],
+)
+def test_activity_can_be_generated_for_untidy_sellers(spark, awkward, job, name):
+    generated = job(spark, awkward)
+    assert generated.schema.simpleString() == SCHEMAS[name].simpleString()
+    assert generated.collect()
