@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,17 +65,16 @@ def rounded_mean(money_sum: Column | str, count: Column | str) -> Column:
     return rounded_ratio(cents(money_sum), _column(count) * 100, 2)
 
 
-def trend_slope(period: Column, value: Column | str, periods: int) -> Column:
-    """Aggregate: the least-squares slope of the per-period sums of `value` over periods 0 to `periods` - 1.
+def trend_slope(series: Sequence[Column | str]) -> Column:
+    """The least-squares slope per step of evenly spaced values, oldest first; 0 for fewer than two.
 
-    With evenly spaced periods the slope is a weighted sum of the rows, so it needs no pivot and a period
-    without rows counts as 0. Rows outside the periods are ignored.
+    The weights are whole numbers, so the sign of a slope of decimals or counts is exact.
     """
-    if periods < 2:
+    steps = len(series)
+    if steps < 2:
         return F.lit(0.0)
-    weight = (period * 2 - (periods - 1)).cast("short")
-    weighted = total(weight * _column(value), period.between(0, periods - 1))
-    return weighted.cast("double") / (periods * (periods**2 - 1) // 6)
+    weighted = sum(_column(value) * (2 * step - (steps - 1)) for step, value in enumerate(series))
+    return weighted.cast("double") / (steps * (steps**2 - 1) // 6)
 
 
 def clip(value: Column, low: float, high: float) -> Column:

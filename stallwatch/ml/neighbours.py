@@ -20,6 +20,7 @@ BOX_SIZE = 512
 
 # A box is cut at the quartiles of its widest dimension. Its path lists the part taken at every level.
 _CUTS = [0.25, 0.5, 0.75]
+_PRUNING_AXES = 24
 _VISITS_PER_GROUP = 16_384
 _ROUNDING_MARGIN = 1 + 1e-9
 
@@ -41,7 +42,7 @@ def nearest_neighbours(
     seekers = placed.where(F.col("copy") == 1)
 
     found = _search(seekers, placed, ["box"], width, wanted)
-    if levels:
+    if len(levels) > 1:
         found = checkpoint(found)
         visits = _boxes_within_reach(seekers, found, levels, wanted, tolerance)
         found = found.unionByName(_search_visited(visits, placed, width, wanted))
@@ -82,7 +83,7 @@ def _cut_into_boxes(points: DataFrame, width: int, box_size: int) -> tuple[DataF
         levels.append(staged(placed.groupBy("box").agg(*measures)))
         crowded = levels[-1].where(F.col("points") > box_size)
         if crowded.isEmpty():
-            return placed, levels[1:]
+            return placed, levels
         axes = crowded.select(
             "box", F.array_position(sides, F.array_max(sides)).cast("int").alias("axis"), _length(sides).alias("diagonal")
         )
@@ -94,6 +95,12 @@ def _cut_into_boxes(points: DataFrame, width: int, box_size: int) -> tuple[DataF
         )
 
 
+def _widest_axes(whole_space: DataFrame) -> list[int]:
+    """The axes that boxes are ruled out by. Leaving an axis out can only add visits, never lose one."""
+    box = whole_space.first()
+    return np.argsort(np.subtract(box.low, box.high))[:_PRUNING_AXES].tolist()
+
+
 def _boxes_within_reach(
     seekers: DataFrame, found_at_home: DataFrame, levels: list[DataFrame], wanted: int, tolerance: float
 ) -> DataFrame:
@@ -103,12 +110,14 @@ def _boxes_within_reach(
     visits = seekers.join(farthest, "seller_id").select(
         "seller_id", "inputs", radius.alias("radius"), F.col("box").alias("home"), F.substring("box", 1, 0).alias("box")
     )
-    gaps = F.transform("inputs", lambda value, at: F.greatest(F.col("low")[at] - value, value - F.col("high")[at], F.lit(0.0)))
-    for depth, boxes in enumerate(levels):
+    inputs, low, high = F.col("inputs"), F.col("low"), F.col("high")
+    gaps = (F.greatest(low[axis] - inputs[axis], inputs[axis] - high[axis], F.lit(0.0)) for axis in _widest_axes(levels[0]))
+    distance_to_box = F.sqrt(sum(gap**2 for gap in gaps))
+    for depth, boxes in enumerate(levels[1:]):
         visits = (
             visits.withColumnRenamed("box", "parent")
             .join(boxes.withColumn("parent", F.substring("box", 1, depth)), "parent")
-            .where(_length(gaps) <= F.col("radius"))
+            .where(distance_to_box <= F.col("radius"))
             .select(*visits.columns)
         )
     return visits.where(F.col("box") != F.col("home"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +40,17 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["listing_id"], VERSION)
 
 
+def apply_changes(versions: DataFrame, changes: DataFrame) -> DataFrame:
+    """`latest_versions` of both, where `versions` has one row per listing already and so needs no ranking."""
+    details = [*VERSION, *(column for column in versions.columns if column not in (*VERSION, "listing_id"))]
+    return (
+        versions.select("listing_id", F.struct(*details).alias("stored"))
+        .join(latest_versions(changes).select("listing_id", F.struct(*details).alias("changed")), "listing_id", "full")
+        .select("listing_id", F.greatest("stored", "changed").alias("winner"))
+        .select("listing_id", "winner.*")
+    )
+
+
 def live(versions: DataFrame) -> DataFrame:
     """The versions in which the listing exists."""
     return versions.where(F.col("change_type") == UPSERT)
@@ -52,14 +63,15 @@ def daily_price_gaps(listings: DataFrame, changes: DataFrame, first_day: date, l
     the spans are spread over their days, so the catalogue is handled once and not once a day.
     """
     changed_on = F.col("changed_at").cast("date")
-    versions = snapshot_versions(listings).unionByName(known_changes(changes).where(changed_on <= last_day))
-    dated = versions.withColumn("valid_from", F.greatest(changed_on, F.lit(first_day)))
-    # At most one version per day is left, which bounds the window below.
+    valid_from = F.greatest(changed_on, F.lit(first_day))
+    dated = known_changes(changes).where(changed_on <= last_day).withColumn("valid_from", valid_from)
+    # At most one change per day is left, which bounds the window below.
     closing = latest_per_key(dated, ["listing_id", "valid_from"], VERSION)
-    next_version = F.lead("valid_from").over(Window.partitionBy("listing_id").orderBy("valid_from"))
+    versions = snapshot_versions(listings).withColumn("valid_from", valid_from).unionByName(closing)
+    superseded_on = F.lead("valid_from").over(Window.partitionBy("listing_id").orderBy(F.asc_nulls_first("changed_at")))
     spans = (
-        live(closing.withColumn("valid_to", F.date_sub(F.coalesce(next_version, F.lit(last_day + timedelta(1))), 1)))
-        .where(F.col("category").isNotNull())
+        live(versions.withColumn("valid_to", F.coalesce(F.date_sub(superseded_on, 1), F.lit(last_day))))
+        .where(F.col("category").isNotNull() & (F.col("valid_from") <= F.col("valid_to")))
         .groupBy("category", "valid_from", "valid_to")
         .agg(*price_sums())
     )

@@ -12,18 +12,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.functions.dates import (
-    Day,
-    date_column,
-    in_last_months,
-    in_month,
-    in_trailing_days,
-    month_start,
-    months_apart,
-)
-from stallwatch.functions.numbers import percent, ratio, total, trend_slope
+from stallwatch.functions.dates import Day, date_column, in_last_months, in_trailing_days, month_start, months_apart
+from stallwatch.functions.numbers import percent, ratio, trend_slope
 from stallwatch.functions.prices import is_above_competitor, listing_gap_pct
-from stallwatch.operators.reshape import add_up
+from stallwatch.operators.reshape import add_up, conditional_sums
 from stallwatch.sources.schemas import ACCOUNT_TIERS, MONEY, QUALITY_ISSUE
 from stallwatch.sources.tables import Marketplace
 
@@ -87,63 +79,72 @@ def _is_visible(as_of: Day) -> Column:
     return in_last_months("day", as_of, TREND_MONTHS) & ((F.col("order_rows") > 0) | in_trailing_days("day", as_of, 90))
 
 
-def _quarter_sums(as_of: Day) -> dict[str, Column]:
+def _quarter_sums(as_of: Day) -> dict[str, tuple[str, Column]]:
     return {
-        "gmv_30d": total("gmv", in_trailing_days("day", as_of, 30)),
-        "orders_30d": total("order_rows", in_trailing_days("day", as_of, 30)),
-        "orders_90d": total("order_rows", in_trailing_days("day", as_of, 90)),
-        "orders_first_month": total("order_rows", in_month("day", as_of, -2)),
-        "orders_last_month": total("order_rows", in_month("day", as_of)),
+        "gmv_30d": ("gmv", in_trailing_days("day", as_of, 30)),
+        "orders_30d": ("order_rows", in_trailing_days("day", as_of, 30)),
+        "orders_90d": ("order_rows", in_trailing_days("day", as_of, 90)),
+        "orders_first_month": ("order_rows", months_apart(as_of, "day") == 2),
+        "orders_last_month": ("order_rows", months_apart(as_of, "day") == 0),
     }
 
 
-def _event_sums(as_of: Day) -> dict[str, Column]:
-    month = months_apart("day", as_of) + (TREND_MONTHS - 1)
-    return {
-        **_quarter_sums(as_of),
-        "gmv_60d": total("gmv", in_trailing_days("day", as_of, 60)),
-        "gmv_90d": total("gmv", in_trailing_days("day", as_of, 90)),
-        "gmv_trend_slope": trend_slope(month, "gmv", TREND_MONTHS),
-        "order_trend_slope": trend_slope(month, "order_rows", TREND_MONTHS),
-        "returns_90d": total("return_rows", in_trailing_days("day", as_of, 90)),
-        "quality_returns_90d": total("quality_returns", in_trailing_days("day", as_of, 90)),
-    }
+def _monthly_sums(amount: str, as_of: Day) -> dict[str, tuple[str, Column]]:
+    age = months_apart(as_of, "day")
+    return {f"{amount}_{months}_months_ago": (amount, age == months) for months in reversed(range(TREND_MONTHS))}
 
 
-def _attach(sellers: DataFrame, rows: DataFrame, keys: list[str], aggregates: dict[str, Column]) -> DataFrame:
-    """Add aggregates of `rows` to every seller, with 0 where it has no rows or the value is undefined."""
-    grouped = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return sellers.join(grouped, keys, "left").fillna(0, list(aggregates))
+def _attach(sellers: DataFrame, figures: DataFrame, keys: list[str]) -> DataFrame:
+    """Add `figures` to every seller, with 0 where it has none or a figure is undefined."""
+    return sellers.join(figures, keys, "left").fillna(0, [name for name in figures.columns if name not in keys])
 
 
-def _with_event_ratios(sums: DataFrame, as_of: Day) -> DataFrame:
-    previous = F.col("gmv_60d") - F.col("gmv_30d")
-    return sums.withColumns(
-        {
-            "gmv_prev30": previous,
-            "gmv_mom_change": F.when(previous > 0, percent(F.col("gmv_30d") - previous, previous)).otherwise(0.0),
-            "return_rate": percent("returns_90d", "orders_90d", default=0),
-            "quality_return_pct": percent("quality_returns_90d", "returns_90d", default=0),
-            "account_tenure_days": F.coalesce(F.datediff(date_column(as_of), "join_date"), F.lit(0)),
-        }
-    )
+def _with_event_features(sellers: DataFrame, activity: DataFrame, keys: list[str], as_of: Day) -> DataFrame:
+    within = {days: in_trailing_days("day", as_of, days) for days in (30, 60, 90)}
+    monthly_gmv, monthly_orders = _monthly_sums("gmv", as_of), _monthly_sums("order_rows", as_of)
+    sums = {
+        **_quarter_sums(as_of),
+        **monthly_gmv,
+        **monthly_orders,
+        "gmv_prev30": ("gmv", within[60] & ~within[30]),
+        "gmv_90d": ("gmv", within[90]),
+        "returns_90d": ("return_rows", within[90]),
+        "quality_returns_90d": ("quality_returns", within[90]),
+    }
+    # Orders count for six months and returns for 90 days; each bound reaches the scan of its own log.
+    visible = activity.where(in_last_months("day", as_of, TREND_MONTHS) & ((F.col("order_rows") > 0) | within[90]))
+    recent, previous = F.col("gmv_30d"), F.col("gmv_prev30")
+    derived = {
+        "gmv_60d": recent + previous,
+        "gmv_mom_change": F.when(previous > 0, percent(recent - previous, previous)).otherwise(0.0),
+        "gmv_trend_slope": trend_slope(list(monthly_gmv)),
+        "order_trend_slope": trend_slope(list(monthly_orders)),
+        "return_rate": percent("returns_90d", "orders_90d", default=0),
+        "quality_return_pct": percent("quality_returns_90d", "returns_90d", default=0),
+        "account_tenure_days": F.coalesce(F.datediff(date_column(as_of), "join_date"), F.lit(0)),
+    }
+    summed = _attach(sellers, conditional_sums(visible, keys, sums), keys)
+    return summed.withColumns(derived).drop(*monthly_gmv, *monthly_orders)
 
 
 def with_event_features(sellers: DataFrame, activity: DataFrame, cutoff: date | None) -> DataFrame:
     """Add the features that move with the cutoff: activity, momentum, trend, returns and tenure."""
-    sums = _attach(sellers, activity.where(_is_visible(cutoff)), ["seller_id"], _event_sums(cutoff))
-    return _with_event_ratios(sums, cutoff)
+    return _with_event_features(sellers, activity, ["seller_id"], cutoff)
 
 
 def with_snapshot_features(sellers: DataFrame, listings: DataFrame) -> DataFrame:
     """Add pricing and account tier, which have no history and so are the same at every cutoff."""
-    pricing = {
-        "catalogue_size": F.count("*"),
-        "price_above_competitor_pct": percent(F.count_if(is_above_competitor()), F.count("*")),
-        "avg_price_gap_pct": ratio(F.sum("gap_pct"), F.count("gap_pct")),
-    }
+    pricing = (
+        listings.withColumn("gap_pct", listing_gap_pct())
+        .groupBy("seller_id")
+        .agg(
+            F.count("*").alias("catalogue_size"),
+            percent(F.count_if(is_above_competitor()), F.count("*")).alias("price_above_competitor_pct"),
+            ratio(F.sum("gap_pct"), F.count("gap_pct")).alias("avg_price_gap_pct"),
+        )
+    )
     tiers = {f"is_{tier.lower()}": F.col("account_tier").eqNullSafe(tier).cast("int") for tier in ACCOUNT_TIERS}
-    return _attach(sellers, listings.withColumn("gap_pct", listing_gap_pct()), ["seller_id"], pricing).withColumns(tiers)
+    return _attach(sellers, pricing, ["seller_id"]).withColumns(tiers)
 
 
 def feature_matrix(market: Marketplace, cutoff: date) -> DataFrame:
@@ -155,7 +156,7 @@ def feature_matrix(market: Marketplace, cutoff: date) -> DataFrame:
 def quarter_activity(sellers: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
     """The few columns of `feature_matrix` that need only the last quarter of the order log."""
     recent = order_activity(orders).where(in_last_months("day", cutoff, 3) | in_trailing_days("day", cutoff, 90))
-    return _attach(sellers, recent, ["seller_id"], _quarter_sums(cutoff))
+    return _attach(sellers, conditional_sums(recent, ["seller_id"], _quarter_sums(cutoff)), ["seller_id"])
 
 
 def churn_label() -> Column:
@@ -179,12 +180,21 @@ def feature_history(sellers: DataFrame, activity: DataFrame, cutoffs: Sequence[d
     """
     cutoffs = sorted(set(cutoffs))
     window_starts = sorted({cutoff + timedelta(1 - days) for cutoff in cutoffs for days in (0, 30, 60, 90)})
-    day = F.col("day")
-    span_start = F.greatest(month_start(day), *(F.when(day >= start, F.lit(start)) for start in window_starts))
-    in_reach = activity.where(day.between(month_start(cutoffs[0], 1 - TREND_MONTHS), cutoffs[-1]))
+    span_start = F.greatest(month_start("day"), _latest_not_after(F.col("day"), window_starts))
+    in_reach = activity.where(F.col("day").between(month_start(cutoffs[0], 1 - TREND_MONTHS), cutoffs[-1]))
     subtotals = add_up(in_reach.withColumn("day", span_start), ["seller_id", "day"])
 
     every_cutoff = F.explode(F.lit(cutoffs))
-    visible = subtotals.withColumn("as_of", every_cutoff).where(_is_visible("as_of"))
-    sums = _attach(sellers.withColumn("as_of", every_cutoff), visible, ["seller_id", "as_of"], _event_sums("as_of"))
-    return _with_event_ratios(sums, "as_of")
+    # With a seller's subtotals in one task, their copies are added up where they are made.
+    repeated = subtotals.repartition("seller_id").withColumn("as_of", every_cutoff)
+    return _with_event_features(sellers.withColumn("as_of", every_cutoff), repeated, ["seller_id", "as_of"], "as_of")
+
+
+def _latest_not_after(day: Column, candidates: Sequence[date]) -> Column:
+    """A binary search in sorted dates; null if all of them are later than `day`."""
+    middle = len(candidates) // 2
+    if middle == 0:
+        return F.when(day >= candidates[0], candidates[0])
+    return F.when(day >= candidates[middle], _latest_not_after(day, candidates[middle:])).otherwise(
+        _latest_not_after(day, candidates[:middle])
+    )

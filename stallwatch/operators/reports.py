@@ -15,6 +15,7 @@ from stallwatch.functions.dates import in_last_months, in_month, in_trailing_day
 from stallwatch.functions.numbers import cents, rounded_mean, rounded_percent, total
 from stallwatch.functions.prices import price_sums
 from stallwatch.operators.ranking import exact_median
+from stallwatch.operators.reshape import conditional_sums
 from stallwatch.sources.schemas import DAMAGED, QUALITY_ISSUE, SIZE_ISSUE
 
 WINDOW_DAYS = (30, 60, 90)
@@ -36,21 +37,20 @@ def gmv_summary(sellers: DataFrame, orders: DataFrame, anchor: date | None) -> D
     silent month does not read as -100%.
     """
     within = {days: in_trailing_days("order_date", anchor, days) for days in WINDOW_DAYS}
-    measures = {
-        **{f"gmv_last_{days}d": total("gmv", window) for days, window in within.items()},
-        "orders_last_30d": F.count_if(within[30]),
-        "gmv_cur_month": F.sum(F.when(in_month("order_date", anchor), F.col("gmv"))),
-        "gmv_prev_month": F.sum(F.when(in_month("order_date", anchor, -1), F.col("gmv"))),
+    sums = {
+        **{f"gmv_last_{days}d": ("gmv", window) for days, window in within.items()},
+        "orders_last_30d": ("order_rows", within[30]),
+        "gmv_cur_month": ("gmv", in_month("order_date", anchor)),
+        "gmv_prev_month": ("gmv", in_month("order_date", anchor, -1)),
     }
     current, previous = cents("gmv_cur_month"), cents("gmv_prev_month")
-    recent = (
-        orders.where(within[90])
-        .groupBy("seller_id")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .withColumn("gmv_mom_change_pct", F.when(previous > 0, rounded_percent(current - previous, previous, 1)))
+    change = F.when(previous > 0, rounded_percent(current - previous, previous, 1))
+    recent = conditional_sums(orders.where(within[90]).withColumn("order_rows", F.lit(1)), ["seller_id"], sums)
+    return (
+        sellers.select("seller_id", "seller_name", "category")
+        .join(recent.withColumn("gmv_mom_change_pct", change), "seller_id", "left")
+        .fillna(0, list(sums))
     )
-    named = sellers.select("seller_id", "seller_name", "category")
-    return named.join(recent, "seller_id", "left").fillna(0, list(measures))
 
 
 def return_rates(sellers: DataFrame, orders: DataFrame, returns: DataFrame) -> DataFrame:
@@ -65,8 +65,8 @@ def return_rates(sellers: DataFrame, orders: DataFrame, returns: DataFrame) -> D
         *(F.count_if(F.col("return_reason") == reason).alias(name) for name, reason in REASON_COLUMNS.items()),
     )
     per_seller = (
-        orders.groupBy("order_id", "seller_id")
-        .agg(F.count("*").alias("copies"))
+        orders.groupBy("order_id")
+        .agg(F.any_value("seller_id").alias("seller_id"), F.count("*").alias("copies"))
         .join(returns_per_order, "order_id", "left")
         .groupBy("seller_id")
         .agg(F.count("*").alias("total_orders"), *(total(F.col("copies") * F.col(name)).alias(name) for name in counts))
@@ -141,14 +141,11 @@ def first_trend_month(anchor: date | None, months: int = TREND_MONTHS) -> Column
 def monthly_trend(orders: DataFrame, anchor: date | None, months: int = TREND_MONTHS) -> DataFrame:
     """The GMV of each seller who traded in the last `months` calendar months, one column per month."""
     columns = trend_columns(months)
-    sums = [
-        total("gmv", in_month("order_date", anchor, offset)).alias(name)
-        for offset, name in enumerate(columns, start=1 - months)
-    ]
+    sums = {name: ("gmv", in_month("order_date", anchor, offset)) for offset, name in enumerate(columns, 1 - months)}
+    in_period = orders.where(F.col("seller_id").isNotNull() & in_last_months("order_date", anchor, months))
     return (
-        orders.where(F.col("seller_id").isNotNull() & in_last_months("order_date", anchor, months))
-        .groupBy("seller_id")
-        .agg(*sums)
+        conditional_sums(in_period, ["seller_id"], sums)
+        .fillna(0, columns)
         .select("seller_id", first_trend_month(anchor, months).alias("first_month"), *columns)
     )
 

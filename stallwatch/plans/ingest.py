@@ -96,10 +96,7 @@ def listing_snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str
     listings = read_table(spark, data_dir, "product_listings")
     before = stored.read() if stored.exists() else catalogue.snapshot_versions(listings)
     changes = catalogue.known_changes(read_table(spark, data_dir, "listing_changes"))
-    # Listings that the feed does not name are carried over without being sorted.
-    named = changes.select("listing_id")
-    contested = catalogue.latest_versions(before.join(named, "listing_id", "left_semi").unionByName(changes))
-    stored.replace(before.join(named, "listing_id", "left_anti").unionByName(contested))
+    stored.replace(catalogue.apply_changes(before, changes))
     return catalogue.live(stored.read()).select(*listings.columns, F.col("change_id").alias("last_change_id"))
 
 

@@ -16,15 +16,14 @@ from stallwatch.operators.reshape import money_as_double, side_by_side
 from stallwatch.operators.scoring import MEDIUM, is_high_risk
 from stallwatch.plans.churn_model import churn_risk_run
 from stallwatch.plans.dashboard import dashboard_refresh
-from stallwatch.plans.reports import read_reports, seller_reports_run
+from stallwatch.plans.reports import read_report, read_reports, seller_reports_run
 from stallwatch.plans.scoring import read_scores
-from stallwatch.sources.csv_files import read_csv
 from stallwatch.sources.folders import Journal
 from stallwatch.sources.outputs import Outputs
-from stallwatch.sources.tables import read_table
 
 STAGES = ("reports", "churn", "dashboard")
 REPORTS, CHURN, DASHBOARD = STAGES
+_REPORT_SUMMARY = f"{REPORTS}/summary"
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +46,7 @@ def marketplace_full_refresh(
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}.")
     outputs = Outputs(spark, output_dir)
     stages: dict[str, Callable[[str], DataFrame]] = {
-        REPORTS: lambda folder: seller_reports_run(spark, data_dir, folder),
+        REPORTS: lambda folder: outputs.write_parquet(_REPORT_SUMMARY, seller_reports_run(spark, data_dir, folder)),
         CHURN: lambda folder: churn_risk_run(spark, data_dir, folder, cutoff, settings),
         DASHBOARD: lambda folder: dashboard_refresh(
             spark, data_dir, folder, read_scores(spark, outputs.path(CHURN)), read_reports(spark, outputs.path(REPORTS))
@@ -71,14 +70,14 @@ def marketplace_full_refresh(
         run(outputs.path(name))
         finished.append(name)
         progress.add({"arguments": arguments, "finished": finished})
-    return _reconcile(outputs, data_dir)
+    return _reconcile(outputs)
 
 
-def _reconcile(outputs: Outputs, data_dir: str) -> DataFrame:
+def _reconcile(outputs: Outputs) -> DataFrame:
     spark = outputs.spark
     figures = side_by_side(
-        read_table(spark, data_dir, "seller_orders").agg(F.max("order_date").alias("anchor_date")),
-        read_csv(spark, outputs.path(f"{REPORTS}/seller_gmv_summary.csv")).agg(F.count("*").alias("reported_sellers")),
+        spark.read.parquet(outputs.path(f"{_REPORT_SUMMARY}.parquet")).agg(F.max("anchor_date").alias("anchor_date")),
+        read_report(spark, outputs.path(REPORTS), "seller_gmv_summary").agg(F.count("*").alias("reported_sellers")),
         read_scores(spark, outputs.path(CHURN)).agg(
             F.count("*").alias("scored_sellers"),
             total("gmv_30d").alias("gmv_30d"),

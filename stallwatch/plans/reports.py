@@ -29,6 +29,20 @@ CONTROL_COLUMNS = {
     "seller_catalogue_health": "total_listings",
 }
 
+# The columns of the exported files. Those of the trend report are headed by their months instead.
+REPORT_SCHEMAS = {
+    "seller_gmv_summary": "seller_id string, seller_name string, category string, gmv_last_30d decimal(28,2), "
+    "gmv_last_60d decimal(28,2), gmv_last_90d decimal(28,2), orders_last_30d bigint, gmv_cur_month decimal(28,2), "
+    "gmv_prev_month decimal(28,2), gmv_mom_change_pct double",
+    "seller_return_rates": "seller_id string, seller_name string, category string, total_orders bigint, "
+    "total_returns bigint, return_rate_pct double, quality_returns bigint, size_returns bigint, damage_returns bigint",
+    "category_pricing_benchmark": "category string, avg_listed_price double, median_listed_price double, "
+    "avg_competitor_price double, price_gap_pct double, num_listings bigint",
+    "seller_monthly_trend": "seller_id string, " + ", ".join(f"{name} decimal(28,2)" for name in reports.trend_columns()),
+    "seller_catalogue_health": "seller_id string, seller_name string, account_tier string, total_listings bigint, "
+    "avg_listed_price double, pct_priced_above_competitor double, pct_priced_below_competitor double",
+}
+
 # A quarter's trade by city and account tier. Each table is summed per seller before the joins.
 TRADE_BY_CITY_AND_TIER = """
 WITH traded AS (
@@ -134,29 +148,19 @@ def seller_reports_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     return union_all(concurrently(spark, export, exports))
 
 
+def read_report(spark: SparkSession, reports_dir: str, name: str) -> DataFrame:
+    """Read back an exported report with the columns that its operator gives it."""
+    path = posixpath.join(reports_dir, f"{name}.csv")
+    report = read_csv(spark, path, REPORT_SCHEMAS[name], keep_empty_text=True)
+    if name == "seller_monthly_trend":
+        return report.withColumn("first_month", F.lit(spark.read.csv(path, header=True).columns[1]))
+    return report
+
+
 def read_reports(spark: SparkSession, reports_dir: str) -> ReportTables:
     """Read back the three exported reports that the dashboard draws on."""
-
-    def read(name: str, schema: str) -> DataFrame:
-        return read_csv(spark, posixpath.join(reports_dir, f"{name}.csv"), schema, keep_empty_text=True)
-
-    trend_header = spark.read.csv(posixpath.join(reports_dir, "seller_monthly_trend.csv"), header=True).columns
-    months = ", ".join(f"{name} decimal(28,2)" for name in reports.trend_columns())
-    return ReportTables(
-        return_rates=read(
-            "seller_return_rates",
-            "seller_id string, seller_name string, category string, total_orders bigint, total_returns bigint, "
-            "return_rate_pct double, quality_returns bigint, size_returns bigint, damage_returns bigint",
-        ),
-        pricing=read(
-            "category_pricing_benchmark",
-            "category string, avg_listed_price double, median_listed_price double, avg_competitor_price double, "
-            "price_gap_pct double, num_listings bigint",
-        ),
-        monthly_trend=read("seller_monthly_trend", f"seller_id string, {months}").withColumn(
-            "first_month", F.lit(trend_header[1])
-        ),
-    )
+    names = ("seller_return_rates", "category_pricing_benchmark", "seller_monthly_trend")
+    return ReportTables(*(read_report(spark, reports_dir, name) for name in names))
 
 
 def anchored_sql_report(

@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable, Collection
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +20,7 @@ from stallwatch.sources.folders import Folder, Journal
 from stallwatch.workspace import checkpoint
 
 _PARTITION = "part"
+_ROWS_PREFIX = "rows-"
 
 
 class StoredTable:
@@ -52,76 +54,97 @@ class StoredTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The committed rows, of all partitions or of the given ones."""
-        entry = self._journal.latest()
-        if entry is None:
-            raise FileNotFoundError(f"No table has been stored at {self._folder.path}.")
-        paths = [
-            posixpath.join(self._folder.path, folder)
-            for folder, partition in entry["folders"].items()
-            if partitions is None or partition in partitions
-        ]
-        return self._spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+        entry = self._committed()
+        folders = entry["folders"]
+        return self._scan(entry, [name for name in folders if partitions is None or folders[name] in partitions])
 
     def replace(self, rows: DataFrame, batch: int | None = None, partitions: Collection[int] | None = None) -> None:
         """Make `rows` the whole table, or the whole content of `partitions`, which may leave some empty."""
-        if self.has_batch(batch):
-            return
-        previous = self._journal.latest() or {"folders": {}, "batch": None}
-        kept = {
-            folder: partition
-            for folder, partition in previous["folders"].items()
-            if partitions is not None and partition not in partitions
-        }
-        added = self._write(rows)
-        self._journal.add(
-            {
-                "batch": previous["batch"] if batch is None else batch,
-                "schema": rows.schema.jsonValue(),
-                "folders": kept | added,
-            }
-        )
-        # The version that was just superseded stays for readers who are still scanning it.
-        for folder in self._written_in_this_run - previous["folders"].keys():
-            self._folder.remove(folder)
-        self._written_in_this_run = (self._written_in_this_run & previous["folders"].keys()) | added.keys()
+        if not self.has_batch(batch):
+            self._commit(rows.schema, self._write(rows, rebalance=True), batch, partitions)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add `rows` without touching the stored ones."""
-        self.replace(rows, batch, partitions=())
+        if not self.has_batch(batch):
+            # New rows fall into a few recent partitions, so they make large enough files as they are.
+            self._commit(rows.schema, self._write(rows, rebalance=False), batch, replaced=())
+
+    def append_unseen(self, rows: DataFrame, key: str, batch: int) -> DataFrame:
+        """Add one copy of each of `rows` whose `key` is not stored yet, and return what the batch added.
+
+        Rows with the same key must be identical. A copy can then only be in the same partition, however
+        long ago it came, and the other partitions are not read.
+        """
+        if not self.exists():
+            self.append(rows.distinct(), batch)
+        elif not self.has_batch(batch):
+            stored_keys = self.read(self.partitions_of(rows)).select(key)
+            self.append(rows.dropDuplicates([key]).join(stored_keys, key, "left_anti").select(*rows.columns), batch)
+        entry = self._committed()
+        return self._scan(entry, entry["added"] if entry["batch"] == batch else [])
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None) -> None:
         """Rewrite the partitions that `changes` fall into as `combine` of their rows and the changes."""
-        if self.has_batch(batch):
-            return
         if not self.exists():
             self.replace(combine(changes), batch)
-            return
-        if self._partition is not None:
-            changes = checkpoint(changes)
-        touched = self.partitions_of(changes)
-        self.replace(combine(self.read(touched).unionByName(changes)), batch, touched)
+        elif not self.has_batch(batch):
+            changes = changes if self._partition is None else checkpoint(changes)
+            touched = self.partitions_of(changes)
+            self.replace(combine(self.read(touched).unionByName(changes)), batch, touched)
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders that earlier or stopped runs left behind. They can be deleted while no job uses the table."""
+        live = self._committed()["folders"]
+        in_use = {posixpath.dirname(folder) for folder in live}
+        candidates = [
+            folder
+            for name in self._folder.names()
+            if name.startswith(_ROWS_PREFIX)
+            for folder in (self._partition_folders(name) if name in in_use else [name])
+        ]
+        return [posixpath.join(self._folder.path, folder) for folder in candidates if folder not in live]
+
+    def _committed(self) -> dict[str, Any]:
+        entry = self._journal.latest()
+        if entry is None:
+            raise FileNotFoundError(f"No table has been stored at {self._folder.path}.")
+        return entry
 
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """One copy of each of `rows` whose `key` is not stored yet.
+    def _scan(self, entry: dict[str, Any], folders: list[str]) -> DataFrame:
+        paths = (posixpath.join(self._folder.path, folder) for folder in folders)
+        return self._spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
 
-        Rows with the same key must be identical. A copy can then only be in the same partition, however
-        long ago it came, and the other partitions are not read.
-        """
-        if not self.exists():
-            return rows.distinct()
-        stored_keys = self.read(self.partitions_of(rows)).select(key)
-        return rows.dropDuplicates([key]).join(stored_keys, key, "left_anti").select(*rows.columns)
+    def _partition_folders(self, name: str) -> dict[str, int | None]:
+        prefix = f"{_PARTITION}="
+        children = (child for child in self._folder.names(name) if child.startswith(prefix))
+        return {f"{name}/{child}": int(child.removeprefix(prefix)) for child in children}
 
-    def _write(self, rows: DataFrame) -> dict[str, int | None]:
+    def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, int | None]:
         """Write `rows` to a new folder; returns the partition of each folder that holds files."""
-        name = f"rows-{uuid.uuid4().hex}"
+        name = _ROWS_PREFIX + uuid.uuid4().hex
         path = posixpath.join(self._folder.path, name)
         if self._partition is None:
             rows.write.parquet(path)
             return {name: None}
+        rows = rows.withColumn(_PARTITION, self._partition)
         # Rebalancing gathers each partition into few files and spreads a large one over several tasks.
-        balanced = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
-        balanced.write.partitionBy(_PARTITION).parquet(path)
-        prefix = f"{_PARTITION}="
-        children = [child for child in self._folder.names(name) if child.startswith(prefix)]
-        return {f"{name}/{child}": int(child.removeprefix(prefix)) for child in children}
+        (rows.hint("rebalance", _PARTITION) if rebalance else rows).write.partitionBy(_PARTITION).parquet(path)
+        return self._partition_folders(name)
+
+    def _commit(
+        self, schema: StructType, added: dict[str, int | None], batch: int | None, replaced: Collection[int] | None
+    ) -> None:
+        previous = self._journal.latest() or {"folders": {}, "batch": None}
+        kept = {name: part for name, part in previous["folders"].items() if replaced is not None and part not in replaced}
+        self._journal.add(
+            {
+                "batch": previous["batch"] if batch is None else batch,
+                "schema": schema.jsonValue(),
+                "folders": kept | added,
+                "added": list(added),
+            }
+        )
+        # The version that was just superseded stays for readers who are still scanning it.
+        for folder in self._written_in_this_run - previous["folders"].keys():
+            self._folder.remove(folder)
+        self._written_in_this_run = (self._written_in_this_run & previous["folders"].keys()) | added.keys()

@@ -1,7 +1,8 @@
 """Running a stream into stored tables.
 
-Spark offers a batch again if it was stopped before the batch was done. Tables skip a batch that they
-already hold, so a job stays correct as long as it commits the table that it computes from last.
+Spark offers a batch again if it was stopped before the batch was done, and tables skip a batch that they
+already hold. A job with several tables stays correct as long as it commits each one only after everything
+that needs its content from before the batch.
 """
 
 from __future__ import annotations

@@ -38,8 +38,8 @@ def stream_order_ingest(
 
     def land(orders: DataFrame, batch: int) -> None:
         is_accepted = F.col("status") == ACCEPTED
-        accepted.append(accepted.unseen(orders.where(is_accepted), "order_id"), batch)
-        quarantine.append(quarantine.unseen(orders.where(~is_accepted), "order_id"), batch)
+        accepted.append_unseen(orders.where(is_accepted), "order_id", batch)
+        quarantine.append_unseen(orders.where(~is_accepted), "order_id", batch)
 
     stream = stream_table(spark, data_dir, "seller_orders", files_per_batch).withColumn("status", _order_status())
     drain(stream, outputs, "order_ingest", land)
@@ -104,7 +104,7 @@ def stream_category_rolling_gmv(
     keys = ["category", "window_start", "window_end"]
 
     def update(orders: DataFrame, batch: int) -> None:
-        new_orders = checkpoint(counted.unseen(orders, "order_id"))
+        new_orders = counted.append_unseen(orders, "order_id", batch)
         last_end = F.date_add("order_date", CATEGORY_WINDOW_DAYS - 1)
         additions = (
             new_orders.groupBy("category", "order_date")
@@ -114,7 +114,6 @@ def stream_category_rolling_gmv(
             .drop("order_date")
         )
         windows.merge(additions, lambda rows: add_up(rows, keys), batch)
-        counted.append(new_orders.select("order_id", "recorded_at"), batch)
 
     stream = stream_table(spark, data_dir, "seller_orders", files_per_batch)
     drain(stream.dropna(subset=["order_date", "category"]).drop("seller_id"), outputs, "category_rolling_gmv", update)

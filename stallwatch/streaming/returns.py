@@ -24,7 +24,7 @@ _RETURN_COLUMNS = ("return_id", "order_id", "return_date")
 def _match(returns: DataFrame, orders: DataFrame) -> DataFrame:
     """Each return with its order's details and how well the two fit; `orders` holds each order once."""
     # The semi-join lets a small batch of returns pick its orders out of the history without shuffling it.
-    wanted = orders.join(returns, "order_id", "left_semi").withColumn("has_order", F.lit(True))
+    wanted = orders.join(returns.select("order_id").distinct(), "order_id", "left_semi").withColumn("has_order", F.lit(True))
     delay = F.datediff("return_date", "order_date")
     status = (
         F.when(F.col("has_order").isNull(), NO_ORDER)
@@ -58,8 +58,8 @@ def stream_order_return_match(
 
     def update(events: DataFrame, batch: int) -> None:
         orders, returns = split_logs(events)
-        known_orders.append(known_orders.unseen(orders.drop("num_items", "category"), "order_id"), batch)
-        new_returns = staged(known_returns.unseen(returns.select(*_RETURN_COLUMNS, "recorded_at"), "return_id"))
+        known_orders.append_unseen(orders.drop("num_items", "category"), "order_id", batch)
+        new_returns = known_returns.append_unseen(returns.select(*_RETURN_COLUMNS, "recorded_at"), "return_id", batch)
         open_returns = new_returns.select(*_RETURN_COLUMNS)
         if waiting.exists():
             open_returns = open_returns.unionByName(waiting.read().select(*_RETURN_COLUMNS))
@@ -67,7 +67,6 @@ def stream_order_return_match(
         may_match_later = (F.col("status") == NO_ORDER) & F.col("order_id").isNotNull()
         settled.append(outcomes.where(~may_match_later), batch)
         waiting.replace(outcomes.where(may_match_later), batch)
-        known_returns.append(new_returns.select("return_id", "recorded_at"), batch)
 
     drain(stream_both_logs(outputs, data_dir, files_per_batch), outputs, "order_return_match", update)
     return settled.read().unionByName(waiting.read())
@@ -88,7 +87,7 @@ def stream_return_rate_alerts(
     is_return = F.col("is_return")
 
     def update(events: DataFrame, batch: int) -> None:
-        new_events = checkpoint(counted.unseen(events, "event_id"))
+        new_events = counted.append_unseen(events, "event_id", batch)
         additions = new_events.groupBy("seller_id", "month").agg(
             F.count_if(~is_return).alias("order_count"),
             F.count_if(is_return).alias("return_count"),
@@ -112,7 +111,6 @@ def stream_return_rate_alerts(
             )
         )
         alerts.replace(standing, batch, months)
-        counted.append(new_events.select("event_id", "recorded_at"), batch)
 
     events = stream_both_logs(outputs, data_dir, files_per_batch).select(
         F.coalesce(F.concat(F.lit("R"), "return_id"), F.concat(F.lit("O"), "order_id")).alias("event_id"),

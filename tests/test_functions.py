@@ -41,9 +41,8 @@ def test_ratios_are_rounded_from_their_exact_value(spark, pairs):
 
 
 @pytest.mark.parametrize("series", [[60, 50, 40, 0, 0, 0], [0, 7, 0, 1, 9], [3, 8]])
-def test_trend_slope_counts_missing_periods_as_zero(spark, series):
-    rows = [(period, value) for period, value in enumerate(series) if value] + [(-1, 99), (len(series), 99)]
-    slope = spark.createDataFrame(rows, "period int, value int").agg(trend_slope(F.col("period"), "value", len(series)))
+def test_trend_slope_is_that_of_the_least_squares_line(spark, series):
+    slope = spark.range(1).select(trend_slope([F.lit(value) for value in series]))
     assert slope.first()[0] == pytest.approx(np.polyfit(range(len(series)), series, 1)[0])
 
 

@@ -68,9 +68,19 @@ def test_only_superseded_folders_of_the_same_run_are_removed(spark, tmp_path, am
     assert of_earlier_run.exists() and len(list(tmp_path.glob("rows-*"))) == 3
 
 
-def test_unseen_rows_are_those_not_stored_yet(stored, amounts):
-    stored.append(stored.unseen(amounts((1, 1), (1, 1), (11, 2)), "key"))
-    assert stored.unseen(amounts((1, 1), (2, 3), (2, 3)), "key").collect() == [(2, 3)]
+def test_only_unseen_rows_are_appended_and_a_repeated_batch_returns_the_same_ones(stored, amounts):
+    stored.append_unseen(amounts((1, 1), (1, 1), (11, 2)), "key", batch=0)
+    for _ in range(2):
+        assert stored.append_unseen(amounts((1, 1), (2, 3), (2, 3)), "key", batch=1).collect() == [(2, 3)]
+    assert sorted(stored.read().collect()) == [(1, 1), (2, 3), (11, 2)]
+
+
+def test_obsolete_folders_are_those_that_no_reader_needs(stored, amounts):
+    stored.replace(amounts((1, 1), (11, 1)))
+    (superseded_file,) = stored.read({1}).inputFiles()
+    stored.replace(amounts((11, 2)), partitions={1})
+    (obsolete,) = stored.obsolete_folders()
+    assert obsolete in superseded_file and not any(obsolete in file for file in stored.read().inputFiles())
 
 
 def test_any_text_survives_csv(spark, tmp_path):
