@@ -77,6 +77,13 @@ def trend_slope(series: Sequence[Column | str]) -> Column:
     return weighted.cast("double") / (steps * (steps**2 - 1) // 6)
 
 
+def probability_bin(probability: Column | str, bins: int) -> Column:
+    """Which of `bins` equal parts of [0, 1] holds a probability, from 1. A bin includes its lower edge."""
+    # As a double, a probability on an edge could fall just short of it.
+    exact = _column(probability).cast("decimal(5,4)")
+    return clip(F.floor(exact * bins) + 1, 1, bins).cast("int")
+
+
 def clip(value: Column, low: float, high: float) -> Column:
     """`value` kept within `low` and `high`."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

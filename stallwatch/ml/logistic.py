@@ -16,6 +16,7 @@ from stallwatch.workspace import checkpoint
 
 PENALTY = 0.005
 
+_TERM_COLUMNS = ("term", "feature_mean", "feature_stddev", "coefficient")
 _SCHEMA = "term string, feature_mean double, feature_stddev double, coefficient double, objective double"
 
 
@@ -28,7 +29,9 @@ def logistic_baseline(cohort: DataFrame, features: Sequence[str], penalty: float
     if ClassCounts.of(rows).minority == 0:
         return rows.sparkSession.createDataFrame([], _SCHEMA)
 
-    means, deviations = rows.agg(F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))).first()
+    # Rounding can leave a constant feature with a deviation just above 0, so its range decides.
+    spreads = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0) for name in features)
+    means, deviations = rows.agg(F.array(*map(F.avg, features)), F.array(*spreads)).first()
     standardised = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, mean, deviation in zip(features, means, deviations)
@@ -40,8 +43,6 @@ def logistic_baseline(cohort: DataFrame, features: Sequence[str], penalty: float
     weights = model.coefficients.toArray().tolist()
     log_odds = sum((value * weight for value, weight in zip(standardised, weights)), F.lit(model.intercept))
     objective = log_loss(F.col("log_odds")) + penalty * sum(weight**2 for weight in weights)
-    terms = (
-        {"term": name, "feature_mean": mean, "feature_stddev": deviation, "coefficient": weight}
-        for name, mean, deviation, weight in [*zip(features, means, deviations, weights), ("intercept", None, None, model.intercept)]
-    )
-    return rows.withColumn("log_odds", log_odds).agg(objective.alias("objective")).select(as_rows(terms), "objective")
+    terms = [*zip(features, means, deviations, weights), ("intercept", None, None, model.intercept)]
+    lines = as_rows(dict(zip(_TERM_COLUMNS, term)) for term in terms)
+    return rows.withColumn("log_odds", log_odds).agg(objective.alias("objective")).select(lines, "objective")

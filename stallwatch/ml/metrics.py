@@ -8,12 +8,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.functions.numbers import WIDE_INTEGER, clip, ratio, total
+from stallwatch.functions.numbers import WIDE_INTEGER, clip, probability_bin, ratio, total
 from stallwatch.operators.ranking import running_totals
 from stallwatch.operators.reshape import as_rows, literal_table, union_all
 
 THRESHOLD = 0.5
-FEATURE_PLACES = 6
+CALIBRATION_BANDS = 10
 _SMALLEST_PROBABILITY = 1e-15
 
 
@@ -90,7 +90,9 @@ def class_report(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     active, churned = measures(tn, fn, fp), measures(tp, fp, fn)
     everyone = tn + fp + fn + tp
     macro = {name: (active[name] + churned[name]) / 2 for name in active}
-    weighted = {name: ratio(active[name] * (tn + fp) + churned[name] * (fn + tp), everyone, default=0) for name in active}
+    weighted = {
+        name: ratio(active[name] * (tn + fp) + churned[name] * (fn + tp), everyone, default=0) for name in active
+    }
     lines = [
         {"class_name": "active", **active, "support": tn + fp},
         {"class_name": "churned", **churned, "support": fn + tp},
@@ -113,6 +115,19 @@ def threshold_curve(scored: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, bands: int = CALIBRATION_BANDS) -> DataFrame:
+    """For equal bands of the score: the churn that it predicts beside the churn that followed.
+
+    Oversampling teaches a model that half of all sellers leave, so its probabilities tend to run high.
+    """
+    return scored.groupBy(probability_bin("churn_probability", bands).alias("band")).agg(
+        F.count("*").alias("seller_count"),
+        F.sum("label").alias("churned"),
+        F.avg("churn_probability").alias("predicted_rate"),
+        F.avg("label").alias("observed_rate"),
+    )
+
+
 def evaluate(score_sets: Mapping[Any, DataFrame], key: str) -> DataFrame:
     """One row of sizes, confusion counts, rates and ROC area for each set of scores, even an empty one."""
     scored = union_all(
@@ -130,26 +145,3 @@ def evaluate(score_sets: Mapping[Any, DataFrame], key: str) -> DataFrame:
         )
     )
     return sums.select(*sums.columns[:-1], *_rates(), "roc_auc")
-
-
-def feature_separation(cohorts: Mapping[Any, DataFrame], key: str, features: Sequence[str]) -> DataFrame:
-    """For each cohort and feature: its mean in both classes, and the ROC area of the feature by itself."""
-    long_form = as_rows({"feature": name, "value": F.col(name).cast("double")} for name in features)
-    values = union_all(cohort.select(F.lit(name).alias(key), "label", long_form) for name, cohort in cohorts.items())
-    levels = score_levels(
-        values.withColumn("level", F.round("value", FEATURE_PLACES)),
-        "level",
-        by=[key, "feature"],
-        churned_sum=total("value", F.col("label") == 1),
-        active_sum=total("value", F.col("label") == 0),
-    )
-    every_pair = literal_table(values.sparkSession, ({key: name, "feature": feature} for name in cohorts for feature in features))
-    return (
-        union_all([levels, every_pair])
-        .groupBy(key, "feature")
-        .agg(
-            ratio(F.sum("churned_sum"), F.sum("churned")).alias("mean_churned"),
-            ratio(F.sum("active_sum"), F.sum("active")).alias("mean_active"),
-            area_under_curve().alias("auc"),
-        )
-    )

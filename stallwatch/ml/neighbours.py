@@ -16,12 +16,14 @@ from stallwatch.operators.ranking import top_per_group
 from stallwatch.workspace import checkpoint, staged
 
 NEIGHBOURS = 5
-BOX_SIZE = 512
+BOX_SIZE = 1024
 
 # A box is cut at the quartiles of its widest dimension. Its path lists the part taken at every level.
 _CUTS = [0.25, 0.5, 0.75]
+_CUT_ACCURACY = 200
 _PRUNING_AXES = 24
 _VISITS_PER_GROUP = 16_384
+_SEEKERS_PER_STEP = 64
 _ROUNDING_MARGIN = 1 + 1e-9
 
 
@@ -42,14 +44,18 @@ def nearest_neighbours(
     seekers = placed.where(F.col("copy") == 1)
 
     found = _search(seekers, placed, ["box"], width, wanted)
-    if len(levels) > 1:
+    if levels:
         found = checkpoint(found)
         visits = _boxes_within_reach(seekers, found, levels, wanted, tolerance)
         found = found.unionByName(_search_visited(visits, placed, width, wanted))
 
-    # Each search returns only `wanted` rows per seeker, so this list is that long per box visited.
-    best = F.slice(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))), 1, wanted)
-    lists = found.groupBy("seller_id").agg(best.alias("best")).join(seekers, "seller_id").select("inputs", "best")
+    lists = (
+        top_per_group(found, ["seller_id"], ["distance", "neighbour_id"], wanted, "rank")
+        .groupBy("seller_id")
+        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))).alias("best"))
+        .join(seekers, "seller_id")
+        .select("inputs", "best")
+    )
     others = F.slice(F.filter("best", lambda entry: entry["neighbour_id"] != F.col("seller_id")), 1, count)
     return (
         points.join(staged(lists), "inputs")
@@ -63,36 +69,39 @@ def _length(vector: Column) -> Column:
 
 
 def _cut_into_boxes(points: DataFrame, width: int, box_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Give each point its `box` and a `reach` that surely holds its neighbours; also returns each level's boxes."""
+    """Give each point its `box` and a `reach` that surely holds its neighbours.
+
+    Also returns the boxes of each level, from the whole space down; none if the points fit in one box.
+    """
     placed = checkpoint(points.withColumns({"box": F.lit(""), "reach": F.lit(float("inf"))}))
-    values = [F.col("inputs")[dimension] for dimension in range(width)]
-    measures = [
-        F.count("*").alias("points"),
-        F.array(*map(F.min, values)).alias("low"),
-        F.array(*map(F.max, values)).alias("high"),
-    ]
+    levels: list[DataFrame] = []
+    if placed.count() <= box_size:
+        return placed, levels
+    values = [F.col("inputs")[axis] for axis in range(width)]
+    extent = [F.array(*map(F.min, values)).alias("low"), F.array(*map(F.max, values)).alias("high")]
+    while True:
+        levels.append(staged(placed.groupBy("box").agg(F.count("*").alias("points"), *extent)))
+        crowded = levels[-1].where(F.col("points") > box_size)
+        if crowded.isEmpty():
+            return placed, levels
+        placed = checkpoint(_cut(placed, crowded))
+
+
+def _cut(placed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Move every point one level down: into a part of its box if that is crowded, else into the same box."""
     sides = F.zip_with("high", "low", lambda high, low: high - low)
+    widest = F.array_position(sides, F.array_max(sides)).cast("int")
+    axes = crowded.select("box", widest.alias("axis"), _length(sides).alias("diagonal"))
     coordinate = F.element_at("inputs", F.col("axis"))
+    quartiles = F.percentile_approx(coordinate, _CUTS, _CUT_ACCURACY)
+    cuts = staged(placed.join(axes, "box").groupBy(*axes.columns).agg(quartiles.alias("cuts")))
+
     # A value that fills several quartiles gets a part to itself, so a cut always separates something.
     cuts_below = F.size(F.filter("cuts", lambda cut: cut < coordinate))
     cuts_up_to = F.size(F.filter("cuts", lambda cut: cut <= coordinate))
     part = F.when(F.col("cuts").isNull(), 0).otherwise(F.floor((cuts_below + cuts_up_to) / 2))
-
-    levels = []
-    while True:
-        levels.append(staged(placed.groupBy("box").agg(*measures)))
-        crowded = levels[-1].where(F.col("points") > box_size)
-        if crowded.isEmpty():
-            return placed, levels
-        axes = crowded.select(
-            "box", F.array_position(sides, F.array_max(sides)).cast("int").alias("axis"), _length(sides).alias("diagonal")
-        )
-        cuts = placed.join(axes, "box").groupBy(*axes.columns).agg(F.percentile_approx(coordinate, _CUTS, 200).alias("cuts"))
-        placed = checkpoint(
-            placed.join(staged(cuts), "box", "left")
-            .withColumns({"box": F.concat("box", part.cast("string")), "reach": F.coalesce("diagonal", "reach")})
-            .select(*placed.columns)
-        )
+    moved = {"box": F.concat("box", part.cast("string")), "reach": F.coalesce("diagonal", "reach")}
+    return placed.join(cuts, "box", "left").withColumns(moved).select(*placed.columns)
 
 
 def _widest_axes(whole_space: DataFrame) -> list[int]:
@@ -105,13 +114,15 @@ def _boxes_within_reach(
     seekers: DataFrame, found_at_home: DataFrame, levels: list[DataFrame], wanted: int, tolerance: float
 ) -> DataFrame:
     """One row for each seeker and each other box that may hold something nearer than its own box does."""
-    farthest = found_at_home.groupBy("seller_id").agg(F.when(F.count("*") == wanted, F.max("distance")).alias("farthest"))
+    found_enough = F.count("*") == wanted
+    farthest = found_at_home.groupBy("seller_id").agg(F.when(found_enough, F.max("distance")).alias("farthest"))
     radius = F.coalesce(F.col("farthest") / (1 + tolerance), "reach") * _ROUNDING_MARGIN
     visits = seekers.join(farthest, "seller_id").select(
         "seller_id", "inputs", radius.alias("radius"), F.col("box").alias("home"), F.substring("box", 1, 0).alias("box")
     )
     inputs, low, high = F.col("inputs"), F.col("low"), F.col("high")
-    gaps = (F.greatest(low[axis] - inputs[axis], inputs[axis] - high[axis], F.lit(0.0)) for axis in _widest_axes(levels[0]))
+    axes = _widest_axes(levels[0])
+    gaps = (F.greatest(low[axis] - inputs[axis], inputs[axis] - high[axis], F.lit(0.0)) for axis in axes)
     distance_to_box = F.sqrt(sum(gap**2 for gap in gaps))
     for depth, boxes in enumerate(levels[1:]):
         visits = (
@@ -138,17 +149,19 @@ def _search(seekers: DataFrame, candidates: DataFrame, keys: list[str], width: i
     def nearest_in_box(asking: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by("neighbour_id")
         here = asking["inputs"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        there = offered["neighbour_inputs"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        squares = np.zeros((len(here), len(there)))
-        for dimension in range(width):
-            squares += np.square(here[:, dimension, None] - there[:, dimension])
-        distances = np.sqrt(squares)
-        nearest = np.argsort(distances, axis=1, kind="stable")[:, :wanted]
+        there = offered["neighbour_inputs"].combine_chunks().flatten().to_numpy().reshape(-1, width).T.copy()
+        nearest = np.empty((len(here), min(wanted, len(offered))), dtype=int)
+        distances = np.empty(nearest.shape)
+        for start in range(0, len(here), _SEEKERS_PER_STEP):
+            step = slice(start, start + _SEEKERS_PER_STEP)
+            to_all = np.sqrt(sum(np.square(here[step, axis, None] - there[axis]) for axis in range(width)))
+            nearest[step] = np.argsort(to_all, axis=1, kind="stable")[:, :wanted]
+            distances[step] = np.take_along_axis(to_all, nearest[step], axis=1)
         return pa.table(
             {
                 "seller_id": asking["seller_id"].take(np.repeat(np.arange(len(here)), nearest.shape[1])),
                 "neighbour_id": offered["neighbour_id"].take(nearest.ravel()),
-                "distance": np.take_along_axis(distances, nearest, axis=1).ravel(),
+                "distance": distances.ravel(),
             }
         )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.dates import in_trailing_days, start_of_day
@@ -17,6 +17,14 @@ from stallwatch.sources.tables import Marketplace
 
 GATE_DAYS = (7, 14, 30, 60, 90)
 
+# The text columns that jobs group by or compare.
+LABEL_COLUMNS = {
+    "sellers": ("category", "city", "account_tier"),
+    "seller_orders": ("category",),
+    "order_returns": ("return_reason",),
+    "product_listings": ("category",),
+}
+
 
 def profile(market: Marketplace) -> DataFrame:
     """One row: rows per table, the overall return rate, active sellers and the latest order date."""
@@ -123,6 +131,31 @@ def quality_audit(market: Marketplace) -> DataFrame:
     return union_all([of_sellers, of_orders, of_returns, of_listings])
 
 
+def spelling_variants(market: Marketplace) -> DataFrame:
+    """Labels that differ from a more common one only in case, white space or Unicode form.
+
+    Every job compares text exactly, so each such label splits off a group or an indicator of its own.
+    """
+    tables = market.by_name()
+    labels = union_all(
+        tables[table].select(
+            F.lit(table).alias("table_name"),
+            as_rows({"column_name": column, "spelling": F.col(column)} for column in columns),
+        )
+        for table, columns in LABEL_COLUMNS.items()
+    )
+    folded = F.collate(F.trim(F.regexp_replace("spelling", r"(?U)\s+", " ")), "UNICODE_CI")
+    alike = Window.partitionBy("table_name", "column_name", folded).orderBy(F.desc("row_count"), "spelling")
+    return (
+        labels.dropna()
+        .groupBy("table_name", "column_name", "spelling")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("usual_spelling", F.first("spelling").over(alike))
+        .withColumn("usual_row_count", F.first("row_count").over(alike))
+        .where(F.col("spelling") != F.col("usual_spelling"))
+    )
+
+
 def cohort_gates(sellers: DataFrame, orders: DataFrame, cutoff: date, gates: Sequence[int] = GATE_DAYS) -> DataFrame:
     """For each length of the "still trading" gate: who passes, who had already gone, and who is missed."""
     day = F.col("order_date")

@@ -98,9 +98,8 @@ def overpriced_listings(sellers: DataFrame, listings: DataFrame, count: int = LI
         .join(sellers, "seller_id", "left_semi")
     )
     dearer = listings.where(is_above_competitor() & (F.col("competitor_price") > 0))
-    widest = top_per_group(
-        dearer.withColumn("gap_pct", listing_gap_pct()), ["seller_id"], [F.desc("gap_pct"), "listing_id"], count, "gap_rank"
-    )
+    gaps = dearer.withColumn("gap_pct", listing_gap_pct())
+    widest = top_per_group(gaps, ["seller_id"], [F.desc("gap_pct"), "listing_id"], count, "gap_rank")
     return widest.join(mostly_dearer, "seller_id").select(
         "seller_id",
         "gap_rank",

@@ -52,8 +52,9 @@ def check_lines(lines: DataFrame, tables: Sequence[str] = tuple(FEED_SCHEMAS)) -
 
 def typed_columns(table: str) -> list[Column]:
     """The columns of `table`, taken from a checked line; all null unless the line is good."""
+    is_good = F.col("status") == OK
     return [
-        F.when(F.col("status") == OK, F.nullif(_field(position), F.lit(""))).try_cast(column.dataType).alias(column.name)
+        F.when(is_good & (_field(position) != ""), _field(position)).try_cast(column.dataType).alias(column.name)
         for position, column in enumerate(FEED_SCHEMAS[table])
     ]
 

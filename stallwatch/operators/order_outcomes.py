@@ -54,7 +54,8 @@ def return_delays(orders: DataFrame, returns: DataFrame) -> DataFrame:
         orders.dropna(subset=["order_date", "category"])
         .dropDuplicates(["order_id"])
         .join(return_dates, "order_id", "left")
-        .groupBy(month_start("order_date").alias("month"), "category", F.datediff(first_return, "order_date").alias("delay"))
+        .withColumns({"month": month_start("order_date"), "delay": F.datediff(first_return, "order_date")})
+        .groupBy("month", "category", "delay")
         .agg(F.count("*").alias("orders"), F.sum("gmv").alias("gmv"))
         .withColumn("returned", F.when(F.col("delay").isNotNull(), F.col("orders")))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.dates import month_key
-from stallwatch.functions.numbers import percent, rounded_percent, total
+from stallwatch.functions.numbers import percent, probability_bin, rounded_percent, total
 from stallwatch.operators.ranking import numbered, running_totals, top_per_group
 from stallwatch.operators.reports import median_price, trend_columns
 from stallwatch.operators.reshape import add_up, as_rows
@@ -115,11 +115,9 @@ def tier_distribution(scores: DataFrame, filters: DataFrame) -> DataFrame:
 
 def probability_histogram(scores: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Sellers per tier in equal bins over [0, 1]. A bin includes its lower edge, and the last one also 1."""
-    # As a double, a probability on an edge could fall just short of it.
-    exact = F.col("churn_probability").cast("decimal(5,4)")
     return (
-        scores.where(exact.isNotNull())
-        .groupBy(F.least(F.floor(exact * bins) + 1, F.lit(bins)).cast("int").alias("bin"), "risk_tier")
+        scores.dropna(subset=["churn_probability"])
+        .groupBy(probability_bin("churn_probability", bins).alias("bin"), "risk_tier")
         .agg(F.count("*").alias("seller_count"))
         .select(
             "bin",
@@ -228,7 +226,15 @@ def price_gap_direction(pricing: DataFrame, filters: DataFrame) -> DataFrame:
 
 def watchlist(scores: DataFrame) -> DataFrame:
     """All High and Medium sellers with their action, numbered from the most likely to leave."""
-    columns = ["seller_id", "category", "gmv_30d", "return_rate", "churn_probability", "risk_tier", "recommended_action"]
+    columns = [
+        "seller_id",
+        "category",
+        "gmv_30d",
+        "return_rate",
+        "churn_probability",
+        "risk_tier",
+        "recommended_action",
+    ]
     at_risk = select_sellers(scores, risk_tiers=[HIGH, MEDIUM]).select(*columns)
     listed = numbered(at_risk, [F.desc("churn_probability"), "seller_id"])
     return listed.select(F.col("position").alias("list_position"), *columns)

@@ -111,7 +111,8 @@ def risk_scores(market: Marketplace, cutoff: date, probabilities: DataFrame | No
     cohort = trading_cohort(feature_matrix(market, cutoff))
     if probabilities is None:
         return published_scores(with_decline_score(cohort))
-    return published_scores(with_tiers(cohort.join(probabilities.select("seller_id", "churn_probability"), "seller_id")))
+    scored = cohort.join(probabilities.select("seller_id", "churn_probability"), "seller_id")
+    return published_scores(with_tiers(scored))
 
 
 def summarise_risk(tiered: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def price_quantiles(listings: DataFrame, orders: DataFrame) -> DataFrame:
     """Quartiles and 95th percentile of listed prices, competitor prices and order values per category."""
 
     def measured(table: DataFrame, *measures: str) -> DataFrame:
-        return table.select("category", as_rows({"measure": name, "value": F.col(name).cast("double")} for name in measures))
+        cells = ({"measure": name, "value": F.col(name).cast("double")} for name in measures)
+        return table.select("category", as_rows(cells))
 
     values = measured(listings, "listed_price", "competitor_price").unionByName(measured(orders, "gmv"))
     return (
@@ -101,7 +102,7 @@ def active_sellers(orders: DataFrame) -> DataFrame:
 def frequent_return_reasons(returns: DataFrame) -> DataFrame:
     """Each month's frequent return reasons with estimated counts, however long the tail of free text."""
     most_possible = int(1 / FREQUENT_SHARE)
-    heavy_hitters = F.call_function("approx_top_k", F.col("return_reason"), F.lit(most_possible), F.lit(TRACKED_REASONS))
+    heavy_hitters = F.expr(f"approx_top_k(return_reason, {most_possible}, {TRACKED_REASONS})")
     return (
         returns.dropna(subset=["return_date", "return_reason"])
         .groupBy(month_start("return_date").alias("month"))

@@ -24,6 +24,11 @@ def input_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.quality_audit(read_marketplace(spark, data_dir))
 
 
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find categories, cities, tiers and return reasons that are another spelling of a more common one."""
+    return audits.spelling_variants(read_marketplace(spark, data_dir))
+
+
 def cohort_gate_audit(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Show how many sellers who had already left each definition of "still trading" lets into training."""
     return audits.cohort_gates(*read_tables(spark, data_dir, "sellers", "seller_orders"), cutoff)
@@ -43,7 +48,8 @@ def order_facts_table(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def return_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many orders of each month and category come back, how fast, and with how much GMV."""
-    return money_as_double(order_outcomes.return_delays(*read_tables(spark, data_dir, "seller_orders", "order_returns")))
+    orders, returns = read_tables(spark, data_dir, "seller_orders", "order_returns")
+    return money_as_double(order_outcomes.return_delays(orders, returns))
 
 
 def rolling_gmv_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ _AUDITED_ROWS = {
 }
 
 INPUT_QUALITY_AUDIT = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, '{check}' AS check_name, count(*) AS total_rows, count(*) {failed} AS failed_rows "
-    f"FROM {_AUDITED_ROWS[table]}"
+    f"SELECT '{table}' AS table_name, '{check}' AS check_name, count(*) AS total_rows, "
+    f"count(*) {failed} AS failed_rows FROM {_AUDITED_ROWS[table]}"
     for table, check, failed in [
         ("sellers", "odd_tier", "FILTER (coalesce(account_tier, '') NOT IN ('Gold', 'Silver', 'Bronze'))"),
         ("seller_orders", "repeat", "- count(DISTINCT order_id)"),
@@ -46,6 +46,25 @@ INPUT_QUALITY_AUDIT = " UNION ALL ".join(
     ]
 )
 
+LABEL_SPELLING_VARIANTS = r"""
+SELECT table_name, column_name, spelling, count(*) AS row_count,
+       first_value(spelling) OVER alike AS usual_spelling, first_value(count(*)) OVER alike AS usual_row_count
+FROM (
+    SELECT 'sellers' AS table_name, 'category' AS column_name, category AS spelling FROM sellers
+    UNION ALL SELECT 'sellers', 'city', city FROM sellers
+    UNION ALL SELECT 'sellers', 'account_tier', account_tier FROM sellers
+    UNION ALL SELECT 'seller_orders', 'category', category FROM seller_orders
+    UNION ALL SELECT 'order_returns', 'return_reason', return_reason FROM order_returns
+    UNION ALL SELECT 'product_listings', 'category', category FROM product_listings
+)
+GROUP BY table_name, column_name, spelling
+WINDOW alike AS (
+    PARTITION BY table_name, column_name, nfc_normalize(lower(trim(regexp_replace(spelling, '[\s\p{Z}]+', ' ', 'g'))))
+    ORDER BY count(*) DESC, spelling
+)
+QUALIFY spelling <> usual_spelling
+"""
+
 COHORT_GATE_AUDIT = """
 WITH gates AS (SELECT unnest([7, 14, 30, 60, 90]) AS gate_days),
 judged AS (
@@ -130,7 +149,9 @@ WITH series AS (
     GROUP BY seller_id, age
 ), runs AS (
     SELECT *, sum(starts::INT) OVER (PARTITION BY seller_id ORDER BY age DESC) AS run
-    FROM (SELECT *, coalesce(gmv >= lag(gmv) OVER (PARTITION BY seller_id ORDER BY age DESC), true) AS starts FROM series)
+    FROM (
+        SELECT *, coalesce(gmv >= lag(gmv) OVER (PARTITION BY seller_id ORDER BY age DESC), true) AS starts FROM series
+    )
 )
 SELECT seller_id, min(month) AS peak_month, max(month) AS last_month, (count(*) - 1)::INT AS falls,
        arg_max(gmv, age)::DOUBLE AS peak_gmv, arg_min(gmv, age)::DOUBLE AS last_gmv, min(age) = 0 AS ongoing

@@ -38,7 +38,7 @@ def churn_risk_run(
 ) -> DataFrame:
     """The early-warning job: export each trading seller's out-of-fold churn probability, tier and action.
 
-    Class balance, evaluation, the strongest churn drivers and a summary are logged and exported beside it.
+    Class balance, evaluation, calibration, churn drivers and a summary are logged and exported beside it.
     """
     outputs = Outputs(spark, output_dir)
     market = read_marketplace(spark, data_dir)
@@ -52,6 +52,7 @@ def churn_risk_run(
         "class_balance": describe_balance(everyone),
         "model_evaluation": metrics.evaluate({"cross_validation": scored, "holdout": tested}, "evaluation"),
         "classification_report": metrics.class_report(tested),
+        "score_calibration": metrics.calibration(tiered).orderBy("band"),
         "churn_drivers": explain.strongest_drivers(explain.shapley_values(holdout.model, holdout.held_out)),
         "risk_summary": scoring.summarise_risk(tiered),
     }

@@ -87,6 +87,12 @@ def _selected_with_actions(spark: SparkSession, data_dir: str, categories: Names
     return select_sellers(scores, categories, risk_tiers)
 
 
+def enrich_scores(spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = ()) -> DataFrame:
+    """Give the selected sellers' scores with their city and account tier: the table behind every tab."""
+    scores = _selected_with_actions(spark, data_dir, categories, risk_tiers)
+    return money_as_double(portfolio.enrich_scores(scores, read_table(spark, data_dir, "sellers")))
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the categories that a filter can choose from."""
     return portfolio.filter_options(decline_scores(spark, data_dir))
@@ -116,7 +122,9 @@ def top_at_risk_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(portfolio.top_at_risk_sellers(decline_scores(spark, data_dir), _filters(spark, data_dir)))
 
 
-def probability_histogram(spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = ()) -> DataFrame:
+def probability_histogram(
+    spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = ()
+) -> DataFrame:
     """Show the spread of churn probabilities in 25 bins, by risk tier."""
     return portfolio.probability_histogram(_selected(spark, data_dir, categories, risk_tiers))
 
@@ -145,7 +153,9 @@ def gmv_momentum(spark: SparkSession, data_dir: str, categories: Names = (), ris
     return money_as_double(portfolio.gmv_momentum(_selected(spark, data_dir, categories, risk_tiers), trend))
 
 
-def gmv_by_account_tier(spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = ()) -> DataFrame:
+def gmv_by_account_tier(
+    spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = ()
+) -> DataFrame:
     """Split the scored sellers' 30-day GMV over the account tiers."""
     return money_as_double(portfolio.gmv_by_account_tier(_selected(spark, data_dir, categories, risk_tiers)))
 
@@ -156,7 +166,9 @@ def return_reason_mix(spark: SparkSession, data_dir: str, categories: Names = ()
     return portfolio.return_reason_mix(_selected(spark, data_dir, categories, risk_tiers), returns)
 
 
-def category_return_rate(spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = ()) -> DataFrame:
+def category_return_rate(
+    spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = ()
+) -> DataFrame:
     """Compare lifetime return rates between the scored sellers' categories."""
     rates = reports.return_rates(*read_tables(spark, data_dir, "sellers", "seller_orders", "order_returns"))
     return portfolio.category_return_rate(_selected(spark, data_dir, categories, risk_tiers), rates)

@@ -9,6 +9,8 @@ _IN_TIERS = "(coalesce(len(risk_tiers), 0) = 0 OR list_contains(risk_tiers, risk
 _SELECTED = f"SELECT * FROM dashboard_filters JOIN ({SCORED}) ON {_IN_CATEGORIES} AND {_IN_TIERS}"
 _SELECTED_PRICES = f"SELECT * FROM dashboard_filters JOIN ({CATEGORY_PRICES}) ON {_IN_CATEGORIES}"
 
+ENRICH_SCORES = f"SELECT s.*, city, account_tier FROM ({SELLER_RISK_SCORES}) s JOIN sellers USING (seller_id)"
+
 FILTER_OPTIONS = f"SELECT DISTINCT category FROM ({SCORED}) WHERE category IS NOT NULL"
 
 RISK_MAP = f"""

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.dates import month_ends
-from stallwatch.ml import smote
+from stallwatch.ml import feature_checks, smote
 from stallwatch.ml.inputs import ModelInputs, model_cohort
-from stallwatch.ml.metrics import feature_separation
 from stallwatch.ml.neighbours import nearest_neighbours
 from stallwatch.ml.sampling import ClassCounts, assign_samples, describe_balance
 from stallwatch.operators import features
@@ -95,7 +94,16 @@ def feature_leakage_auc(
     trading = features.trading_cohort(features.quarter_activity(market.sellers, market.orders, cutoff))
     members = features.with_snapshot_features(trading.select(*market.sellers.columns, "label"), market.listings)
     cohorts = {as_of: features.with_event_features(members, activity, as_of) for as_of in (cutoff, later)}
-    return feature_separation(cohorts, "as_of", FEATURES)
+    return feature_checks.separation(cohorts, FEATURES)
+
+
+def feature_drift(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, later: date = NEXT_CUTOFF
+) -> DataFrame:
+    """Measure how far each feature has moved between the training cohort and the sellers scored later."""
+    market = read_marketplace(spark, data_dir)
+    before, after = (features.trading_cohort(features.feature_matrix(market, as_of)) for as_of in (cutoff, later))
+    return feature_checks.drift(before, after, FEATURES)
 
 
 def _quarter_activity(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:

@@ -43,6 +43,28 @@ LEFT JOIN ranked USING (as_of, feature)
 GROUP BY as_of, feature
 """
 
+FEATURE_DRIFT = f"""
+WITH cells AS (
+    SELECT as_of = '2024-03-31' AS earlier, unnest({list(FEATURES)}) AS feature,
+           unnest([{", ".join(FEATURES)}]::DOUBLE[]) AS x
+    FROM ({features_at(_BOTH_CUTOFFS)}) WHERE orders_90d > 0
+), binned AS (
+    SELECT *, least(9, 10 * count(*) FILTER (earlier) OVER (PARTITION BY feature ORDER BY round(x, 6)
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP)
+                       // nullif(count(*) FILTER (earlier) OVER (PARTITION BY feature), 0)) AS bin
+    FROM cells
+), shares AS (
+    SELECT feature, a / sum(a) OVER (PARTITION BY feature) AS p, b / sum(b) OVER (PARTITION BY feature) AS q
+    FROM (
+        SELECT feature, count(*) FILTER (earlier) + 0.5::DOUBLE AS a, count(*) FILTER (NOT earlier) + 0.5::DOUBLE AS b
+        FROM binned GROUP BY feature, bin
+    )
+)
+SELECT feature, avg(x) FILTER (earlier) AS mean_before, avg(x) FILTER (NOT earlier) AS mean_after,
+       (SELECT sum((q - p) * ln(q / p)) FROM shares WHERE feature = cells.feature) AS stability_index
+FROM cells GROUP BY feature
+"""
+
 CLASS_BALANCE = f"""
 SELECT (SELECT count(*) FROM sellers) AS total_sellers, churned, active,
        greatest(churned, active) / greatest(least(churned, active), 1) AS imbalance, imbalance > 3 AS oversample

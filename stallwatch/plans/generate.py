@@ -21,7 +21,8 @@ def generate_marketplace(
     sellers = synthetic.generate_sellers(spark, seller_count, seed)
     orders = synthetic.generate_orders(sellers, seed)
     returns = synthetic.generate_returns(orders, sellers, seed)
-    for name, table in Marketplace(sellers, orders, returns, synthetic.generate_listings(sellers, seed)).by_name().items():
+    listings = synthetic.generate_listings(sellers, seed)
+    for name, table in Marketplace(sellers, orders, returns, listings).by_name().items():
         if as_csv:
             write_csv(table.select(*FEED_SCHEMAS[name].names), outputs.path(CSV_NAMES[name]))
         else:

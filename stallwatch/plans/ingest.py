@@ -25,7 +25,7 @@ DELIVERY_STARTS = (date(2024, 5, 1), date(2024, 6, 1), date(2024, 7, 1))
 def load_marketplace_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the four delivered feeds into typed tables and set bad lines aside; returns counts per feed.
 
-    The tables replace earlier ones and are registered as views. Their folder can serve as `data_dir`.
+    The tables replace earlier ones and are registered as views.
     """
     outputs = Outputs(spark, output_dir)
     checked = staged(deliveries.check_lines(read_table(spark, data_dir, "csv_lines")))

@@ -38,7 +38,8 @@ REPORT_SCHEMAS = {
     "total_returns bigint, return_rate_pct double, quality_returns bigint, size_returns bigint, damage_returns bigint",
     "category_pricing_benchmark": "category string, avg_listed_price double, median_listed_price double, "
     "avg_competitor_price double, price_gap_pct double, num_listings bigint",
-    "seller_monthly_trend": "seller_id string, " + ", ".join(f"{name} decimal(28,2)" for name in reports.trend_columns()),
+    "seller_monthly_trend": "seller_id string, "
+    + ", ".join(f"{name} decimal(28,2)" for name in reports.trend_columns()),
     "seller_catalogue_health": "seller_id string, seller_name string, account_tier string, total_listings bigint, "
     "avg_listed_price double, pct_priced_above_competitor double, pct_priced_below_competitor double",
 }

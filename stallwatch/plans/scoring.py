@@ -81,3 +81,8 @@ def classification_report(spark: SparkSession, data_dir: str, cutoff: date = DEF
 def threshold_sweep(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Trace precision, recall, false alarms and covered GMV at every threshold, to choose tier limits."""
     return money_as_double(metrics.threshold_curve(decline_scores(spark, data_dir, cutoff)), keep=["threshold"])
+
+
+def score_calibration(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """Set predicted beside observed churn in ten bands of the score, to see if it can be read as a chance."""
+    return metrics.calibration(decline_scores(spark, data_dir, cutoff))

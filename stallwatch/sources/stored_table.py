@@ -135,7 +135,11 @@ class StoredTable:
         self, schema: StructType, added: dict[str, int | None], batch: int | None, replaced: Collection[int] | None
     ) -> None:
         previous = self._journal.latest() or {"folders": {}, "batch": None}
-        kept = {name: part for name, part in previous["folders"].items() if replaced is not None and part not in replaced}
+        kept = {
+            folder: partition
+            for folder, partition in previous["folders"].items()
+            if replaced is not None and partition not in replaced
+        }
         self._journal.add(
             {
                 "batch": previous["batch"] if batch is None else batch,

@@ -18,16 +18,22 @@ from stallwatch.sources.outputs import Outputs
 from stallwatch.sources.schemas import SCHEMAS
 from stallwatch.sources.stored_table import StoredTable
 from stallwatch.sources.tables import stream_table
+from stallwatch.workspace import staging_scope
 
 _BEFORE_FIRST_BATCH = -1
 
 
 def drain(stream: DataFrame, outputs: Outputs, job: str, on_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass everything that has arrived since the job's last checkpoint to `on_batch`, batch by batch."""
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        with staging_scope(outputs.spark):
+            on_batch(rows, batch)
+
     location = outputs.path(f"{job}_checkpoint")
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
+        .foreachBatch(handle)
         .option("checkpointLocation", location)
         .trigger(availableNow=True)
         .start()
@@ -38,7 +44,7 @@ def drain(stream: DataFrame, outputs: Outputs, job: str, on_batch: Callable[[Dat
         query.stop()
     if not Folder(outputs.spark, location).names("commits"):
         # No file has arrived yet. An empty batch gives the job's tables their schemas.
-        on_batch(outputs.spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
+        handle(outputs.spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
 
 
 def booked_table(outputs: Outputs, name: str) -> StoredTable:

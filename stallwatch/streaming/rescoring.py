@@ -61,7 +61,12 @@ def stream_churn_rescoring(
         as_of = _latest_order_day(activity)
         cohort = features.trading_cohort(features.with_event_features(sellers, activity, as_of))
         current = with_tiers(model.score(cohort.withColumn("inputs", model.inputs.values()))).select(
-            "seller_id", date_column(as_of).alias("as_of"), "orders_90d", "return_rate", "churn_probability", "risk_tier"
+            "seller_id",
+            date_column(as_of).alias("as_of"),
+            "orders_90d",
+            "return_rate",
+            "churn_probability",
+            "risk_tier",
         )
         scores.replace(current, batch)
 

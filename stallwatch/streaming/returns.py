@@ -24,7 +24,7 @@ _RETURN_COLUMNS = ("return_id", "order_id", "return_date")
 def _match(returns: DataFrame, orders: DataFrame) -> DataFrame:
     """Each return with its order's details and how well the two fit; `orders` holds each order once."""
     # The semi-join lets a small batch of returns pick its orders out of the history without shuffling it.
-    wanted = orders.join(returns.select("order_id").distinct(), "order_id", "left_semi").withColumn("has_order", F.lit(True))
+    wanted = staged(orders.join(returns.select("order_id").distinct(), "order_id", "left_semi"))
     delay = F.datediff("return_date", "order_date")
     status = (
         F.when(F.col("has_order").isNull(), NO_ORDER)
@@ -33,7 +33,7 @@ def _match(returns: DataFrame, orders: DataFrame) -> DataFrame:
         .when(delay > RETURN_PERIOD_DAYS, f"after_{RETURN_PERIOD_DAYS}_days")
         .otherwise("matched")
     )
-    return returns.join(staged(wanted), "order_id", "left").select(
+    return returns.join(wanted.withColumn("has_order", F.lit(True)), "order_id", "left").select(
         "return_id",
         "order_id",
         "seller_id",

@@ -6,13 +6,17 @@ import posixpath
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwatch.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
@@ -20,6 +24,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _setup_lock = threading.Lock()
+_staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,10 +60,25 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "staged")
+    if (in_scope := _staged_in_scope.get()) is not None:
+        in_scope.append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables staged inside the block, so that a stream does not pile them up."""
+    paths: list[str] = []
+    token = _staged_in_scope.set(paths)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for parent, name in map(posixpath.split, paths):
+            Folder(spark, parent).remove(name)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run the Spark jobs of `action` for several items side by side, in the caller's job group."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

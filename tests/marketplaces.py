@@ -69,6 +69,7 @@ AWKWARD_TEXTS = [
 
 _CATEGORIES = ["Knit", "Knit", "Knit", "knit", "Knit ", "Crêpe", "Crêpe", "A, `b`.c", "*", "", None]
 _CATEGORIES += ["Ａ", "\U0001f9f6"]
+_CITIES = ["Port", "port", None]
 _PRICES = ["0.00", "0.01", "1.01", "1.02", "10.00", "10.00", "20.00", "30.00", "33.33", "-5.00", "999.99", None]
 _EDGE_DATES = ["2024-01-01", "2024-01-02", "2024-02-01", "2024-03-01", "2024-03-02", "2024-03-31", "2024-04-01", None]
 
@@ -130,6 +131,9 @@ def awkward(seed: int = 7) -> dict[str, list[tuple[Any, ...]]]:
     def seller() -> str | None:
         return "s0" if chance.random() < 1 / 3 else pick([*ids[:56], "", "stranger", None])
 
+    def returned_order() -> str | None:
+        return pick([f"o{chance.randrange(950)}"] * 6 + ["o0", None])
+
     def day() -> date | None:
         if chance.random() < 0.2:
             return (edge := pick(_EDGE_DATES)) and date.fromisoformat(edge)
@@ -147,7 +151,7 @@ def awkward(seed: int = 7) -> dict[str, list[tuple[Any, ...]]]:
 
     tiers = ["Gold", "Silver", "Bronze", "gold", " Silver", None]
     sellers = [
-        (name, pick(AWKWARD_TEXTS), pick(_CATEGORIES), pick(["Port", "port", None]), day(), pick(tiers), int(at % 6 > 0))
+        (name, pick(AWKWARD_TEXTS), pick(_CATEGORIES), pick(_CITIES), day(), pick(tiers), int(at % 6 > 0))
         for at, name in enumerate([*ids, ""], start=1)
     ]
     orders = [
@@ -158,7 +162,7 @@ def awkward(seed: int = 7) -> dict[str, list[tuple[Any, ...]]]:
     orders.append(("last", None, date(2024, 6, 17), "1.00", 1, None, BOOKED))
     reasons = ["quality issue", "size issue", "damaged", "Damaged", "quality issue ", "", None]
     returns = [
-        (f"r{number}", pick([f"o{chance.randrange(950)}"] * 6 + ["o0", None]), seller(), dated, pick(reasons), booked(dated))
+        (f"r{number}", returned_order(), seller(), dated, pick(reasons), booked(dated))
         for number, dated in enumerate(day() for _ in range(300))
     ]
     changes = []

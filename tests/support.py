@@ -127,4 +127,5 @@ def pairwise_auc(labelled_scores: Iterable[Sequence[float]]) -> float:
     """The ROC area by its definition, over all pairs of a churned and an active seller."""
     pairs = list(labelled_scores)
     churned, active = ([score for label, score in pairs if label == wanted] for wanted in (1, 0))
-    return sum((left > right) + (left == right) / 2 for left in churned for right in active) / len(churned) / len(active)
+    wins = sum((left > right) + (left == right) / 2 for left in churned for right in active)
+    return wins / (len(churned) * len(active))

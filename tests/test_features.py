@@ -33,7 +33,8 @@ def test_neither_later_events_nor_the_layout_change_a_feature(spark, awkward):
         market.returns.where(F.col("return_date") <= DEFAULT_CUTOFF).repartition(4),
         market.listings.repartition(7),
     )
-    assert set(feature_matrix(market, DEFAULT_CUTOFF).collect()) == set(feature_matrix(known_then, DEFAULT_CUTOFF).collect())
+    now, then = (set(feature_matrix(tables, DEFAULT_CUTOFF).collect()) for tables in (market, known_then))
+    assert now == then
 
 
 def test_history_at_any_dates_equals_the_features_at_each(spark, awkward):
@@ -55,7 +56,8 @@ def test_backfilling_one_date_again_replaces_only_its_rows(spark, awkward, three
 def test_training_set_is_stored_with_its_input_names(spark, three_sellers, tmp_path):
     features.labelled_cohort(spark, three_sellers, str(tmp_path))
     folder = tmp_path / "training_set.parquet"
-    assert json.loads((folder / "_input_names.json").read_text()) == [*FEATURES, "cat_Scarves", "cat_Shoes", "cat_Sports"]
+    names = json.loads((folder / "_input_names.json").read_text())
+    assert names == [*FEATURES, "cat_Scarves", "cat_Shoes", "cat_Sports"]
     stored = by_key(spark.read.parquet(str(folder)), "label", "inputs")
     assert {seller: (label, values[0], values[-3:]) for seller, (label, values) in stored.items()} == {
         "a": (0, 300, [0, 1, 0]),

@@ -29,7 +29,8 @@ def test_seller_delivery_can_be_applied_again(spark, awkward, tmp_path):
     first = ingest.seller_master_upsert(spark, awkward, str(tmp_path))
     second = ingest.seller_master_upsert(spark, awkward, str(tmp_path))
     outcomes = by_key(first, "outcome")
-    assert [outcomes[name] for name in ("same", "s1", "s2", "fresh")] == ["unchanged", "updated", "unchanged", "inserted"]
+    expected = {"same": "unchanged", "s1": "updated", "s2": "unchanged", "fresh": "inserted"}
+    assert {name: outcomes[name] for name in expected} == expected
     assert set(by_key(second, "outcome").values()) == {"unchanged"}
     stored = StoredTable(spark, str(tmp_path / "seller_master")).read()
     assert set(stored.collect()) == set(first.drop("outcome").collect())

@@ -61,7 +61,9 @@ def test_held_out_sellers_have_no_influence_on_the_training_rows(experiment, fol
 def test_another_layout_of_the_tables_gives_the_same_scores(spark, holdout):
     shuffled = Marketplace(*(table.repartition(3) for table in read_marketplace(spark, supplied("sf0.01"))))
     again = Experiment.prepare(shuffled, DEFAULT_CUTOFF, FEW_TREES).fit_holdout()
-    assert by_key(again.held_out_scores(), "churn_probability") == by_key(holdout.held_out_scores(), "churn_probability")
+    assert by_key(again.held_out_scores(), "churn_probability") == by_key(
+        holdout.held_out_scores(), "churn_probability"
+    )
 
 
 def test_evaluation_equals_counting_by_hand(folds):
@@ -76,7 +78,7 @@ def test_evaluation_equals_counting_by_hand(folds):
 
 def test_contributions_add_up_to_the_log_odds(holdout):
     values = explain.shapley_values(holdout.model, holdout.held_out)
-    sums = values.groupBy("seller_id").agg((F.sum("shapley_value") + F.max("base_value")).alias("sum"), F.max("log_odds"))
+    sums = values.groupBy("seller_id").agg(F.sum("shapley_value") + F.max("base_value"), F.max("log_odds"))
     probabilities = by_key(holdout.held_out_scores(), "churn_probability")
     assert values.count() == len(probabilities) * len(holdout.model.inputs.names)
     for seller, added_up, log_odds in sums.collect():
@@ -90,11 +92,13 @@ def test_shapley_values_equal_their_definition(spark, tmp_path):
     points = np.pad(chance.random((300, len(varying))), [(0, 0), (0, len(FEATURES) - len(varying))])
     labels = (points[:, 0] * points[:, 1] + np.abs(points[:, 2] - 0.5) + chance.normal(0, 0.1, 300)) > 0.5
     sellers = spark.createDataFrame(
-        [(str(at), int(labels[at]), point) for at, point in enumerate(points.tolist())], ["seller_id", "label", "inputs"]
+        [(str(at), int(labels[at]), point) for at, point in enumerate(points.tolist())],
+        ["seller_id", "label", "inputs"],
     )
     model = TrainingSet.prepare(sellers, ModelInputs(()), oversample=False).fit(Boosting(trees=3))
     model.trees.save(str(tmp_path / "trees"))
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{tmp_path}/trees/data").collect()}
+    stored = spark.read.parquet(f"{tmp_path}/trees/data").collect()
+    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in stored}
     weights = model.trees.treeWeights
 
     def expected_output(tree, node_id, point, known):
@@ -104,7 +108,8 @@ def test_shapley_values_equal_their_definition(spark, tmp_path):
         left, right = (expected_output(tree, child, point, known) for child in (node.leftChild, node.rightChild))
         if node.split.featureIndex in known:
             return left if point[node.split.featureIndex] <= node.split.leftCategoriesOrThreshold[0] else right
-        return (left * nodes[tree, node.leftChild].rawCount + right * nodes[tree, node.rightChild].rawCount) / node.rawCount
+        left_share = nodes[tree, node.leftChild].rawCount / node.rawCount
+        return left * left_share + right * (1 - left_share)
 
     def worth(point, known):
         return sum(2 * weight * expected_output(tree, 0, point, known) for tree, weight in enumerate(weights))
@@ -133,7 +138,8 @@ def test_churn_drivers_and_reasons_are_the_largest_contributions(holdout):
     top = values.sort_values(["seller_id", "shapley_value", "feature"], ascending=[True, False, True])
     columns = ["seller_id", "feature", "feature_value", "shapley_value"]
     reasons = explain.risk_reasons(holdout.model, holdout.held_out).orderBy("seller_id", "reason_rank")
-    assert [list(row) for row in reasons.select(*columns).collect()] == top.groupby("seller_id").head(3)[columns].values.tolist()
+    expected = top.groupby("seller_id").head(3)[columns].values.tolist()
+    assert [list(row) for row in reasons.select(*columns).collect()] == expected
 
 
 def test_learning_curve_ends_at_the_loss_of_the_finished_model(holdout):

@@ -22,9 +22,16 @@ def test_from_generated_csv_files_to_the_dashboard(spark, tmp_path, capsys):
     probabilities = [float(record["churn_probability"]) for record in scores]
     assert len(scores) > 110 and probabilities == sorted(probabilities, reverse=True)
     watchlist = spark.read.parquet(str(output / "dashboard" / "watchlist.parquet")).orderBy("list_position").collect()
-    assert [row.seller_id for row in watchlist] == [record["seller_id"] for record in scores if record["risk_tier"] != "Low"]
-
-    findings = {"class_balance": 1, "model_evaluation": 2, "classification_report": 4, "churn_drivers": 10, "risk_summary": 1}
+    at_risk = [record["seller_id"] for record in scores if record["risk_tier"] != "Low"]
+    assert [row.seller_id for row in watchlist] == at_risk
+
+    findings = {
+        "class_balance": 1,
+        "model_evaluation": 2,
+        "classification_report": 4,
+        "churn_drivers": 10,
+        "risk_summary": 1,
+    }
     assert {name: len(csv_records(output / "churn" / f"{name}.csv")) for name in findings} == findings
 
 

@@ -84,7 +84,10 @@ def test_return_rates_shuffle_each_log_once(plan_of, market):
 )
 def test_no_rows_are_paired_broadcast_or_gathered_in_one_task(spark, plan_of, job):
     plan = plan_of(job(spark, supplied("sf0.001")))
-    assert not re.search("Cartesian|Broadcast|SinglePartition|Python", plan)
+    assert not re.search("Cartesian|Broadcast|Python", plan)
+    # A grand total may gather the one row that each task has reduced its input to.
+    for gathered in re.findall("SinglePartition.*\n(.*)", plan):
+        assert "Aggregate(keys=[], functions=[partial_" in gathered
 
 
 def test_the_largest_sellers_orders_are_split_over_several_tasks(spark, plan_of, market):

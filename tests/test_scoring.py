@@ -42,7 +42,8 @@ def test_any_table_of_probabilities_can_be_published(spark, three_sellers, tmp_p
 
 
 def test_histogram_edges_are_exact(spark):
-    scores = spark.createDataFrame([(p, str(p)) for p in (0.0, 0.0399, 0.28, 0.6, 1.0)], ["churn_probability", "risk_tier"])
+    edges = [(probability, str(probability)) for probability in (0.0, 0.0399, 0.28, 0.6, 1.0)]
+    scores = spark.createDataFrame(edges, ["churn_probability", "risk_tier"])
     bins = by_key(probability_histogram(scores).select("risk_tier", "bin"), "bin")
     assert bins == {"0.0": 1, "0.0399": 1, "0.28": 8, "0.6": 16, "1.0": 25}
 
@@ -60,6 +61,7 @@ def test_datasets_built_from_exported_files_equal_those_built_from_the_tables(sp
     reports.seller_reports_run(spark, awkward, folder)
     scoring.seller_risk_scores(spark, awkward, folder)
     dashboard.dashboard_refresh(spark, three_sellers, folder)
-    dashboard.dashboard_refresh(spark, awkward, folder, scoring.read_scores(spark, folder), reports.read_reports(spark, folder))
+    exported = scoring.read_scores(spark, folder), reports.read_reports(spark, folder)
+    dashboard.dashboard_refresh(spark, awkward, folder, *exported)
     for name, sql in dashboard_sql.DATASETS.items():
         assert_matches_sql(spark.read.parquet(f"{folder}/{name}.parquet"), sql, awkward)

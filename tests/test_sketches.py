@@ -78,7 +78,8 @@ def test_large_estimates_ignore_repeats_and_layout(spark):
 def test_frequent_reasons_are_counted_closely(spark, data_dir):
     counts = exact(
         data_dir,
-        "SELECT strftime(return_date, '%Y-%m') AS month, return_reason, count(*), sum(count(*)) OVER (PARTITION BY month) "
+        "SELECT strftime(return_date, '%Y-%m') AS month, return_reason, "
+        "count(*), sum(count(*)) OVER (PARTITION BY month) "
         "FROM order_returns WHERE return_date IS NOT NULL AND return_reason IS NOT NULL GROUP BY 1, 2",
     )
     found = {row[:2]: row[2:] for row in analytics.approx_frequent_return_reasons(spark, data_dir).collect()}

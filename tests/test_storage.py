@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stallwatch.operators.reshape import add_up
 from stallwatch.sources.csv_files import read_csv, write_csv
 from stallwatch.sources.stored_table import StoredTable
-from stallwatch.workspace import checkpoint, concurrently, new_folder, shared_folder
+from stallwatch.workspace import checkpoint, concurrently, new_folder, shared_folder, staged, staging_scope
 from tests.marketplaces import AWKWARD_TEXTS
 from tests.support import by_key, csv_records
 
@@ -88,7 +88,8 @@ def test_any_text_survives_csv(spark, tmp_path):
     frame = spark.createDataFrame(rows, "first string, number int, last string")
     for _ in range(2):
         write_csv(frame, str(tmp_path / "out"))
-    assert read_csv(spark, str(tmp_path / "out"), frame.schema, keep_empty_text=True).orderBy("number").collect() == rows
+    read_back = read_csv(spark, str(tmp_path / "out"), frame.schema, keep_empty_text=True)
+    assert read_back.orderBy("number").collect() == rows
     assert [record["last"] for record in csv_records(tmp_path / "out")] == [*AWKWARD_TEXTS, ""]
 
 
@@ -107,6 +108,15 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert new_folder(spark, "test").startswith(configured)
 
 
+def test_a_scope_removes_only_the_tables_staged_inside_it(spark):
+    outside = staged(spark.range(3))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir")) / "stallwatch"
+    before = set(scratch.iterdir())
+    with staging_scope(spark):
+        assert staged(spark.range(2)).count() == 2 and set(scratch.iterdir()) > before
+    assert set(scratch.iterdir()) == before and outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -117,6 +127,7 @@ def test_concurrent_jobs_inherit_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "me")
     try:
-        assert concurrently(spark, lambda item: (item, context.getLocalProperty("owner")), [1, 2]) == [(1, "me"), (2, "me")]
+        owners = concurrently(spark, lambda item: (item, context.getLocalProperty("owner")), [1, 2])
+        assert owners == [(1, "me"), (2, "me")]
     finally:
         context.setLocalProperty("owner", None)

@@ -34,7 +34,7 @@ def test_sizes_and_shares(ask):
     reasons = dict(ask("SELECT return_reason, count(*) / sum(count(*)) OVER () FROM order_returns GROUP BY 1"))
     assert reasons == pytest.approx(synthetic.REASON_SHARES, abs=0.01)
     assert ask("SELECT count(*) / 1000, avg(num_items) FROM seller_orders")[0] == pytest.approx((560, 2.4), rel=0.07)
-    prices = ask("SELECT min(competitor_price / listed_price), max(competitor_price / listed_price) FROM product_listings")
+    prices = ask("SELECT min(gap), max(gap) FROM (SELECT competitor_price / listed_price AS gap FROM product_listings)")
     assert prices[0] == pytest.approx((0.85, 1.15), abs=1e-3)
 
 
