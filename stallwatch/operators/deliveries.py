@@ -24,6 +24,9 @@ BAD_VALUE = "bad_value"
 _NUMBER = r"-?[0-9]++(?:\.[0-9]++)?"
 _BIGINT = r"-?[0-9]{1,18}"
 
+# One feed has most of the lines. They meet one of many copies of its header, in case the join is shuffled.
+_HEADER_COPIES = 1024
+
 
 def _field(position: int) -> Column:
     return F.get("fields", position)
@@ -107,6 +110,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         .groupBy("table_name")
         .agg(F.min_by(text, "line_id").alias("header"))
         .withColumn("names", split_record(F.col("header")))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_HEADER_COPIES - 1))))
     )
     counts = {
         "empty_values": F.count_if(value == ""),
@@ -115,7 +119,8 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         "bigint_values": F.count_if(matches(value, _BIGINT)),
     }
     evidence = (
-        filled.join(headers, "table_name")
+        filled.withColumn("salt", F.pmod(F.hash("line_id"), F.lit(_HEADER_COPIES)))
+        .join(headers, ["table_name", "salt"])
         .where(text != F.col("header"))
         .withColumn("fields", split_record(text))
         .select(
@@ -131,7 +136,8 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         .otherwise("double")
     )
     return (
-        headers.select("table_name", F.posexplode("names").alias("index", "column_name"))
+        headers.where(F.col("salt") == 0)
+        .select("table_name", F.posexplode("names").alias("index", "column_name"))
         .join(evidence, ["table_name", "index"], "left")
         .fillna(0, list(counts))
         .select(

@@ -79,19 +79,26 @@ def _is_visible(as_of: Day) -> Column:
     return in_last_months("day", as_of, TREND_MONTHS) & ((F.col("order_rows") > 0) | in_trailing_days("day", as_of, 90))
 
 
-def _quarter_sums(as_of: Day) -> dict[str, tuple[str, Column]]:
+def _with_age(activity: DataFrame, as_of: Day) -> DataFrame:
+    """Work out once per row what every window below is a condition on."""
+    return activity.withColumns(
+        {"days_ago": F.datediff(date_column(as_of), "day"), "months_ago": months_apart(as_of, "day")}
+    )
+
+
+def _quarter_sums() -> dict[str, tuple[str, Column]]:
+    days_ago, months_ago = F.col("days_ago"), F.col("months_ago")
     return {
-        "gmv_30d": ("gmv", in_trailing_days("day", as_of, 30)),
-        "orders_30d": ("order_rows", in_trailing_days("day", as_of, 30)),
-        "orders_90d": ("order_rows", in_trailing_days("day", as_of, 90)),
-        "orders_first_month": ("order_rows", months_apart(as_of, "day") == 2),
-        "orders_last_month": ("order_rows", months_apart(as_of, "day") == 0),
+        "gmv_30d": ("gmv", days_ago < 30),
+        "orders_30d": ("order_rows", days_ago < 30),
+        "orders_90d": ("order_rows", days_ago < 90),
+        "orders_first_month": ("order_rows", months_ago == 2),
+        "orders_last_month": ("order_rows", months_ago == 0),
     }
 
 
-def _monthly_sums(amount: str, as_of: Day) -> dict[str, tuple[str, Column]]:
-    age = months_apart(as_of, "day")
-    return {f"{amount}_{months}_months_ago": (amount, age == months) for months in reversed(range(TREND_MONTHS))}
+def _monthly_sums(amount: str) -> dict[str, tuple[str, Column]]:
+    return {f"{amount}_{age}_months_ago": (amount, F.col("months_ago") == age) for age in reversed(range(TREND_MONTHS))}
 
 
 def _attach(sellers: DataFrame, figures: DataFrame, keys: list[str]) -> DataFrame:
@@ -100,19 +107,21 @@ def _attach(sellers: DataFrame, figures: DataFrame, keys: list[str]) -> DataFram
 
 
 def _with_event_features(sellers: DataFrame, activity: DataFrame, keys: list[str], as_of: Day) -> DataFrame:
-    within = {days: in_trailing_days("day", as_of, days) for days in (30, 60, 90)}
-    monthly_gmv, monthly_orders = _monthly_sums("gmv", as_of), _monthly_sums("order_rows", as_of)
+    days_ago = F.col("days_ago")
+    monthly_gmv, monthly_orders = _monthly_sums("gmv"), _monthly_sums("order_rows")
     sums = {
-        **_quarter_sums(as_of),
+        **_quarter_sums(),
         **monthly_gmv,
         **monthly_orders,
-        "gmv_prev30": ("gmv", within[60] & ~within[30]),
-        "gmv_90d": ("gmv", within[90]),
-        "returns_90d": ("return_rows", within[90]),
-        "quality_returns_90d": ("quality_returns", within[90]),
+        "gmv_prev30": ("gmv", days_ago.between(30, 59)),
+        "gmv_90d": ("gmv", days_ago < 90),
+        "returns_90d": ("return_rows", days_ago < 90),
+        "quality_returns_90d": ("quality_returns", days_ago < 90),
     }
     # Orders count for six months and returns for 90 days; each bound reaches the scan of its own log.
-    visible = activity.where(in_last_months("day", as_of, TREND_MONTHS) & ((F.col("order_rows") > 0) | within[90]))
+    visible = activity.where(in_last_months("day", as_of, TREND_MONTHS)).where(
+        (F.col("order_rows") > 0) | in_trailing_days("day", as_of, 90)
+    )
     recent, previous = F.col("gmv_30d"), F.col("gmv_prev30")
     derived = {
         "gmv_60d": recent + previous,
@@ -123,7 +132,7 @@ def _with_event_features(sellers: DataFrame, activity: DataFrame, keys: list[str
         "quality_return_pct": percent("quality_returns_90d", "returns_90d", default=0),
         "account_tenure_days": F.coalesce(F.datediff(date_column(as_of), "join_date"), F.lit(0)),
     }
-    summed = _attach(sellers, conditional_sums(visible, keys, sums), keys)
+    summed = _attach(sellers, conditional_sums(_with_age(visible, as_of), keys, sums), keys)
     return summed.withColumns(derived).drop(*monthly_gmv, *monthly_orders)
 
 
@@ -156,7 +165,7 @@ def feature_matrix(market: Marketplace, cutoff: date) -> DataFrame:
 def quarter_activity(sellers: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
     """The few columns of `feature_matrix` that need only the last quarter of the order log."""
     recent = order_activity(orders).where(in_last_months("day", cutoff, 3) | in_trailing_days("day", cutoff, 90))
-    return _attach(sellers, conditional_sums(recent, ["seller_id"], _quarter_sums(cutoff)), ["seller_id"])
+    return _attach(sellers, conditional_sums(_with_age(recent, cutoff), ["seller_id"], _quarter_sums()), ["seller_id"])
 
 
 def churn_label() -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from typing import Any
 
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from stallwatch.sources.folders import Folder, Journal
 from stallwatch.workspace import checkpoint
 
+MAX_FOLDERS_PER_PARTITION = 100
+
 _PARTITION = "part"
 _ROWS_PREFIX = "rows-"
 
@@ -64,8 +67,9 @@ class StoredTable:
             self._commit(rows.schema, self._write(rows, rebalance=True), batch, partitions)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add `rows` without touching the stored ones."""
+        """Add `rows` to the stored ones."""
         if not self.has_batch(batch):
+            self._compact()
             # New rows fall into a few recent partitions, so they make large enough files as they are.
             self._commit(rows.schema, self._write(rows, rebalance=False), batch, replaced=())
 
@@ -104,6 +108,12 @@ class StoredTable:
         ]
         return [posixpath.join(self._folder.path, folder) for folder in candidates if folder not in live]
 
+    def _compact(self) -> None:
+        """Rewrite the partitions that appends have scattered over many folders, so that reads stay fast."""
+        folders = Counter(self._committed()["folders"].values() if self.exists() else ())
+        if scattered := {partition for partition, count in folders.items() if count >= MAX_FOLDERS_PER_PARTITION}:
+            self.replace(self.read(scattered), partitions=scattered)
+
     def _committed(self) -> dict[str, Any]:
         entry = self._journal.latest()
         if entry is None:
@@ -145,7 +155,7 @@ class StoredTable:
                 "batch": previous["batch"] if batch is None else batch,
                 "schema": schema.jsonValue(),
                 "folders": kept | added,
-                "added": list(added),
+                "added": [] if batch is None else list(added),
             }
         )
         # The version that was just superseded stays for readers who are still scanning it.

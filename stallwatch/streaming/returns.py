@@ -54,7 +54,7 @@ def stream_order_return_match(
     """
     outputs = Outputs(spark, output_dir)
     known_orders, known_returns = booked_table(outputs, "known_orders"), booked_table(outputs, "known_returns")
-    settled, waiting = outputs.table("matched_returns"), outputs.table("waiting_returns")
+    settled, waiting = outputs.table("matched_returns", month_number("return_date")), outputs.table("waiting_returns")
 
     def update(events: DataFrame, batch: int) -> None:
         orders, returns = split_logs(events)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stallwatch.plans import (
@@ -33,27 +35,28 @@ STATEMENTS = {
     catalogue: results_sql,
 }
 
-every_job = pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        pytest.param(job, getattr(statements, name.upper()), id=name)
-        for module, statements in STATEMENTS.items()
-        for name, job in vars(module).items()
-        if callable(job) and not name.startswith("_") and hasattr(statements, name.upper())
-    ],
-)
+CASES = {
+    name: (job, getattr(statements, name.upper()))
+    for module, statements in STATEMENTS.items()
+    for name, job in vars(module).items()
+    if callable(job) and not name.startswith("_") and hasattr(statements, name.upper())
+}
 
 
-@every_job
-def test_on_the_supplied_tables(spark, job, sql):
-    assert_matches_sql(job(spark, supplied("sf0.01")), sql, supplied("sf0.01"))
+@pytest.fixture(scope="module", params=["supplied", "awkward", "empty"])
+def comparisons(request, spark):
+    """Starts the selected comparisons side by side, as each one mostly waits for Spark to plan and schedule."""
+    data_dir = supplied("sf0.01") if request.param == "supplied" else request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
+    def compare(job, sql):
+        assert_matches_sql(job(spark.newSession(), data_dir), sql, data_dir)
 
-@every_job
-def test_on_awkward_rows(spark, awkward, job, sql):
-    assert_matches_sql(job(spark, awkward), sql, awkward)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, *case) for name, case in CASES.items() if name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_empty_tables(spark, empty, job, sql):
-    assert_matches_sql(job(spark, empty), sql, empty)
+@pytest.mark.parametrize("name", CASES)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -75,6 +75,14 @@ def test_only_unseen_rows_are_appended_and_a_repeated_batch_returns_the_same_one
     assert sorted(stored.read().collect()) == [(1, 1), (2, 3), (11, 2)]
 
 
+def test_a_partition_scattered_by_appends_is_compacted(stored, amounts, monkeypatch):
+    monkeypatch.setattr("stallwatch.sources.stored_table.MAX_FOLDERS_PER_PARTITION", 3)
+    for key in range(4):
+        assert stored.append_unseen(amounts((key, 1), (11, 1)), "key", batch=key).where("key < 10").count() == 1
+    assert sorted(by_key(stored.read(), "amount")) == [0, 1, 2, 3, 11] and stored.read().count() == 5
+    assert len(stored.read({0}).inputFiles()) == 2
+
+
 def test_obsolete_folders_are_those_that_no_reader_needs(stored, amounts):
     stored.replace(amounts((1, 1), (11, 1)))
     (superseded_file,) = stored.read({1}).inputFiles()
