@@ -65,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     for options in (training, refreshing):
         options.add_argument("--cutoff", type=date.fromisoformat, help="last date that features may see")
         options.add_argument("--trees", type=int, help="number of boosted trees")
+        options.add_argument("--model-store", help="folder in which fits are kept and reused")
 
     for name, job in STREAMS.items():
         command(name, job).add_argument("--files-per-batch", type=int)
@@ -78,8 +79,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("stallwatch").setLevel(logging.INFO)
     spark = build_session()
     job = options.pop("job")
-    if "trees" in options:
-        options["settings"] = Boosting(trees=options.pop("trees"))
+    if boosting := {name: options.pop(name) for name in ("trees", "model_store") if name in options}:
+        options["settings"] = Boosting(**boosting)
     if "scores_dir" in options:
         options["scores"] = scoring.read_scores(spark, options.pop("scores_dir"))
     job(spark, **options).show(truncate=40)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import posixpath
 import uuid
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.draws import SEED
+from stallwatch.functions.numbers import WIDE_INTEGER
 from stallwatch.ml.inputs import ModelInputs
 from stallwatch.ml.sampling import ClassCounts
 from stallwatch.ml.smote import missing_rows, synthetic_rows, with_synthetic_rows
@@ -26,7 +29,12 @@ _MAX_ROWS_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of the boosted trees. The defaults are those of the published scores."""
+    """The settings of the boosted trees. The defaults are those of the published scores.
+
+    With a `model_store` folder, every fit is kept there and reused when the same settings meet the same
+    rows again. Scores, evaluation and explanations then share their models, and a stopped run keeps the
+    fits that it had finished.
+    """
 
     trees: int = 300
     depth: int = 4
@@ -34,6 +42,7 @@ class Boosting:
     row_share: float = 0.9
     column_share: float = 0.9
     seed: int = SEED
+    model_store: str | None = field(default=None, repr=False)
 
     def estimator(self) -> GBTClassifier:
         """The unfitted estimator."""
@@ -124,8 +133,22 @@ class TrainingSet:
         return cls(inputs, checkpoint(laid_out.select("label", "inputs")), counts)
 
     def fit(self, settings: Boosting) -> ChurnModel:
-        """Fit the boosted trees."""
+        """Fit the boosted trees, unless the model store already has them."""
+        if settings.model_store is None:
+            return self._boost(settings)
+        spark, path = self.rows.sparkSession, posixpath.join(settings.model_store, self._fingerprint(settings))
+        if not ChurnModel.is_stored(spark, path):
+            # If another job stores the same fit first, its copy is as good.
+            with suppress(FileExistsError):
+                self._boost(settings).save(spark, path)
+        return ChurnModel.load(spark, path)
+
+    def _boost(self, settings: Boosting) -> ChurnModel:
         if self.counts.minority == 0:
             return ChurnModel(self.inputs, None, constant=float(self.counts.churned > 0))
         vectors = self.rows.select("label", array_to_vector("inputs").alias("features"))
         return ChurnModel(self.inputs, settings.estimator().fit(vectors))
+
+    def _fingerprint(self, settings: Boosting) -> str:
+        content = self.rows.agg(F.sum(F.xxhash64("label", "inputs").cast(WIDE_INTEGER))).first()[0]
+        return hashlib.sha256(repr((settings, self.inputs.names, self.counts, content)).encode()).hexdigest()

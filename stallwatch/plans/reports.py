@@ -15,7 +15,7 @@ from stallwatch.functions.numbers import total
 from stallwatch.operators import reports
 from stallwatch.operators.portfolio import ReportTables
 from stallwatch.operators.reshape import money_as_double, union_all
-from stallwatch.sources.csv_files import read_csv
+from stallwatch.sources.csv_files import csv_header, read_csv
 from stallwatch.sources.outputs import Outputs, log_preview
 from stallwatch.sources.tables import read_marketplace, read_table, read_tables
 from stallwatch.workspace import concurrently
@@ -29,7 +29,7 @@ CONTROL_COLUMNS = {
     "seller_catalogue_health": "total_listings",
 }
 
-# The columns of the exported files. Those of the trend report are headed by their months instead.
+# The columns of the exported files, other than the trend report's, which depend on its months.
 REPORT_SCHEMAS = {
     "seller_gmv_summary": "seller_id string, seller_name string, category string, gmv_last_30d decimal(28,2), "
     "gmv_last_60d decimal(28,2), gmv_last_90d decimal(28,2), orders_last_30d bigint, gmv_cur_month decimal(28,2), "
@@ -38,8 +38,6 @@ REPORT_SCHEMAS = {
     "total_returns bigint, return_rate_pct double, quality_returns bigint, size_returns bigint, damage_returns bigint",
     "category_pricing_benchmark": "category string, avg_listed_price double, median_listed_price double, "
     "avg_competitor_price double, price_gap_pct double, num_listings bigint",
-    "seller_monthly_trend": "seller_id string, "
-    + ", ".join(f"{name} decimal(28,2)" for name in reports.trend_columns()),
     "seller_catalogue_health": "seller_id string, seller_name string, account_tier string, total_listings bigint, "
     "avg_listed_price double, pct_priced_above_competitor double, pct_priced_below_competitor double",
 }
@@ -152,10 +150,12 @@ def seller_reports_run(spark: SparkSession, data_dir: str, output_dir: str | Non
 def read_report(spark: SparkSession, reports_dir: str, name: str) -> DataFrame:
     """Read back an exported report with the columns that its operator gives it."""
     path = posixpath.join(reports_dir, f"{name}.csv")
-    report = read_csv(spark, path, REPORT_SCHEMAS[name], keep_empty_text=True)
-    if name == "seller_monthly_trend":
-        return report.withColumn("first_month", F.lit(spark.read.csv(path, header=True).columns[1]))
-    return report
+    if name in REPORT_SCHEMAS:
+        return read_csv(spark, path, REPORT_SCHEMAS[name], keep_empty_text=True)
+    _, *months = csv_header(spark, path)
+    schema = ", ".join(["seller_id string", *(f"`{month}` decimal(28,2)" for month in months)])
+    trend = read_csv(spark, path, schema, keep_empty_text=True).toDF("seller_id", *reports.trend_columns())
+    return trend.withColumn("first_month", F.lit(months[0]))
 
 
 def read_reports(spark: SparkSession, reports_dir: str) -> ReportTables:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Spark's defaults would escape quotes with a backslash and trim text on writing.
 _DIALECT = {
@@ -23,15 +23,27 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names at the top of a CSV file, or of one file of a folder."""
+    return spark.read.options(**_DIALECT).csv(path).columns
+
+
+def read_csv_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the columns of `schema` by name, whatever their order and whatever else the files hold."""
+    types = {field.name: field.dataType for field in schema}
+    as_stored = StructType([StructField(name, types.get(name, StringType())) for name in csv_header(spark, path)])
+    return read_csv(spark, path, as_stored).select(*schema.names)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, keep_empty_text: bool = False
 ) -> DataFrame:
-    """Read a CSV file or folder, failing on a record that does not fit.
+    """Read a CSV file or folder, failing on a header or a record that does not fit.
 
     Without `schema` the types are inferred, which costs one more pass. An empty field is null; with
     `keep_empty_text`, a quoted one is empty text, as `write_csv` meant it.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
     if keep_empty_text:
         reader = reader.option("nullValue", _UNUSED_NULL_MARKER)
     return reader.csv(path, schema=schema, inferSchema=schema is None)

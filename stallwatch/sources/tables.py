@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwatch.sources.csv_files import read_csv
+from stallwatch.sources.csv_files import read_csv_columns
 from stallwatch.sources.folders import Folder
 from stallwatch.sources.schemas import FEED_SCHEMAS, SCHEMAS
 
@@ -21,6 +21,9 @@ CSV_NAMES = {
 
 FILES_PER_BATCH = 1000
 
+# By default a stream ignores a file that is stamped over a week before the newest one that it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 class Marketplace(NamedTuple):
     """The four tables that describe a marketplace, in the order of `FEED_SCHEMAS`."""
@@ -48,7 +51,7 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema: from Parquet, or from its CSV export if there is only that."""
     if name in CSV_NAMES and not has_table(spark, data_dir, name) and Folder(spark, data_dir).has(CSV_NAMES[name]):
-        return read_csv(spark, posixpath.join(data_dir, CSV_NAMES[name]), FEED_SCHEMAS[name])
+        return read_csv_columns(spark, posixpath.join(data_dir, CSV_NAMES[name]), FEED_SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
@@ -66,4 +69,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """Read a table's Parquet files as a stream, oldest first."""
     # A file stream accepts a single file only through a pattern; this one matches a folder just as well.
     pattern = posixpath.join(data_dir, f"{{{name}.parquet}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+    return reader.schema(SCHEMAS[name]).parquet(pattern)

@@ -58,12 +58,15 @@ def stream_order_return_match(
 
     def update(events: DataFrame, batch: int) -> None:
         orders, returns = split_logs(events)
-        known_orders.append_unseen(orders.drop("num_items", "category"), "order_id", batch)
+        new_orders = known_orders.append_unseen(orders.drop("num_items", "category"), "order_id", batch)
         new_returns = known_returns.append_unseen(returns.select(*_RETURN_COLUMNS, "recorded_at"), "return_id", batch)
         open_returns = new_returns.select(*_RETURN_COLUMNS)
         if waiting.exists():
             open_returns = open_returns.unionByName(waiting.read().select(*_RETURN_COLUMNS))
-        outcomes = checkpoint(_match(open_returns, known_orders.read().drop("recorded_at")))
+        # Only new returns need the history. Bounding their ids lets the scan skip files of other periods.
+        in_range = F.col("order_id").between(*new_returns.agg(F.min("order_id"), F.max("order_id")).first())
+        candidates = known_orders.read().where(in_range).union(new_orders.where(~in_range.eqNullSafe(True)))
+        outcomes = checkpoint(_match(open_returns, candidates.drop("recorded_at")))
         may_match_later = (F.col("status") == NO_ORDER) & F.col("order_id").isNotNull()
         settled.append(outcomes.where(~may_match_later), batch)
         waiting.replace(outcomes.where(may_match_later), batch)

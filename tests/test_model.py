@@ -158,6 +158,16 @@ def test_a_stored_model_scores_like_the_fitted_one(spark, holdout, tmp_path):
     assert loaded.score(holdout.held_out).collect() == holdout.held_out_scores().collect()
 
 
+def test_the_model_store_reuses_a_fit_only_for_the_same_rows_and_settings(holdout, folds, tmp_path):
+    settings = Boosting(trees=1, model_store=str(tmp_path))
+    attempts = [(holdout, settings), (holdout, settings), (folds[0], settings), (holdout, replace(settings, depth=2))]
+    fits_stored = []
+    for fit, with_settings in attempts:
+        fit.training.fit(with_settings)
+        fits_stored.append(len(list(tmp_path.glob("*/trees-*"))))
+    assert fits_stored == [1, 1, 2, 3]
+
+
 def test_a_stored_model_finds_churners_three_months_later(spark):
     scores = churn_model.score_with_saved_model(spark, supplied("sf0.01"), settings=FEW_TREES).collect()
     is_active = by_key(read_marketplace(spark, supplied("sf0.01")).sellers, "is_active")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from stallwatch.operators.reshape import add_up
 from stallwatch.sources.csv_files import read_csv, write_csv
 from stallwatch.sources.stored_table import StoredTable
+from stallwatch.sources.tables import read_table
 from stallwatch.workspace import checkpoint, concurrently, new_folder, shared_folder, staged, staging_scope
 from tests.marketplaces import AWKWARD_TEXTS
 from tests.support import by_key, csv_records
@@ -108,6 +110,14 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
     assert frame.collect() == [(1, 2.5, "a,b"), (2, None, "c")]
 
 
+def test_csv_exports_are_read_by_column_name(spark, tmp_path):
+    (tmp_path / "returns.csv").write_text(
+        "return_reason,note,return_date,seller_id,order_id,return_id\ndamaged,ignored,2024-01-05,s1,o1,r1\n"
+    )
+    returns = read_table(spark, str(tmp_path), "order_returns")
+    assert returns.count() == 1 and returns.collect() == [("r1", "o1", "s1", date(2024, 1, 5), "damaged")]
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(configured).glob("*/rdd-*"))

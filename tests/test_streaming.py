@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -41,7 +42,9 @@ class Inbox:
             pq.write_table(arrow_table(name, self.tables[name]), self.folder / f"{name}.parquet")
 
     def deliver(self, name, rows):
-        pq.write_table(arrow_table(name, rows), self.folder / f"{name}.parquet" / f"{next(self.numbers)}.parquet")
+        path = self.folder / f"{name}.parquet" / f"{next(self.numbers)}.parquet"
+        pq.write_table(arrow_table(name, rows), path)
+        return path
 
     def deliver_third(self, part):
         for name in LOGS:
@@ -84,6 +87,13 @@ def order(number, day, seller="s1"):
     return (f"o{number}", seller, day, "1.00", 1, "Knit", BOOKED)
 
 
+def test_a_file_with_an_old_time_stamp_is_still_read(spark, inbox):
+    inbox.deliver("seller_orders", [order(1, "2024-01-01")])
+    orders.stream_order_ingest(spark, *inbox.folders)
+    os.utime(inbox.deliver("seller_orders", [order(2, "2024-01-01")]), (10**9, 10**9))
+    assert orders.stream_order_ingest(spark, *inbox.folders).count() == 2
+
+
 def test_a_return_waits_for_its_order(spark, inbox):
     inbox.deliver("order_returns", [("r1", "o1", "s1", "2024-01-31", "damaged", BOOKED)])
     assert by_key(returns.stream_order_return_match(spark, *inbox.folders), "status") == {"r1": "no_order"}
