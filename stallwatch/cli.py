@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.ml.model import Boosting
-from stallwatch.plans import analytics, churn_model, dashboard, generate, ingest, refresh, reports, scoring
+from stallwatch.plans import analytics, churn_model, dashboard, features, generate, ingest, refresh, reports, scoring
 from stallwatch.session import build_session
+from stallwatch.sources.outputs import Outputs
 from stallwatch.streaming import catalogue, orders, rescoring, returns
 
 Job = Callable[..., DataFrame]
 
+
+def _required_arguments(job: Job) -> list[str]:
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
 STREAMS: dict[str, Job] = {
     "stream-orders": orders.stream_order_ingest,
     "stream-seller-gmv": orders.stream_seller_gmv_windows,
@@ -27,6 +35,20 @@ STREAMS: dict[str, Job] = {
     "stream-scores": rescoring.stream_churn_rescoring,
 }
 
+BATCH_JOBS: dict[str, Job] = {
+    name: job
+    for module in (analytics, churn_model, dashboard, features, generate, ingest, refresh, reports, scoring)
+    for name, job in inspect.getmembers(module, inspect.isfunction)
+    if not name.startswith("_") and _required_arguments(job) == ["spark", "data_dir"]
+}
+
+
+def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
+    """Run any batch job by name with its default settings, and store its result as Parquet."""
+    job = BATCH_JOBS[name]
+    own_outputs = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
+    return Outputs(spark, output_dir).write_parquet(name, job(spark, data_dir, **own_outputs))
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stallwatch", description="Seller analytics and churn early warning.")
@@ -67,6 +89,9 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--trees", type=int, help="number of boosted trees")
         options.add_argument("--model-store", help="folder in which fits are kept and reused")
 
+    command("run", run_job).add_argument(
+        "--job", dest="name", required=True, choices=sorted(BATCH_JOBS), metavar="NAME", help="one of %(choices)s"
+    )
     for name, job in STREAMS.items():
         command(name, job).add_argument("--files-per-batch", type=int)
     return parser

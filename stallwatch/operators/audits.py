@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stallwatch.functions.dates import in_trailing_days, start_of_day
 from stallwatch.functions.numbers import ratio, total
 from stallwatch.operators.features import churn_label, seller_activity
-from stallwatch.operators.reshape import add_up, as_rows, side_by_side, union_all
+from stallwatch.operators.reshape import as_rows, side_by_side, union_all
 from stallwatch.sources.schemas import ACCOUNT_TIERS
 from stallwatch.sources.tables import Marketplace
 
@@ -63,9 +63,69 @@ def _findings(table: str, groups: DataFrame, checks: dict[str, Column]) -> DataF
     return sums.select(as_rows(findings))
 
 
-def _with_copies(log: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per event with its number of `rows`, of which all but one are `repeats`."""
-    return log.groupBy(*columns).agg(F.count("*").alias("rows")).withColumn("repeats", F.col("rows") - 1)
+def _unknown_seller() -> Column:
+    return _failing(F.col("known_seller").isNull())
+
+
+def _other_category() -> Column:
+    return _failing(F.col("category") != F.col("seller_category"))
+
+
+def _audit_sellers(sellers: DataFrame) -> DataFrame:
+    odd_tier = F.col("account_tier").isNull() | ~F.col("account_tier").isin(*ACCOUNT_TIERS)
+    return _findings("sellers", sellers.withColumn("rows", F.lit(1)), {"odd_tier": _failing(odd_tier)})
+
+
+def _audit_orders(orders: DataFrame, distinct_orders: DataFrame, master: DataFrame) -> DataFrame:
+    groups = (
+        orders.groupBy("seller_id", "order_date", "category", _not_positive("gmv").alias("has_bad_gmv"))
+        .agg(F.count("*").alias("rows"))
+        .join(master, "seller_id", "left")
+    )
+    checks = {
+        "repeat": total("rows") - total("ids"),
+        "no_date": _failing(F.col("order_date").isNull()),
+        "unknown_seller": _unknown_seller(),
+        "other_category": _other_category(),
+        "bad_gmv": _failing(F.col("has_bad_gmv")),
+        "before_join": _failing(F.col("order_date") < F.col("join_date")),
+    }
+    return _findings("seller_orders", union_all([groups, distinct_orders.agg(F.count("*").alias("ids"))]), checks)
+
+
+def _audit_returns(returns: DataFrame, distinct_orders: DataFrame, master: DataFrame) -> DataFrame:
+    counted_per_seller = {
+        "repeat": total(F.col("rows") - 1),
+        "no_date": _failing(F.col("return_date").isNull()),
+        "unknown_order": _failing(F.col("known_order").isNull()),
+        "before_order": _failing(F.col("return_date") < F.col("order_date")),
+        "other_seller": _failing(F.col("seller_id") != F.col("order_seller")),
+    }
+    groups = (
+        returns.groupBy("return_id", "order_id", "seller_id", "return_date")
+        .agg(F.count("*").alias("rows"))
+        .join(distinct_orders.withColumn("known_order", F.lit(True)), "order_id", "left")
+        .groupBy("seller_id")
+        .agg(*(failed.alias(name) for name, failed in counted_per_seller.items()), F.sum("rows").alias("rows"))
+        .join(master, "seller_id", "left")
+    )
+    checks = {**{name: total(name) for name in counted_per_seller}, "unknown_seller": _unknown_seller()}
+    return _findings("order_returns", groups, checks)
+
+
+def _audit_listings(listings: DataFrame, master: DataFrame) -> DataFrame:
+    has_bad_price = _not_positive("listed_price") | _not_positive("competitor_price")
+    groups = (
+        listings.groupBy("seller_id", "category", has_bad_price.alias("has_bad_price"))
+        .agg(F.count("*").alias("rows"))
+        .join(master, "seller_id", "left")
+    )
+    checks = {
+        "unknown_seller": _unknown_seller(),
+        "other_category": _other_category(),
+        "bad_price": _failing(F.col("has_bad_price")),
+    }
+    return _findings("product_listings", groups, checks)
 
 
 def quality_audit(market: Marketplace) -> DataFrame:
@@ -77,58 +137,17 @@ def quality_audit(market: Marketplace) -> DataFrame:
     master = market.sellers.select(
         "seller_id", F.lit(True).alias("known_seller"), F.col("category").alias("seller_category"), "join_date"
     )
-    unknown_seller = _failing(F.col("known_seller").isNull())
-    other_category = _failing(F.col("category") != F.col("seller_category"))
-
-    odd_tier = F.col("account_tier").isNull() | ~F.col("account_tier").isin(*ACCOUNT_TIERS)
-    of_sellers = _findings("sellers", market.sellers.withColumn("rows", F.lit(1)), {"odd_tier": _failing(odd_tier)})
-
-    order_traits = ["seller_id", "order_date", "category"]
-    orders = _with_copies(market.orders, "order_id", *order_traits, _not_positive("gmv").alias("has_bad_gmv"))
-    of_orders = _findings(
-        "seller_orders",
-        add_up(orders.drop("order_id"), [*order_traits, "has_bad_gmv"]).join(master, "seller_id", "left"),
-        {
-            "repeat": total("repeats"),
-            "no_date": _failing(F.col("order_date").isNull()),
-            "unknown_seller": unknown_seller,
-            "other_category": other_category,
-            "bad_gmv": _failing(F.col("has_bad_gmv")),
-            "before_join": _failing(F.col("order_date") < F.col("join_date")),
-        },
-    )
-
-    ordered = market.orders.select("order_id", F.col("seller_id").alias("order_seller"), "order_date").distinct()
-    returns = (
-        _with_copies(market.returns, "return_id", "order_id", "seller_id", "return_date")
-        .join(ordered.withColumn("known_order", F.lit(True)), "order_id", "left")
-        .groupBy("seller_id")
-        .agg(
-            F.sum("rows").alias("rows"),
-            total("repeats").alias("repeat"),
-            _failing(F.col("return_date").isNull()).alias("no_date"),
-            _failing(F.col("known_order").isNull()).alias("unknown_order"),
-            _failing(F.col("return_date") < F.col("order_date")).alias("before_order"),
-            _failing(F.col("seller_id") != F.col("order_seller")).alias("other_seller"),
-        )
-    )
-    counted = {name: total(name) for name in returns.columns if name not in ("seller_id", "rows")}
-    of_returns = _findings(
-        "order_returns", returns.join(master, "seller_id", "left"), {**counted, "unknown_seller": unknown_seller}
-    )
-
-    has_bad_price = (_not_positive("listed_price") | _not_positive("competitor_price")).alias("has_bad_price")
-    listings = market.listings.groupBy("seller_id", "category", has_bad_price).agg(F.count("*").alias("rows"))
-    of_listings = _findings(
-        "product_listings",
-        listings.join(master, "seller_id", "left"),
-        {
-            "unknown_seller": unknown_seller,
-            "other_category": other_category,
-            "bad_price": _failing(F.col("has_bad_price")),
-        },
+    # The join would add this filter to its side alone, and the two uses could then not share one shuffle.
+    identified = market.orders.where(F.col("order_id").isNotNull())
+    distinct_orders = identified.select("order_id", F.col("seller_id").alias("order_seller"), "order_date").distinct()
+    return union_all(
+        [
+            _audit_sellers(market.sellers),
+            _audit_orders(market.orders, distinct_orders, master),
+            _audit_returns(market.returns, distinct_orders, master),
+            _audit_listings(market.listings, master),
+        ]
     )
-    return union_all([of_sellers, of_orders, of_returns, of_listings])
 
 
 def spelling_variants(market: Marketplace) -> DataFrame:

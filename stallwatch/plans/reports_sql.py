@@ -49,8 +49,8 @@ FROM (
     SELECT category, count(*) AS num_listings, count(listed_price) AS listed, count(competitor_price) AS rivals,
            (100 * sum(listed_price))::HUGEINT AS listed_cents,
            (100 * sum(competitor_price))::HUGEINT AS rival_cents,
-           median((100 * listed_price)::BIGINT) AS listed_median,
-           median((100 * competitor_price)::BIGINT) AS rival_median
+           median((100 * listed_price::DECIMAL(21, 2))::BIGINT) AS listed_median,
+           median((100 * competitor_price::DECIMAL(21, 2))::BIGINT) AS rival_median
     FROM product_listings WHERE category IS NOT NULL GROUP BY category
 )
 """

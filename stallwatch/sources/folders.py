@@ -25,6 +25,10 @@ class Folder:
         """Whether a file or folder of that name is there."""
         return self._files.exists(self._locate(name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether a plain file of that name is there."""
+        return self.has(name) and self._files.getFileStatus(self._locate(name)).isFile()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The names directly inside the folder or one of its subfolders."""
         if not self.has(subfolder):

@@ -52,7 +52,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema: from Parquet, or from its CSV export if there is only that."""
     if name in CSV_NAMES and not has_table(spark, data_dir, name) and Folder(spark, data_dir).has(CSV_NAMES[name]):
         return read_csv_columns(spark, posixpath.join(data_dir, CSV_NAMES[name]), FEED_SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(posixpath.join(data_dir, f"{name}.parquet"))
+    table = spark.read.schema(SCHEMAS[name]).parquet(posixpath.join(data_dir, f"{name}.parquet"))
+    # Spark moves a column that the folder is partitioned by to the end.
+    return table.select(*SCHEMAS[name].names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -67,7 +69,9 @@ def read_marketplace(spark: SparkSession, data_dir: str) -> Marketplace:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table's Parquet files as a stream, oldest first."""
-    # A file stream accepts a single file only through a pattern; this one matches a folder just as well.
-    pattern = posixpath.join(data_dir, f"{{{name}.parquet}}")
+    location = f"{name}.parquet"
+    if Folder(spark, data_dir).has_file(location):
+        # A stream accepts a single file only through a pattern.
+        location = f"{{{location}}}"
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
-    return reader.schema(SCHEMAS[name]).parquet(pattern)
+    return reader.schema(SCHEMAS[name]).parquet(posixpath.join(data_dir, location)).select(*SCHEMAS[name].names)

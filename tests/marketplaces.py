@@ -189,3 +189,35 @@ def awkward(seed: int = 7) -> dict[str, list[tuple[Any, ...]]]:
             (8, None, [None]),
         ],
     }
+
+
+def extreme() -> dict[str, list[tuple[Any, ...]]]:
+    """The three sellers, and amounts, dates and ids at the limits of their types."""
+    most = "9999999999999999.99"
+    trade = [
+        *[("2024-03-20", most, BOOKED)] * 12,
+        *[("2024-06-02", most, "0001-01-01T00:00:00")] * 3,
+        ("2024-05-02", "0.01", "9999-12-31T23:59:59"),
+        ("2024-02-20", "0.01", BOOKED),
+        ("0001-03-01", f"-{most}", BOOKED),
+        ("1582-10-10", "1.00", BOOKED),
+    ]
+    prices = [*[(most, "0.01")] * 12, ("0.01", most), (f"-{most}", most)]
+    additions = {
+        "sellers": [
+            ("huge", "Huge", "Gold Bars", "Port", "0001-01-01", "Gold", 2),
+            ("", "Blank", "Gold Bars", "Port", "9999-12-31", "Gold", -1),
+        ],
+        "seller_orders": [
+            *((f"x{at}", "huge", day, gmv, 2**31 - 1, "Gold Bars", time) for at, (day, gmv, time) in enumerate(trade)),
+            ("", "", "2024-01-20", f"-{most}", -(2**31), "", BOOKED),
+        ],
+        "order_returns": [("", "", "", "9999-12-31", "", BOOKED), ("old", "x0", "huge", "0001-01-01", "", BOOKED)],
+        "product_listings": [(f"x{at}", "huge", "\x00", "Gold Bars", *pair) for at, pair in enumerate(prices)],
+        "listing_changes": [
+            (-5, "0001-01-01T00:00:00", "upsert", "x0", "huge", "Bar", "Gold Bars", most, most),
+            (2**62, "9999-12-31T00:00:00", "delete", "x1"),
+        ],
+        "csv_lines": [(2**62, "seller_orders", "late.csv", f"z,a,9999-12-31,{most},1,Shoes"), (-3, "", "", ",")],
+    }
+    return {**THREE_SELLERS, **{name: THREE_SELLERS.get(name, []) + rows for name, rows in additions.items()}}

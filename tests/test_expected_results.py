@@ -43,7 +43,7 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module", params=["supplied", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["supplied", "awkward", "extreme", "empty"])
 def comparisons(request, spark):
     """Starts the selected comparisons side by side, as each one mostly waits for Spark to plan and schedule."""
     data_dir = supplied("sf0.01") if request.param == "supplied" else request.getfixturevalue(request.param)

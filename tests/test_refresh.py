@@ -35,6 +35,13 @@ def test_from_generated_csv_files_to_the_dashboard(spark, tmp_path, capsys):
     assert {name: len(csv_records(output / "churn" / f"{name}.csv")) for name in findings} == findings
 
 
+def test_any_batch_job_can_be_run_by_name(spark, three_sellers, tmp_path):
+    cli.main(["run", three_sellers, str(tmp_path), "--job", "seller_risk_scores"])
+    assert spark.read.parquet(str(tmp_path / "seller_risk_scores.parquet")).count() == 2
+    cli.main(["dashboard", three_sellers, str(tmp_path / "dashboard"), "--scores-dir", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "dashboard" / "portfolio_kpis.parquet")).first().gmv_30d == 300
+
+
 def test_stages_resume_and_can_be_repeated(spark, three_sellers, tmp_path, monkeypatch):
     stages = []
     for name in ("seller_reports_run", "churn_risk_run", "dashboard_refresh"):

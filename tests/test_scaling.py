@@ -8,10 +8,11 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from stallwatch.operators import features, order_outcomes, reports
+from stallwatch.operators import audits, features, order_outcomes, reports
 from stallwatch.plans import analytics, dashboard, scoring
 from stallwatch.plans import features as feature_jobs
-from stallwatch.sources.tables import read_marketplace
+from stallwatch.sources.tables import read_marketplace, read_table
+from stallwatch.streaming.orders import stream_order_ingest
 from tests.support import supplied
 
 
@@ -60,6 +61,21 @@ def test_gmv_summary_reads_only_ninety_days(plan_of, market):
     assert "GreaterThanOrEqual(order_date,2024-04-02)" in scans(plan, "seller_orders")[0]
 
 
+def test_a_log_partitioned_by_date_is_pruned_and_can_be_streamed(spark, plan_of, three_sellers, tmp_path):
+    orders = read_table(spark, three_sellers, "seller_orders")
+    orders.write.partitionBy("order_date").parquet(str(tmp_path / "seller_orders.parquet"))
+    trend = reports.monthly_trend(read_table(spark, str(tmp_path), "seller_orders"), features.NEXT_CUTOFF)
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2024-01-01", plan_of(trend))
+    landed = stream_order_ingest(spark, str(tmp_path))
+    assert set(landed.collect()) == {(*order, "accepted") for order in orders.collect()}
+
+
+def test_the_audit_removes_repeated_orders_once_for_both_logs(plan_of, market):
+    audit = audits.quality_audit(market)
+    audit.collect()
+    assert re.search(r"ReusedExchange .* hashpartitioning\(order_id#\d+, order_seller", plan_of(audit))
+
+
 def test_return_rates_shuffle_each_log_once(plan_of, market):
     plan = plan_of(reports.return_rates(market.sellers, market.orders, market.returns))
     assert plan.count("Exchange hashpartitioning(order_id") == 2
