@@ -39,7 +39,9 @@ BATCH_JOBS: dict[str, Job] = {
     name: job
     for module in (analytics, churn_model, dashboard, features, generate, ingest, refresh, reports, scoring)
     for name, job in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_") and _required_arguments(job) == ["spark", "data_dir"]
+    if job.__module__ == module.__name__
+    and not name.startswith("_")
+    and _required_arguments(job) == ["spark", "data_dir"]
 }
 
 

@@ -21,9 +21,13 @@ BOX_SIZE = 1024
 # A box is cut at the quartiles of its widest dimension. Its path lists the part taken at every level.
 _CUTS = [0.25, 0.5, 0.75]
 _CUT_ACCURACY = 200
+
+# Bounds on the size of the generated code, of one group in a task, and of one distance matrix.
 _PRUNING_AXES = 24
 _VISITS_PER_GROUP = 16_384
 _SEEKERS_PER_STEP = 64
+
+# A box exactly as far away as the last neighbour may hold a tie, so rounding must not rule it out.
 _ROUNDING_MARGIN = 1 + 1e-9
 
 
