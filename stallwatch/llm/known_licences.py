@@ -87,7 +87,7 @@ _COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 # The parts of a one-sentence notice, which the name of a licence completes.
 _SUBJECTS = ("", "This work is", "This software is", "This project is", "This file is", "Content is", "Text is")
 _VERBS = ("licensed", "released", "distributed", "available")
-_PREPOSITIONS = ("under", "under a", "under the", "under the terms of the")
+_PREPOSITIONS = ("under", "under the", "under the terms of the")
 _LABELS = ("License:", "SPDX-License-Identifier:")
 
 

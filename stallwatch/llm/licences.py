@@ -45,9 +45,12 @@ _RESERVATION = "alrightsreserved"
 
 
 def _squeezed(text: Column) -> Column:
-    """Only the letters, digits and line breaks, in lower case, without copyright lines and list numbers."""
+    """Only the letters, digits and line breaks, in lower case, without copyright lines and list numbers.
+
+    The word "a" goes too, since without its space "a GPL" would read as "AGPL".
+    """
     unmarked = F.regexp_replace(F.lower(text), f"(?m){_COMMENT_MARKS}(?:{_COPYRIGHT}|{_LIST_NUMBER})", "")
-    return F.regexp_replace(F.replace(unmarked, F.lit("&"), F.lit("and")), r"[^a-z\p{L}\p{N}\n]+", "")
+    return F.regexp_replace(F.replace(unmarked, F.lit("&"), F.lit("and")), r"[^a-z\p{L}\p{N}\n]+|a(?<!\wa)(?!\w)", "")
 
 
 def _digest(squeezed: Column) -> Column:
