@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.ml.model import Boosting
-from stallwatch.plans import analytics, churn_model, dashboard, features, generate, ingest, refresh, reports, scoring
+from stallwatch.plans import analytics, churn_model, dashboard, features, ingest, refresh, reports, scoring
 from stallwatch.session import build_session
 from stallwatch.sources.outputs import Outputs
 from stallwatch.streaming import catalogue, orders, rescoring, returns
@@ -37,7 +37,7 @@ STREAMS: dict[str, Job] = {
 
 BATCH_JOBS: dict[str, Job] = {
     name: job
-    for module in (analytics, churn_model, dashboard, features, generate, ingest, refresh, reports, scoring)
+    for module in (analytics, churn_model, dashboard, features, ingest, refresh, reports, scoring)
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__
     and not name.startswith("_")
@@ -56,24 +56,18 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stallwatch", description="Seller analytics and churn early warning.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, job: Job, reads: bool = True, writes: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, job: Job, writes: bool = True) -> argparse.ArgumentParser:
         summary = job.__doc__.splitlines()[0]
         # An option that is left out is not passed on, so the job's own default applies.
         options = commands.add_parser(
             name, help=summary.replace("%", "%%"), description=summary, argument_default=argparse.SUPPRESS
         )
         options.set_defaults(job=job)
-        if reads:
-            options.add_argument("data_dir", help="folder of the input tables")
+        options.add_argument("data_dir", help="folder of the input tables")
         if writes:
             options.add_argument("output_dir", help="folder to write to")
         return options
 
-    generating = command("generate", generate.generate_marketplace, reads=False)
-    generating.add_argument("--sellers", dest="seller_count", type=int, help="number of sellers")
-    generating.add_argument("--seed", type=int)
-    generating.add_argument("--csv", dest="as_csv", action="store_true", help="write CSV instead of Parquet")
-
     command("load", ingest.load_marketplace_tables)
     command("audit", analytics.input_quality_audit, writes=False)
     command("reports", reports.seller_reports_run)

@@ -5,19 +5,14 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEED = 42
 
-# Above this mean, exp(-mean) nears the end of the double range and the normal curve is a close fit.
-_POISSON_EXACT_LIMIT = 500
-
 
 @dataclass(frozen=True)
 class Draws:
@@ -30,52 +25,10 @@ class Draws:
         """64 random bits, as a bigint."""
         return F.xxhash64(F.lit(self.seed), F.lit(purpose), *self.key)
 
-    def uniform(self, purpose: str, low: Column | float = 0.0, high: Column | float = 1.0) -> Column:
-        """A double from `low`, included, to `high`, excluded."""
-        return F.shiftrightunsigned(self.bits(purpose), 11) / float(2**53) * (high - low) + low
+    def uniform(self, purpose: str) -> Column:
+        """A double from 0, included, to 1, excluded."""
+        return F.shiftrightunsigned(self.bits(purpose), 11) / float(2**53)
 
     def integer(self, purpose: str, count: Column | int) -> Column:
         """One of 0 to `count` - 1."""
         return F.pmod(self.bits(purpose), F.lit(count))
-
-    def index(self, purpose: str, count: Column | int) -> Column:
-        """Like `integer`, as the 32-bit number that array and date functions take."""
-        return self.integer(purpose, count).cast("int")
-
-    def element(self, purpose: str, options: Column) -> Column:
-        """One element of an array column."""
-        return F.get(options, self.index(purpose, F.size(options)))
-
-    def weighted(self, purpose: str, weights: Mapping[str, float] | Mapping[int, float]) -> Column:
-        """One key of `weights`, with a chance in proportion to its weight."""
-        limits = list(accumulate(weights.values()))
-        draw = self.uniform(purpose, 0.0, limits[-1])
-        return F.coalesce(*(F.when(draw <= limit, option) for option, limit in zip(weights, limits)))
-
-    def normal(self, purpose: str, mean: Column | float, deviation: Column | float) -> Column:
-        """A normal draw, by the Box-Muller transform."""
-        radius = F.sqrt(F.log(1 - self.uniform(f"{purpose} radius")) * -2)
-        return radius * F.cos(self.uniform(f"{purpose} angle", 0.0, math.tau)) * deviation + mean
-
-    def capped_poisson(self, purpose: str, mean: float, cap: int) -> Column:
-        """A Poisson count with a fixed mean, where anything above `cap` becomes `cap`."""
-        chances = {count: math.exp(-mean) * mean**count / math.factorial(count) for count in range(cap)}
-        return self.weighted(purpose, {**chances, cap: 1 - sum(chances.values())})
-
-    def poisson(self, purpose: str, mean: Column) -> Column:
-        """A Poisson count: how many terms of the distribution it takes to use up one uniform draw."""
-        mean = mean.cast("double")
-
-        def spend(state: Column, count: Column) -> Column:
-            left = state["left"] - state["term"]
-            return F.struct(
-                left.alias("left"),
-                (state["term"] * mean / count).alias("term"),
-                F.when(left >= 0, count).otherwise(state["count"]).alias("count"),
-            )
-
-        start = F.struct(self.uniform(purpose).alias("left"), F.exp(-mean).alias("term"), F.lit(0).alias("count"))
-        counts = F.sequence(F.lit(1), (mean + F.sqrt(mean) * 7 + 7).cast("int"))
-        return F.when(mean <= _POISSON_EXACT_LIMIT, F.aggregate(counts, start, spend)["count"]).otherwise(
-            F.round(self.normal(purpose, mean, F.sqrt(mean))).cast("int")
-        )

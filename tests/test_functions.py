@@ -73,14 +73,6 @@ def test_month_ends_cross_years_and_leap_days():
     assert month_ends(date(2024, 2, 3), 3) == [date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29)]
 
 
-@pytest.mark.parametrize("mean", [0.1, 7, 117, 900])
-def test_poisson_draws_have_the_right_mean_and_variance(spark, mean):
-    drawn = spark.range(20_000).select(Draws(["id"]).poisson("test", F.lit(mean)).alias("count"))
-    average, variance = drawn.agg(F.avg("count"), F.variance("count")).first()
-    assert average == pytest.approx(mean, abs=4 * math.sqrt(mean / 20_000))
-    assert variance == pytest.approx(mean, rel=0.1)
-
-
 def test_draws_for_other_purposes_and_seeds_are_independent(spark):
     first, other_purpose = Draws(["id"]).uniform("a"), Draws(["id"]).uniform("b")
     other_seed = Draws(["id"], seed=1).uniform("a")

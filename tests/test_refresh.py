@@ -9,18 +9,21 @@ import pytest
 from stallwatch import cli
 from stallwatch.ml.model import Boosting
 from stallwatch.plans import refresh
-from tests.support import Stopped, csv_records
+from stallwatch.sources.csv_files import write_csv
+from stallwatch.sources.tables import CSV_NAMES, read_marketplace
+from tests.support import Stopped, csv_records, supplied
 
 
-def test_from_generated_csv_files_to_the_dashboard(spark, tmp_path, capsys):
+def test_from_csv_exports_to_the_dashboard(spark, tmp_path, capsys):
     data, output = tmp_path / "data", tmp_path / "output"
-    cli.main(["generate", str(data), "--sellers", "120", "--csv"])
+    for name, rows in read_marketplace(spark, supplied("sf0.01")).by_name().items():
+        write_csv(rows, str(data / CSV_NAMES[name]))
     cli.main(["refresh", str(data), str(output), "--trees", "3"])
     assert "watchlist_rows" in capsys.readouterr().out
 
     scores = csv_records(output / "churn" / "seller_risk_scores.csv")
     probabilities = [float(record["churn_probability"]) for record in scores]
-    assert len(scores) > 110 and probabilities == sorted(probabilities, reverse=True)
+    assert len(scores) > 400 and probabilities == sorted(probabilities, reverse=True)
     watchlist = spark.read.parquet(str(output / "dashboard" / "watchlist.parquet")).orderBy("list_position").collect()
     at_risk = [record["seller_id"] for record in scores if record["risk_tier"] != "Low"]
     assert [row.seller_id for row in watchlist] == at_risk
