@@ -18,6 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # A task works on this much text at a time, plus one document, which bounds its working arrays.
 SLICE_BYTES = 3 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -41,7 +42,14 @@ def first_words(text: Column, count: Column) -> Column:
 def map_slices(
     rows: DataFrame, text: str, compute: Callable[[pa.RecordBatch], dict], keep: list[str], added: str
 ) -> DataFrame:
-    """Apply `compute` to bounded slices of `rows`. It returns the columns `keep` and those that `added` declares."""
+    """Apply `compute` to bounded slices of `rows`. It returns the columns `keep` and those that `added` declares.
+
+    Unless the session says otherwise, Spark is told to send batches of a slice's size. Its default is twenty times
+    that, and both the JVM and the worker would hold on to such buffers outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, SLICE_BYTES)
     schema = StructType([*rows.select(*keep).schema.toNullable(), *StructType.fromDDL(added)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -51,6 +59,7 @@ def map_slices(
             _, starts, lengths = np.unique(numbers, return_index=True, return_counts=True)
             for start, length in zip(starts, lengths):
                 yield pa.RecordBatch.from_pydict(compute(batch.slice(start, length)), arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(compute_partition, schema)
 

@@ -60,7 +60,10 @@ def test_word_expressions_agree_with_python(spark):
 def test_slices_are_bounded_and_broken_utf8_is_mended(spark, monkeypatch):
     monkeypatch.setattr("stallwatch.llm.words.SLICE_BYTES", 100)
     # Deliberately corrupted text, made up for the test.
-    texts = spark.range(0, 50, 1, 1).select(F.lit(b"abcdefg\xff").cast("string").alias("text")).select(text_of("text"))
+    broken = F.lit(b"abcdefg\xff").cast("string").alias("text")
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1MB")
+    texts = session.range(0, 50, 1, 1).select(broken).select(text_of("text"))
     sizes = map_slices(texts, "text", lambda batch: {"text": batch[0][:1], "n": [len(batch)]}, ["text"], "n long")
     assert sizes.collect() == [("abcdefg\ufffd", 10)] * 5
 
