@@ -66,12 +66,18 @@ def _contenders(screened: DataFrame, join: JaccardJoin) -> DataFrame:
 def _ordered_sets(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """`node`, `size`, the shingles `shared` with other sets from rare to common, their `prefix`, and its `group`.
 
-    Private shingles would come first and match nothing, so they only shorten the prefix.
+    Private shingles would come first and match nothing, so they only shorten the prefix. In the others, the logarithm
+    of the frequency replaces the top byte of the hash, so that their order is that of plain numbers.
     """
     occurrences = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    frequencies = staged(occurrences.groupBy("shingle").count().where(F.col("count") > 1))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    ordered = occurrences.join(frequencies, "shingle").groupBy("node", "size").agg(by_rarity.alias("shared"))
+    counts = occurrences.groupBy("shingle").count().where(F.col("count") > 1)
+    frequencies = staged(counts.select("shingle", (3 * F.log2("count")).cast("long").alias("frequency")))
+    ranked = F.shiftleft("frequency", 56).bitwiseOR(F.shiftrightunsigned("shingle", 8))
+    ordered = (
+        occurrences.join(frequencies.hint("shuffle_hash"), "shingle")
+        .groupBy("node", "size")
+        .agg(F.sort_array(F.collect_list(ranked)).alias("shared"))
+    )
     prefix_length = (F.size("shared") - join.suffix_length(F.col("size"))).cast("int")
     return (
         ordered.withColumn("shared", F.array_distinct("shared"))
