@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from stallwatch.workspace import staged
 
-# A million rows of a few numbers or a digest take about 100 MB as a hash table.
-MAX_BROADCAST_ROWS = 1_000_000
+# So many rows of a few numbers or a digest take about 25 MB as a hash table.
+MAX_BROADCAST_ROWS = 250_000
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
