@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -14,10 +13,10 @@ from stallwatch.functions.dates import date_column, month_ends
 from stallwatch.functions.numbers import total
 from stallwatch.operators import reports
 from stallwatch.operators.portfolio import ReportTables
-from stallwatch.operators.reshape import money_as_double, union_all
+from stallwatch.operators.reshape import literal_table, money_as_double
 from stallwatch.sources.csv_files import csv_header, read_csv
-from stallwatch.sources.outputs import Outputs, log_preview
-from stallwatch.sources.tables import read_marketplace, read_table, read_tables
+from stallwatch.sources.outputs import Outputs
+from stallwatch.sources.tables import Marketplace, read_marketplace, read_table, read_tables
 from stallwatch.workspace import concurrently
 
 # The column of each report whose sum lets a reader check that it has all records.
@@ -72,28 +71,52 @@ GROUP BY city, account_tier
 """
 
 
+def _export_gmv_summary(outputs: Outputs, sellers: DataFrame, orders: DataFrame, anchor: date | None) -> DataFrame:
+    report = reports.gmv_summary(sellers, orders, anchor)
+    return money_as_double(outputs.write_report("seller_gmv_summary", report, [F.desc("gmv_last_30d"), "seller_id"]))
+
+
+def _export_return_rates(outputs: Outputs, sellers: DataFrame, orders: DataFrame, returns: DataFrame) -> DataFrame:
+    order = [F.desc_nulls_last("return_rate_pct"), "seller_id"]
+    return outputs.write_report("seller_return_rates", reports.return_rates(sellers, orders, returns), order)
+
+
+def _export_pricing(outputs: Outputs, listings: DataFrame) -> DataFrame:
+    order = [F.desc_nulls_last("price_gap_pct"), "category"]
+    return outputs.write_report("category_pricing_benchmark", reports.pricing_benchmark(listings), order)
+
+
+def _export_trend(outputs: Outputs, orders: DataFrame, anchor: date | None) -> DataFrame:
+    columns = reports.trend_columns()
+    months = [end.isoformat()[:7] for end in month_ends(anchor, len(columns))] if anchor else columns
+    report = reports.monthly_trend(orders, anchor).drop("first_month")
+    written = outputs.write_report("seller_monthly_trend", report, ["seller_id"], header=["seller_id", *months])
+    first_month = reports.first_trend_month(anchor).alias("first_month")
+    return money_as_double(written.select("seller_id", first_month, *columns))
+
+
+def _export_catalogue_health(outputs: Outputs, sellers: DataFrame, listings: DataFrame) -> DataFrame:
+    order = [F.desc("total_listings"), "seller_id"]
+    return outputs.write_report("seller_catalogue_health", reports.catalogue_health(sellers, listings), order)
+
+
 def seller_gmv_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, anchor: date | None = None
 ) -> DataFrame:
     """Export each seller's recent GMV and its monthly change, highest 30-day GMV first."""
     sellers, orders = read_tables(spark, data_dir, "sellers", "seller_orders")
-    report = reports.gmv_summary(sellers, orders, anchor or reports.anchor_date(orders))
-    order = [F.desc("gmv_last_30d"), "seller_id"]
-    return money_as_double(Outputs(spark, output_dir).write_report("seller_gmv_summary", report, order))
+    return _export_gmv_summary(Outputs(spark, output_dir), sellers, orders, anchor or reports.anchor_date(orders))
 
 
 def seller_return_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each seller's lifetime return rate, highest first."""
-    report = reports.return_rates(*read_tables(spark, data_dir, "sellers", "seller_orders", "order_returns"))
-    order = [F.desc_nulls_last("return_rate_pct"), "seller_id"]
-    return Outputs(spark, output_dir).write_report("seller_return_rates", report, order)
+    tables = read_tables(spark, data_dir, "sellers", "seller_orders", "order_returns")
+    return _export_return_rates(Outputs(spark, output_dir), *tables)
 
 
 def category_pricing_benchmark(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each category's prices against competitors, widest gap first."""
-    report = reports.pricing_benchmark(read_table(spark, data_dir, "product_listings"))
-    order = [F.desc_nulls_last("price_gap_pct"), "category"]
-    return Outputs(spark, output_dir).write_report("category_pricing_benchmark", report, order)
+    return _export_pricing(Outputs(spark, output_dir), read_table(spark, data_dir, "product_listings"))
 
 
 def seller_monthly_trend(
@@ -104,47 +127,44 @@ def seller_monthly_trend(
     The file names its columns after the months. The returned rows number them, for a stable schema.
     """
     orders = read_table(spark, data_dir, "seller_orders")
-    anchor = anchor or reports.anchor_date(orders)
-    columns = reports.trend_columns()
-    months = [end.isoformat()[:7] for end in month_ends(anchor, len(columns))] if anchor else columns
-    report = reports.monthly_trend(orders, anchor).drop("first_month")
-    written = Outputs(spark, output_dir).write_report(
-        "seller_monthly_trend", report, ["seller_id"], header=["seller_id", *months]
-    )
-    first_month = reports.first_trend_month(anchor).alias("first_month")
-    return money_as_double(written.select("seller_id", first_month, *columns))
+    return _export_trend(Outputs(spark, output_dir), orders, anchor or reports.anchor_date(orders))
 
 
 def seller_catalogue_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each seller's catalogue size and price position, largest catalogue first."""
-    report = reports.catalogue_health(*read_tables(spark, data_dir, "sellers", "product_listings"))
-    order = [F.desc("total_listings"), "seller_id"]
-    return Outputs(spark, output_dir).write_report("seller_catalogue_health", report, order)
+    tables = read_tables(spark, data_dir, "sellers", "product_listings")
+    return _export_catalogue_health(Outputs(spark, output_dir), *tables)
 
 
 def seller_reports_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all five reports as of the latest order; returns each one's row count and control total."""
-    folder = Outputs(spark, output_dir).folder
-    anchor = reports.anchor_date(read_table(spark, data_dir, "seller_orders"))
-    exports: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
-        "seller_gmv_summary": partial(seller_gmv_summary, anchor=anchor),
-        "seller_return_rates": seller_return_rates,
-        "category_pricing_benchmark": category_pricing_benchmark,
-        "seller_monthly_trend": partial(seller_monthly_trend, anchor=anchor),
-        "seller_catalogue_health": seller_catalogue_health,
+    market = read_marketplace(spark, data_dir)
+    return export_reports(market, Outputs(spark, output_dir), reports.anchor_date(market.orders))
+
+
+def export_reports(market: Marketplace, outputs: Outputs, anchor: date | None) -> DataFrame:
+    """Write the five reports and a preview of each. Their row counts and control totals are read from the files."""
+    exports = {
+        "seller_gmv_summary": partial(_export_gmv_summary, outputs, market.sellers, market.orders, anchor),
+        "seller_return_rates": partial(_export_return_rates, outputs, market.sellers, market.orders, market.returns),
+        "category_pricing_benchmark": partial(_export_pricing, outputs, market.listings),
+        "seller_monthly_trend": partial(_export_trend, outputs, market.orders, anchor),
+        "seller_catalogue_health": partial(_export_catalogue_health, outputs, market.sellers, market.listings),
     }
 
-    def export(name: str) -> DataFrame:
-        report = exports[name](spark, data_dir, folder)
-        log_preview(name, report)
-        return report.agg(
-            F.lit(name).alias("report"),
-            date_column(anchor).alias("anchor_date"),
-            F.count("*").alias("row_count"),
-            total(F.col(CONTROL_COLUMNS[name]).cast("decimal(28,2)")).cast("double").alias("control_total"),
-        )
-
-    return union_all(concurrently(spark, export, exports))
+    def export(name: str) -> dict[str, object]:
+        report = exports[name]()
+        written = read_report(outputs.spark, outputs.folder, name)
+        row_count, control_total = written.agg(F.count("*"), total(CONTROL_COLUMNS[name]).cast("double")).first()
+        outputs.write_preview(name, report, row_count)
+        return {
+            "report": name,
+            "anchor_date": date_column(anchor),
+            "row_count": F.lit(row_count).cast("long"),
+            "control_total": control_total,
+        }
+
+    return literal_table(outputs.spark, concurrently(outputs.spark, export, exports))
 
 
 def read_report(spark: SparkSession, reports_dir: str, name: str) -> DataFrame:

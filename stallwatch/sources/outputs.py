@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stallwatch.sources.csv_files import write_csv
+from stallwatch.sources.folders import Folder
 from stallwatch.sources.stored_table import StoredTable
 from stallwatch.workspace import checkpoint, new_folder
 
@@ -28,9 +29,11 @@ class Outputs:
         """Where the output of that name lies."""
         return posixpath.join(self.folder, name)
 
-    def table(self, name: str, partition: Column | None = None) -> StoredTable:
+    def table(
+        self, name: str, partition: Column | None = None, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> StoredTable:
         """A table that is updated rather than written afresh."""
-        return StoredTable(self.spark, self.path(name), partition)
+        return StoredTable(self.spark, self.path(name), partition, condense)
 
     def write_parquet(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite `<name>.parquet` and return what is stored there."""
@@ -57,12 +60,13 @@ class Outputs:
         write_csv(ordered.toDF(*header) if header else ordered, self.path(f"{name}.csv"))
         return ordered
 
-
-def log_preview(name: str, rows: DataFrame, row_count: int | None = None, limit: int = PREVIEW_ROWS) -> None:
-    """Log the shape and the first rows of a result."""
-    if not log.isEnabledFor(logging.INFO):
-        return
-    lines = [rows.columns, *rows.take(limit)]
-    text = "\n".join("  " + " | ".join(map(str, line)) for line in lines)
-    row_count = rows.count() if row_count is None else row_count
-    log.info("%s: %d rows, %d columns\n%s", name, row_count, len(rows.columns), text)
+    def write_preview(
+        self, name: str, rows: DataFrame, row_count: int | None = None, limit: int = PREVIEW_ROWS
+    ) -> None:
+        """Store the shape and the first rows of a result as `previews/<name>.json`, and log them."""
+        row_count = rows.count() if row_count is None else row_count
+        first_rows = [[None if value is None else str(value) for value in row] for row in rows.take(limit)]
+        preview = {"row_count": row_count, "columns": rows.columns, "first_rows": first_rows}
+        Folder(self.spark, self.path("previews")).write_json(f"{name}.json", preview)
+        text = "\n".join("  " + " | ".join(map(str, line)) for line in [rows.columns, *first_rows])
+        log.info("%s: %d rows, %d columns\n%s", name, row_count, len(rows.columns), text)

@@ -30,14 +30,22 @@ class StoredTable:
     """The table at `path`.
 
     `partition` is an integer expression with few values, such as a month. Updates then read and rewrite
-    only the partitions that they touch. A reader needs nothing but the path.
+    only the partitions that they touch. When many appends have scattered a partition it is rewritten, through
+    `condense` if its rows can be stated in fewer. A reader needs nothing but the path.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: Column | None = None,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._journal = Journal(spark, posixpath.join(path, "_journal"))
         self._partition = partition
+        self._condense = condense or (lambda rows: rows)
         self._written_in_this_run: set[str] = set()
 
     def exists(self) -> bool:
@@ -49,6 +57,14 @@ class StoredTable:
         entry = self._journal.latest()
         return batch is not None and entry is not None and entry["batch"] is not None and batch <= entry["batch"]
 
+    def note(self) -> Any:
+        """What the writer last stored with the rows to describe them, or None."""
+        return (self._journal.latest() or {}).get("note")
+
+    def partitions(self) -> set[int]:
+        """The partitions that hold rows."""
+        return set(self._committed()["folders"].values()) if self.exists() else set()
+
     def partitions_of(self, rows: DataFrame) -> set[int] | None:
         """The partitions that `rows` fall into, or None if the table is not partitioned."""
         if self._partition is None:
@@ -61,17 +77,29 @@ class StoredTable:
         folders = entry["folders"]
         return self._scan(entry, [name for name in folders if partitions is None or folders[name] in partitions])
 
-    def replace(self, rows: DataFrame, batch: int | None = None, partitions: Collection[int] | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, batch: int | None = None, partitions: Collection[int] | None = None, note: Any = None
+    ) -> None:
         """Make `rows` the whole table, or the whole content of `partitions`, which may leave some empty."""
         if not self.has_batch(batch):
-            self._commit(rows.schema, self._write(rows, rebalance=True), batch, partitions)
+            self._commit(rows.schema, self._write(rows, rebalance=True), batch, partitions, note)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add `rows` to the stored ones."""
+    def append(
+        self, rows: DataFrame, batch: int | None = None, retired: Collection[int] = (), rebalance: bool = False
+    ) -> None:
+        """Add `rows` to the stored ones, and drop what the `retired` partitions held.
+
+        Rows that fall into a few recent partitions make large enough files as they are; others need `rebalance`.
+        """
         if not self.has_batch(batch):
             self._compact()
-            # New rows fall into a few recent partitions, so they make large enough files as they are.
-            self._commit(rows.schema, self._write(rows, rebalance=False), batch, replaced=())
+            self._commit(rows.schema, self._write(rows, rebalance), batch, retired)
+
+    def upsert(self, rows: DataFrame, key: str) -> None:
+        """Put `rows` in place of the stored ones with the same `key`, in whichever partition those are."""
+        keys = rows.select(key)
+        touched = self.partitions_of(self.read().join(keys, key, "left_semi").unionByName(rows))
+        self.replace(self.read(touched).join(keys, key, "left_anti").unionByName(rows), partitions=touched)
 
     def append_unseen(self, rows: DataFrame, key: str, batch: int) -> DataFrame:
         """Add one copy of each of `rows` whose `key` is not stored yet, and return what the batch added.
@@ -112,7 +140,7 @@ class StoredTable:
         """Rewrite the partitions that appends have scattered over many folders, so that reads stay fast."""
         folders = Counter(self._committed()["folders"].values() if self.exists() else ())
         if scattered := {partition for partition, count in folders.items() if count >= MAX_FOLDERS_PER_PARTITION}:
-            self.replace(self.read(scattered), partitions=scattered)
+            self.replace(self._condense(self.read(scattered)), partitions=scattered)
 
     def _committed(self) -> dict[str, Any]:
         entry = self._journal.latest()
@@ -142,7 +170,12 @@ class StoredTable:
         return self._partition_folders(name)
 
     def _commit(
-        self, schema: StructType, added: dict[str, int | None], batch: int | None, replaced: Collection[int] | None
+        self,
+        schema: StructType,
+        added: dict[str, int | None],
+        batch: int | None,
+        replaced: Collection[int] | None,
+        note: Any = None,
     ) -> None:
         previous = self._journal.latest() or {"folders": {}, "batch": None}
         kept = {
@@ -156,6 +189,7 @@ class StoredTable:
                 "schema": schema.jsonValue(),
                 "folders": kept | added,
                 "added": [] if batch is None else list(added),
+                "note": previous.get("note") if note is None else note,
             }
         )
         # The version that was just superseded stays for readers who are still scanning it.

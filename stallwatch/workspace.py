@@ -6,7 +6,7 @@ import posixpath
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -52,8 +52,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Write `rows` as a scratch table and read them back.
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` as a scratch table and read them back, with the columns of `partition_by` last.
 
     Unlike a checkpoint, the table has a known size. As one side of a join it is broadcast only if it is
     under Spark's threshold; otherwise both sides are shuffled and adaptive execution splits the hot keys.
@@ -62,7 +62,7 @@ def staged(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "staged")
     if (in_scope := _staged_in_scope.get()) is not None:
         in_scope.append(path)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -17,6 +17,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -28,7 +29,9 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 
 
 def supplied(scale: str) -> str:
-    """The folder of the supplied tables at one scale."""
+    """The folder of the supplied tables at one scale. A test that needs them is skipped where there are none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from datetime import date
 
@@ -9,6 +10,7 @@ import pytest
 
 from stallwatch.operators.reports import catalogue_health
 from stallwatch.plans import reports
+from stallwatch.sources.csv_files import write_csv
 from tests.support import by_key, csv_records
 
 
@@ -95,6 +97,24 @@ def test_each_report_is_previewed_in_the_log(spark, three_sellers, caplog):
     assert "seller_gmv_summary: 3 rows, 10 columns" in caplog.text and "a | Twin | Shoes | 500.0" in caplog.text
 
 
+def test_a_preview_of_each_report_is_stored_at_any_log_level(exported):
+    folder, row_counts = exported
+    for name, row_count in row_counts.items():
+        preview = json.loads((folder / "previews" / f"{name}.json").read_text())
+        first_keys = [record[preview["columns"][0]] for record in csv_records(folder / f"{name}.csv")[:5]]
+        assert preview["row_count"] == row_count and [row[0] for row in preview["first_rows"]] == first_keys
+
+
+def test_row_counts_come_from_the_written_files(spark, three_sellers, monkeypatch):
+    monkeypatch.setattr("stallwatch.sources.outputs.write_csv", lambda rows, path: write_csv(rows.limit(1), path))
+    assert set(by_key(reports.seller_reports_run(spark, three_sellers), "row_count").values()) == {1}
+
+
 def test_analysts_bring_their_own_query_and_date(spark, three_sellers):
     query = "SELECT count(*) FROM seller_orders WHERE order_date <= :as_of"
     assert reports.anchored_sql_report(spark, three_sellers, query, date(2024, 1, 1)).first()[0] == 2
+
+
+def test_the_logs_also_answer_to_their_short_names(spark, three_sellers):
+    query = "SELECT count(*) FROM orders JOIN returns USING (order_id)"
+    assert reports.anchored_sql_report(spark, three_sellers, query).first()[0] == 3
