@@ -32,6 +32,11 @@ def is_well_quoted(line: Column) -> Column:
     return matches(line, _RECORD)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether `line` is the start of a record that breaks off inside a quoted field."""
+    return matches(line, rf'(?:(?:{_FIELD}),)*+"(?:[^"]++|"")*+')
+
+
 def split_record(line: Column) -> Column:
     """The unquoted fields of `line` as an array, or null if its quoting is broken."""
     needs_care = line.contains('"') | line.contains("\n") | line.contains("\r")

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DecimalType, StringType, StructType
 
 from stallwatch.functions.csv_fields import is_well_quoted, matches, split_record, typed_value
 from stallwatch.functions.numbers import total
+from stallwatch.operators.merges import latest_per_key
 from stallwatch.operators.reshape import literal_table, union_all
 from stallwatch.sources.schemas import FEED_SCHEMAS
 from stallwatch.workspace import staged
@@ -53,6 +54,16 @@ def check_lines(lines: DataFrame, tables: Sequence[str] = tuple(FEED_SCHEMAS)) -
     return split.withColumn("status", status)
 
 
+def stage_checked_lines(lines: DataFrame, tables: Sequence[str] = tuple(FEED_SCHEMAS)) -> DataFrame:
+    """`check_lines`, stored so that each feed and status can be read by itself.
+
+    A good line keeps only its fields and any other only its text.
+    """
+    is_good = F.col("status") == OK
+    slimmed = {"fields": F.when(is_good, F.col("fields")), "line_text": F.when(~is_good, F.col("line_text"))}
+    return staged(check_lines(lines, tables).withColumns(slimmed), partition_by=["table_name", "status"])
+
+
 def typed_columns(table: str) -> list[Column]:
     """The columns of `table`, taken from a checked line; all null unless the line is good."""
     is_good = F.col("status") == OK
@@ -74,6 +85,28 @@ def accepted_rows(checked: DataFrame, table: str) -> DataFrame:
     return good.select("line_id", *typed_columns(table))
 
 
+def last_accepted_rows(checked: DataFrame, table: str) -> DataFrame:
+    """The last good line of each id of one feed, as a typed row."""
+    return latest_per_key(accepted_rows(checked, table), FEED_SCHEMAS[table].names[:1], ["line_id"]).drop("line_id")
+
+
+def control_totals(rows: DataFrame) -> DataFrame:
+    """One row of sums over a typed feed, by which its sender can check that nothing was lost or changed."""
+
+    def summed(cells: list[Column]) -> Column:
+        return sum(map(total, cells), F.lit(0))
+
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    amounts = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    return rows.agg(
+        F.count("*").alias("rows_loaded"),
+        F.count_distinct(rows.columns[0]).alias("distinct_ids"),
+        summed([F.col(name).isNull().cast("int") for name in rows.columns]).alias("null_values"),
+        summed([F.length(name) for name in texts]).alias("text_length"),
+        summed([F.col(name) for name in amounts]).cast("decimal(38,2)").alias("money_total"),
+    )
+
+
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The bad lines, with where they came from and why they were set aside."""
     bad = checked.where(~F.col("status").isin(OK, SKIPPED))

@@ -40,27 +40,27 @@ def with_origin(delivered: DataFrame, replaced: DataFrame) -> DataFrame:
     return delivered.join(replaced.select("order_id", "origin"), "order_id", "left").withColumn("origin", origin)
 
 
-def monthly_gmv(orders: DataFrame, delivery: int) -> DataFrame:
+def monthly_shares(orders: DataFrame, delivery: int) -> DataFrame:
     """What one delivery of orders adds to each seller and month."""
     return (
         orders.dropna(subset=["seller_id", "order_date"])
         .groupBy("seller_id", month_start("order_date").alias("order_month"))
-        .agg(F.count("*").alias("order_rows"), total("gmv").alias("gmv"))
-        .withColumns(
-            {
-                "order_month": month_key("order_month"),
-                "first_delivery": F.lit(delivery),
-                "last_delivery": F.lit(delivery),
-            }
-        )
+        .agg(F.lit(delivery).alias("delivery"), F.count("*").alias("order_rows"), total("gmv").alias("gmv"))
+        .withColumn("order_month", month_key("order_month"))
     )
 
 
-def combine_monthly_gmv(contributions: DataFrame) -> DataFrame:
-    """Add up the contributions of several deliveries."""
-    return contributions.groupBy("seller_id", "order_month").agg(
+def combine_shares(shares: DataFrame) -> DataFrame:
+    """The monthly GMV table. Each row keeps its deliveries' `shares`, so that one can be taken out again."""
+    return shares.groupBy("seller_id", "order_month").agg(
         F.sum("order_rows").alias("order_rows"),
         F.sum("gmv").cast(MONEY_SUM).alias("gmv"),
-        F.min("first_delivery").alias("first_delivery"),
-        F.max("last_delivery").alias("last_delivery"),
+        F.min("delivery").alias("first_delivery"),
+        F.max("delivery").alias("last_delivery"),
+        F.collect_list(F.struct("delivery", "order_rows", "gmv")).alias("shares"),
     )
+
+
+def stored_shares(monthly_gmv: DataFrame) -> DataFrame:
+    """The shares that `combine_shares` made the table from."""
+    return monthly_gmv.select("seller_id", "order_month", F.inline("shares"))

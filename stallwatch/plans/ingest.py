@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
@@ -11,30 +12,60 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.dates import month_number, start_of_day
 from stallwatch.operators import catalogue, deliveries, merges
-from stallwatch.operators.reshape import money_as_double
+from stallwatch.operators.reshape import money_as_double, side_by_side, union_all
 from stallwatch.sources.csv_files import read_csv, write_csv
+from stallwatch.sources.csv_records import read_records
 from stallwatch.sources.outputs import Outputs
 from stallwatch.sources.schemas import FEED_SCHEMAS
-from stallwatch.sources.tables import read_table
+from stallwatch.sources.tables import CSV_NAMES, FEED_NAMES, Marketplace, read_table
 from stallwatch.workspace import checkpoint, concurrently, staged
 
 # The booking dates on which the second and later deliveries of the order log begin.
 DELIVERY_STARTS = (date(2024, 5, 1), date(2024, 6, 1), date(2024, 7, 1))
 
 
+def _store_feeds(outputs: Outputs, checked: DataFrame) -> tuple[Marketplace, DataFrame]:
+    """Replace the four typed tables and the quarantine, and register them as views."""
+    results = {name: deliveries.accepted_rows(checked, name).drop("line_id") for name in FEED_SCHEMAS}
+    results["quarantined_lines"] = deliveries.rejected_lines(checked)
+    *tables, quarantine = concurrently(outputs.spark, lambda name: outputs.write_parquet(name, results[name]), results)
+    market = Marketplace(*tables)
+    market.register_views()
+    quarantine.createOrReplaceTempView("quarantined_lines")
+    return market, quarantine
+
+
 def load_marketplace_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the four delivered feeds into typed tables and set bad lines aside; returns counts per feed.
+    """Load the four feeds in `csv_lines` into typed tables and set bad lines aside; returns counts per feed.
 
     The tables replace earlier ones and are registered as views.
     """
-    outputs = Outputs(spark, output_dir)
-    checked = staged(deliveries.check_lines(read_table(spark, data_dir, "csv_lines")))
-    results = {name: deliveries.accepted_rows(checked, name).drop("line_id") for name in FEED_SCHEMAS}
-    results["quarantined_lines"] = deliveries.rejected_lines(checked)
-    concurrently(spark, lambda name: outputs.write_parquet(name, results[name]).createOrReplaceTempView(name), results)
+    checked = deliveries.stage_checked_lines(read_table(spark, data_dir, "csv_lines"))
+    _store_feeds(Outputs(spark, output_dir), checked)
     return deliveries.load_summary(checked)
 
 
+def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the four CSV exports into typed tables and set bad records aside; returns control totals per feed.
+
+    `data_dir` holds `sellers.csv`, `orders.csv`, `returns.csv` and `product_listings.csv`, each a file of any size or
+    a folder. The tables replace earlier ones, are registered as views, and can be the `data_dir` of the other jobs.
+    """
+
+    def records(name: str) -> DataFrame:
+        return read_records(spark, posixpath.join(data_dir, CSV_NAMES[name])).withColumn("table_name", F.lit(name))
+
+    checked = deliveries.stage_checked_lines(union_all(concurrently(spark, records, FEED_SCHEMAS)))
+    market, quarantine = _store_feeds(Outputs(spark, output_dir), checked)
+
+    def summary(name: str, stored: DataFrame) -> DataFrame:
+        rejected = F.count_if(F.col("table_name") == name).alias("rows_rejected")
+        head = quarantine.agg(F.lit(FEED_NAMES[name]).alias("table_name"), rejected)
+        return side_by_side(head, deliveries.control_totals(stored))
+
+    return union_all(summary(name, stored) for name, stored in market.by_name().items())
+
+
 def orders_csv_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered order lines with the declared schema, with a reason for each bad one."""
     return deliveries.typed_lines(read_table(spark, data_dir, "csv_lines"), "seller_orders")
@@ -54,10 +85,9 @@ def listings_csv_export(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def _take_delivery(outputs: Outputs, data_dir: str, table: str) -> DataFrame:
     """Quarantine the bad lines of one feed, and return the last good row of each id."""
-    checked = staged(deliveries.check_lines(read_table(outputs.spark, data_dir, "csv_lines"), [table]))
+    checked = deliveries.stage_checked_lines(read_table(outputs.spark, data_dir, "csv_lines"), [table])
     outputs.write_parquet(f"quarantined_{table}", deliveries.rejected_lines(checked))
-    id_column = FEED_SCHEMAS[table].names[0]
-    return merges.latest_per_key(deliveries.accepted_rows(checked, table), [id_column], ["line_id"]).drop("line_id")
+    return deliveries.last_accepted_rows(checked, table)
 
 
 def seller_master_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,17 +130,47 @@ def listing_snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str
     return catalogue.live(stored.read()).select(*listings.columns, F.col("change_id").alias("last_change_id"))
 
 
+def _delivery_sizes(orders: DataFrame, starts: Sequence[date]) -> dict[int, int]:
+    """The number of rows of each delivery, counted from 1. Only the booking times are read."""
+    if "recorded_at" in orders.columns:
+        day = F.col("day")
+        passed = F.size(F.filter(F.lit(list(starts)).cast("array<date>"), lambda start: start <= day))
+        days = orders.groupBy(F.col("recorded_at").cast("date").alias("day")).count()
+        sizes = dict(days.withColumn("day", F.when(day.isNotNull(), passed + 1)).groupBy("day").sum("count").collect())
+        if None not in sizes:
+            return sizes
+    raise ValueError("Deliveries are told apart by recorded_at, which these orders lack; CSV feeds do not carry it.")
+
+
 def monthly_gmv_incremental_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_starts: Sequence[date] = DELIVERY_STARTS
 ) -> DataFrame:
     """Keep GMV per seller and month current, one delivery of the order log at a time.
 
-    Late orders revise the months that they belong to. A delivery that the table already holds is skipped.
+    Late orders revise the months that they belong to. The table notes the bounds and size of each delivery that it
+    holds. An unchanged delivery is skipped; one that has grown or got other bounds replaces its earlier share.
     """
     table = Outputs(spark, output_dir).table("monthly_gmv", F.replace("order_month", F.lit("-")).cast("int"))
-    orders = read_table(spark, data_dir, "seller_orders")
-    for number, (start, end) in enumerate(pairwise([None, *delivery_starts, None]), start=1):
+    orders, starts = read_table(spark, data_dir, "seller_orders"), sorted(set(delivery_starts))
+    sizes = _delivery_sizes(orders, starts)
+    for number, (start, end) in enumerate(pairwise([None, *starts, None]), start=1):
+        offered = {"number": number, "bounds": [str(start), str(end)], "rows": sizes.get(number, 0)}
+        held = table.note() or []
+        earlier = next((entry for entry in held if entry["number"] == number), {})
+        if offered.items() <= earlier.items():
+            continue
+        # Once a delivery's bounds have moved, the later ones may overlap it and must go as well.
+        has_moved = earlier.get("bounds") != offered["bounds"]
+        stale = [entry for entry in held if entry is earlier or has_moved and entry["number"] > number]
+
         delivery = orders if start is None else orders.where(F.col("recorded_at") >= start_of_day(start))
         delivery = delivery if end is None else delivery.where(F.col("recorded_at") < start_of_day(end))
-        table.merge(merges.monthly_gmv(delivery, number), merges.combine_monthly_gmv, batch=number)
-    return money_as_double(table.read())
+        shares = checkpoint(merges.monthly_shares(delivery, number))
+        months = table.partitions_of(shares)
+        touched = months.union(*(entry["months"] for entry in stale))
+        if held:
+            is_stale = F.col("delivery").isin([entry["number"] for entry in stale])
+            shares = shares.unionByName(merges.stored_shares(table.read(touched)).where(~is_stale))
+        note = [*(entry for entry in held if entry not in stale), {**offered, "months": sorted(months)}]
+        table.replace(merges.combine_shares(shares), partitions=touched if held else None, note=note)
+    return money_as_double(table.read().drop("shares"))

@@ -1,6 +1,7 @@
 """The expected results of the loads, exports and merges, in DuckDB SQL."""
 
-from stallwatch.plans.shared_sql import catalogue_after
+from stallwatch.plans import reports_sql
+from stallwatch.plans.shared_sql import ANCHOR, catalogue_after
 
 _FIELD = r'("(?:[^"]|"")*"|[^",\r\n]*)'
 
@@ -30,7 +31,7 @@ _FEEDS = {
 }
 
 
-def _feed(table: str) -> str:
+def checked_feed(table: str) -> str:
     """The lines of one feed with their status and typed columns."""
     columns = [(f"f[{at}]", *column.split()) for at, column in enumerate(_FEEDS[table].split(";"), start=1)]
     valid = " AND ".join(f"({field} = '' OR {_CHECKS[kind].replace('?', field)})" for field, _, kind in columns)
@@ -54,11 +55,21 @@ def _feed(table: str) -> str:
 
 def _last_delivered(table: str, key: str) -> str:
     return f"""
-    SELECT * EXCLUDE (line_id, status) FROM ({_feed(table)}) WHERE status = 'ok'
+    SELECT * EXCLUDE (line_id, status) FROM ({checked_feed(table)}) WHERE status = 'ok'
     QUALIFY line_id = max(line_id) OVER (PARTITION BY {key})
     """
 
 
+def _merged(table: str) -> str:
+    """A common table expression that stands in for `table` once the delivery is merged."""
+    names = [column.split()[0] for column in _FEEDS[table].split(";")]
+    return f"""{table} AS MATERIALIZED (
+    WITH delivered AS ({_last_delivered(table, names[0])})
+    FROM delivered
+    UNION SELECT {", ".join(names)} FROM main.{table} ANTI JOIN delivered USING ({names[0]})
+    )"""
+
+
 LOAD_MARKETPLACE_TABLES = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, count(*) AS lines_read,
@@ -66,12 +77,12 @@ LOAD_MARKETPLACE_TABLES = " UNION ALL ".join(
            count(*) FILTER (status NOT IN ('ok', 'skipped')) AS lines_rejected,
            count(*) FILTER (status = 'ok') AS rows_loaded,
            count(DISTINCT {columns.split()[0]}) AS distinct_ids
-    FROM ({_feed(table)})
+    FROM ({checked_feed(table)})
     """
     for table, columns in _FEEDS.items()
 )
 
-ORDERS_CSV_TYPED_READ = f"SELECT * FROM ({_feed('seller_orders')}) WHERE status <> 'skipped'"
+ORDERS_CSV_TYPED_READ = f"SELECT * FROM ({checked_feed('seller_orders')}) WHERE status <> 'skipped'"
 
 CSV_SCHEMA_INFERENCE = f"""
 WITH records AS (SELECT * FROM ({_RECORDS}) WHERE line_text <> '' AND f IS NOT NULL),
@@ -130,3 +141,17 @@ FROM (
 )
 GROUP BY 1, 2
 """
+
+DELIVERY_TO_REPORTS_RUN = f"""
+WITH {", ".join(map(_merged, _FEEDS))}
+SELECT seller_id, {ANCHOR} AS anchor_date, revenue.category, gmv_last_30d, gmv_last_90d, gmv_prev_month,
+       gmv_mom_change_pct, total_orders, total_returns, return_rate_pct, quality_returns, account_tier,
+       total_listings, avg_listed_price, pct_priced_above_competitor, coalesce(half_year, 0)::DOUBLE AS gmv_six_months
+FROM ({reports_sql.SELLER_GMV_SUMMARY}) revenue
+JOIN ({reports_sql.SELLER_RETURN_RATES}) USING (seller_id)
+JOIN ({reports_sql.SELLER_CATALOGUE_HEALTH}) USING (seller_id)
+LEFT JOIN (
+    SELECT seller_id, sum(gmv) AS half_year
+    FROM seller_orders WHERE date_diff('month', order_date, {ANCHOR}) < 6 GROUP BY seller_id
+) USING (seller_id)
+"""

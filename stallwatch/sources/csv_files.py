@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stallwatch.functions.csv_fields import split_record
+from stallwatch.sources.csv_records import read_records
 
 # Spark's defaults would escape quotes with a backslash and trim text on writing.
 _DIALECT = {
@@ -29,19 +33,32 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_csv_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the columns of `schema` by name, whatever their order and whatever else the files hold."""
-    types = {field.name: field.dataType for field in schema}
-    as_stored = StructType([StructField(name, types.get(name, StringType())) for name in csv_header(spark, path)])
-    return read_csv(spark, path, as_stored).select(*schema.names)
+    """Read the columns of `schema` by name, whatever their order and whatever else the files hold.
+
+    A large file is read by many tasks. A header or a record that does not fit is an error.
+    """
+    header = csv_header(spark, path)
+    if missing := [name for name in schema.names if name not in header]:
+        raise ValueError(f"{path} lacks the columns {missing}.")
+    text, fields, is_header = F.col("line_text"), F.col("fields"), F.col("line_id") == 1
+    fits = F.when(is_header, fields == F.lit(header)).otherwise(F.size(fields) == len(header))
+    complaint = F.format_string("Line %d of %s does not fit the header.", "line_id", "file_name")
+    records = read_records(spark, path).where(text != "").withColumn("fields", split_record(text))
+    # As a filter, the check could be moved down to the lines, before they are joined into records.
+    row = F.when(fits, F.when(~is_header, F.array(fields))).otherwise(F.raise_error(complaint))
+    values = {column: F.nullif(F.get(fields, header.index(column.name)), F.lit("")) for column in schema}
+    return records.select(F.explode(row).alias("fields")).select(
+        *(value.cast(column.dataType).alias(column.name) for column, value in values.items())
+    )
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, keep_empty_text: bool = False
 ) -> DataFrame:
-    """Read a CSV file or folder, failing on a header or a record that does not fit.
+    """Read a folder that `write_csv` wrote, or a small file, failing on a header or a record that does not fit.
 
-    Without `schema` the types are inferred, which costs one more pass. An empty field is null; with
-    `keep_empty_text`, a quoted one is empty text, as `write_csv` meant it.
+    Each file is one task. Without `schema` the types are inferred, which costs one more pass. An empty field is
+    null; with `keep_empty_text`, a quoted one is empty text, as `write_csv` meant it.
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
     if keep_empty_text:

@@ -11,13 +11,14 @@ from stallwatch.sources.csv_files import read_csv_columns
 from stallwatch.sources.folders import Folder
 from stallwatch.sources.schemas import FEED_SCHEMAS, SCHEMAS
 
-# What the four feeds are called in a folder of CSV exports.
-CSV_NAMES = {
-    "sellers": "sellers.csv",
-    "seller_orders": "orders.csv",
-    "order_returns": "returns.csv",
-    "product_listings": "product_listings.csv",
+# What analysts call the four feeds, in their SQL and in a folder of CSV exports.
+FEED_NAMES = {
+    "sellers": "sellers",
+    "seller_orders": "orders",
+    "order_returns": "returns",
+    "product_listings": "product_listings",
 }
+CSV_NAMES = {table: f"{feed}.csv" for table, feed in FEED_NAMES.items()}
 
 FILES_PER_BATCH = 1000
 
@@ -38,9 +39,10 @@ class Marketplace(NamedTuple):
         return dict(zip(FEED_SCHEMAS, self))
 
     def register_views(self) -> None:
-        """Make the tables available to SQL under their stored names, replacing earlier views."""
+        """Make the tables available to SQL under their stored names and `FEED_NAMES`, replacing earlier views."""
         for name, table in self.by_name().items():
-            table.createOrReplaceTempView(name)
+            for view in {name, FEED_NAMES[name]}:
+                table.createOrReplaceTempView(view)
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:

@@ -15,6 +15,7 @@ from stallwatch.plans import (
     features_sql,
     ingest,
     ingest_sql,
+    monthly_close,
     reports,
     reports_sql,
     scoring,
@@ -26,6 +27,7 @@ from tests.support import assert_matches_sql, supplied
 STATEMENTS = {
     reports: reports_sql,
     ingest: ingest_sql,
+    monthly_close: ingest_sql,
     features: features_sql,
     scoring: scoring_sql,
     dashboard: dashboard_sql,

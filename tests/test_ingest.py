@@ -6,9 +6,10 @@ from datetime import date
 
 import pytest
 
-from stallwatch.plans import ingest, ingest_sql
+from stallwatch.plans import ingest, ingest_sql, monthly_close
 from stallwatch.sources.stored_table import StoredTable
-from tests.support import Stopped, assert_matches_sql, by_key, stop_before_commit, write_tables
+from tests.marketplaces import THREE_SELLERS
+from tests.support import Stopped, assert_matches_sql, by_key, csv_records, stop_before_commit, write_tables
 
 
 def test_each_kind_of_bad_line_gets_its_reason(spark, awkward, tmp_path):
@@ -67,3 +68,52 @@ def test_a_late_older_change_does_not_revive_a_deleted_listing(spark, tmp_path):
     for change in [(1, "2024-07-09T00:00:00", "delete", "l1"), (2, "2024-07-02T00:00:00", "upsert", *snapshot[0])]:
         data_dir = write_tables(tmp_path / "in", product_listings=snapshot, listing_changes=[change])
         assert ingest.listing_snapshot_upsert(spark, data_dir, str(tmp_path / "out")).count() == 0
+
+
+def test_monthly_gmv_equals_a_recount_as_orders_and_deliveries_are_added(spark, tmp_path):
+    def merged(bookings, starts=ingest.DELIVERY_STARTS):
+        orders = [(day, "a", "2024-04-05", "1.50", 1, "Hats", f"2024-{day}T00:00:00") for day in bookings]
+        data_dir = write_tables(tmp_path / "in", seller_orders=orders)
+        (row,) = ingest.monthly_gmv_incremental_merge(spark, data_dir, str(tmp_path / "out"), starts).collect()
+        return row[2:]
+
+    assert merged(["08-02"]) == (1, 1.5, 4, 4)
+    assert merged(["08-02", "07-09"]) == (2, 3, 4, 4)
+    assert merged(["08-02", "07-09"], [*ingest.DELIVERY_STARTS, date(2024, 8, 1)]) == (2, 3, 4, 5)
+    assert merged(["08-02", "07-09", "04-05"]) == (3, 4.5, 1, 4)
+    commits = len(list(tmp_path.glob("out/monthly_gmv/_journal/*.json")))
+    assert merged(["08-02", "07-09", "04-05"]) == (3, 4.5, 1, 4)
+    assert len(list(tmp_path.glob("out/monthly_gmv/_journal/*.json"))) == commits
+
+
+def test_monthly_gmv_refuses_orders_without_booking_times(spark, awkward, tmp_path):
+    ingest.load_marketplace_tables(spark, awkward, str(tmp_path / "loaded"))
+    (tmp_path / "orders.csv").write_text("order_id,seller_id,order_date,gmv,num_items,category\n")
+    for folder in (tmp_path / "loaded", tmp_path):
+        with pytest.raises(ValueError, match="recorded_at"):
+            ingest.monthly_gmv_incremental_merge(spark, str(folder))
+
+
+def test_the_close_finishes_a_stopped_delivery_before_it_takes_the_next(spark, tmp_path):
+    def delivery(name, *lines):
+        numbered = [(number, table, f"{name}.csv", text) for number, (table, text) in enumerate(lines)]
+        return write_tables(tmp_path / name, **THREE_SELLERS, csv_lines=numbered)
+
+    july = delivery(
+        "july",
+        ("seller_orders", "o7,c,2024-07-02,8.00,1,Sports"),
+        ("seller_orders", "o9,c,someday,1.00,1,Sports"),
+        ("product_listings", "l4,c,Shawl,Sports,3.00,2.00"),
+    )
+    august, output_dir = delivery("august", ("seller_orders", "o9,c,2024-08-01,2.00,1,Sports")), str(tmp_path / "out")
+    with stop_before_commit(8), pytest.raises(Stopped):
+        monthly_close.delivery_to_reports_run(spark, july, output_dir)
+    assert not (tmp_path / "out" / "reports").exists()
+
+    for _ in range(2):
+        closed = monthly_close.delivery_to_reports_run(spark, july, output_dir, delivery_dir=august)
+        figures = by_key(closed, "total_orders", "total_returns", "total_listings", "gmv_prev_month", "gmv_six_months")
+        assert figures == {"a": (5, 1, 3, 0, 1400), "b": (2, 1, 0, 0, 70), "c": (2, 1, 1, 8, 10)}
+    assert len(csv_records(tmp_path / "out" / "reports" / "seller_gmv_summary.csv")) == 3
+    quarantine = StoredTable(spark, f"{output_dir}/quarantined_lines").read()
+    assert quarantine.select("file_name", "line_id", "reason").collect() == [("july.csv", 1, "bad_value")]
