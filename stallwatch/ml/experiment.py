@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.ml.inputs import ModelInputs, model_cohort
+from stallwatch.ml.inputs import INPUT_COLUMNS, ModelInputs, model_cohort
 from stallwatch.ml.model import Boosting, ChurnModel, TrainingSet
+from stallwatch.ml.neighbours import nearest_neighbours
 from stallwatch.ml.sampling import FOLDS, TEST, ClassCounts, assign_samples
+from stallwatch.ml.smote import missing_rows, synthetic_rows, with_synthetic_rows
 from stallwatch.operators.features import feature_matrix
 from stallwatch.operators.reshape import union_all
 from stallwatch.sources.tables import Marketplace
@@ -20,16 +23,21 @@ from stallwatch.workspace import checkpoint, concurrently
 
 @dataclass(frozen=True)
 class Fit:
-    """A model, the rows it learnt from, and the sellers that were kept from it."""
+    """A model, the sellers that were kept from it, and the rows it learnt from unless it was loaded."""
 
+    name: str
     model: ChurnModel
-    training: TrainingSet
     held_out: DataFrame
+    training: TrainingSet | None = None
 
     def held_out_scores(self) -> DataFrame:
         """The held-out sellers with their `churn_probability`."""
         return self.model.score(self.held_out)
 
+    def save(self, model_dir: str) -> None:
+        """Store the model where an experiment with that `model_dir` finds it."""
+        self.model.save(self.held_out.sparkSession, posixpath.join(model_dir, self.name))
+
 
 def pooled_scores(fits: Sequence[Fit]) -> DataFrame:
     """Every held-out seller of `fits`, each scored by the model that never saw it."""
@@ -38,13 +46,17 @@ def pooled_scores(fits: Sequence[Fit]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Experiment:
-    """The cohort is computed once. Whether to oversample is decided on all of it, and holds for every fit."""
+    """The cohort is computed once. Whether to oversample is decided on all of it, and holds for every fit.
+
+    With a `model_dir`, the models that an earlier run saved for the same cohort are loaded instead of fitted.
+    """
 
     cohort: DataFrame
     inputs: ModelInputs
     oversample: bool
     settings: Boosting
-    folds: int
+    folds: int = FOLDS
+    model_dir: str | None = None
 
     @classmethod
     def prepare(cls, market: Marketplace, cutoff: date, settings: Boosting, folds: int = FOLDS) -> Experiment:
@@ -55,32 +67,59 @@ class Experiment:
 
     def with_features_at(self, market: Marketplace, as_of: date) -> Experiment:
         """The same sellers, labels and samples, with the inputs that they have at another date."""
-        moved = feature_matrix(market, as_of).select("seller_id", self.inputs.values().alias("inputs"))
+        moved = self.inputs.encode(feature_matrix(market, as_of)).select("seller_id", *INPUT_COLUMNS)
         members = self.cohort.select("seller_id", "label", "split", "fold")
         return replace(self, cohort=checkpoint(members.join(moved, "seller_id")))
 
-    def training_set(self, held_out: Column) -> TrainingSet:
-        """The other sellers, oversampled among themselves so that no held-out seller leaks into a blend."""
-        return TrainingSet.prepare(self.cohort.where(~held_out), self.inputs, self.oversample, self.settings.seed)
+    def training_sets(self, held_out: Sequence[Column]) -> list[TrainingSet]:
+        """For each of `held_out`, the other sellers, oversampled among themselves so that none leaks into a blend.
+
+        One neighbour search serves all of them.
+        """
+        spark = self.cohort.sparkSession
+        trains = [self.cohort.where(~condition) for condition in held_out]
+        counts = concurrently(spark, ClassCounts.of, trains)
+        missing = [missing_rows(sizes) if self.oversample else 0 for sizes in counts]
+        minorities = [~out & (F.col("label") == sizes.minority_label) for out, sizes in zip(held_out, counts)]
+        neighbours = checkpoint(nearest_neighbours(self.cohort, minorities)) if any(missing) else None
+
+        def prepare(number: int) -> TrainingSet:
+            train, sizes = trains[number], counts[number]
+            if missing[number]:
+                own = neighbours.where(F.col("subset") == number)
+                synthetic = synthetic_rows(train, own, sizes, missing[number], self.settings.seed)
+                train, sizes = with_synthetic_rows(train, synthetic), ClassCounts(sizes.majority, sizes.majority)
+            return TrainingSet.lay_out(train, self.inputs, sizes, self.settings.partitions)
+
+        return concurrently(spark, prepare, range(len(trains)))
+
+    def _fit_each(self, held_out: Mapping[str, Column]) -> list[Fit]:
+        spark = self.cohort.sparkSession
+        trainings = {} if self.model_dir else dict(zip(held_out, self.training_sets(list(held_out.values()))))
+
+        def fit(name: str) -> Fit:
+            if self.model_dir:
+                model = ChurnModel.load(spark, posixpath.join(self.model_dir, name))
+            else:
+                model = trainings[name].fit(self.settings)
+            return Fit(name, model, self.cohort.where(held_out[name]), trainings.get(name))
 
-    def _fit_without(self, held_out: Column) -> Fit:
-        training = self.training_set(held_out)
-        return Fit(training.fit(self.settings), training, self.cohort.where(held_out))
-
-    def _fit_each(self, held_out: Sequence[Column]) -> list[Fit]:
         # A fit is a long chain of short jobs, so several of them take little longer than one.
-        return concurrently(self.cohort.sparkSession, self._fit_without, held_out)
+        return concurrently(spark, fit, held_out)
+
+    def _holdout(self) -> dict[str, Column]:
+        return {"holdout": F.col("split") == TEST}
 
-    def _each_fold(self) -> list[Column]:
-        return [F.col("fold") == fold for fold in range(self.folds)]
+    def _each_fold(self) -> dict[str, Column]:
+        return {f"fold_{fold}": F.col("fold") == fold for fold in range(self.folds)}
 
     def fit_everyone(self) -> ChurnModel:
         """The model for future scoring, fitted on the whole cohort."""
-        return self._fit_without(F.lit(False)).model
+        return self._fit_each({"everyone": F.lit(False)})[0].model
 
     def fit_holdout(self) -> Fit:
         """The model fitted without the test split."""
-        return self._fit_without(F.col("split") == TEST)
+        return self._fit_each(self._holdout())[0]
 
     def fit_folds(self) -> list[Fit]:
         """One model per fold, fitted without it."""
@@ -88,5 +127,5 @@ class Experiment:
 
     def fit_holdout_and_folds(self) -> tuple[Fit, list[Fit]]:
         """`fit_holdout` and `fit_folds`, side by side."""
-        holdout, *folds = self._fit_each([F.col("split") == TEST, *self._each_fold()])
+        holdout, *folds = self._fit_each(self._holdout() | self._each_fold())
         return holdout, folds

@@ -2,33 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.ml.experiment import Fit
+from stallwatch.ml.inputs import INPUT_COLUMNS, input_value, input_values
 from stallwatch.ml.leaves import Leaves
 from stallwatch.ml.metrics import log_loss
 from stallwatch.ml.model import ChurnModel
+from stallwatch.operators.features import FEATURES
 from stallwatch.operators.reshape import literal_table
 
 TOP_DRIVERS = 10
 TOP_REASONS = 3
 
 
-def _explained(model: ChurnModel, sellers: DataFrame) -> DataFrame:
-    """The sellers with their score, the model's `base_value` and the `shapley` values of their inputs."""
-    width = len(model.inputs.names)
-    if model.trees is None:
-        base_value, shapley = None, F.array_repeat(F.lit(0.0), width)
-    else:
-        leaves = Leaves.of(sellers.sparkSession, model.trees)
-        base_value, shapley = leaves.base_value(), leaves.shapley_values(width)
-    return model.score(sellers).withColumns({"base_value": F.lit(base_value).cast("double"), "shapley": shapley})
+def _explained(model: ChurnModel, sellers: DataFrame, spare: int = 0) -> tuple[DataFrame, list[int]]:
+    """The sellers with their score, the model's `base_value` and their `contributions`, and the inputs covered.
 
-
-def _contributions(model: ChurnModel) -> Column:
-    zipped = F.arrays_zip(F.lit(model.inputs.names), "inputs", "shapley")
-    return zipped.cast("array<struct<feature: string, feature_value: double, shapley_value: double>>")
+    An indicator that no tree tests contributes nothing, so only the first `spare` of those need be covered: enough
+    to fill a ranking in which ties go by name. The size of the model, not of the vocabulary, bounds the rest.
+    """
+    leaves = Leaves.of(sellers.sparkSession, model.trees) if model.trees is not None else None
+    used = leaves.inputs_used() if leaves else []
+    indices = sorted({*used, *range(min(len(FEATURES) + len(used) + spare, model.inputs.width))})
+    names = dict(model.inputs.names.where(F.col("input_index").isin(indices)).drop("category").collect())
+    shapley = leaves.shapley_values(indices) if leaves else F.array_repeat(F.lit(0.0), len(indices))
+    zipped = F.arrays_zip(F.lit([names[index] for index in indices]), input_values(indices), "shapley")
+    explanation = {
+        "base_value": F.lit(leaves.base_value() if leaves else None).cast("double"),
+        "contributions": zipped.cast("array<struct<feature: string, feature_value: double, shapley_value: double>>"),
+    }
+    return model.score(sellers).withColumn("shapley", shapley).withColumns(explanation), indices
 
 
 def shapley_values(model: ChurnModel, sellers: DataFrame) -> DataFrame:
@@ -36,18 +41,21 @@ def shapley_values(model: ChurnModel, sellers: DataFrame) -> DataFrame:
 
     A model without trees has no finite log-odds and gives no rows.
     """
-    explained = _explained(model, sellers if model.trees is not None else sellers.limit(0))
-    probability = F.col("churn_probability")
-    log_odds = F.log(probability) - F.log1p(-probability)
-    return explained.withColumn("log_odds", log_odds).select(
-        "seller_id", F.inline(_contributions(model)), "base_value", "log_odds"
+    explained, covered = _explained(model, sellers if model.trees is not None else sellers.limit(0))
+    probability, index = F.col("churn_probability"), F.col("input_index")
+    explained = explained.withColumn("log_odds", F.log(probability) - F.log1p(-probability))
+    untested = model.inputs.per_indicator(explained).where(~index.isin(covered))
+    return explained.select("seller_id", F.inline("contributions"), "base_value", "log_odds").union(
+        untested.select("seller_id", "feature", input_value(index), F.lit(0.0), "base_value", "log_odds")
     )
 
 
-def strongest_drivers(contributions: DataFrame, count: int = TOP_DRIVERS) -> DataFrame:
-    """The inputs with the largest mean absolute Shapley value."""
+def strongest_drivers(model: ChurnModel, sellers: DataFrame, count: int = TOP_DRIVERS) -> DataFrame:
+    """The inputs with the largest mean absolute Shapley value over `sellers`; none for a model without trees."""
+    explained, _ = _explained(model, sellers if model.trees is not None else sellers.limit(0), count)
     strongest = (
-        contributions.groupBy("feature")
+        explained.select(F.inline("contributions"))
+        .groupBy("feature")
         .agg(F.avg(F.abs("shapley_value")).alias("mean_abs_shapley"))
         .orderBy(F.desc("mean_abs_shapley"), "feature")
         .limit(count)
@@ -62,13 +70,11 @@ def strongest_drivers(contributions: DataFrame, count: int = TOP_DRIVERS) -> Dat
 
 def risk_reasons(model: ChurnModel, sellers: DataFrame, count: int = TOP_REASONS) -> DataFrame:
     """The inputs that push each seller's score up most. They are picked within the row, without a shuffle."""
-    sortable = F.transform(_contributions(model), lambda part: F.struct(-part["shapley_value"], part.alias("part")))
+    sortable = F.transform("contributions", lambda part: F.struct(-part["shapley_value"], part.alias("part")))
     strongest = F.slice(F.sort_array(sortable), 1, count)
-    return (
-        _explained(model, sellers)
-        .select("seller_id", "churn_probability", F.posexplode(strongest).alias("index", "reason"))
-        .select("seller_id", (F.col("index") + 1).alias("reason_rank"), "churn_probability", "reason.part.*")
-    )
+    explained, _ = _explained(model, sellers, count)
+    reasons = explained.select("seller_id", "churn_probability", F.posexplode(strongest).alias("index", "reason"))
+    return reasons.select("seller_id", (F.col("index") + 1).alias("reason_rank"), "churn_probability", "reason.part.*")
 
 
 def learning_curve(fit: Fit) -> DataFrame:
@@ -77,7 +83,7 @@ def learning_curve(fit: Fit) -> DataFrame:
     if fit.model.trees is None:
         return literal_table(spark, [{"trees": 0, "train_log_loss": 0.0, "test_log_loss": 0.0}]).limit(0)
     fitted = fit.training.rows.withColumn("fitted", F.lit(True))
-    rows = fitted.unionByName(fit.held_out.select("label", "inputs", F.lit(False).alias("fitted")))
+    rows = fitted.unionByName(fit.held_out.select("label", *INPUT_COLUMNS, F.lit(False).alias("fitted")))
     return (
         rows.withColumn("stages", Leaves.of(spark, fit.model.trees).staged_log_odds())
         .select("label", "fitted", F.posexplode("stages").alias("index", "log_odds"))

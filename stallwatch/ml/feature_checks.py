@@ -54,8 +54,9 @@ def separation(cohorts: Mapping[date, DataFrame], features: Sequence[str]) -> Da
 def drift(before: DataFrame, after: DataFrame, features: Sequence[str], bins: int = DRIFT_BINS) -> DataFrame:
     """Each feature's mean in two cohorts, and its population stability index between them.
 
-    The bins are the exact quantiles of `before`. By convention an index under 0.1 means little change, and
-    one over 0.25 calls for training again.
+    The bins are the exact quantiles of `before`. A value that fills a whole quantile, as a flag's usual one does,
+    gets a bin to itself. By convention an index under 0.1 means little change, and one over 0.25 calls for
+    training again.
     """
     is_before = F.col("is_before")
     values = union_all(
@@ -69,8 +70,10 @@ def drift(before: DataFrame, after: DataFrame, features: Sequence[str], bins: in
         total("value", ~is_before).alias("after_sum"),
     )
     quantile = F.floor(ratio((F.col("before_so_far") - F.col("before")) * bins, "before_total"))
+    fills_quantile = F.col("before") * bins >= F.col("before_total")
+    bin_number = F.least(quantile, F.lit(bins - 1)) * 2 + fills_quantile.cast("int")
     binned = running_totals(levels, ["level"], ["before"], by=["feature"]).select(
-        "feature", F.least(quantile, F.lit(bins - 1)).alias("bin"), "before", "after", "before_sum", "after_sum"
+        "feature", bin_number.alias("bin"), "before", "after", "before_sum", "after_sum"
     )
 
     def share(count: str) -> Column:

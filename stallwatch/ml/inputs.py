@@ -1,65 +1,97 @@
-"""The model's inputs: the fixed features, then one 0/1 indicator per seller category."""
+"""The model's inputs: the fixed features, then one 0/1 indicator per seller category.
+
+There can be any number of categories, so a row holds its inputs in two columns: `inputs`, the array of the fixed
+features, and `indicators`, the `index` and `value` of just those indicators that are not 0, in index order.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stallwatch.operators.features import FEATURES, feature_matrix, trading_cohort
+from stallwatch.operators.ranking import numbered
+from stallwatch.operators.reshape import literal_table, union_all
 from stallwatch.sources.tables import Marketplace
+from stallwatch.workspace import staged
 
 INDICATOR_PREFIX = "cat_"
-
-# Every category becomes an input, so a column with more values than this is not a category.
-MAX_CATEGORIES = 10_000
+INPUT_COLUMNS = ("inputs", "indicators")
 
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """The category vocabulary, which fixes the number and order of the inputs."""
+    """The table of all `width` inputs: `input_index`, the name as `feature`, and the `category` of an indicator."""
 
-    categories: tuple[str, ...]
+    names: DataFrame
+    width: int
 
     @classmethod
     def discover(cls, sellers: DataFrame) -> ModelInputs:
         """Take the vocabulary from all sellers, in code point order. Each spelling is an entry of its own."""
-        found = sellers.select("category").dropna().distinct().orderBy("category").take(MAX_CATEGORIES + 1)
-        if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"Sellers have more than {MAX_CATEGORIES} categories; group them before modelling.")
-        return cls(tuple(row.category for row in found))
-
-    @property
-    def indicator_names(self) -> list[str]:
-        """The names of the category indicators."""
-        return [INDICATOR_PREFIX + category for category in self.categories]
-
-    @property
-    def names(self) -> list[str]:
-        """The names of all inputs, in model order."""
-        return [*FEATURES, *self.indicator_names]
-
-    def _vocabulary(self) -> Column:
-        return F.lit(list(self.categories)).cast("array<string>")
+        fixed = ({"input_index": index, "feature": name} for index, name in enumerate(FEATURES))
+        vocabulary = numbered(sellers.select("category").dropna().distinct(), ["category"]).select(
+            (F.col("position") + (len(FEATURES) - 1)).cast("int").alias("input_index"),
+            F.concat(F.lit(INDICATOR_PREFIX), "category").alias("feature"),
+            "category",
+        )
+        names = staged(union_all([literal_table(sellers.sparkSession, fixed), vocabulary]))
+        return cls(names, names.count())
+
+    def encode(self, features: DataFrame) -> DataFrame:
+        """Add `inputs` and `indicators` to feature rows. An unknown category sets no indicator."""
+        index = F.col("input_index")
+        indicator = F.when(index.isNotNull(), F.struct(index.alias("index"), F.lit(1.0).alias("value")))
+        return features.join(self.names.select("category", "input_index"), "category", "left").select(
+            *features.columns,
+            F.array(*(F.col(name).cast("double") for name in FEATURES)).alias("inputs"),
+            F.array_compact(F.array(indicator)).alias("indicators"),
+        )
 
-    def values(self) -> Column:
-        """A feature row's inputs as an array of doubles. An unknown category sets no indicator."""
-        indicators = F.transform(self._vocabulary(), lambda entry: entry.eqNullSafe(F.col("category")).cast("double"))
-        return F.concat(F.array(*(F.col(name).cast("double") for name in FEATURES)), indicators)
+    def per_indicator(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every indicator, with its `input_index` and `feature`."""
+        indices = F.when(F.lit(self.width > len(FEATURES)), F.sequence(F.lit(len(FEATURES)), F.lit(self.width - 1)))
+        return rows.withColumn("input_index", F.explode(indices)).join(self.names.drop("category"), "input_index")
 
     def indicators(self, sellers: DataFrame) -> DataFrame:
         """The category indicators in long form: one row per seller and vocabulary entry."""
-        entries = sellers.select("*", F.posexplode(self._vocabulary()).alias("feature_index", "entry"))
-        return entries.select(
+        own_feature = F.concat(F.lit(INDICATOR_PREFIX), "category")
+        return self.per_indicator(sellers).select(
             "seller_id",
-            F.concat(F.lit(INDICATOR_PREFIX), "entry").alias("feature"),
-            "feature_index",
-            F.col("entry").eqNullSafe(F.col("category")).cast("int").alias("indicator"),
+            "feature",
+            (F.col("input_index") - len(FEATURES)).alias("feature_index"),
+            F.col("feature").eqNullSafe(own_feature).cast("int").alias("indicator"),
         )
 
 
+def input_value(index: Column) -> Column:
+    """The value of a row's input at `index`."""
+    indicator = F.coalesce(F.try_element_at(F.map_from_entries("indicators"), index), F.lit(0.0))
+    return F.when(index < len(FEATURES), F.get("inputs", index)).otherwise(indicator)
+
+
+def input_values(indices: Sequence[int]) -> Column:
+    """An array of the row's inputs at `indices`."""
+    return F.transform(F.lit(list(indices)), input_value)
+
+
+def input_vector(width: int) -> Column:
+    """All of a row's inputs as MLlib's sparse vector. Only the JSON reader can build one without Python."""
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(width).alias("size"),
+        F.concat(F.sequence(F.lit(0), F.lit(len(FEATURES) - 1)), "indicators.index").alias("indices"),
+        F.concat("inputs", "indicators.value").alias("values"),
+    )
+    return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def model_cohort(market: Marketplace, cutoff: date, inputs: ModelInputs) -> DataFrame:
-    """The sellers trading at `cutoff`, with their features, `label` and model `inputs`."""
-    return trading_cohort(feature_matrix(market, cutoff)).withColumn("inputs", inputs.values())
+    """The sellers trading at `cutoff`, with their features, `label` and model inputs."""
+    return inputs.encode(trading_cohort(feature_matrix(market, cutoff)))

@@ -3,34 +3,32 @@
 from __future__ import annotations
 
 import hashlib
-import math
 import posixpath
 import uuid
 from contextlib import suppress
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.draws import SEED
 from stallwatch.functions.numbers import WIDE_INTEGER
-from stallwatch.ml.inputs import ModelInputs
+from stallwatch.ml.inputs import INPUT_COLUMNS, ModelInputs, input_vector
 from stallwatch.ml.sampling import ClassCounts
-from stallwatch.ml.smote import missing_rows, synthetic_rows, with_synthetic_rows
+from stallwatch.operators.features import FEATURES
 from stallwatch.sources.folders import Journal
 from stallwatch.workspace import checkpoint
 
-# Starting a task costs about as much as passing over this many rows.
-_ROWS_PER_TASK_START = 10_000
-_MAX_ROWS_PER_TASK = 1_000_000
-
 
 @dataclass(frozen=True)
 class Boosting:
     """The settings of the boosted trees. The defaults are those of the published scores.
 
+    Training rows are dealt into `partitions` tasks by a hash of their id. Rows are sampled per partition, so
+    that number shapes the model as the seed does, and is stored with it. Allow one for each million sellers.
+
     With a `model_store` folder, every fit is kept there and reused when the same settings meet the same
     rows again. Scores, evaluation and explanations then share their models, and a stopped run keeps the
     fits that it had finished.
@@ -42,6 +40,7 @@ class Boosting:
     row_share: float = 0.9
     column_share: float = 0.9
     seed: int = SEED
+    partitions: int = 2
     model_store: str | None = field(default=None, repr=False)
 
     def estimator(self) -> GBTClassifier:
@@ -64,26 +63,30 @@ class ChurnModel:
     inputs: ModelInputs
     trees: GBTClassificationModel | None
     constant: float = 0.0
+    settings: Boosting = Boosting()
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `churn_probability` to rows that have the model's `inputs`."""
+        """Add `churn_probability` to rows that have the model's inputs."""
         if self.trees is None:
             return rows.withColumn("churn_probability", F.lit(self.constant))
-        predicted = self.trees.transform(rows.withColumn("features", array_to_vector("inputs")))
+        predicted = self.trees.transform(rows.withColumn("features", input_vector(self.inputs.width)))
         return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("churn_probability"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as the newest version at `path`. Readers get the earlier one until it is complete."""
-        version = None
-        if self.trees is not None:
-            version = f"trees-{uuid.uuid4().hex}"
-            self.trees.write().session(spark).save(posixpath.join(path, version))
+        version = uuid.uuid4().hex
+        trees, names = f"trees-{version}" if self.trees is not None else None, f"input_names-{version}.parquet"
+        if trees:
+            self.trees.write().session(spark).save(posixpath.join(path, trees))
+        self.inputs.names.write.parquet(posixpath.join(path, names))
         Journal(spark, path).add(
             {
-                "input_names": self.inputs.names,
-                "categories": self.inputs.categories,
-                "trees": version,
+                "features": FEATURES,
+                "input_names": names,
+                "width": self.inputs.width,
+                "trees": trees,
                 "constant": self.constant,
+                "settings": asdict(self.settings),
             }
         )
 
@@ -98,39 +101,33 @@ class ChurnModel:
         stored = Journal(spark, path).latest()
         if stored is None:
             raise FileNotFoundError(f"No model has been stored at {path}.")
-        inputs = ModelInputs(tuple(stored["categories"]))
-        if inputs.names != stored["input_names"]:
+        if stored.get("features") != list(FEATURES):
             raise ValueError(f"The model at {path} was trained on other features than this version builds.")
+        inputs = ModelInputs(spark.read.parquet(posixpath.join(path, stored["input_names"])), stored["width"])
         trees = None
         if stored["trees"]:
             trees = GBTClassificationModel.read().session(spark).load(posixpath.join(path, stored["trees"]))
-        return cls(inputs, trees, stored["constant"])
+        return cls(inputs, trees, stored["constant"], Boosting(**stored["settings"]))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The `label` and `inputs` of the rows that a model is fitted on, and their class sizes."""
+    """The `label` and inputs of the rows that a model is fitted on, and their class sizes."""
 
     inputs: ModelInputs
     rows: DataFrame
     counts: ClassCounts
 
     @classmethod
-    def prepare(cls, train: DataFrame, inputs: ModelInputs, oversample: bool, seed: int = SEED) -> TrainingSet:
-        """Balance the sellers in `train` if asked to, and lay the rows out for boosting.
+    def lay_out(cls, train: DataFrame, inputs: ModelInputs, counts: ClassCounts, partitions: int) -> TrainingSet:
+        """Deal the rows of `train` into `partitions` for boosting.
 
         Row sampling follows a row's position, so the layout depends on the rows' content alone. The same
         sellers then give the same model, whatever files they came from and however large the cluster is.
         """
-        counts = ClassCounts.of(train)
-        if oversample and (missing := missing_rows(counts)):
-            train = with_synthetic_rows(train, synthetic_rows(train, counts, len(inputs.names), missing, seed=seed))
-            counts = ClassCounts(counts.majority, counts.majority)
-        size = counts.churned + counts.active
-        tasks = max(1, math.isqrt(size // _ROWS_PER_TASK_START), math.ceil(size / _MAX_ROWS_PER_TASK))
         identity = [column for column in ("seller_id", "synthetic_id") if column in train.columns]
-        laid_out = train.repartition(tasks, *identity).sortWithinPartitions(*identity)
-        return cls(inputs, checkpoint(laid_out.select("label", "inputs")), counts)
+        laid_out = train.repartition(partitions, *identity).sortWithinPartitions(*identity)
+        return cls(inputs, checkpoint(laid_out.select("label", *INPUT_COLUMNS)), counts)
 
     def fit(self, settings: Boosting) -> ChurnModel:
         """Fit the boosted trees, unless the model store already has them."""
@@ -145,10 +142,11 @@ class TrainingSet:
 
     def _boost(self, settings: Boosting) -> ChurnModel:
         if self.counts.minority == 0:
-            return ChurnModel(self.inputs, None, constant=float(self.counts.churned > 0))
-        vectors = self.rows.select("label", array_to_vector("inputs").alias("features"))
-        return ChurnModel(self.inputs, settings.estimator().fit(vectors))
+            return ChurnModel(self.inputs, None, float(self.counts.churned > 0), settings)
+        vectors = checkpoint(self.rows.select("label", input_vector(self.inputs.width).alias("features")))
+        return ChurnModel(self.inputs, settings.estimator().fit(vectors), settings=settings)
 
     def _fingerprint(self, settings: Boosting) -> str:
-        content = self.rows.agg(F.sum(F.xxhash64("label", "inputs").cast(WIDE_INTEGER))).first()[0]
-        return hashlib.sha256(repr((settings, self.inputs.names, self.counts, content)).encode()).hexdigest()
+        tables = (self.rows, self.inputs.names)
+        content = [rows.agg(F.sum(F.xxhash64(*rows.columns).cast(WIDE_INTEGER))).first()[0] for rows in tables]
+        return hashlib.sha256(repr((settings, self.counts, content)).encode()).hexdigest()

@@ -1,17 +1,22 @@
-"""Nearest neighbours by Euclidean distance, without comparing all pairs.
+"""Exact nearest neighbours by Euclidean distance, without comparing all pairs.
 
 The space is cut into boxes of a few hundred points each, like a k-d tree whose levels are DataFrames.
 A point first searches its own box, which bounds how far away its neighbours can be. It then walks down
 the levels to the other boxes within that bound, searches those, and keeps the best of all it found.
+That prunes well while a few inputs dominate the distance, as the GMV features do. `projection_trees`
+bounds the work for any inputs, at the price of missing a few neighbours.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.ml.distances import MAX_CATEGORY_SQUARES, distance_steps, point, point_matrix, smallest_per_row
 from stallwatch.operators.ranking import top_per_group
 from stallwatch.workspace import checkpoint, staged
 
@@ -22,70 +27,72 @@ BOX_SIZE = 1024
 _CUTS = [0.25, 0.5, 0.75]
 _CUT_ACCURACY = 200
 
-# Bounds on the size of the generated code, of one group in a task, and of one distance matrix.
-_PRUNING_AXES = 24
+# A bound on the size of one group in a task.
 _VISITS_PER_GROUP = 16_384
-_SEEKERS_PER_STEP = 64
 
 # A box exactly as far away as the last neighbour may hold a tie, so rounding must not rule it out.
 _ROUNDING_MARGIN = 1 + 1e-9
 
 
 def nearest_neighbours(
-    points: DataFrame, width: int, count: int = NEIGHBOURS, tolerance: float = 0.0, box_size: int = BOX_SIZE
+    sellers: DataFrame, subsets: Sequence[Column], count: int = NEIGHBOURS, box_size: int = BOX_SIZE
 ) -> DataFrame:
-    """For each `seller_id`, the `count` others with the nearest `inputs`; equal distances go to the lower id.
+    """Within each of `subsets`, each seller's `count` nearest others; equal distances go to the lower id.
 
-    `width` is the length of the inputs. The result is exact unless a `tolerance` is given: boxes are then
-    skipped if nothing in them can be nearer, by more than that share, than what has been found.
+    `sellers` have `seller_id` and the model inputs, and each subset is a condition on them. Overlapping subsets,
+    such as the training rows of several folds, share the boxes and every distance. Returns `subset` (from 0),
+    `seller_id`, `neighbour_rank`, `neighbour_id` and `distance`.
     """
     # A point finds itself too, so one more is wanted. Of equal points, no more than that can be anyone's
     # neighbour, and one of them can search for all.
-    wanted = count + 1
-    points = points.select("seller_id", "inputs")
-    distinct_enough = top_per_group(points, ["inputs"], ["seller_id"], wanted, "copy")
-    placed, levels = _cut_into_boxes(distinct_enough, width, max(box_size, wanted))
+    wanted, sameness = count + 1, ["point", "member"]
+    points = sellers.select("seller_id", point(), F.array(*subsets).alias("member")).where(F.array_max("member"))
+    distinct_enough = top_per_group(points, sameness, ["seller_id"], wanted, "copy")
+    placed, levels = _cut_into_boxes(distinct_enough, box_size, wanted)
     seekers = placed.where(F.col("copy") == 1)
 
-    found = _search(seekers, placed, ["box"], width, wanted)
+    found = _search(seekers, placed, ["box"], wanted)
     if levels:
         found = checkpoint(found)
-        visits = _boxes_within_reach(seekers, found, levels, wanted, tolerance)
-        found = found.unionByName(_search_visited(visits, placed, width, wanted))
+        visits = _boxes_within_reach(seekers, found, levels, wanted)
+        found = found.unionByName(_search_visited(visits, placed, wanted))
 
     lists = (
-        top_per_group(found, ["seller_id"], ["distance", "neighbour_id"], wanted, "rank")
-        .groupBy("seller_id")
+        top_per_group(found, ["seller_id", "subset"], ["distance", "neighbour_id"], wanted, "rank")
+        .groupBy("seller_id", "subset")
         .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))).alias("best"))
         .join(seekers, "seller_id")
-        .select("inputs", "best")
+        .select(*sameness, "subset", "best")
     )
     others = F.slice(F.filter("best", lambda entry: entry["neighbour_id"] != F.col("seller_id")), 1, count)
+    rank = (F.col("index") + 1).alias("neighbour_rank")
     return (
-        points.join(staged(lists), "inputs")
-        .select("seller_id", F.posexplode(others).alias("index", "entry"))
-        .select("seller_id", (F.col("index") + 1).alias("neighbour_rank"), "entry.neighbour_id", "entry.distance")
+        points.join(staged(lists), sameness)
+        .select("subset", "seller_id", F.posexplode(others).alias("index", "entry"))
+        .select("subset", "seller_id", rank, "entry.neighbour_id", "entry.distance")
     )
 
 
-def _length(vector: Column) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda squares, value: squares + value * value))
-
-
-def _cut_into_boxes(points: DataFrame, width: int, box_size: int) -> tuple[DataFrame, list[DataFrame]]:
+def _cut_into_boxes(points: DataFrame, box_size: int, wanted: int) -> tuple[DataFrame, list[DataFrame]]:
     """Give each point its `box` and a `reach` that surely holds its neighbours.
 
     Also returns the boxes of each level, from the whole space down; none if the points fit in one box.
     """
     placed = checkpoint(points.withColumns({"box": F.lit(""), "reach": F.lit(float("inf"))}))
     levels: list[DataFrame] = []
-    if placed.count() <= box_size:
+    size, width, subset_count = placed.agg(F.count("*"), F.max(F.size("point")), F.max(F.size("member"))).first()
+    if size <= box_size:
         return placed, levels
-    values = [F.col("inputs")[axis] for axis in range(width)]
-    extent = [F.array(*map(F.min, values)).alias("low"), F.array(*map(F.max, values)).alias("high")]
+    values = [F.col("point")[axis] for axis in range(width)]
+    summary = [
+        F.count("*").alias("points"),
+        F.array_min(F.array(*(F.count_if(F.col("member")[n]) >= wanted for n in range(subset_count)))).alias("ample"),
+        F.array(*map(F.min, values)).alias("low"),
+        F.array(*map(F.max, values)).alias("high"),
+    ]
     while True:
-        levels.append(staged(placed.groupBy("box").agg(F.count("*").alias("points"), *extent)))
-        crowded = levels[-1].where(F.col("points") > box_size)
+        levels.append(staged(placed.groupBy("box").agg(*summary)))
+        crowded = levels[-1].where((F.col("points") > box_size) & (F.col("low") != F.col("high")))
         if crowded.isEmpty():
             return placed, levels
         placed = checkpoint(_cut(placed, crowded))
@@ -95,8 +102,9 @@ def _cut(placed: DataFrame, crowded: DataFrame) -> DataFrame:
     """Move every point one level down: into a part of its box if that is crowded, else into the same box."""
     sides = F.zip_with("high", "low", lambda high, low: high - low)
     widest = F.array_position(sides, F.array_max(sides)).cast("int")
-    axes = crowded.select("box", widest.alias("axis"), _length(sides).alias("diagonal"))
-    coordinate = F.element_at("inputs", F.col("axis"))
+    diagonal = F.sqrt(F.aggregate(sides, F.lit(MAX_CATEGORY_SQUARES), lambda squares, side: squares + side * side))
+    axes = crowded.select("box", widest.alias("axis"), F.when(F.col("ample"), diagonal).alias("diagonal"))
+    coordinate = F.element_at("point", F.col("axis"))
     quartiles = F.percentile_approx(coordinate, _CUTS, _CUT_ACCURACY)
     cuts = staged(placed.join(axes, "box").groupBy(*axes.columns).agg(quartiles.alias("cuts")))
 
@@ -108,25 +116,24 @@ def _cut(placed: DataFrame, crowded: DataFrame) -> DataFrame:
     return placed.join(cuts, "box", "left").withColumns(moved).select(*placed.columns)
 
 
-def _widest_axes(whole_space: DataFrame) -> list[int]:
-    """The axes that boxes are ruled out by. Leaving an axis out can only add visits, never lose one."""
-    box = whole_space.first()
-    return np.argsort(np.subtract(box.low, box.high))[:_PRUNING_AXES].tolist()
-
-
 def _boxes_within_reach(
-    seekers: DataFrame, found_at_home: DataFrame, levels: list[DataFrame], wanted: int, tolerance: float
+    seekers: DataFrame, found_at_home: DataFrame, levels: list[DataFrame], wanted: int
 ) -> DataFrame:
-    """One row for each seeker and each other box that may hold something nearer than its own box does."""
-    found_enough = F.count("*") == wanted
-    farthest = found_at_home.groupBy("seller_id").agg(F.when(found_enough, F.max("distance")).alias("farthest"))
-    radius = F.coalesce(F.col("farthest") / (1 + tolerance), "reach") * _ROUNDING_MARGIN
+    """The `seller_id` of each seeker with each other `box` that may hold something nearer than its own box does."""
+    last_distance = F.when(F.count("*") == wanted, F.max("distance")).otherwise(float("inf"))
+    farthest = (
+        found_at_home.groupBy("seller_id", "subset")
+        .agg(last_distance.alias("farthest"))
+        .groupBy("seller_id")
+        .agg(F.max("farthest").alias("farthest"))
+    )
+    radius = F.least("farthest", "reach") * _ROUNDING_MARGIN
     visits = seekers.join(farthest, "seller_id").select(
-        "seller_id", "inputs", radius.alias("radius"), F.col("box").alias("home"), F.substring("box", 1, 0).alias("box")
+        "seller_id", "point", radius.alias("radius"), F.col("box").alias("home"), F.substring("box", 1, 0).alias("box")
     )
-    inputs, low, high = F.col("inputs"), F.col("low"), F.col("high")
-    axes = _widest_axes(levels[0])
-    gaps = (F.greatest(low[axis] - inputs[axis], inputs[axis] - high[axis], F.lit(0.0)) for axis in axes)
+    here, low, high = F.col("point"), F.col("low"), F.col("high")
+    axes = range(len(levels[0].first().low))
+    gaps = (F.greatest(low[axis] - here[axis], here[axis] - high[axis], F.lit(0.0)) for axis in axes)
     distance_to_box = F.sqrt(sum(gap**2 for gap in gaps))
     for depth, boxes in enumerate(levels[1:]):
         visits = (
@@ -135,40 +142,42 @@ def _boxes_within_reach(
             .where(distance_to_box <= F.col("radius"))
             .select(*visits.columns)
         )
-    return visits.where(F.col("box") != F.col("home"))
+    return visits.where(F.col("box") != F.col("home")).select("seller_id", "box")
 
 
-def _search_visited(visits: DataFrame, placed: DataFrame, width: int, wanted: int) -> DataFrame:
+def _search_visited(visits: DataFrame, placed: DataFrame, wanted: int) -> DataFrame:
     """Search the visited boxes. A much visited box is copied, and its visitors are shared out."""
-    visits = checkpoint(visits.select("seller_id", "inputs", "box"))
+    visits = staged(visits)
     demand = staged(visits.groupBy("box").agg(F.ceil(F.count("*") / _VISITS_PER_GROUP).alias("shares")))
-    visitors = visits.join(demand, "box").withColumn("share", F.pmod(F.xxhash64("seller_id"), "shares"))
+    shared_out = visits.join(demand, "box").withColumn("share", F.pmod(F.xxhash64("seller_id"), "shares"))
+    visitors = shared_out.join(placed.drop("box"), "seller_id")
     copies = placed.join(demand, "box").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    return _search(visitors, copies, ["box", "share"], width, wanted)
+    return _search(visitors, copies, ["box", "share"], wanted)
+
 
+def _search(seekers: DataFrame, candidates: DataFrame, keys: list[str], wanted: int) -> DataFrame:
+    """In each of its subsets, each seeker's `wanted` nearest among the candidates with the same `keys`."""
 
-def _search(seekers: DataFrame, candidates: DataFrame, keys: list[str], width: int, wanted: int) -> DataFrame:
-    """Each seeker's `wanted` nearest among the candidates with the same `keys`."""
+    def memberships(rows: pa.Table) -> np.ndarray:
+        return rows["member"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1).T
 
     def nearest_in_box(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        hits = [(np.empty(0, np.int32), np.empty(0, int), np.empty(0, int), np.empty(0))]
+        offered = offered.rename_columns({"neighbour_point": "point", "neighbour_member": "member"})
         offered = offered.sort_by("neighbour_id")
-        here = asking["inputs"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        there = offered["neighbour_inputs"].combine_chunks().flatten().to_numpy().reshape(-1, width).T.copy()
-        nearest = np.empty((len(here), min(wanted, len(offered))), dtype=int)
-        distances = np.empty(nearest.shape)
-        for start in range(0, len(here), _SEEKERS_PER_STEP):
-            step = slice(start, start + _SEEKERS_PER_STEP)
-            to_all = np.sqrt(sum(np.square(here[step, axis, None] - there[axis]) for axis in range(width)))
-            nearest[step] = np.argsort(to_all, axis=1, kind="stable")[:, :wanted]
-            distances[step] = np.take_along_axis(to_all, nearest[step], axis=1)
-        return pa.table(
-            {
-                "seller_id": asking["seller_id"].take(np.repeat(np.arange(len(here)), nearest.shape[1])),
-                "neighbour_id": offered["neighbour_id"].take(nearest.ravel()),
-                "distance": distances.ravel(),
-            }
-        )
-
-    offers = candidates.select(*keys, "seller_id", "inputs").toDF(*keys, "neighbour_id", "neighbour_inputs")
-    grouped = seekers.select(*keys, "seller_id", "inputs").groupBy(*keys).cogroup(offers.groupBy(*keys))
-    return grouped.applyInArrow(nearest_in_box, "seller_id string, neighbour_id string, distance double")
+        if len(asking) and len(offered):
+            subsets = list(enumerate(zip(memberships(asking), map(np.flatnonzero, memberships(offered)))))
+            for rows, distances in distance_steps(point_matrix(asking), point_matrix(offered)):
+                for subset, (asks, columns) in subsets:
+                    within = distances[asks[rows]][:, columns]
+                    row, column = smallest_per_row(within, wanted)
+                    numbers = np.full(len(row), subset, np.int32)
+                    hits.append((numbers, rows[asks[rows]][row], columns[column], within[row, column]))
+        subset, row, column, distance = map(np.concatenate, zip(*hits))
+        ids = {"seller_id": asking["seller_id"].take(row), "neighbour_id": offered["neighbour_id"].take(column)}
+        return pa.table({"subset": subset, **ids, "distance": distance})
+
+    columns = [*keys, "seller_id", "point", "member"]
+    offers = candidates.select(*columns).toDF(*keys, "neighbour_id", "neighbour_point", "neighbour_member")
+    grouped = seekers.select(*columns).groupBy(*keys).cogroup(offers.groupBy(*keys))
+    return grouped.applyInArrow(nearest_in_box, "subset int, seller_id string, neighbour_id string, distance double")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.draws import SEED, Draws
-from stallwatch.ml.neighbours import NEIGHBOURS, nearest_neighbours
+from stallwatch.ml.inputs import INPUT_COLUMNS
+from stallwatch.ml.neighbours import NEIGHBOURS
 from stallwatch.ml.sampling import ClassCounts
 from stallwatch.operators.ranking import numbered
 
@@ -16,19 +17,25 @@ def missing_rows(counts: ClassCounts) -> int:
     return counts.majority - counts.minority if counts.minority >= 2 else 0
 
 
+def _blend(base: Column, neighbour: Column) -> Column:
+    base, neighbour = F.coalesce(base, F.lit(0.0)), F.coalesce(neighbour, F.lit(0.0))
+    return base + F.col("weight") * (neighbour - base)
+
+
 def synthetic_rows(
-    train: DataFrame, counts: ClassCounts, width: int, rows: int, neighbours: int = NEIGHBOURS, seed: int = SEED
+    train: DataFrame, neighbours: DataFrame, counts: ClassCounts, rows: int, seed: int = SEED
 ) -> DataFrame:
     """Draw `rows` points, each on the line from a minority seller to one of its nearest minority neighbours.
 
-    `train` has `seller_id`, `label` and `inputs` of length `width`; `counts` are its class sizes.
+    `train` has `seller_id`, `label` and the model inputs, `counts` are its class sizes, and `neighbours` is what
+    `nearest_neighbours` gives for its minority.
     """
-    minority = train.where(F.col("label") == counts.minority_label).select("seller_id", "inputs")
+    minority = train.where(F.col("label") == counts.minority_label).select("seller_id", F.struct(*INPUT_COLUMNS))
     # Every seller has equally many neighbours, so one uniform draw over all pairs picks both ends.
-    pairs = numbered(nearest_neighbours(minority, width, neighbours), ["seller_id", "neighbour_rank"])
-    pair_count = max(counts.minority * min(neighbours, counts.minority - 1), 1)
+    pair_count = max(counts.minority * min(NEIGHBOURS, counts.minority - 1), 1)
     lines = (
-        pairs.select("position", F.col("seller_id").alias("base_id"), "neighbour_id")
+        numbered(neighbours, ["seller_id", "neighbour_rank"])
+        .select("position", F.col("seller_id").alias("base_id"), "neighbour_id")
         .join(minority.toDF("base_id", "base"), "base_id")
         .join(minority.toDF("neighbour_id", "neighbour"), "neighbour_id")
     )
@@ -38,18 +45,20 @@ def synthetic_rows(
         (draws.integer("pair", pair_count) + 1).alias("position"),
         draws.uniform("weight").alias("weight"),
     )
-    blend = F.zip_with("base", "neighbour", lambda base, neighbour: base + F.col("weight") * (neighbour - base))
+    ends = F.map_from_entries("base.indicators"), F.map_from_entries("neighbour.indicators")
+    indicators = F.map_entries(F.map_zip_with(*ends, lambda _, base, neighbour: _blend(base, neighbour)))
     return drawn.join(lines, "position").select(
         "synthetic_id",
         F.lit(counts.minority_label).alias("label"),
         "base_id",
         "neighbour_id",
         "weight",
-        blend.alias("inputs"),
+        F.zip_with("base.inputs", "neighbour.inputs", _blend).alias("inputs"),
+        F.sort_array(indicators).cast("array<struct<index: int, value: double>>").alias("indicators"),
     )
 
 
 def with_synthetic_rows(train: DataFrame, synthetic: DataFrame) -> DataFrame:
     """The real rows, unchanged, and the synthetic ones, which are marked and have no `seller_id`."""
-    real = train.select("seller_id", "label", "inputs", F.lit(False).alias("is_synthetic"))
+    real = train.select("seller_id", "label", *INPUT_COLUMNS, F.lit(False).alias("is_synthetic"))
     return real.unionByName(synthetic.withColumn("is_synthetic", F.lit(True)), allowMissingColumns=True)

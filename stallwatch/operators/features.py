@@ -74,11 +74,6 @@ def seller_activity(orders: DataFrame, returns: DataFrame, *carried: str) -> Dat
     return order_activity(orders, *carried).unionByName(return_activity)
 
 
-def _is_visible(as_of: Day) -> Column:
-    """Whether activity can touch a feature: orders reach back six months, returns only 90 days."""
-    return in_last_months("day", as_of, TREND_MONTHS) & ((F.col("order_rows") > 0) | in_trailing_days("day", as_of, 90))
-
-
 def _with_age(activity: DataFrame, as_of: Day) -> DataFrame:
     """Work out once per row what every window below is a condition on."""
     return activity.withColumns(
@@ -199,6 +194,19 @@ def feature_history(sellers: DataFrame, activity: DataFrame, cutoffs: Sequence[d
     return _with_event_features(sellers.withColumn("as_of", every_cutoff), repeated, ["seller_id", "as_of"], "as_of")
 
 
+def label_silent_quarters(history: DataFrame, orders: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """Set the `label` of `feature_history` rows to 1 for no order in the calendar quarter after that of `as_of`."""
+
+    def following_quarter(day: Day, quarters: int = 1) -> Column:
+        return F.add_months(F.trunc(date_column(day), "quarter"), 3 * quarters)
+
+    day = F.col("order_date")
+    in_reach = orders.where((day >= following_quarter(min(cutoffs))) & (day < following_quarter(max(cutoffs), 2)))
+    traded = in_reach.select("seller_id", F.trunc(day, "quarter").alias("quarter"), F.lit(0).alias("label")).distinct()
+    asked = history.drop("label").withColumn("quarter", following_quarter("as_of"))
+    return asked.join(traded, ["seller_id", "quarter"], "left").drop("quarter").fillna(1, ["label"])
+
+
 def _latest_not_after(day: Column, candidates: Sequence[date]) -> Column:
     """A binary search in sorted dates; null if all of them are later than `day`."""
     middle = len(candidates) // 2

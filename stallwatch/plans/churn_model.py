@@ -1,32 +1,43 @@
-"""Jobs that train, evaluate, explain and apply the churn model."""
+"""Jobs that train, evaluate, explain and apply the churn model.
+
+A job with a `model_dir` can be given the `models` folder of `churn_risk_run`, with the same tables, cutoff and seed.
+It then describes the very models behind the published scores and fits nothing.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwatch.functions.dates import month_ends
 from stallwatch.ml import explain, metrics, tuning
 from stallwatch.ml.experiment import Experiment, pooled_scores
-from stallwatch.ml.inputs import model_cohort
+from stallwatch.ml.inputs import INPUT_COLUMNS, ModelInputs, model_cohort
 from stallwatch.ml.logistic import logistic_baseline
 from stallwatch.ml.model import Boosting, ChurnModel
-from stallwatch.ml.sampling import TRAIN, describe_balance
-from stallwatch.operators import scoring
+from stallwatch.ml.sampling import TRAIN, ClassCounts, describe_balance
+from stallwatch.operators import features, scoring
 from stallwatch.operators.features import DEFAULT_CUTOFF, FEATURES, NEXT_CUTOFF, feature_matrix, trading_cohort
 from stallwatch.operators.reshape import union_all
 from stallwatch.plans.scoring import export_scores
-from stallwatch.sources.outputs import Outputs, log_preview
+from stallwatch.sources.outputs import Outputs
 from stallwatch.sources.tables import read_marketplace
 from stallwatch.workspace import checkpoint, concurrently
 
 MODEL_FOLDER = "churn_model"
+FITS_FOLDER = "models"
+BACKTEST_CUTOFFS = tuple(month_ends(DEFAULT_CUTOFF, 10)[::3])
 
 
-def _experiment(spark: SparkSession, data_dir: str, cutoff: date, settings: Boosting) -> Experiment:
-    return Experiment.prepare(read_marketplace(spark, data_dir), cutoff, settings)
+def _experiment(
+    spark: SparkSession, data_dir: str, cutoff: date, settings: Boosting, model_dir: str | None = None
+) -> Experiment:
+    return replace(Experiment.prepare(read_marketplace(spark, data_dir), cutoff, settings), model_dir=model_dir)
 
 
 def churn_risk_run(
@@ -38,7 +49,7 @@ def churn_risk_run(
 ) -> DataFrame:
     """The early-warning job: export each trading seller's out-of-fold churn probability, tier and action.
 
-    Class balance, evaluation, calibration, churn drivers and a summary are logged and exported beside it.
+    Class balance, evaluation, calibration, churn drivers and a summary are exported beside it, as are all models.
     """
     outputs = Outputs(spark, output_dir)
     market = read_marketplace(spark, data_dir)
@@ -53,62 +64,101 @@ def churn_risk_run(
         "model_evaluation": metrics.evaluate({"cross_validation": scored, "holdout": tested}, "evaluation"),
         "classification_report": metrics.class_report(tested),
         "score_calibration": metrics.calibration(tiered).orderBy("band"),
-        "churn_drivers": explain.strongest_drivers(explain.shapley_values(holdout.model, holdout.held_out)),
+        "churn_drivers": explain.strongest_drivers(holdout.model, holdout.held_out),
         "risk_summary": scoring.summarise_risk(tiered),
     }
-    written = concurrently(spark, lambda name: outputs.write_report(name, findings[name]), findings)
-    for name, finding in zip(findings, written):
-        log_preview(name, finding, limit=explain.TOP_DRIVERS)
+
+    def publish(name: str) -> None:
+        outputs.write_preview(name, outputs.write_report(name, findings[name]), limit=explain.TOP_DRIVERS)
+
+    concurrently(spark, publish, findings)
+    concurrently(spark, lambda fit: fit.save(outputs.path(FITS_FOLDER)), [holdout, *folds])
     return export_scores(outputs, scoring.published_scores(tiered))
 
 
 def holdout_churn_scores(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    settings: Boosting = Boosting(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Fit the model on four fifths of the cohort and give every seller's probability and class."""
-    experiment = _experiment(spark, data_dir, cutoff, settings)
+    experiment = _experiment(spark, data_dir, cutoff, settings, model_dir)
     scored = experiment.fit_holdout().model.score(experiment.cohort)
     predicted = metrics.predicts_churn().cast("int").alias("predicted")
     return scored.select("seller_id", "label", "split", "churn_probability", predicted)
 
 
 def out_of_fold_scores(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    settings: Boosting = Boosting(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score every cohort seller with a model that never saw it."""
-    fits = _experiment(spark, data_dir, cutoff, settings).fit_folds()
+    fits = _experiment(spark, data_dir, cutoff, settings, model_dir).fit_folds()
     return pooled_scores(fits).select("seller_id", "label", "fold", "churn_probability")
 
 
+def score_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    settings: Boosting = Boosting(),
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Set predicted beside observed churn in ten bands of the out-of-fold score, which oversampling pushes up."""
+    return metrics.calibration(scoring.with_tiers(out_of_fold_scores(spark, data_dir, cutoff, settings, model_dir)))
+
+
 def churn_model_evaluation(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    settings: Boosting = Boosting(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Evaluate the model by five-fold cross-validation and on the holdout."""
-    holdout, folds = _experiment(spark, data_dir, cutoff, settings).fit_holdout_and_folds()
+    holdout, folds = _experiment(spark, data_dir, cutoff, settings, model_dir).fit_holdout_and_folds()
     score_sets = {"cross_validation": pooled_scores(folds), "holdout": holdout.held_out_scores()}
     return metrics.evaluate(score_sets, "evaluation")
 
 
 def churn_shapley_values(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    settings: Boosting = Boosting(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Explain each holdout seller's log-odds of leaving as a sum of contributions of its inputs."""
-    holdout = _experiment(spark, data_dir, cutoff, settings).fit_holdout()
+    holdout = _experiment(spark, data_dir, cutoff, settings, model_dir).fit_holdout()
     return explain.shapley_values(holdout.model, holdout.held_out)
 
 
 def churn_drivers(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    settings: Boosting = Boosting(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Rank the ten inputs that move the holdout model's predictions most."""
-    return explain.strongest_drivers(churn_shapley_values(spark, data_dir, cutoff, settings))
+    holdout = _experiment(spark, data_dir, cutoff, settings, model_dir).fit_holdout()
+    return explain.strongest_drivers(holdout.model, holdout.held_out)
 
 
 def seller_risk_reasons(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    settings: Boosting = Boosting(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Give the three inputs that raise each seller's published score most, by the model that scored it."""
-    fits = _experiment(spark, data_dir, cutoff, settings).fit_folds()
+    fits = _experiment(spark, data_dir, cutoff, settings, model_dir).fit_folds()
     return union_all(concurrently(spark, lambda fit: explain.risk_reasons(fit.model, fit.held_out), fits))
 
 
@@ -179,13 +229,45 @@ def churn_model_tuning(
     output_dir: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
     grid: tuning.SearchGrid = tuning.SearchGrid(),
+    settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Rank the settings in `grid` by cross-validation, and store the best as a model of the whole cohort."""
     outputs = Outputs(spark, output_dir)
-    experiment = Experiment.prepare(read_marketplace(spark, data_dir), cutoff, Boosting(), grid.folds)
+    experiment = Experiment.prepare(read_marketplace(spark, data_dir), cutoff, settings, grid.folds)
     ranking = outputs.write_report("model_tuning", tuning.search(experiment, grid), ["candidate_rank"])
     if best := ranking.first():
-        settings = Boosting(best.trees, best.depth, best.learning_rate)
+        settings = replace(settings, trees=best.trees, depth=best.depth, learning_rate=best.learning_rate)
         model = replace(experiment, settings=settings, oversample=best.oversample).fit_everyone()
         model.save(spark, outputs.path(MODEL_FOLDER))
     return ranking.withColumn("is_best", F.col("candidate_rank") == 1)
+
+
+def churn_walk_forward_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[date] = BACKTEST_CUTOFFS,
+    settings: Boosting = Boosting(),
+) -> DataFrame:
+    """Replay quarterly retraining, to see if the model warns of sellers who stop trading in the next quarter.
+
+    `cutoffs` are quarter ends in order. At each but the first, the trading sellers are scored by a model of who
+    went silent after the cutoff before, which was known by then. Each date's quality is exported as a report.
+    """
+    market = read_marketplace(spark, data_dir)
+    inputs = ModelInputs.discover(market.sellers)
+    sellers = features.with_snapshot_features(market.sellers, market.listings)
+    history = features.feature_history(sellers, features.seller_activity(market.orders, market.returns), cutoffs)
+    labelled = features.label_silent_quarters(trading_cohort(history), market.orders, cutoffs)
+    cohorts = checkpoint(inputs.encode(labelled).select("as_of", "seller_id", "orders_90d", "label", *INPUT_COLUMNS))
+
+    def score(step: tuple[date, date]) -> DataFrame:
+        known, current = (cohorts.where(F.col("as_of") == cutoff) for cutoff in step)
+        model = Experiment(known, inputs, ClassCounts.of(known).is_imbalanced, settings).fit_everyone()
+        return checkpoint(model.score(current).drop(*INPUT_COLUMNS))
+
+    scores = dict(zip(cutoffs[1:], concurrently(spark, score, pairwise(cutoffs))))
+    outputs = Outputs(spark, output_dir)
+    quality = outputs.write_report("backtest_quality", metrics.evaluate(scores, "as_of"), ["as_of"])
+    outputs.write_preview("backtest_quality", quality)
+    return union_all(scores.values()).withColumnRenamed("label", "went_silent")

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.dates import month_ends
 from stallwatch.ml import feature_checks, smote
-from stallwatch.ml.inputs import ModelInputs, model_cohort
+from stallwatch.ml.inputs import INPUT_COLUMNS, ModelInputs, model_cohort
 from stallwatch.ml.neighbours import nearest_neighbours
+from stallwatch.ml.projection_trees import Forest, near_neighbours
 from stallwatch.ml.sampling import ClassCounts, assign_samples, describe_balance
 from stallwatch.operators import features
 from stallwatch.operators.features import DEFAULT_CUTOFF, FEATURES, NEXT_CUTOFF
 from stallwatch.operators.reshape import money_as_double
-from stallwatch.sources.folders import Folder
 from stallwatch.sources.outputs import Outputs
 from stallwatch.sources.tables import read_marketplace, read_table, read_tables
 from stallwatch.workspace import checkpoint
@@ -38,9 +38,6 @@ HISTORY_COLUMNS = (
     "account_tenure_days",
 )
 
-# An approximate neighbour is at most this share farther away than the true one of its rank.
-NEIGHBOUR_TOLERANCE = 1.0
-
 
 def churn_feature_matrix(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Build every seller's features as they stood at the cutoff."""
@@ -57,22 +54,22 @@ def category_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cohort_inputs(spark: SparkSession, data_dir: str, cutoff: date) -> tuple[DataFrame, ModelInputs]:
     market = read_marketplace(spark, data_dir)
     inputs = ModelInputs.discover(market.sellers)
-    return model_cohort(market, cutoff, inputs).select("seller_id", "orders_90d", "label", "inputs"), inputs
+    return model_cohort(market, cutoff, inputs).select("seller_id", "orders_90d", "label", *INPUT_COLUMNS), inputs
 
 
 def _write_training_set(outputs: Outputs, name: str, rows: DataFrame, inputs: ModelInputs) -> DataFrame:
-    """Store rows with the names of their inputs. Those are an array, as names may differ only in case."""
-    stored = outputs.write_parquet(name, rows)
-    Folder(outputs.spark, outputs.path(f"{name}.parquet")).write_json("_input_names.json", inputs.names)
-    return stored
+    """Store rows, and beside them the table of their inputs' names."""
+    outputs.write_parquet(f"{name}_input_names", inputs.names)
+    return outputs.write_parquet(name, rows)
 
 
 def labelled_cohort(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Store the sellers still trading at the cutoff, with label and model inputs, as the training set."""
-    stored = _write_training_set(Outputs(spark, output_dir), "training_set", *_cohort_inputs(spark, data_dir, cutoff))
-    return stored.select("seller_id", "orders_90d", "label", F.size("inputs").alias("input_count"))
+    cohort, inputs = _cohort_inputs(spark, data_dir, cutoff)
+    stored = _write_training_set(Outputs(spark, output_dir), "training_set", cohort, inputs)
+    return stored.select("seller_id", "orders_90d", "label", F.lit(inputs.width).alias("input_count"))
 
 
 def feature_backfill_month_ends(
@@ -130,19 +127,21 @@ def stratified_folds(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_
     return _samples(spark, data_dir, cutoff).drop("split")
 
 
-def minority_neighbours(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, tolerance: float = 0.0
-) -> DataFrame:
+def _minority(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
+    cohort = checkpoint(_cohort_inputs(spark, data_dir, cutoff)[0])
+    return cohort.where(F.col("label") == ClassCounts.of(cohort).minority_label)
+
+
+def minority_neighbours(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Find the five nearest neighbours of each seller in the smaller class, the basis of oversampling."""
-    cohort, inputs = _cohort_inputs(spark, data_dir, cutoff)
-    cohort = checkpoint(cohort)
-    minority = cohort.where(F.col("label") == ClassCounts.of(cohort).minority_label)
-    return nearest_neighbours(minority, len(inputs.names), tolerance=tolerance)
+    return nearest_neighbours(_minority(spark, data_dir, cutoff), [F.lit(True)]).drop("subset")
 
 
-def approx_minority_neighbours(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Find near neighbours with less searching, for a minority class in the many millions."""
-    return minority_neighbours(spark, data_dir, cutoff, NEIGHBOUR_TOLERANCE)
+def approx_minority_neighbours(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, forest: Forest = Forest()
+) -> DataFrame:
+    """Find near neighbours with a fixed amount of work per seller, for a minority class in the many millions."""
+    return near_neighbours(_minority(spark, data_dir, cutoff), forest=forest)
 
 
 def smote_oversample(
@@ -153,7 +152,8 @@ def smote_oversample(
     cohort = checkpoint(cohort)
     counts = ClassCounts.of(cohort)
     missing = smote.missing_rows(counts) if counts.is_imbalanced else 0
-    balanced = smote.with_synthetic_rows(cohort, smote.synthetic_rows(cohort, counts, len(inputs.names), missing))
+    neighbours = nearest_neighbours(cohort, [(F.col("label") == counts.minority_label) & F.lit(missing > 0)])
+    balanced = smote.with_synthetic_rows(cohort, smote.synthetic_rows(cohort, neighbours, counts, missing))
     stored = _write_training_set(Outputs(spark, output_dir), "balanced_training_set", balanced, inputs)
     return stored.where("is_synthetic").select(
         "synthetic_id",

@@ -51,13 +51,15 @@ WITH cells AS (
 ), binned AS (
     SELECT *, least(9, 10 * count(*) FILTER (earlier) OVER (PARTITION BY feature ORDER BY round(x, 6)
                            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP)
-                       // nullif(count(*) FILTER (earlier) OVER (PARTITION BY feature), 0)) AS bin
+                       // nullif(count(*) FILTER (earlier) OVER (PARTITION BY feature), 0)) AS bin,
+           10 * count(*) FILTER (earlier) OVER (PARTITION BY feature, round(x, 6))
+               >= count(*) FILTER (earlier) OVER (PARTITION BY feature) AS is_dominant
     FROM cells
 ), shares AS (
     SELECT feature, a / sum(a) OVER (PARTITION BY feature) AS p, b / sum(b) OVER (PARTITION BY feature) AS q
     FROM (
         SELECT feature, count(*) FILTER (earlier) + 0.5::DOUBLE AS a, count(*) FILTER (NOT earlier) + 0.5::DOUBLE AS b
-        FROM binned GROUP BY feature, bin
+        FROM binned GROUP BY feature, bin, is_dominant
     )
 )
 SELECT feature, avg(x) FILTER (earlier) AS mean_before, avg(x) FILTER (NOT earlier) AS mean_after,

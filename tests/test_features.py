@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
+import math
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from stallwatch.ml import inputs
+from stallwatch.ml.feature_checks import drift
 from stallwatch.operators.features import DEFAULT_CUTOFF, FEATURES, feature_history, feature_matrix, seller_activity
 from stallwatch.plans import features
 from stallwatch.sources.tables import Marketplace, read_marketplace
@@ -55,17 +55,21 @@ def test_backfilling_one_date_again_replaces_only_its_rows(spark, awkward, three
 
 def test_training_set_is_stored_with_its_input_names(spark, three_sellers, tmp_path):
     features.labelled_cohort(spark, three_sellers, str(tmp_path))
-    folder = tmp_path / "training_set.parquet"
-    names = json.loads((folder / "_input_names.json").read_text())
-    assert names == [*FEATURES, "cat_Scarves", "cat_Shoes", "cat_Sports"]
-    stored = by_key(spark.read.parquet(str(folder)), "label", "inputs")
-    assert {seller: (label, values[0], values[-3:]) for seller, (label, values) in stored.items()} == {
-        "a": (0, 300, [0, 1, 0]),
-        "b": (1, 0, [1, 0, 0]),
+    names = by_key(spark.read.parquet(str(tmp_path / "training_set_input_names.parquet")), "feature")
+    assert names == dict(enumerate([*FEATURES, "cat_Scarves", "cat_Shoes", "cat_Sports"]))
+    stored = by_key(spark.read.parquet(str(tmp_path / "training_set.parquet")), "label", "inputs", "indicators")
+    assert {seller: (label, values[0], ones) for seller, (label, values, ones) in stored.items()} == {
+        "a": (0, 300, [(17, 1)]),
+        "b": (1, 0, [(16, 1)]),
     }
 
 
-def test_an_unbounded_vocabulary_is_refused(table, monkeypatch):
-    monkeypatch.setattr(inputs, "MAX_CATEGORIES", 2)
-    with pytest.raises(ValueError, match="categories"):
-        inputs.ModelInputs.discover(table("sellers", [(name, name, name) for name in "abc"]))
+def test_drift_sees_a_flag_turn_over_in_either_direction(spark):
+    def cohort(ones):
+        number = F.col("id")
+        flag = (number < ones).cast("int")
+        return spark.range(100).select(flag.alias("falls"), (1 - flag).alias("rises"), number.alias("steady"))
+
+    indices = by_key(drift(cohort(95), cohort(5), ["falls", "rises", "steady"]), "stability_index")
+    turned_over = 2 * 90 / 101 * math.log(95.5 / 5.5)
+    assert indices == pytest.approx({"falls": turned_over, "rises": turned_over, "steady": 0})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from datetime import date
 from itertools import combinations
 
 import numpy as np
@@ -14,12 +15,15 @@ from stallwatch.ml import explain, metrics
 from stallwatch.ml.experiment import Experiment, pooled_scores
 from stallwatch.ml.inputs import ModelInputs
 from stallwatch.ml.model import Boosting, ChurnModel, TrainingSet
+from stallwatch.ml.sampling import FOLDS, ClassCounts
 from stallwatch.ml.tuning import SearchGrid
 from stallwatch.operators.features import DEFAULT_CUTOFF, FEATURES, NEXT_CUTOFF
-from stallwatch.plans import churn_model
+from stallwatch.plans import churn_model, features
 from stallwatch.sources.tables import Marketplace, read_marketplace
+from stallwatch.streaming.rescoring import stream_churn_rescoring
+from stallwatch.workspace import concurrently
 from tests.marketplaces import THREE_SELLERS
-from tests.support import by_key, pairwise_auc, supplied, write_tables
+from tests.support import by_key, connect, csv_records, pairwise_auc, supplied, write_tables
 
 FEW_TREES = Boosting(trees=8)
 
@@ -53,7 +57,8 @@ def test_every_seller_is_scored_once_and_well_above_chance(experiment, folds):
 def test_held_out_sellers_have_no_influence_on_the_training_rows(experiment, folds):
     held_out = F.col("fold") == 0
     scrambled = F.when(held_out, F.reverse("inputs")).otherwise(F.col("inputs"))
-    training = replace(experiment, cohort=experiment.cohort.withColumn("inputs", scrambled)).training_set(held_out)
+    altered = replace(experiment, cohort=experiment.cohort.withColumn("inputs", scrambled))
+    (training,) = altered.training_sets([held_out])
     assert training.rows.collect() == folds[0].training.rows.collect()
     assert len(set(by_key(training.rows.groupBy("label").count(), "count").values())) == 1
 
@@ -80,22 +85,23 @@ def test_contributions_add_up_to_the_log_odds(holdout):
     values = explain.shapley_values(holdout.model, holdout.held_out)
     sums = values.groupBy("seller_id").agg(F.sum("shapley_value") + F.max("base_value"), F.max("log_odds"))
     probabilities = by_key(holdout.held_out_scores(), "churn_probability")
-    assert values.count() == len(probabilities) * len(holdout.model.inputs.names)
+    assert values.count() == len(probabilities) * holdout.model.inputs.width
     for seller, added_up, log_odds in sums.collect():
         assert added_up == pytest.approx(log_odds, abs=1e-9)
         assert 1 / (1 + math.exp(-log_odds)) == pytest.approx(probabilities[seller])
 
 
-def test_shapley_values_equal_their_definition(spark, tmp_path):
+def test_shapley_values_equal_their_definition(spark, table, tmp_path):
     varying = range(4)
     chance = np.random.default_rng(0)
     points = np.pad(chance.random((300, len(varying))), [(0, 0), (0, len(FEATURES) - len(varying))])
     labels = (points[:, 0] * points[:, 1] + np.abs(points[:, 2] - 0.5) + chance.normal(0, 0.1, 300)) > 0.5
     sellers = spark.createDataFrame(
-        [(str(at), int(labels[at]), point) for at, point in enumerate(points.tolist())],
-        ["seller_id", "label", "inputs"],
+        [(str(at), int(labels[at]), point, []) for at, point in enumerate(points.tolist())],
+        "seller_id string, label int, inputs array<double>, indicators array<struct<index: int, value: double>>",
     )
-    model = TrainingSet.prepare(sellers, ModelInputs(()), oversample=False).fit(Boosting(trees=3))
+    inputs = ModelInputs.discover(table("sellers", []))
+    model = TrainingSet.lay_out(sellers, inputs, ClassCounts.of(sellers), partitions=2).fit(Boosting(trees=3))
     model.trees.save(str(tmp_path / "trees"))
     stored = spark.read.parquet(f"{tmp_path}/trees/data").collect()
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in stored}
@@ -127,11 +133,10 @@ def test_shapley_values_equal_their_definition(spark, tmp_path):
 
 
 def test_churn_drivers_and_reasons_are_the_largest_contributions(holdout):
-    contributions = explain.shapley_values(holdout.model, holdout.held_out)
-    values = contributions.toPandas()
+    values = explain.shapley_values(holdout.model, holdout.held_out).toPandas()
 
     means = values.shapley_value.abs().groupby(values.feature).mean().sort_values(ascending=False, kind="stable")[:10]
-    strongest = explain.strongest_drivers(contributions).collect()
+    strongest = explain.strongest_drivers(holdout.model, holdout.held_out).collect()
     assert [(row.driver_rank, row.feature) for row in strongest] == list(enumerate(means.index, start=1))
     assert [row.mean_abs_shapley for row in strongest] == pytest.approx(list(means))
 
@@ -151,10 +156,11 @@ def test_learning_curve_ends_at_the_loss_of_the_finished_model(holdout):
 
 
 def test_a_stored_model_scores_like_the_fitted_one(spark, holdout, tmp_path):
-    ChurnModel(ModelInputs(()), None).save(spark, str(tmp_path))
+    ChurnModel(holdout.model.inputs, None).save(spark, str(tmp_path))
     holdout.model.save(spark, str(tmp_path))
     loaded = ChurnModel.load(spark, str(tmp_path))
-    assert loaded.inputs == holdout.model.inputs
+    assert set(loaded.inputs.names.collect()) == set(holdout.model.inputs.names.collect())
+    assert loaded.settings == FEW_TREES and holdout.training.rows.rdd.getNumPartitions() == FEW_TREES.partitions
     assert loaded.score(holdout.held_out).collect() == holdout.held_out_scores().collect()
 
 
@@ -239,12 +245,105 @@ def test_an_empty_cohort_is_no_error(spark, empty, job, rows):
     assert len(job(spark, empty).collect()) == rows
 
 
+def test_the_default_search_includes_the_published_model():
+    grid, published = SearchGrid(), Boosting()
+    assert published.depth in grid.depths and published.learning_rate in grid.learning_rates
+    assert published.trees in grid.trees_at(published.learning_rate) and grid.folds == FOLDS
+
+
+def test_jobs_can_describe_the_stored_models_without_fitting(spark, holdout, folds, tmp_path, monkeypatch):
+    concurrently(spark, lambda fit: fit.save(str(tmp_path)), [holdout, *folds])
+    monkeypatch.delattr(TrainingSet, "fit")
+
+    def run(job):
+        return job(spark, supplied("sf0.01"), model_dir=str(tmp_path))
+
+    pooled = by_key(pooled_scores(folds), "label", "churn_probability")
+    assert by_key(run(churn_model.out_of_fold_scores), "label", "churn_probability") == pooled
+    tested = by_key(run(churn_model.holdout_churn_scores).where("split = 'test'"), "churn_probability", "predicted")
+    expected = by_key(holdout.held_out_scores(), "churn_probability")
+    assert tested == {seller: (probability, probability >= 0.5) for seller, probability in expected.items()}
+
+    bands = run(churn_model.score_calibration).collect()
+    churned = sum(label for label, _ in pooled.values())
+    assert (sum(row.seller_count for row in bands), sum(row.churned for row in bands)) == (len(pooled), churned)
+    assert sum(row.seller_count * row.predicted_rate for row in bands) > churned
+
+
+def test_twenty_thousand_category_spellings_are_all_inputs(spark, tmp_path):
+    idle = [(f"idle{n}", None, f"spelling {n:05d}", None, None, None, 1) for n in range(20_000)]
+    trading = [(f"s{n}", None, f"spelling {n if n % 5 else 19_999:05d}", None, None, None, n % 5) for n in range(50)]
+    orders = [(f"o{n}", f"s{n}", "2024-03-15", "1.00") for n in range(50)]
+    data_dir, width = write_tables(tmp_path, sellers=idle + trading, seller_orders=orders), len(FEATURES) + 20_000
+
+    indicators = features.category_indicators(spark, data_dir).where("seller_id = 's7'").collect()
+    assert len(indicators) == 20_000
+    assert [row[1:3] for row in indicators if row.indicator] == [("cat_spelling 00007", 7)]
+    assert set(by_key(features.labelled_cohort(spark, data_dir), "input_count").values()) == {width}
+    assert features.smote_oversample(spark, data_dir, str(tmp_path)).count() == 30
+    balanced = spark.read.parquet(str(tmp_path / "balanced_training_set.parquet")).collect()
+    assert {(len(row.inputs), len(row.indicators)) for row in balanced} == {(len(FEATURES), 1)}
+
+    values = churn_model.churn_shapley_values(spark, data_dir, settings=Boosting(trees=2, column_share=1)).toPandas()
+    assert len(values) == 10 * width
+    assert set(values.feature[values.shapley_value.abs() > 1e-9]) == {"cat_spelling 19999"}
+
+
+def test_the_backtest_labels_by_silence_and_sees_neither_the_outcome_nor_the_future(spark, tmp_path):
+    data_dir, settings, first = supplied("sf0.01"), Boosting(trees=4), date(2023, 9, 30)
+    rows = churn_model.churn_walk_forward_backtest(spark, data_dir, str(tmp_path), settings=settings).collect()
+    with connect(data_dir) as connection:
+        expected = connection.execute("""
+            SELECT as_of, seller_id, count(*) FILTER (as_of - order_date BETWEEN 0 AND 89) AS orders_90d,
+                   count(*) FILTER (date_diff('quarter', as_of, order_date) = 1) = 0
+            FROM sellers JOIN seller_orders USING (seller_id),
+                 unnest([DATE '2023-09-30', DATE '2023-12-31', DATE '2024-03-31']) dates(as_of)
+            GROUP BY ALL HAVING orders_90d > 0
+        """).fetchall()
+    assert sorted(row[:4] for row in rows) == sorted(expected)
+    quality = csv_records(tmp_path / "backtest_quality.csv")
+    assert float(quality[0]["roc_auc"]) == pytest.approx(pairwise_auc(row[3:] for row in rows if row.as_of == first))
+
+    market = read_marketplace(spark, data_dir)
+    known_then = market._replace(
+        sellers=market.sellers.withColumn("is_active", F.lit(1)),
+        orders=market.orders.where(F.col("order_date") <= first),
+        returns=market.returns.where(F.col("return_date") <= first),
+    )
+    for name, table in known_then.by_name().items():
+        table.write.parquet(str(tmp_path / "then" / f"{name}.parquet"))
+    cutoffs = churn_model.BACKTEST_CUTOFFS[:2]
+    then = churn_model.churn_walk_forward_backtest(spark, str(tmp_path / "then"), None, cutoffs, settings).collect()
+    assert {(row[1], row[4]) for row in then} == {(row[1], row[4]) for row in rows if row.as_of == first}
+
+
 @pytest.mark.full_model
-def test_quality_of_the_published_settings(spark):
-    market = read_marketplace(spark, supplied("sf0.1"))
-    holdout, folds = Experiment.prepare(market, DEFAULT_CUTOFF, Boosting()).fit_holdout_and_folds()
-    results = metrics.evaluate({"folds": pooled_scores(folds), "holdout": holdout.held_out_scores()}, "name").collect()
-    assert all(0.84 < row.roc_auc < 0.95 and row.churn_precision > 0.35 and row.churn_recall > 0.35 for row in results)
-    strongest = explain.strongest_drivers(explain.shapley_values(holdout.model, holdout.held_out))
-    assert "return_rate" in by_key(strongest, "feature").values()
+def test_quality_of_the_published_settings(spark, tmp_path, record_property):
+    data_dir, output_dir = supplied("sf0.1"), str(tmp_path)
+    market = read_marketplace(spark, data_dir)
+    jobs = [
+        lambda: Experiment.prepare(market, DEFAULT_CUTOFF, Boosting()).fit_holdout_and_folds(),
+        lambda: churn_model.score_with_saved_model(spark, data_dir, output_dir),
+        lambda: churn_model.leakage_model_comparison(spark, data_dir),
+        lambda: churn_model.churn_walk_forward_backtest(spark, data_dir, output_dir),
+    ]
+    (holdout, folds), later, leakage, _ = concurrently(spark, lambda job: job(), jobs)
+    live = stream_churn_rescoring(spark, data_dir, model_dir=f"{output_dir}/{churn_model.MODEL_FOLDER}")
+    labels = market.sellers.select("seller_id", (1 - F.col("is_active")).alias("label"))
+    score_sets = {
+        "folds": pooled_scores(folds),
+        "holdout": holdout.held_out_scores(),
+        "later": later.join(labels, "seller_id"),
+        "live": live.join(labels, "seller_id"),
+    }
+    results = by_key(metrics.evaluate(score_sets, "name"), "roc_auc", "churn_precision", "churn_recall")
+    leaked = by_key(leakage, "roc_auc")[NEXT_CUTOFF]
+    backtest = csv_records(tmp_path / "backtest_quality.csv")
+    record_property("quality", (results, leaked, [(record["seller_count"], record["roc_auc"]) for record in backtest]))
+
+    for area, precision, recall in (results["folds"], results["holdout"]):
+        assert 0.84 < area < 0.95 and precision > 0.35 and recall > 0.35
+    assert results["later"][0] >= 0.85 and results["live"][0] >= 0.85 and leaked >= 0.93
+    assert all(0.68 <= float(record["roc_auc"]) <= 0.95 for record in backtest)
+    assert "return_rate" in by_key(explain.strongest_drivers(holdout.model, holdout.held_out), "feature").values()
     assert min(by_key(explain.learning_curve(holdout), "test_log_loss").values()) < 0.38

@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stallwatch.ml.distances import distance_steps
 from stallwatch.ml.neighbours import nearest_neighbours
+from stallwatch.ml.projection_trees import Forest, near_neighbours
 from stallwatch.ml.sampling import ClassCounts, assign_samples
 from stallwatch.operators.features import FEATURES
 from stallwatch.plans import features
-from tests.support import assert_same_rows, by_key, supplied
+from tests.support import assert_same_rows, by_key, supplied, write_tables
 
 
 def cohort(spark, churned, active):
@@ -43,18 +45,23 @@ def test_a_ratio_of_exactly_three_is_not_oversampled():
     assert [ClassCounts(*counts).is_imbalanced for counts in [(10, 30), (10, 31), (31, 10)]] == [False, True, True]
 
 
-def brute_force(points, count=5):
-    for index, point in enumerate(points):
-        distances = np.sqrt(np.square(points - point).sum(axis=1))
-        others = [other for other in np.argsort(distances, kind="stable") if other != index]
-        for rank, other in enumerate(others[:count], start=1):
+def brute_force(points, count=5, among=None):
+    for index in range(len(points)) if among is None else among:
+        distances = np.sqrt(np.square(points - points[index]).sum(axis=1))
+        nearest = (other for other in np.argsort(distances, kind="stable") if among is None or other in among)
+        for rank, other in enumerate([other for other in nearest if other != index][:count], start=1):
             yield f"s{index:05d}", rank, f"s{other:05d}", float(distances[other])
 
 
-def search(spark, points, **options):
-    rows = [(f"s{index:05d}", point) for index, point in enumerate(points.tolist())]
-    frame = spark.createDataFrame(rows, "seller_id string, inputs array<double>")
-    return nearest_neighbours(frame, points.shape[1], **options).collect()
+def sellers_at(spark, points, categories=None):
+    indicators = [[(int(index), 1.0)] * (index >= 0) for index in categories or [-1] * len(points)]
+    rows = [(f"s{index:05d}", index, *row) for index, row in enumerate(zip(points.tolist(), indicators))]
+    schema = "seller_id string, number int, inputs array<double>, indicators array<struct<index: int, value: double>>"
+    return spark.createDataFrame(rows, schema)
+
+
+def search(spark, points, categories=None, **options):
+    return nearest_neighbours(sellers_at(spark, points, categories), [F.lit(True)], **options).drop("subset").collect()
 
 
 def point_sets():
@@ -79,14 +86,62 @@ def test_visitors_of_a_busy_box_are_shared_out(spark, monkeypatch):
     assert_same_rows(search(spark, points, box_size=40), brute_force(points))
 
 
-def test_approximate_neighbours_are_mostly_true_and_never_far_off(spark):
-    points = np.random.default_rng(4).lognormal(8, 1, (5000, 4)).cumsum(axis=1)
-    exact = {(seller, rank): distance for seller, rank, _, distance in brute_force(points)}
-    found = search(spark, points, tolerance=features.NEIGHBOUR_TOLERANCE)
-    assert len(found) == len(exact)
-    assert np.mean([row.distance <= exact[row.seller_id, 5] * (1 + 1e-12) for row in found]) >= 0.95
-    worst = max(row.distance / exact[row.seller_id, row.neighbour_rank] for row in found)
-    assert worst <= 1 + features.NEIGHBOUR_TOLERANCE
+def test_distances_count_the_category_indicators_without_spelling_them_out(spark):
+    chance = np.random.default_rng(6)
+    points, categories = chance.integers(0, 2, (150, 2)).astype(float), chance.integers(-1, 40, 150)
+    spelt_out = np.hstack([points, categories[:, None] == np.arange(40)])
+    assert_same_rows(search(spark, points, categories.tolist(), box_size=16), brute_force(spelt_out))
+
+
+def test_one_search_gives_each_subset_its_own_neighbours(spark):
+    points, number = np.random.default_rng(7).random((150, 3)), F.col("number")
+    subsets = [range(0, 150, 2), range(40, 150), range(3), range(0)]
+    found = nearest_neighbours(sellers_at(spark, points), [number.isin(*members) for members in subsets], box_size=30)
+    expected = [(subset, *row) for subset, members in enumerate(subsets) for row in brute_force(points, among=members)]
+    assert_same_rows(found.collect(), expected)
+
+
+def share_within_true_fifth(found, points, step):
+    """Among the rows of every `step`th seller, the share whose neighbour is no farther than the true fifth."""
+    good = []
+    for row in found:
+        if (seller := int(row.seller_id[1:])) % step == 0:
+            distances = np.linalg.norm(points - points[seller], axis=1)
+            assert row.distance == pytest.approx(distances[int(row.neighbour_id[1:])])
+            good.append(row.distance <= np.partition(distances, 5)[5] * (1 + 1e-12))
+    return np.mean(good)
+
+
+@pytest.mark.parametrize("kind", ["equally_scaled", "identical"])
+def test_projection_trees_cope_with_inputs_that_defeat_pruning(spark, kind):
+    points = np.random.default_rng(4).random((5000, 16)) * (kind == "equally_scaled")
+    found = near_neighbours(sellers_at(spark, points), forest=Forest(branch_size=2500)).collect()
+    assert len(found) == 5 * len(points) and share_within_true_fifth(found, points, 20) >= 0.95
+
+
+def test_the_approximate_job_has_bounded_work_per_seller_and_finds_the_true_neighbours(spark, tmp_path, monkeypatch):
+    chance, minority = np.random.default_rng(8), 20_000
+    sellers = [(f"s{n:05d}", None, None, None, None, None, int(n >= minority)) for n in range(2 * minority)]
+    days = ["2024-01-15", "2024-02-15", "2024-03-15"]
+    orders = [(f"{row[0]} {day}", row[0], day, f"{chance.lognormal(6):.2f}") for row in sellers for day in days]
+    data_dir = write_tables(tmp_path, sellers=sellers, seller_orders=orders)
+    compared = spark.sparkContext.accumulator(0)
+
+    def counted_steps(here, there):
+        compared.add(len(here) * len(there))
+        return distance_steps(here, there)
+
+    monkeypatch.setattr("stallwatch.ml.projection_trees.distance_steps", counted_steps)
+    found = features.approx_minority_neighbours(spark, data_dir).collect()
+    matrix = features.churn_feature_matrix(spark, data_dir).orderBy("seller_id").select(*FEATURES).toPandas()
+    assert len(found) == 5 * minority and compared.value <= minority * Forest().trees * Forest().leaf_size
+    assert share_within_true_fifth(found, matrix.to_numpy(float)[:minority], 100) >= 0.95
+
+
+def test_the_split_job_sets_a_fifth_of_each_class_aside(spark):
+    sizes = Counter((row.label, row.split) for row in features.stratified_split(spark, supplied("sf0.01")).collect())
+    for label in (0, 1):
+        assert sizes[label, "test"] == round((sizes[label, "test"] + sizes[label, "train"]) / 5) > 0
 
 
 def test_synthetic_sellers_balance_the_classes_and_lie_between_neighbours(spark, tmp_path):
