@@ -11,7 +11,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.ml.model import Boosting
-from stallwatch.plans import analytics, churn_model, dashboard, features, ingest, refresh, reports, scoring
+from stallwatch.operators.scoring import RISK_TIERS
+from stallwatch.plans import (
+    analytics,
+    churn_model,
+    dashboard,
+    features,
+    ingest,
+    monthly_close,
+    refresh,
+    reports,
+    scoring,
+)
 from stallwatch.session import build_session
 from stallwatch.sources.outputs import Outputs
 from stallwatch.streaming import catalogue, orders, rescoring, returns
@@ -37,7 +48,7 @@ STREAMS: dict[str, Job] = {
 
 BATCH_JOBS: dict[str, Job] = {
     name: job
-    for module in (analytics, churn_model, dashboard, features, ingest, refresh, reports, scoring)
+    for module in (analytics, churn_model, dashboard, features, ingest, monthly_close, refresh, reports, scoring)
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__
     and not name.startswith("_")
@@ -68,7 +79,9 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("output_dir", help="folder to write to")
         return options
 
-    command("load", ingest.load_marketplace_tables)
+    command("load", ingest.load_csv_files)
+    command("load-lines", ingest.load_marketplace_tables)
+    command("close", monthly_close.delivery_to_reports_run).add_argument("--delivery-dir", help="folder of `csv_lines`")
     command("audit", analytics.input_quality_audit, writes=False)
     command("reports", reports.seller_reports_run)
 
@@ -77,12 +90,18 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("--as-of", type=date.fromisoformat)
 
     training = command("churn", churn_model.churn_risk_run)
-    command("dashboard", dashboard.dashboard_refresh).add_argument("--scores-dir", help="output folder of `churn`")
+    filtering = command("model-dashboard", dashboard.filtered_model_dashboard)
+    for options in (command("dashboard", dashboard.dashboard_refresh), filtering):
+        options.add_argument("--scores-dir", help="output folder of `churn`")
+        options.add_argument("--categories", nargs="+", help="seller categories to show")
+        options.add_argument("--risk-tiers", nargs="+", choices=RISK_TIERS, help="risk tiers to show")
     refreshing = command("refresh", refresh.marketplace_full_refresh)
     refreshing.add_argument("--rerun", nargs="+", choices=refresh.STAGES, help="stages to repeat")
     for options in (training, refreshing):
         options.add_argument("--cutoff", type=date.fromisoformat, help="last date that features may see")
+    for options in (training, refreshing, filtering):
         options.add_argument("--trees", type=int, help="number of boosted trees")
+        options.add_argument("--partitions", type=int, help="number of tasks that share the training rows")
         options.add_argument("--model-store", help="folder in which fits are kept and reused")
 
     command("run", run_job).add_argument(
@@ -100,7 +119,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("stallwatch").setLevel(logging.INFO)
     spark = build_session()
     job = options.pop("job")
-    if boosting := {name: options.pop(name) for name in ("trees", "model_store") if name in options}:
+    if boosting := {name: options.pop(name) for name in ("trees", "partitions", "model_store") if name in options}:
         options["settings"] = Boosting(**boosting)
     if "scores_dir" in options:
         options["scores"] = scoring.read_scores(spark, options.pop("scores_dir"))

@@ -1,11 +1,13 @@
 """The datasets behind the dashboard's tabs: risk, revenue, returns, pricing and watchlist.
 
 `scores` is any selection of scored sellers. Datasets that exist once per saved filter reduce the sellers
-to a few rows per category and tier first, so their cost hardly depends on the number of filters.
+to a few rows per category and tier first, so their cost hardly depends on the number of filters. The others take
+`by`, the columns that tell several selections in `scores` apart, and give a dataset for each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -113,13 +115,14 @@ def tier_distribution(scores: DataFrame, filters: DataFrame) -> DataFrame:
     return counts.select("filter_id", as_rows(tiers))
 
 
-def probability_histogram(scores: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def probability_histogram(scores: DataFrame, by: Sequence[str] = (), bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Sellers per tier in equal bins over [0, 1]. A bin includes its lower edge, and the last one also 1."""
     return (
         scores.dropna(subset=["churn_probability"])
-        .groupBy(probability_bin("churn_probability", bins).alias("bin"), "risk_tier")
+        .groupBy(*by, probability_bin("churn_probability", bins).alias("bin"), "risk_tier")
         .agg(F.count("*").alias("seller_count"))
         .select(
+            *by,
             "bin",
             "risk_tier",
             ((F.col("bin") - 1) / bins).alias("bin_low"),
@@ -129,43 +132,44 @@ def probability_histogram(scores: DataFrame, bins: int = HISTOGRAM_BINS) -> Data
     )
 
 
-def action_workload(scores: DataFrame) -> DataFrame:
+def action_workload(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sellers per recommended action."""
-    return scores.groupBy("recommended_action").agg(F.count("*").alias("seller_count"))
+    return scores.groupBy(*by, "recommended_action").agg(F.count("*").alias("seller_count"))
 
 
-def gmv_momentum(scores: DataFrame, monthly_trend: DataFrame) -> DataFrame:
+def gmv_momentum(scores: DataFrame, monthly_trend: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The sellers' GMV by category in each month of the trend report."""
     columns = trend_columns()
-    trends = monthly_trend.join(_categorised(scores).select("seller_id", "category"), "seller_id")
-    sums = add_up(trends.select("category", "first_month", *columns), ["category", "first_month"])
+    trends = monthly_trend.join(_categorised(scores).select(*by, "seller_id", "category"), "seller_id")
+    sums = add_up(trends.select(*by, "category", "first_month", *columns), [*by, "category", "first_month"])
     first = F.col("first_month").try_cast("date")
     months = (
         {"order_month": month_key(F.add_months(first, offset)), "category": F.col("category"), "gmv": F.col(name)}
         for offset, name in enumerate(columns)
     )
-    return sums.select(as_rows(months))
+    return sums.select(*by, as_rows(months))
 
 
-def revenue_at_risk(scores: DataFrame) -> DataFrame:
+def revenue_at_risk(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each category's total and High-risk 30-day GMV, as two series."""
     sums = (
         _categorised(scores)
-        .groupBy("category")
+        .groupBy(*by, "category")
         .agg(total("gmv_30d").alias("overall"), total("gmv_30d", is_high_risk()).alias("at_risk"))
     )
     series = [{"series": TOTAL_GMV, "gmv": F.col("overall")}, {"series": AT_RISK_GMV, "gmv": F.col("at_risk")}]
-    return sums.select("category", as_rows(series))
+    return sums.select(*by, "category", as_rows(series))
 
 
-def gmv_by_account_tier(scores: DataFrame) -> DataFrame:
+def gmv_by_account_tier(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The 30-day GMV of each of the three account tiers, empty ones included."""
-    sums = scores.agg(*(total("gmv_30d", F.col("account_tier") == tier).alias(tier) for tier in ACCOUNT_TIERS))
+    amounts = (total("gmv_30d", F.col("account_tier") == tier).alias(tier) for tier in ACCOUNT_TIERS)
+    sums = scores.groupBy(*by).agg(*amounts)
     tiers = (
         {"account_tier": tier, "tier_order": position, "gmv_30d": F.col(tier)}
         for position, tier in enumerate(ACCOUNT_TIERS, start=1)
     )
-    return sums.select(as_rows(tiers))
+    return sums.select(*by, as_rows(tiers))
 
 
 def top_at_risk_sellers(scores: DataFrame, filters: DataFrame, count: int = TOP_SELLERS) -> DataFrame:
@@ -179,26 +183,26 @@ def top_at_risk_sellers(scores: DataFrame, filters: DataFrame, count: int = TOP_
     return ranked.select("filter_id", "gmv_rank", *columns)
 
 
-def return_reason_mix(scores: DataFrame, returns: DataFrame) -> DataFrame:
+def return_reason_mix(scores: DataFrame, returns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The count and share of each reason among the sellers' returns."""
     counts = (
         returns.where(F.col("return_reason").isNotNull())
         .groupBy("seller_id", "return_reason")
         .count()
-        .join(scores, "seller_id", "left_semi")
-        .groupBy("return_reason")
+        .join(scores.select(*by, "seller_id"), "seller_id")
+        .groupBy(*by, "return_reason")
         .agg(F.sum("count").alias("return_count"))
     )
     # Free text makes the reasons too many for a window over all of them.
-    return running_totals(counts, ["return_reason"], ["return_count"]).select(
-        "return_reason", "return_count", percent("return_count", "return_count_total").alias("share_pct")
+    return running_totals(counts, ["return_reason"], ["return_count"], by).select(
+        *by, "return_reason", "return_count", percent("return_count", "return_count_total").alias("share_pct")
     )
 
 
-def category_return_rate(scores: DataFrame, return_rates: DataFrame) -> DataFrame:
+def category_return_rate(scores: DataFrame, return_rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each category's lifetime returns as a percent of its orders: a ratio of sums, not a mean of rates."""
-    selected = _categorised(return_rates).join(scores, "seller_id", "left_semi")
-    sums = add_up(selected.select("category", "total_orders", "total_returns"), ["category"])
+    selected = _categorised(return_rates).join(scores.select(*by, "seller_id"), "seller_id")
+    sums = add_up(selected.select(*by, "category", "total_orders", "total_returns"), [*by, "category"])
     return sums.withColumn("return_rate", rounded_percent("total_returns", "total_orders", 1, half_even=True))
 
 
@@ -224,7 +228,7 @@ def price_gap_direction(pricing: DataFrame, filters: DataFrame) -> DataFrame:
     )
 
 
-def watchlist(scores: DataFrame) -> DataFrame:
+def watchlist(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All High and Medium sellers with their action, numbered from the most likely to leave."""
     columns = [
         "seller_id",
@@ -235,6 +239,6 @@ def watchlist(scores: DataFrame) -> DataFrame:
         "risk_tier",
         "recommended_action",
     ]
-    at_risk = select_sellers(scores, risk_tiers=[HIGH, MEDIUM]).select(*columns)
-    listed = numbered(at_risk, [F.desc("churn_probability"), "seller_id"])
-    return listed.select(F.col("position").alias("list_position"), *columns)
+    at_risk = select_sellers(scores, risk_tiers=[HIGH, MEDIUM]).select(*by, *columns)
+    listed = numbered(at_risk, [F.desc("churn_probability"), "seller_id"], by)
+    return listed.select(*by, F.col("position").alias("list_position"), *columns)

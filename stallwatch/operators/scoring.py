@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.numbers import rounded_ratio, total
-from stallwatch.operators.features import feature_matrix, quarter_activity, trading_cohort
+from stallwatch.operators.features import feature_matrix, trading_cohort
 from stallwatch.sources.tables import Marketplace
 
 # Risk tiers, most urgent first, and their limits.
@@ -78,9 +78,15 @@ def with_decline_score(features: DataFrame) -> DataFrame:
     return with_tiers(features.withColumn("churn_probability", score))
 
 
-def decline_scores(sellers: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
-    """The trading sellers with label, recent activity, decline score and tier, from the order log alone."""
-    return with_decline_score(trading_cohort(quarter_activity(sellers, orders, cutoff)))
+def with_probabilities(cohort: DataFrame, probabilities: DataFrame | None = None) -> DataFrame:
+    """Add `churn_probability` and tier to sellers with features.
+
+    `probabilities` has one `churn_probability` per `seller_id`, from any model; sellers that it lacks are
+    left out. Without it the decline score is used.
+    """
+    if probabilities is None:
+        return with_decline_score(cohort)
+    return with_tiers(cohort.join(probabilities.select("seller_id", "churn_probability"), "seller_id"))
 
 
 def published_return_rate() -> Column:
@@ -103,16 +109,8 @@ def published_scores(tiered: DataFrame) -> DataFrame:
 
 
 def risk_scores(market: Marketplace, cutoff: date, probabilities: DataFrame | None = None) -> DataFrame:
-    """Tier and action of each trading seller.
-
-    `probabilities` has one `churn_probability` per `seller_id`, from any model; sellers that it lacks are
-    left out. Without it the decline score is used.
-    """
-    cohort = trading_cohort(feature_matrix(market, cutoff))
-    if probabilities is None:
-        return published_scores(with_decline_score(cohort))
-    scored = cohort.join(probabilities.select("seller_id", "churn_probability"), "seller_id")
-    return published_scores(with_tiers(scored))
+    """Tier and action of each trading seller, by `with_probabilities`."""
+    return published_scores(with_probabilities(trading_cohort(feature_matrix(market, cutoff)), probabilities))
 
 
 def summarise_risk(tiered: DataFrame) -> DataFrame:

@@ -1,26 +1,86 @@
-"""The dashboard's datasets: all of them in one refresh, or one at a time on the decline score.
+"""The dashboard's datasets: all of them in one refresh, or one at a time.
 
-`categories` and `risk_tiers` narrow a dataset to some of the scored sellers; empty means all.
+`scores` are published scores, as `churn_risk_run` returns them and `read_scores` reads them back. Without them the
+decline score is used, except by `filtered_model_dashboard`. `categories` and `risk_tiers` select some of the scored
+sellers, in place of the saved filters; empty means all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwatch.ml.model import Boosting
 from stallwatch.operators import features, portfolio, reports, scoring
 from stallwatch.operators.features import DEFAULT_CUTOFF
 from stallwatch.operators.portfolio import ReportTables
 from stallwatch.operators.reshape import literal_table, money_as_double, union_all
-from stallwatch.operators.selections import select_sellers
-from stallwatch.plans.scoring import decline_scores
+from stallwatch.operators.selections import apply_filters, select_sellers
+from stallwatch.plans.churn_model import churn_risk_run
+from stallwatch.plans.scoring import labelled_scores, read_scores
 from stallwatch.sources.outputs import Outputs
-from stallwatch.sources.tables import has_table, read_marketplace, read_table, read_tables
+from stallwatch.sources.schemas import MONEY_SUM
+from stallwatch.sources.tables import Marketplace, has_table, read_marketplace, read_table, read_tables
 from stallwatch.workspace import concurrently, staged
 
 Names = Sequence[str]
+Views = Mapping[str, Callable[[], DataFrame]]
+
+# The columns of each view that `filtered_model_dashboard` returns as item, detail and value.
+_HEADLINE_COLUMNS = {
+    "risk_map": ("seller_id", "risk_tier", "churn_probability"),
+    "watchlist": ("seller_id", "recommended_action", "list_position"),
+    "probability_histogram": ("bin", "risk_tier", "seller_count"),
+    "action_workload": ("recommended_action", None, "seller_count"),
+    "gmv_momentum": ("category", "order_month", "gmv"),
+    "revenue_at_risk_by_category": ("category", "series", "gmv"),
+    "gmv_by_account_tier": ("account_tier", None, "gmv_30d"),
+    "return_reason_mix": ("return_reason", None, "return_count"),
+    "category_return_rate": ("category", None, "return_rate"),
+}
+
+
+def _views(
+    market: Marketplace, scores: DataFrame, filters: DataFrame, selected: DataFrame, report_tables: ReportTables | None
+) -> Views:
+    """The fourteen views. Six apply `filters`; the others show `selected`, per `filter_id` if it has one."""
+    return_rates, pricing, monthly_trend = report_tables or ReportTables(
+        reports.return_rates(market.sellers, market.orders, market.returns),
+        staged(reports.category_mean_prices(market.listings)),
+        reports.monthly_trend(market.orders, reports.anchor_date(market.orders)),
+    )
+    by = ["filter_id"] if "filter_id" in selected.columns else []
+    even_if_empty = union_all([selected, filters.select(*by)]) if by else selected
+    return {
+        "category_return_rate": lambda: portfolio.category_return_rate(selected, return_rates, by),
+        "return_reason_mix": lambda: portfolio.return_reason_mix(selected, market.returns, by),
+        "price_comparison": lambda: portfolio.price_comparison(pricing, market.listings, filters),
+        "price_gap_direction": lambda: portfolio.price_gap_direction(pricing, filters),
+        "watchlist": lambda: portfolio.watchlist(selected, by),
+        "gmv_momentum": lambda: portfolio.gmv_momentum(selected, monthly_trend, by),
+        "revenue_at_risk_by_category": lambda: portfolio.revenue_at_risk(selected, by),
+        "gmv_by_account_tier": lambda: portfolio.gmv_by_account_tier(even_if_empty, by),
+        "top_at_risk_sellers": lambda: portfolio.top_at_risk_sellers(scores, filters),
+        "risk_map": lambda: portfolio.risk_map(scores, filters),
+        "tier_distribution": lambda: portfolio.tier_distribution(scores, filters),
+        "probability_histogram": lambda: portfolio.probability_histogram(selected, by),
+        "action_workload": lambda: portfolio.action_workload(selected, by),
+        "portfolio_kpis": lambda: portfolio.kpis(scores, filters),
+    }
+
+
+def _store(outputs: Outputs, views: Views) -> dict[str, DataFrame]:
+    def store(name: str) -> DataFrame:
+        return outputs.write_parquet(name, money_as_double(views[name]()))
+
+    return dict(zip(views, concurrently(outputs.spark, store, views)))
+
+
+def _enriched(scores: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Published scores with city and account tier. Their GMV becomes a decimal again, so that sums are exact."""
+    return portfolio.enrich_scores(scores.withColumn("gmv_30d", F.col("gmv_30d").cast(MONEY_SUM)), sellers)
 
 
 def dashboard_refresh(
@@ -29,149 +89,180 @@ def dashboard_refresh(
     output_dir: str | None = None,
     scores: DataFrame | None = None,
     report_tables: ReportTables | None = None,
+    categories: Names = (),
+    risk_tiers: Names = (),
 ) -> DataFrame:
     """Replace all fifteen datasets from one set of scores and reports; returns each one's row count.
 
     Scores and reports that are not passed in are computed from the tables.
     """
-    outputs = Outputs(spark, output_dir)
     market = read_marketplace(spark, data_dir)
-    filters = _filters(spark, data_dir)
-    if scores is None:
-        scores = scoring.risk_scores(market, DEFAULT_CUTOFF)
-    scores = staged(portfolio.enrich_scores(scores, market.sellers))
-    return_rates, pricing, monthly_trend = report_tables or ReportTables(
-        reports.return_rates(market.sellers, market.orders, market.returns),
-        reports.category_mean_prices(market.listings),
-        reports.monthly_trend(market.orders, reports.anchor_date(market.orders)),
-    )
-    datasets: dict[str, Callable[[], DataFrame]] = {
-        "category_return_rate": lambda: portfolio.category_return_rate(scores, return_rates),
-        "return_reason_mix": lambda: portfolio.return_reason_mix(scores, market.returns),
-        "price_comparison": lambda: portfolio.price_comparison(pricing, market.listings, filters),
-        "price_gap_direction": lambda: portfolio.price_gap_direction(pricing, filters),
-        "watchlist": lambda: portfolio.watchlist(scores),
-        "gmv_momentum": lambda: portfolio.gmv_momentum(scores, monthly_trend),
-        "revenue_at_risk_by_category": lambda: portfolio.revenue_at_risk(scores),
-        "gmv_by_account_tier": lambda: portfolio.gmv_by_account_tier(scores),
-        "top_at_risk_sellers": lambda: portfolio.top_at_risk_sellers(scores, filters),
-        "risk_map": lambda: portfolio.risk_map(scores, filters),
-        "tier_distribution": lambda: portfolio.tier_distribution(scores, filters),
-        "probability_histogram": lambda: portfolio.probability_histogram(scores),
-        "action_workload": lambda: portfolio.action_workload(scores),
-        "portfolio_kpis": lambda: portfolio.kpis(scores, filters),
-        "filter_options": lambda: portfolio.filter_options(scores),
-    }
+    filters = _filters(spark, data_dir, categories, risk_tiers)
+    scores = staged(_enriched(_published(spark, data_dir, scores), market.sellers))
+    views = _views(market, scores, filters, select_sellers(scores, categories, risk_tiers), report_tables)
+    stored = _store(Outputs(spark, output_dir), {**views, "filter_options": lambda: portfolio.filter_options(scores)})
+    row_count = F.count("*").alias("row_count")
+    return union_all(rows.agg(F.lit(name).alias("dataset"), row_count) for name, rows in stored.items())
+
 
-    def refresh(name: str) -> DataFrame:
-        stored = outputs.write_parquet(name, money_as_double(datasets[name]()))
-        return stored.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
+def filtered_model_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scores: DataFrame | None = None,
+    report_tables: ReportTables | None = None,
+    categories: Names = (),
+    risk_tiers: Names = (),
+    settings: Boosting = Boosting(),
+) -> DataFrame:
+    """Replace all fourteen views, for every filter, from the churn model's scores; returns their headline figures.
 
-    return union_all(concurrently(spark, refresh, datasets))
+    Without `scores`, the early-warning job runs first, into the subfolder `churn`.
+    """
+    outputs = Outputs(spark, output_dir)
+    if scores is None:
+        churn_risk_run(spark, data_dir, outputs.path("churn"), settings=settings)
+        scores = read_scores(spark, outputs.path("churn"))
+    market = read_marketplace(spark, data_dir)
+    filters = _filters(spark, data_dir, categories, risk_tiers)
+    scores = staged(_enriched(scores, market.sellers))
+    stored = _store(outputs, _views(market, scores, filters, apply_filters(scores, filters), report_tables))
+    return union_all(
+        stored[name].select(
+            "filter_id",
+            F.lit(name).alias("dataset"),
+            F.col(item).cast("string").alias("item"),
+            (F.col(detail) if detail else F.lit("")).alias("detail"),
+            F.col(value).cast("double").alias("value"),
+        )
+        for name, (item, detail, value) in _HEADLINE_COLUMNS.items()
+    )
 
 
-def _filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved filters, or a single one that selects everybody if none have been saved."""
-    if has_table(spark, data_dir, "dashboard_filters"):
+def _filters(spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = ()) -> DataFrame:
+    """The selection as a single filter. Without one the saved filters, if there are any."""
+    if not (categories or risk_tiers) and has_table(spark, data_dir, "dashboard_filters"):
         return read_table(spark, data_dir, "dashboard_filters")
-    anything = F.lit(None).cast("array<string>")
-    return literal_table(spark, [{"filter_id": F.lit(1).cast("long"), "categories": anything, "risk_tiers": anything}])
+    lists = {"categories": categories, "risk_tiers": risk_tiers}
+    entries = {name: F.lit(list(wanted)).cast("array<string>") for name, wanted in lists.items()}
+    return literal_table(spark, [{"filter_id": F.lit(1).cast("long"), **entries}])
 
 
-def _selected(spark: SparkSession, data_dir: str, categories: Names, risk_tiers: Names) -> DataFrame:
-    return select_sellers(decline_scores(spark, data_dir), categories, risk_tiers)
+def _tiered(spark: SparkSession, data_dir: str, scores: DataFrame | None) -> DataFrame:
+    """The scored sellers with tier, recent GMV and master data, for which the decline score reads only orders."""
+    if scores is None:
+        return labelled_scores(spark, data_dir)
+    return _enriched(scores, read_table(spark, data_dir, "sellers"))
 
 
-def _selected_with_actions(spark: SparkSession, data_dir: str, categories: Names, risk_tiers: Names) -> DataFrame:
-    scores = scoring.risk_scores(read_marketplace(spark, data_dir), DEFAULT_CUTOFF)
-    return select_sellers(scores, categories, risk_tiers)
+def _published(spark: SparkSession, data_dir: str, scores: DataFrame | None) -> DataFrame:
+    return scoring.risk_scores(read_marketplace(spark, data_dir), DEFAULT_CUTOFF) if scores is None else scores
 
 
-def enrich_scores(spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = ()) -> DataFrame:
+def enrich_scores(
+    spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = (), scores: DataFrame | None = None
+) -> DataFrame:
     """Give the selected sellers' scores with their city and account tier: the table behind every tab."""
-    scores = _selected_with_actions(spark, data_dir, categories, risk_tiers)
-    return money_as_double(portfolio.enrich_scores(scores, read_table(spark, data_dir, "sellers")))
+    selected = select_sellers(_published(spark, data_dir, scores), categories, risk_tiers)
+    return money_as_double(portfolio.enrich_scores(selected, read_table(spark, data_dir, "sellers")))
 
 
-def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_options(spark: SparkSession, data_dir: str, scores: DataFrame | None = None) -> DataFrame:
     """List the categories that a filter can choose from."""
-    return portfolio.filter_options(decline_scores(spark, data_dir))
+    return portfolio.filter_options(_tiered(spark, data_dir, scores))
 
 
-def risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_map(spark: SparkSession, data_dir: str, scores: DataFrame | None = None) -> DataFrame:
     """Give the sellers that each saved filter plots by GMV against return rate."""
     sellers, orders, returns = read_tables(spark, data_dir, "sellers", "seller_orders", "order_returns")
-    measured = features.with_event_features(sellers, features.seller_activity(orders, returns), DEFAULT_CUTOFF)
-    scores = scoring.with_decline_score(features.trading_cohort(measured))
-    shown = scores.withColumn("return_rate", scoring.published_return_rate())
+    if scores is None:
+        measured = features.with_event_features(sellers, features.seller_activity(orders, returns), DEFAULT_CUTOFF)
+        scored = scoring.with_decline_score(features.trading_cohort(measured))
+        shown = scored.withColumn("return_rate", scoring.published_return_rate())
+    else:
+        shown = _enriched(scores, sellers)
     return money_as_double(portfolio.risk_map(shown, _filters(spark, data_dir)))
 
 
-def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_kpis(spark: SparkSession, data_dir: str, scores: DataFrame | None = None) -> DataFrame:
     """Give each saved filter's headline figures."""
-    return money_as_double(portfolio.kpis(decline_scores(spark, data_dir), _filters(spark, data_dir)))
+    return money_as_double(portfolio.kpis(_tiered(spark, data_dir, scores), _filters(spark, data_dir)))
 
 
-def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_distribution(spark: SparkSession, data_dir: str, scores: DataFrame | None = None) -> DataFrame:
     """Give each saved filter's count and share of sellers per risk tier."""
-    return portfolio.tier_distribution(decline_scores(spark, data_dir), _filters(spark, data_dir))
+    return portfolio.tier_distribution(_tiered(spark, data_dir, scores), _filters(spark, data_dir))
 
 
-def top_at_risk_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_at_risk_sellers(spark: SparkSession, data_dir: str, scores: DataFrame | None = None) -> DataFrame:
     """Find each saved filter's ten at-risk sellers whose retention protects the most revenue."""
-    return money_as_double(portfolio.top_at_risk_sellers(decline_scores(spark, data_dir), _filters(spark, data_dir)))
+    return money_as_double(portfolio.top_at_risk_sellers(_tiered(spark, data_dir, scores), _filters(spark, data_dir)))
 
 
 def probability_histogram(
-    spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = ()
+    spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = (), scores: DataFrame | None = None
 ) -> DataFrame:
     """Show the spread of churn probabilities in 25 bins, by risk tier."""
-    return portfolio.probability_histogram(_selected(spark, data_dir, categories, risk_tiers))
+    selected = select_sellers(_tiered(spark, data_dir, scores), categories, risk_tiers)
+    return portfolio.probability_histogram(selected)
 
 
-def action_workload(spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = ()) -> DataFrame:
+def action_workload(
+    spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = (), scores: DataFrame | None = None
+) -> DataFrame:
     """Count sellers per recommended action, to staff the interventions."""
-    return portfolio.action_workload(_selected_with_actions(spark, data_dir, categories, risk_tiers))
+    selected = select_sellers(_published(spark, data_dir, scores), categories, risk_tiers)
+    return portfolio.action_workload(selected)
 
 
-def watchlist(spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = ()) -> DataFrame:
+def watchlist(
+    spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = (), scores: DataFrame | None = None
+) -> DataFrame:
     """List all High and Medium sellers with their action, numbered from the most likely to leave."""
-    return money_as_double(portfolio.watchlist(_selected_with_actions(spark, data_dir, categories, risk_tiers)))
+    selected = select_sellers(_published(spark, data_dir, scores), categories, risk_tiers)
+    return money_as_double(portfolio.watchlist(selected))
 
 
 def revenue_at_risk_by_category(
-    spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = ()
+    spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = (), scores: DataFrame | None = None
 ) -> DataFrame:
     """Set each category's High-risk GMV beside its total GMV."""
-    return money_as_double(portfolio.revenue_at_risk(_selected(spark, data_dir, categories, risk_tiers)))
+    selected = select_sellers(_tiered(spark, data_dir, scores), categories, risk_tiers)
+    return money_as_double(portfolio.revenue_at_risk(selected))
 
 
-def gmv_momentum(spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = ()) -> DataFrame:
+def gmv_momentum(
+    spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = (), scores: DataFrame | None = None
+) -> DataFrame:
     """Show the scored sellers' monthly GMV by category over the last six months."""
+    selected = select_sellers(_tiered(spark, data_dir, scores), categories, risk_tiers)
     orders = read_table(spark, data_dir, "seller_orders")
-    trend = reports.monthly_trend(orders, reports.anchor_date(orders))
-    return money_as_double(portfolio.gmv_momentum(_selected(spark, data_dir, categories, risk_tiers), trend))
+    return money_as_double(portfolio.gmv_momentum(selected, reports.monthly_trend(orders, reports.anchor_date(orders))))
 
 
 def gmv_by_account_tier(
-    spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = ()
+    spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = (), scores: DataFrame | None = None
 ) -> DataFrame:
     """Split the scored sellers' 30-day GMV over the account tiers."""
-    return money_as_double(portfolio.gmv_by_account_tier(_selected(spark, data_dir, categories, risk_tiers)))
+    selected = select_sellers(_tiered(spark, data_dir, scores), categories, risk_tiers)
+    return money_as_double(portfolio.gmv_by_account_tier(selected))
 
 
-def return_reason_mix(spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = ()) -> DataFrame:
+def return_reason_mix(
+    spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = (), scores: DataFrame | None = None
+) -> DataFrame:
     """Show which reasons lie behind the scored sellers' returns."""
-    returns = read_table(spark, data_dir, "order_returns")
-    return portfolio.return_reason_mix(_selected(spark, data_dir, categories, risk_tiers), returns)
+    selected = select_sellers(_tiered(spark, data_dir, scores), categories, risk_tiers)
+    return portfolio.return_reason_mix(selected, read_table(spark, data_dir, "order_returns"))
 
 
 def category_return_rate(
-    spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = ()
+    spark: SparkSession, data_dir: str, categories: Names = (), risk_tiers: Names = (), scores: DataFrame | None = None
 ) -> DataFrame:
     """Compare lifetime return rates between the scored sellers' categories."""
+    selected = select_sellers(_tiered(spark, data_dir, scores), categories, risk_tiers)
     rates = reports.return_rates(*read_tables(spark, data_dir, "sellers", "seller_orders", "order_returns"))
-    return portfolio.category_return_rate(_selected(spark, data_dir, categories, risk_tiers), rates)
+    return portfolio.category_return_rate(selected, rates)
 
 
 def price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

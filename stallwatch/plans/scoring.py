@@ -1,6 +1,7 @@
 """Jobs that turn churn probabilities into tiers and actions, and measure how good the probabilities are.
 
-They use the decline score, which needs no trained model. `churn_risk_run` does the same with the model's.
+`scores` has one `churn_probability` per `seller_id`, from `churn_risk_run` or any other model. Without it the jobs
+use the decline score, which needs no training.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.ml import metrics
 from stallwatch.operators import scoring
-from stallwatch.operators.features import DEFAULT_CUTOFF, NEXT_CUTOFF
+from stallwatch.operators.features import DEFAULT_CUTOFF, NEXT_CUTOFF, quarter_activity, trading_cohort
 from stallwatch.operators.reshape import money_as_double
 from stallwatch.sources.csv_files import read_csv
 from stallwatch.sources.outputs import Outputs
@@ -33,9 +34,12 @@ def read_scores(spark: SparkSession, scores_dir: str) -> DataFrame:
     return read_csv(spark, path, scoring.SCORES_SCHEMA, keep_empty_text=True)
 
 
-def decline_scores(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """The trading sellers with master data, label, recent activity, decline score and tier."""
-    return scoring.decline_scores(*read_tables(spark, data_dir, "sellers", "seller_orders"), cutoff)
+def labelled_scores(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, scores: DataFrame | None = None
+) -> DataFrame:
+    """The trading sellers with master data, label, recent activity, probability and tier."""
+    cohort = trading_cohort(quarter_activity(*read_tables(spark, data_dir, "sellers", "seller_orders"), cutoff))
+    return scoring.with_probabilities(cohort, scores)
 
 
 def seller_risk_scores(
@@ -43,46 +47,58 @@ def seller_risk_scores(
     data_dir: str,
     output_dir: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
-    probabilities: DataFrame | None = None,
+    scores: DataFrame | None = None,
 ) -> DataFrame:
-    """Export each trading seller's tier and recommended action, from `probabilities` or the decline score."""
-    scores = scoring.risk_scores(read_marketplace(spark, data_dir), cutoff, probabilities)
-    return export_scores(Outputs(spark, output_dir), scores)
+    """Export each trading seller's tier and recommended action."""
+    published = scoring.risk_scores(read_marketplace(spark, data_dir), cutoff, scores)
+    return export_scores(Outputs(spark, output_dir), published)
 
 
-def risk_summary(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def risk_summary(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, scores: DataFrame | None = None
+) -> DataFrame:
     """Summarise the scores: sellers per tier, GMV at risk and how many High sellers really left."""
-    return money_as_double(scoring.summarise_risk(decline_scores(spark, data_dir, cutoff)))
+    return money_as_double(scoring.summarise_risk(labelled_scores(spark, data_dir, cutoff, scores)))
 
 
 def risk_tier_migration(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, later: date = NEXT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    later: date = NEXT_CUTOFF,
+    scores: DataFrame | None = None,
+    later_scores: DataFrame | None = None,
 ) -> DataFrame:
     """Compare two scoring dates: how many sellers, and how much GMV, moved between tiers."""
-    before, after = decline_scores(spark, data_dir, cutoff), decline_scores(spark, data_dir, later)
+    before = labelled_scores(spark, data_dir, cutoff, scores)
+    after = labelled_scores(spark, data_dir, later, later_scores)
     return money_as_double(scoring.tier_migration(read_table(spark, data_dir, "sellers"), before, after))
 
 
-def roc_auc(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def roc_auc(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, scores: DataFrame | None = None
+) -> DataFrame:
     """Compute the exact area under the ROC curve of the scores."""
-    return metrics.roc_area(decline_scores(spark, data_dir, cutoff))
+    return metrics.roc_area(labelled_scores(spark, data_dir, cutoff, scores))
 
 
-def binary_metrics(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def binary_metrics(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, scores: DataFrame | None = None
+) -> DataFrame:
     """Compute the confusion matrix, accuracy, precision and recall at a threshold of 0.5."""
-    return metrics.confusion_metrics(decline_scores(spark, data_dir, cutoff))
+    return metrics.confusion_metrics(labelled_scores(spark, data_dir, cutoff, scores))
 
 
-def classification_report(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def classification_report(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, scores: DataFrame | None = None
+) -> DataFrame:
     """Report precision, recall, F1 and support for active and churned sellers."""
-    return metrics.class_report(decline_scores(spark, data_dir, cutoff))
+    return metrics.class_report(labelled_scores(spark, data_dir, cutoff, scores))
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def threshold_sweep(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, scores: DataFrame | None = None
+) -> DataFrame:
     """Trace precision, recall, false alarms and covered GMV at every threshold, to choose tier limits."""
-    return money_as_double(metrics.threshold_curve(decline_scores(spark, data_dir, cutoff)), keep=["threshold"])
-
-
-def score_calibration(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Set predicted beside observed churn in ten bands of the score, to see if it can be read as a chance."""
-    return metrics.calibration(decline_scores(spark, data_dir, cutoff))
+    curve = metrics.threshold_curve(labelled_scores(spark, data_dir, cutoff, scores))
+    return money_as_double(curve, keep=["threshold"])

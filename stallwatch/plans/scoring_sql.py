@@ -84,10 +84,3 @@ FROM (
     GROUP BY threshold
 )
 """
-
-SCORE_CALIBRATION = f"""
-SELECT least((p * 10000)::INT // 1000 + 1, 10) AS band, count(*) AS seller_count,
-       count(*) FILTER (is_active = 0) AS churned, avg(p)::DOUBLE AS predicted_rate,
-       avg((is_active = 0)::INT) AS observed_rate
-FROM ({SCORED}) GROUP BY band
-"""

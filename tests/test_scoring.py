@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import inspect
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from stallwatch.ml.model import Boosting
 from stallwatch.operators.portfolio import probability_histogram
 from stallwatch.operators.scoring import published_scores, with_tiers
 from stallwatch.plans import dashboard, dashboard_sql, reports, scoring
-from tests.support import assert_matches_sql, by_key, csv_records
+from stallwatch.workspace import concurrently
+from tests import marketplaces
+from tests.support import assert_matches_sql, assert_same_rows, by_key, csv_records
 
 # Probability, return rate, GMV slope, percent priced above competitors, tier and action.
 PLAYBOOK = [
@@ -34,7 +40,7 @@ def test_tiers_follow_the_rounded_probability_and_actions_the_unrounded_features
 
 def test_any_table_of_probabilities_can_be_published(spark, three_sellers, tmp_path):
     probabilities = spark.createDataFrame([("a", 0.1), ("b", 0.87654), ("c", 0.5)], ["seller_id", "churn_probability"])
-    scoring.seller_risk_scores(spark, three_sellers, str(tmp_path), probabilities=probabilities)
+    scoring.seller_risk_scores(spark, three_sellers, str(tmp_path), scores=probabilities)
     assert [list(record.values()) for record in csv_records(tmp_path / "seller_risk_scores.csv")] == [
         ["b", "Scarves", "0.00", "0", "200.0", "0.8765", "High", "Quality audit + account review"],
         ["a", "Shoes", "300.00", "1", "0.0", "0.1", "Low", "No action needed"],
@@ -65,3 +71,41 @@ def test_datasets_built_from_exported_files_equal_those_built_from_the_tables(sp
     dashboard.dashboard_refresh(spark, awkward, folder, *exported)
     for name, sql in dashboard_sql.DATASETS.items():
         assert_matches_sql(spark.read.parquet(f"{folder}/{name}.parquet"), sql, awkward)
+
+
+def test_every_view_of_the_models_scores_follows_each_filter(spark, awkward, tmp_path):
+    figures = dashboard.filtered_model_dashboard(spark, awkward, str(tmp_path), settings=Boosting(trees=2)).collect()
+    scores = scoring.read_scores(spark, str(tmp_path / "churn"))
+
+    def shown(filter_id, dataset):
+        return {row.item: row.value for row in figures if (row.filter_id, row.dataset) == (filter_id, dataset)}
+
+    high = scores.where("risk_tier = 'High'").orderBy(F.desc("churn_probability"), "seller_id").collect()
+    assert high and shown(2, "watchlist") == {row.seller_id: place for place, row in enumerate(high, start=1)}
+    assert shown(1, "risk_map") == by_key(scores, "churn_probability")
+    assert [(row.dataset, row.value) for row in figures if row.filter_id == 7] == [("gmv_by_account_tier", 0)] * 3
+    assert len({row[:4] for row in figures}) == len(figures) and not any(None in tuple(row) for row in figures)
+
+    _, *selection = marketplaces.awkward()["dashboard_filters"][5]
+
+    def compare(name):
+        job, stored = getattr(dashboard, name), spark.read.parquet(str(tmp_path / f"{name}.parquet"))
+        if "categories" in inspect.signature(job).parameters:
+            selected = job(spark, awkward, *selection, scores)
+            assert_same_rows(stored.where("filter_id = 6").drop("filter_id").collect(), selected.collect())
+        else:
+            alone = job(spark, awkward) if name.startswith("price") else job(spark, awkward, scores)
+            assert_same_rows(stored.collect(), alone.collect())
+
+    concurrently(spark, compare, dashboard_sql.DATASETS.keys() - {"filter_options"})
+
+
+def test_one_selection_takes_the_place_of_the_saved_filters(spark, three_sellers):
+    scores = scoring.seller_risk_scores(spark, three_sellers)
+    figures = dashboard.filtered_model_dashboard(spark, three_sellers, scores=scores, categories=["Scarves"])
+    assert by_key(figures.where("dataset = 'return_reason_mix'").select("item", "value"), "value") == {
+        "quality issue": 1,
+        "size issue": 1,
+    }
+    counts = by_key(dashboard.dashboard_refresh(spark, three_sellers, categories=["Scarves"]), "row_count")
+    assert [counts[name] for name in ("risk_map", "gmv_momentum", "price_comparison", "filter_options")] == [1, 6, 2, 2]
