@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.dates import month_number
-from stallwatch.sources.folders import Folder
+from stallwatch.sources.folders import Folder, Journal
 from stallwatch.sources.outputs import Outputs
 from stallwatch.sources.schemas import SCHEMAS
 from stallwatch.sources.stored_table import StoredTable
 from stallwatch.sources.tables import stream_table
-from stallwatch.workspace import staging_scope
+from stallwatch.workspace import staged, staging_scope
+
+KEY_BUCKETS = 16
 
 _BEFORE_FIRST_BATCH = -1
 
@@ -52,6 +54,32 @@ def booked_table(outputs: Outputs, name: str) -> StoredTable:
     return outputs.table(name, month_number("recorded_at"))
 
 
+class KeyedTable:
+    """Rows that batches look up by `key`, stored in hash buckets of it and only ever appended to.
+
+    A lookup reads the buckets of its keys and no others, so `buckets` should grow with the table; about one for
+    each ten million rows keeps them small. The number that a table was started with stays in force.
+    """
+
+    def __init__(
+        self, outputs: Outputs, name: str, key: str, buckets: int, condense: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        layout = Journal(outputs.spark, outputs.path(f"{name}/_layout"))
+        if layout.latest() is None:
+            layout.add({"buckets": buckets})
+        self._key, self._condense = key, condense
+        self.table = outputs.table(name, F.pmod(F.xxhash64(key), F.lit(layout.latest()["buckets"])), condense)
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add rows, in one file per bucket unless that would be large."""
+        self.table.append(rows, batch, rebalance=True)
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """What is stored for the keys of `rows`, condensed."""
+        keys = staged(rows.select(self._key).dropna().distinct())
+        return self._condense(self.table.read(self.table.partitions_of(keys)).join(keys, self._key, "left_semi"))
+
+
 def stream_both_logs(outputs: Outputs, data_dir: str, files_per_batch: int) -> DataFrame:
     """Orders and returns as one stream, so that one checkpoint covers both."""
     orders, returns = (

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.numbers import ratio
 from stallwatch.functions.prices import PRICE_SUMS, price_sums
-from stallwatch.operators.catalogue import known_changes, latest_versions, live, snapshot_versions
+from stallwatch.operators.catalogue import VERSION, known_changes, latest_versions, live, snapshot_versions
 from stallwatch.operators.reshape import add_up
 from stallwatch.sources.outputs import Outputs
 from stallwatch.sources.tables import FILES_PER_BATCH, read_table, stream_table
-from stallwatch.streaming.batches import drain
+from stallwatch.streaming.batches import KEY_BUCKETS, KeyedTable, drain
 from stallwatch.workspace import checkpoint, staged
 
+_TRACKED = ("listing_id", *VERSION, "change_type", "seller_id", "listed_price", "competitor_price")
+
 
 def _seller_sums(versions: DataFrame) -> DataFrame:
     return live(versions).dropna(subset=["seller_id"]).groupBy("seller_id").agg(*price_sums())
@@ -24,27 +26,32 @@ def _net_sums(contributions: DataFrame) -> DataFrame:
 
 
 def stream_catalogue_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Keep each seller's catalogue size and price position current, starting from the snapshot.
 
     For the listings that a batch names, what they added to their seller before is taken away and what
-    they add now is put in. The catalogue itself is never rewritten.
+    they add now is put in. Their latest versions are looked up in a `KeyedTable`; the snapshot is read only once.
     """
     outputs = Outputs(spark, output_dir)
-    applied, health = outputs.table("applied_listing_changes"), outputs.table("catalogue_health")
-    snapshot = snapshot_versions(read_table(spark, data_dir, "product_listings"))
+    versions = KeyedTable(outputs, "listing_prices", "listing_id", buckets, latest_versions)
+    health = outputs.table("catalogue_health")
+    if not versions.table.exists():
+        versions.append(snapshot_versions(read_table(spark, data_dir, "product_listings")).select(*_TRACKED))
     if not health.exists():
-        health.replace(_seller_sums(snapshot))
+        health.replace(_seller_sums(versions.table.read()))
 
     def update(changes: DataFrame, batch: int) -> None:
-        newest = staged(latest_versions(changes))
-        earlier = snapshot.unionByName(applied.read()) if applied.exists() else snapshot
-        before = checkpoint(latest_versions(earlier.join(newest, "listing_id", "left_semi")))
+        newest = staged(latest_versions(changes.select(*_TRACKED)))
+        before = checkpoint(versions.look_up(newest))
         after = latest_versions(before.unionByName(newest))
         withdrawn = _seller_sums(before).withColumns({name: -F.col(name) for name in PRICE_SUMS})
         health.merge(_seller_sums(after).unionByName(withdrawn), _net_sums, batch)
-        applied.append(newest, batch)
+        versions.append(newest, batch)
 
     stream = known_changes(stream_table(spark, data_dir, "listing_changes", files_per_batch))
     drain(stream, outputs, "catalogue_health", update)

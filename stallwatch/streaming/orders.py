@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.dates import date_column, in_trailing_days
 from stallwatch.functions.numbers import total
 from stallwatch.operators.reports import WINDOW_DAYS, anchor_date
-from stallwatch.operators.reshape import add_up, money_as_double
+from stallwatch.operators.reshape import add_up, money_as_double, union_all
 from stallwatch.sources.outputs import Outputs
 from stallwatch.sources.schemas import MONEY_SUM
 from stallwatch.sources.tables import FILES_PER_BATCH, stream_table
@@ -19,6 +21,9 @@ ACCEPTED = "accepted"
 CATEGORY_WINDOW_DAYS = 30
 SILENCE_DAYS = 30
 
+# Each window sum, with the daily amount behind it and its length in days.
+_WINDOW_SUMS = {**{f"gmv_last_{days}d": ("gmv", days) for days in WINDOW_DAYS}, "orders_last_30d": ("order_rows", 30)}
+
 
 def _order_status() -> Column:
     return (
@@ -46,45 +51,57 @@ def stream_order_ingest(
     return accepted.read().unionByName(quarantine.read())
 
 
+def _week(anchor: date, days_ago: int) -> int:
+    """The number of the week, from the first day of the calendar, in which an earlier day lies."""
+    return ((anchor - date.min).days - days_ago) // 7
+
+
+def _window_changes(days: DataFrame, anchor: date | None, counted_at: date | None = None) -> DataFrame:
+    """What daily sums add to the windows that end on `anchor`, less what they added to those at `counted_at`."""
+
+    def within(amount: str, end: date | None, length: int) -> Column:
+        return F.when(in_trailing_days("order_date", end, length), F.col(amount)).otherwise(0)
+
+    changes = (
+        (within(amount, anchor, length) - within(amount, counted_at, length)).alias(name)
+        for name, (amount, length) in _WINDOW_SUMS.items()
+    )
+    return days.select("seller_id", F.col("order_date").alias("last_order_date"), *changes)
+
+
 def stream_seller_gmv_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each seller's 30, 60 and 90-day GMV current as orders arrive and the as-of date moves on.
 
-    The as-of date never moves back, so days that have left the longest window are folded into one row
-    that only remembers the last of them. A seller never takes more than 91 rows.
+    A batch adds its own orders to the stored sums and takes away the days that have left a window. For that,
+    daily sums are appended by week, read only when their turn has come, and retired after the longest window.
     """
     outputs = Outputs(spark, output_dir)
-    seller_days, windows = outputs.table("recent_seller_days"), outputs.table("seller_gmv_windows")
-
-    def fold(days: DataFrame) -> DataFrame:
-        still_counts = in_trailing_days("order_date", anchor_date(days), max(WINDOW_DAYS))
-        return (
-            days.groupBy("seller_id", F.when(still_counts, F.col("order_date")).alias("recent_day"))
-            .agg(
-                F.max("order_date").alias("order_date"),
-                F.sum("gmv").cast(MONEY_SUM).alias("gmv"),
-                F.sum("order_rows").alias("order_rows"),
-            )
-            .drop("recent_day")
-        )
+    keys, longest = ["seller_id", "order_date"], max(WINDOW_DAYS)
+    by_week = F.floor(F.datediff("order_date", F.lit(date.min.isoformat())) / 7)
+    seller_days = outputs.table("recent_seller_days", by_week, lambda days: add_up(days, keys))
+    windows = outputs.table("seller_gmv_windows")
 
     def update(orders: DataFrame, batch: int) -> None:
-        seller_days.merge(orders, fold, batch)
-        days = seller_days.read()
-        anchor = anchor_date(days)
-        within = {length: in_trailing_days("order_date", anchor, length) for length in WINDOW_DAYS}
-        current = (
-            days.dropna(subset=["seller_id"])
-            .groupBy("seller_id")
-            .agg(
-                date_column(anchor).alias("anchor_date"),
-                F.max("order_date").alias("last_order_date"),
-                *(total("gmv", window).alias(f"gmv_last_{length}d") for length, window in within.items()),
-                total("order_rows", within[30]).alias("orders_last_30d"),
-            )
-        )
-        windows.replace(current, batch)
+        previous = date.fromisoformat(windows.note()) if windows.note() else None
+        anchor = max(filter(None, [previous, anchor_date(orders)]), default=None)
+        orders = orders.dropna(subset=["seller_id"])
+
+        changes = [_window_changes(orders, anchor), *([windows.read()] if windows.exists() else [])]
+        if previous and previous < anchor:
+            spans = [range(_week(previous, length - 1), _week(anchor, length) + 1) for length in WINDOW_DAYS]
+            leaving = {week for week in seller_days.partitions() if any(week in span for span in spans)}
+            changes.append(_window_changes(seller_days.read(leaving), anchor, previous))
+        sums = [
+            date_column(anchor).alias("anchor_date"),
+            F.max("last_order_date").alias("last_order_date"),
+            *(total(f"gmv_last_{length}d").cast(MONEY_SUM).alias(f"gmv_last_{length}d") for length in WINDOW_DAYS),
+            total("orders_last_30d").alias("orders_last_30d"),
+        ]
+        windows.replace(union_all(changes).groupBy("seller_id").agg(*sums), batch, note=anchor and anchor.isoformat())
+        expired = {week for week in seller_days.partitions() if week < _week(anchor, longest - 1)}
+        seller_days.append(add_up(orders.where(in_trailing_days("order_date", anchor, longest)), keys), batch, expired)
 
     dated = stream_table(spark, data_dir, "seller_orders", files_per_batch).dropna(subset=["order_date"])
     amounts = dated.select("seller_id", "order_date", "gmv", F.lit(1).alias("order_rows"))

@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch.functions.dates import date_column, month_start
+from stallwatch.functions.dates import date_column, month_ends, month_number
 from stallwatch.ml.experiment import Experiment
 from stallwatch.ml.model import Boosting, ChurnModel
 from stallwatch.operators import features
 from stallwatch.operators.reports import anchor_date
-from stallwatch.operators.reshape import add_up
+from stallwatch.operators.reshape import add_up, union_all
 from stallwatch.operators.scoring import with_tiers
 from stallwatch.plans.churn_model import MODEL_FOLDER
 from stallwatch.sources.outputs import Outputs
@@ -21,16 +21,16 @@ from stallwatch.streaming.batches import drain, split_logs, stream_both_logs
 from stallwatch.workspace import staged
 
 
-def _latest_order_day(activity: DataFrame) -> date | None:
-    return anchor_date(activity.where(F.col("order_rows") > 0), "day")
+def _daily_sums(activity: DataFrame) -> DataFrame:
+    return add_up(activity.dropna(subset=["day"]), ["seller_id", "day"])
 
 
-def _within_reach(activity: DataFrame) -> DataFrame:
-    """Daily sums per seller, without the days that no later as-of date can see any more."""
-    as_of = _latest_order_day(activity)
-    if as_of is not None:
-        activity = activity.where(F.col("day") >= month_start(as_of, 1 - features.TREND_MONTHS))
-    return add_up(activity.dropna(subset=["day"]), ["seller_id", "day"])
+def _first_visible_month(as_of: date | None) -> int:
+    """The `month_number` before which neither this nor any later as-of date can see anything."""
+    if as_of is None:
+        return 0
+    first = month_ends(as_of, features.TREND_MONTHS)[0]
+    return first.year * 100 + first.month
 
 
 def stream_churn_rescoring(
@@ -43,6 +43,9 @@ def stream_churn_rescoring(
 ) -> DataFrame:
     """Rescore the trading sellers as of the latest order after every batch; those who stop drop out.
 
+    Daily sums are appended by month and retired after six. While the as-of date stands, only the sellers of a batch
+    are scored again. When it moves, every seller's features change, and all are.
+
     The model comes from `model_dir`. Without one, a model is trained on the first call and kept.
     """
     outputs = Outputs(spark, output_dir)
@@ -53,14 +56,24 @@ def stream_churn_rescoring(
             Experiment.prepare(market, features.DEFAULT_CUTOFF, settings).fit_everyone().save(spark, model_dir)
     model = ChurnModel.load(spark, model_dir)
     sellers = staged(features.with_snapshot_features(market.sellers, market.listings))
-    recent, scores = outputs.table("recent_activity"), outputs.table("live_risk_scores")
+    recent = outputs.table("recent_activity", month_number("day"), _daily_sums)
+    scores = outputs.table("live_risk_scores")
 
     def update(events: DataFrame, batch: int) -> None:
-        recent.merge(features.seller_activity(*split_logs(events)), _within_reach, batch)
-        activity = recent.read()
-        as_of = _latest_order_day(activity)
-        cohort = features.trading_cohort(features.with_event_features(sellers, activity, as_of))
-        current = with_tiers(model.score(cohort.withColumn("inputs", model.inputs.values()))).select(
+        new = staged(_daily_sums(features.seller_activity(*split_logs(events))))
+        previous = date.fromisoformat(scores.note()) if scores.note() else None
+        as_of = max(filter(None, [previous, anchor_date(new.where(F.col("order_rows") > 0), "day")]), default=None)
+        first_month = _first_visible_month(as_of)
+        expired = {month for month in recent.partitions() if month < first_month}
+        recent.append(new.where(month_number("day") >= first_month), batch, expired)
+
+        affected, activity, unaffected = sellers, recent.read(), []
+        if scores.exists() and as_of == previous:
+            ids = staged(new.select("seller_id").distinct())
+            affected, activity = (rows.join(ids, "seller_id", "left_semi") for rows in (affected, activity))
+            unaffected = [scores.read().join(ids, "seller_id", "left_anti")]
+        cohort = features.trading_cohort(features.with_event_features(affected, activity, as_of))
+        current = with_tiers(model.score(model.inputs.encode(cohort))).select(
             "seller_id",
             date_column(as_of).alias("as_of"),
             "orders_90d",
@@ -68,7 +81,7 @@ def stream_churn_rescoring(
             "churn_probability",
             "risk_tier",
         )
-        scores.replace(current, batch)
+        scores.replace(union_all([current, *unaffected]), batch, note=as_of and as_of.isoformat())
 
     drain(stream_both_logs(outputs, data_dir, files_per_batch), outputs, "churn_rescoring", update)
     return scores.read()

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.dates import month_key, month_number, month_start
 from stallwatch.functions.numbers import percent
-from stallwatch.operators.reshape import add_up
+from stallwatch.operators.reshape import add_up, union_all
 from stallwatch.operators.scoring import RETURN_RATE_LIMIT
 from stallwatch.sources.outputs import Outputs
 from stallwatch.sources.schemas import QUALITY_ISSUE
 from stallwatch.sources.tables import FILES_PER_BATCH, read_table
-from stallwatch.streaming.batches import booked_table, drain, split_logs, stream_both_logs
+from stallwatch.streaming.batches import KEY_BUCKETS, KeyedTable, booked_table, drain, split_logs, stream_both_logs
 from stallwatch.workspace import checkpoint, staged
 
 RETURN_PERIOD_DAYS = 30
@@ -23,8 +23,6 @@ _RETURN_COLUMNS = ("return_id", "order_id", "return_date")
 
 def _match(returns: DataFrame, orders: DataFrame) -> DataFrame:
     """Each return with its order's details and how well the two fit; `orders` holds each order once."""
-    # The semi-join lets a small batch of returns pick its orders out of the history without shuffling it.
-    wanted = staged(orders.join(returns.select("order_id").distinct(), "order_id", "left_semi"))
     delay = F.datediff("return_date", "order_date")
     status = (
         F.when(F.col("has_order").isNull(), NO_ORDER)
@@ -33,7 +31,10 @@ def _match(returns: DataFrame, orders: DataFrame) -> DataFrame:
         .when(delay > RETURN_PERIOD_DAYS, f"after_{RETURN_PERIOD_DAYS}_days")
         .otherwise("matched")
     )
-    return returns.join(wanted.withColumn("has_order", F.lit(True)), "order_id", "left").select(
+    # Returns without an order id would all meet in one task, so they go around the join.
+    has_id = F.col("order_id").isNotNull()
+    joined = returns.where(has_id).join(staged(orders).withColumn("has_order", F.lit(True)), "order_id", "left")
+    return union_all([joined, returns.where(~has_id)]).select(
         "return_id",
         "order_id",
         "seller_id",
@@ -46,27 +47,34 @@ def _match(returns: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def stream_order_return_match(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Match each return to its order, whichever arrives first, and flag those that do not fit.
 
-    Returns whose order is unknown wait in a table of their own and are tried again with every batch.
+    New returns look their orders up in a narrow `KeyedTable`. Those whose order is unknown wait in a table of
+    their own, and are tried against the new orders of every batch.
     """
     outputs = Outputs(spark, output_dir)
-    known_orders, known_returns = booked_table(outputs, "known_orders"), booked_table(outputs, "known_returns")
+    index = KeyedTable(outputs, "order_index", "order_id", buckets, lambda orders: orders.distinct())
+    known_returns = booked_table(outputs, "known_returns")
     settled, waiting = outputs.table("matched_returns", month_number("return_date")), outputs.table("waiting_returns")
 
     def update(events: DataFrame, batch: int) -> None:
         orders, returns = split_logs(events)
-        new_orders = known_orders.append_unseen(orders.drop("num_items", "category"), "order_id", batch)
+        new_orders = orders.select("order_id", "seller_id", "order_date", "gmv")
         new_returns = known_returns.append_unseen(returns.select(*_RETURN_COLUMNS, "recorded_at"), "return_id", batch)
         open_returns = new_returns.select(*_RETURN_COLUMNS)
         if waiting.exists():
             open_returns = open_returns.unionByName(waiting.read().select(*_RETURN_COLUMNS))
-        # Only new returns need the history. Bounding their ids lets the scan skip files of other periods.
-        in_range = F.col("order_id").between(*new_returns.agg(F.min("order_id"), F.max("order_id")).first())
-        candidates = known_orders.read().where(in_range).union(new_orders.where(~in_range.eqNullSafe(True)))
-        outcomes = checkpoint(_match(open_returns, candidates.drop("recorded_at")))
+        their_orders = new_orders.join(open_returns.select("order_id").distinct(), "order_id", "left_semi")
+        if index.table.exists():
+            their_orders = their_orders.unionByName(index.look_up(new_returns))
+        outcomes = checkpoint(_match(open_returns, their_orders.distinct()))
+        index.append(new_orders, batch)
         may_match_later = (F.col("status") == NO_ORDER) & F.col("order_id").isNotNull()
         settled.append(outcomes.where(~may_match_later), batch)
         waiting.replace(outcomes.where(may_match_later), batch)

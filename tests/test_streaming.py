@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+from datetime import date, timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -11,7 +13,9 @@ from pyspark.errors import StreamingQueryException
 
 from stallwatch.ml.model import Boosting
 from stallwatch.plans.churn_model import apply_saved_model
+from stallwatch.sources.outputs import Outputs
 from stallwatch.streaming import catalogue, orders, rescoring, results_sql, returns
+from stallwatch.streaming.batches import KeyedTable
 from tests import marketplaces
 from tests.marketplaces import BOOKED
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, by_key, stop_before_commit
@@ -139,3 +143,38 @@ def test_live_scores_equal_scoring_the_whole_tables(spark, inbox):
 
     inbox.deliver("seller_orders", [order("much later", "2025-01-01")])
     assert by_key(run(), "orders_90d") == {"s1": 1}
+
+
+@pytest.mark.parametrize(
+    ("job", "state", "result", "retires"),
+    [
+        (orders.stream_seller_gmv_windows, "recent_seller_days", "seller_gmv_windows", True),
+        (rescoring.stream_churn_rescoring, "recent_activity", "live_risk_scores", True),
+        (catalogue.stream_catalogue_health, "listing_prices", "catalogue_health", False),
+        (returns.stream_order_return_match, "order_index", "waiting_returns", False),
+    ],
+)
+def test_ten_batches_rewrite_no_state_and_pile_up_no_folders(spark, inbox, tmp_path, job, state, result, retires):
+    for batch in range(10):
+        days = [date(2023, 6, 1) + timedelta(23 * batch - late) for late in (0, 1, 29, 30, 60, 89)]
+        inbox.deliver("seller_orders", [order(f"{batch} {at}", day, f"s{at % 2}") for at, day in enumerate(days)])
+        inbox.deliver("order_returns", [(f"r{batch}", f"o{9 - batch} 0", "s1", days[0], "damaged", BOOKED)])
+        inbox.deliver("listing_changes", inbox.tables["listing_changes"][5 * batch : 5 * batch + 5])
+    if job is rescoring.stream_churn_rescoring:
+        assert job(spark, *inbox.folders, files_per_batch=1).count() == 2
+    else:
+        sql = getattr(results_sql, job.__name__.upper())
+        assert_matches_sql(job(spark, *inbox.folders, files_per_batch=1), sql, inbox.folders[0])
+
+    entries = [json.loads(path.read_text()) for path in sorted(tmp_path.glob(f"out/{state}/_journal/*.json"))]
+    assert [entry["batch"] for entry in entries[-10:]] == list(range(10))
+    for entry in entries[-10:]:
+        assert sum(pq.read_table(tmp_path / "out" / state / folder).num_rows for folder in entry["added"]) <= 7
+    assert (entries[0]["folders"].keys() <= entries[-1]["folders"].keys()) != retires
+    assert len(list(tmp_path.glob(f"out/{result}/rows-*"))) <= 2
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    KeyedTable(Outputs(spark, str(tmp_path)), "index", "id", 8, lambda rows: rows).append(spark.range(200))
+    found = KeyedTable(Outputs(spark, str(tmp_path)), "index", "id", 3, lambda rows: rows).look_up(spark.range(7, 8))
+    assert found.collect() == [(7,)] and sum("/index/" in path for path in found.inputFiles()) == 1
