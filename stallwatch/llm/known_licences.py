@@ -65,14 +65,14 @@ _BODIES = {
 
 # Long licences, by the digest that `licences.digest_of` gives for their published text.
 PUBLISHED_DIGESTS = {
-    "Apache-2.0": "62f278ca9feb291af7bfaeac5f2d697316148ce64f02a09550314438d1d397db",
-    "CC0-1.0": "718723afb023c33cb1bf373ecb1568dc8834687b83a0981ed03579a8e56bf2ce",
-    "GFDL-1.3": "72f4c3c36dd583dd7fab6e247c672a9af6baefc2c005bfbded1817289cd82fe0",
-    "GPL-2.0": "dd3ea35a0dfda16e4721c3fab409889a5849bfcee2a897a3fb2c445a48881f38",
-    "GPL-3.0": "10d0808b5960e3db28ce70d10aec2b1a36f5c6ac30508de056d28029e83e8c02",
-    "LGPL-2.1": "2547630d0a86a3fa4ffe6bd510eab603a7ca4c397c57c77ecce1c45bb707152d",
-    "LGPL-3.0": "533a510a273c4ab49078437934e58dd9221cfc13163419629871d75114cf2485",
-    "MPL-2.0": "b9e98dbe12494ec0a3557901363ec9ed357647e7da62bbcd70d1fe9eab71ceb5",
+    "Apache-2.0": "6fad973ed558618897b0d3ec66f243938e31262447bffef8d4ef27b18277c336",
+    "CC0-1.0": "114f8308b0a53c2ceb182c64937890ca3a82e11d1b776feefb7357220a1e7430",
+    "GFDL-1.3": "55f86834bb20e8927830c07761e42e884790455cf44e2fcb63a52d21fe5b3101",
+    "GPL-2.0": "0d45e62e0f9935823d1b779bdba701cba7b867988df224c45e814a8a7daa53b4",
+    "GPL-3.0": "374ee787faaeb5a360e6b99a5dc78889fa7960ed17f6c0e780cb2d76b7629fc8",
+    "LGPL-2.1": "85b4b8432662cfadccb354a743122dbdd8be256a0a3f66f7f3038bec17a12c46",
+    "LGPL-3.0": "06415989195353c00ea68df86bcaa947fed6e4d95beb4f518cba49be7d7b0a15",
+    "MPL-2.0": "5bab12f7e56bb4d18b744621a8a2204b62f9e5c5485ee313a30a5cd833b5576b",
 }
 
 # The GNU licences and their versions, and the elements of the Creative Commons licences.
