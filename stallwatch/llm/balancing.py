@@ -35,6 +35,10 @@ def part_counts(rows: DataFrame, key: str, weight: Column, limit: int) -> DataFr
 
 
 def with_parts(rows: DataFrame, counts: DataFrame, key: str, member: str) -> DataFrame:
-    """Add the group's number of `parts` from `part_counts`, and the row's `part`, drawn by a hash of `member`."""
+    """Add the group's number of `parts` from `part_counts`, and the row's `part`, drawn by a hash of `member`.
+
+    Group by a hash of key and part afterwards. Grouping by the two columns would reuse a shuffled join's partitioning
+    by the key, and leave all its parts in one task.
+    """
     counted = rows.join(counts, key, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     return counted.withColumn("part", F.pmod(F.xxhash64(member, key), F.col("parts")))

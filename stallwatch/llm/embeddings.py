@@ -100,12 +100,11 @@ def _links(nodes: DataFrame, hashing: CrossPolytopeHash, tables: range, search:
         .withColumn("cell", F.xxhash64("table", "length", "cell"))
     )
     parted = with_parts(entries, part_counts(entries, "cell", F.lit(1), search.part_size), "cell", "node")
+    sides = F.least("part", "other").alias("low_part"), F.greatest("part", "other").alias("high_part")
     tiled = parted.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        *("cell", "table", "part", "node", "copies", "vector"),
-        F.least("part", "other").alias("low_part"),
-        F.greatest("part", "other").alias("high_part"),
+        F.xxhash64("cell", *sides).alias("tile"), *sides, "table", "part", "node", "copies", "vector"
     )
-    return tiled.groupBy("cell", "low_part", "high_part").applyInArrow(
+    return tiled.groupBy("tile").applyInArrow(
         lambda tile: _link_tile(tile, hashing, search.cosine), "node long, root long, links long"
     )
 
@@ -137,9 +136,9 @@ def embedding_classes(embeddings: DataFrame, search: CosineSearch = CosineSearch
 
         among_copies = nodes.where(F.col("copies") > 1).select("node", (F.col("copies") - 1).alias("links"))
         counts = links.select("node", "links").union(among_copies).groupBy("node").agg(F.sum("links").alias("n_links"))
-        classes = with_component_ids(staged(rows.drop("vector")), component_roots(links), "vec_id")
+        members = staged(rows.drop("vector").join(lookup_table(counts), "node", "left"))
         return checkpoint(
-            classes.join(lookup_table(counts), "node", "left").select(
+            with_component_ids(members, component_roots(links), "vec_id").select(
                 "vec_id",
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),
                 "component_id",

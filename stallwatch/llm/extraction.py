@@ -28,6 +28,9 @@ BLOCK_SEPARATOR = "\n\n"
 # In a group, a page weighs as one more for each so many bytes of HTML.
 _BYTES_PER_PLACE = 16_384
 
+# In scripts that are written without spaces, each character is a token.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 
 class Evidence(NamedTuple):
     """When a run counts as template: it is on `min_pages` pages and `page_share` of its group.
@@ -59,7 +62,7 @@ def _token_streams(blocks: pa.Array, page_bounds: np.ndarray) -> tuple[np.ndarra
 
     A block is its words and a separator. The last separator of a page is that page's own.
     """
-    words = split_words(blocks)
+    words = split_words(pc.replace_substring_regex(blocks, _UNSPACED, r" \0 "))
     separators = np.full(len(blocks), len(words.distinct))
     filled = np.flatnonzero(np.diff(page_bounds))
     separators[page_bounds[filled + 1] - 1] += 1 + filled
@@ -132,6 +135,6 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
     columns = "declared boolean, blocks array<string>, holders array<int>, closeness array<int>"
     parsed = map_slices(sited.withColumn("html", text_of("html")), "html", _parse, ["page_id", "url", "site"], columns)
     schema = parsed.select("page_id", "url").schema.add("text", "string")
-    groups = with_parts(parsed, counts, "site", "page_id").groupBy("site", "part")
-    texts = groups.applyInArrow(lambda group: _main_texts(group, settings), schema)
+    grouped = with_parts(parsed, counts, "site", "page_id").withColumn("group", F.xxhash64("site", "part"))
+    texts = grouped.groupBy("group").applyInArrow(lambda group: _main_texts(group, settings), schema)
     return texts.withColumn("n_chars", F.length("text").cast("long"))

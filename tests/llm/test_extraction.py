@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stallwatch.llm import queries
 from stallwatch.llm.extraction import Extraction, extract_main_text
@@ -122,6 +123,21 @@ def test_unmarked_comments_go_and_quotations_and_copies_stay(spark):
     assert extracted(spark, pages) == articles
 
 
+def test_a_template_is_found_in_a_script_without_spaces(spark):
+    def line(number):
+        return "".join(chr(0x4E00 + 40 * number + place) for place in range(30))
+
+    pages = [("http://site.test/", f"<p>{line(0)}<p>{line(number)}") for number in range(1, 5)]
+    assert extracted(spark, pages) == [[line(number)] for number in range(1, 5)]
+
+
+def test_a_hot_host_is_spread_over_all_tasks_without_any_broadcast(without_broadcasts):
+    rows = [(number, "http://hot.test/", f"<p>{number}") for number in range(600)]
+    pages = table(without_broadcasts, rows, "page_id long, url string, html string")
+    tasks = extract_main_text(pages, Extraction(group_size=10)).select(F.spark_partition_id()).collect()
+    assert len(tasks) == 600 and max(Counter(tasks).values()) < 200
+
+
 def test_odd_rows_each_get_their_text(spark):
     long, shared = [sentence(seed, 100) for seed in range(3000)], sentence(1)
     rows = [(1, None, None), (2, "http://a.test", ""), (3, "http://a.test", "<nav>menu</nav>")]

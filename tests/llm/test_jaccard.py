@@ -58,14 +58,14 @@ def test_classes_equal_brute_force(spark, join):
     assert_same_rows(similarity_classes(documents(spark, texts), join).collect(), brute_force(texts, join))
 
 
-def test_odd_rows_and_pairs_right_at_the_threshold(spark):
+def test_odd_rows_and_pairs_right_at_the_threshold(without_broadcasts):
     long, numbers = prose(1, 80_000), list(map(str, range(200)))
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", "a b c", "A\nb  C", "c b a", " ".join(long), " ".join(long[900:])]
     texts += [" ".join(numbers[:23]), " ".join(numbers[:20]), " ".join(numbers[50:153]), " ".join(numbers[50:137])]
     join = JaccardJoin(4, 85)
     expected = brute_force(texts, join)
     assert [root - number for number, _, root in expected[-4:]] == [0, -1, 0, 0]
-    assert_same_rows(similarity_classes(documents(spark, texts), join).collect(), expected)
+    assert_same_rows(similarity_classes(documents(without_broadcasts, texts), join).collect(), expected)
 
 
 def test_supplied_documents_equal_sql(spark):
