@@ -2,10 +2,14 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. Its result is written as
 Parquet and read again, so a lost executor never costs more than a part of one stage.
+
+Run it as `spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR`.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,7 @@ from stallwatch.llm.jaccard import JaccardJoin, drop_near_duplicates
 from stallwatch.llm.mixing import apply_mix
 from stallwatch.llm.pii import pseudonymised
 from stallwatch.llm.quality import keep_good_documents
-from stallwatch.llm.vocabulary import vocabulary_path
+from stallwatch.session import build_session
 from stallwatch.sources.outputs import Outputs
 
 
@@ -27,7 +31,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, which include null and empty texts."""
-    return keep_good_documents(docs, vocabulary_path(queries.QUALITY_VOCABULARY))
+    return keep_good_documents(docs, queries.quality_vocabularies())
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +70,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = outputs.write_parquet(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run(build_session(), *sys.argv[1:]).show()

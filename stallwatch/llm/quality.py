@@ -1,17 +1,16 @@
 """Quality rules: too short, too repetitive, or unlike its language in the eyes of a tokenizer.
 
-A public vocabulary was fitted to ordinary prose, so how it cuts a text is a cheap test of that text:
-
-- `chars_per_token`, in letters and digits, falls for symbol runs, tables and random strings.
-- `byte_fallback_share`, the tokens that are single bytes, rises for binary data and broken encodings.
-- `token_entropy` falls where a few tokens make up much of the text. It is the Renyi entropy of order 2, in bits,
-  from the chance that two tokens of the text are equal; unlike Shannon's, it does not grow with the length.
+The tokenizer measures are those of `fertility`. Under every vocabulary, a document must lie within a fixed band for
+its script and within a band that follows the corpus's own documents in its language.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from itertools import chain
+from operator import or_
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -19,16 +18,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from stallwatch.llm.balancing import lookup_table, rows_with_ids
-from stallwatch.llm.vocabulary import WordEncoder, once_per_worker
+from stallwatch.llm.fertility import FERTILITY_TYPE, MEASURES, OTHER_SCRIPT, FertilityMeter
+from stallwatch.llm.vocabulary import once_per_worker
 from stallwatch.llm.words import Words, map_slices, owners_of, run_sums, split_words, text_of, window_hashes
 from stallwatch.workspace import staged
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
-OTHER_SCRIPT = "Other"
 
 
 class Band(NamedTuple):
@@ -40,8 +38,8 @@ class Band(NamedTuple):
     min_token_entropy: float
 
 
-# For a vocabulary of about 32,000 pieces that was fitted mostly to Latin script. It spells the other scripts letter
-# by letter or byte by byte, so their bands are wider.
+# For vocabularies of 30,000 to 50,000 tokens that were fitted mostly to Latin script. They spell other scripts letter
+# by letter or byte by byte, so those bands are wider.
 SCRIPT_BANDS = {
     "Latin": Band(1.1, 8.0, 0.25, 4.75),
     "Cyrillic": Band(1.1, 8.0, 0.25, 4.75),
@@ -73,11 +71,7 @@ class QualityRules(NamedTuple):
     steady_tokens: int = 500
 
 
-_MEASURES = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "script string, n_tokens long, chars_per_token double, byte_fallback_share double, token_entropy double"
-)
-_FERTILITY = ("chars_per_token", "byte_fallback_share", "token_entropy")
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
@@ -105,52 +99,12 @@ def _repeated_words(words: Words) -> np.ndarray:
     return np.bincount(doc[repeats], added, len(bounds) - 1).astype(np.int64)
 
 
-class _FertilityMeter:
-    """A SentencePiece model, and for each of its pieces the letters and digits that it holds, and their script."""
-
-    def __init__(self, content: bytes, scripts: list[str]) -> None:
-        model = SentencePieceProcessor(model_proto=content)
-        self._encode = WordEncoder(lambda words: model.encode(words, num_threads=1))
-        self._scripts = [OTHER_SCRIPT, *(script for script in scripts if script != OTHER_SCRIPT)]
-        ids = list(range(model.vocab_size()))
-        pieces = pa.array(model.id_to_piece(ids))
-
-        def count(pattern: str) -> np.ndarray:
-            return pc.count_substring_regex(pieces, pattern).to_numpy()
-
-        self._is_byte = np.array(model.is_byte(ids))
-        # A letter that is spelt in bytes counts at its first one. Other first bytes begin symbols and emoji.
-        starts_letter = count("^<0x(C[3-F]|D.|E[013-D])>$")
-        self._chars = np.where(self._is_byte, starts_letter, count(r"[\pL\pM\pN]"))
-        self._letters = np.where(self._is_byte, starts_letter, count(r"\pL"))
-        in_script = [np.zeros(len(ids)), *(count(rf"\p{{{script}}}") for script in self._scripts[1:])]
-        self._script = np.where(self._is_byte, 0, np.argmax(in_script, axis=0))
-
-    def __call__(self, words: Words) -> dict:
-        ids, bounds = self._encode(words)
-        tokens = np.diff(bounds)
-        keys, counts = np.unique(owners_of(bounds) << 32 | ids, return_counts=True)
-        doc, piece = keys >> 32, keys & 0xFFFFFFFF
-
-        def total(per_token: np.ndarray) -> np.ndarray:
-            return np.bincount(doc, counts * per_token, len(tokens))
-
-        letters = np.zeros((len(tokens), len(self._scripts)), np.int64)
-        np.add.at(letters.reshape(-1), doc * len(self._scripts) + self._script[piece], counts * self._letters[piece])
-        pairs, equal_pairs = tokens * (tokens - 1.0), total(counts - 1)
-        divisor, blank = np.maximum(tokens, 1), tokens == 0
-        return {
-            "script": pa.array(self._scripts).take(letters.argmax(axis=1)),
-            "n_tokens": tokens,
-            "chars_per_token": pa.array(total(self._chars[piece]) / divisor, mask=blank),
-            "byte_fallback_share": pa.array(total(self._is_byte[piece]) / divisor, mask=blank),
-            "token_entropy": pa.array(np.log2(np.maximum(pairs, 1) / np.maximum(equal_pairs, 1)), mask=blank),
-        }
-
-
-def measure_documents(docs: DataFrame, model_path: str, scripts: list[str]) -> DataFrame:
-    """The counts and tokenizer measures of each document, with a hash of its `lang` as `language`."""
-    meter = once_per_worker(docs.sparkSession, model_path, lambda content: _FertilityMeter(content, scripts))
+def _measured(docs: DataFrame, vocabularies: Mapping[str, str], scripts: list[str]) -> DataFrame:
+    """Each document's counts, a hash of its `lang` as `language`, and a struct of measures for each vocabulary."""
+    meters = {
+        column: once_per_worker(docs.sparkSession, path, partial(FertilityMeter, Path(path).suffix, scripts))
+        for column, path in vocabularies.items()
+    }
 
     def measure(batch: pa.RecordBatch) -> dict:
         words = split_words(batch["text"])
@@ -162,71 +116,82 @@ def measure_documents(docs: DataFrame, model_path: str, scripts: list[str]) -> D
             "n_symbols": pc.count_substring_regex(batch["text"], SYMBOLS).cast(pa.int64()),
             "n_dup_lines": _duplicate_lines(batch["text"]),
             "n_repeat_words": _repeated_words(words),
-            **meter()(words),
+            **{column: meter()(words) for column, meter in meters.items()},
         }
 
     texts = docs.select("doc_id", F.xxhash64("lang").alias("language"), text_of("text"))
-    return map_slices(texts, "text", measure, ["doc_id", "language"], _MEASURES)
+    added = [*(f"{name} long" for name in _COUNTS), *(f"{column} {FERTILITY_TYPE}" for column in meters)]
+    return map_slices(texts, "text", measure, ["doc_id", "language"], ", ".join(added))
 
 
-def _language_norms(measured: DataFrame) -> DataFrame:
-    """The quartiles of each measure per `language` and `script`. Copies of a text count once.
+def _language_norms(measured: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
+    """The quartiles of each measure, as `<vocabulary>_<measure>`, per `language` and `script`.
 
-    The values are rounded first, so that a group's percentile is taken from a small histogram.
+    Copies of a text count once. The values are rounded, so that a group's percentiles come from a small histogram.
     """
-    distinct = measured.select("language", "script", "n_tokens", *_FERTILITY).distinct()
-    quartiles = (F.percentile(F.round(name, 2), [0.25, 0.5, 0.75]).alias(f"{name}_quartiles") for name in _FERTILITY)
-    return distinct.groupBy("language", "script").agg(*quartiles)
+    quartiles = (
+        F.percentile(F.round(f"{vocabulary}.{measure}", 2), [0.25, 0.5, 0.75]).alias(f"{vocabulary}_{measure}")
+        for vocabulary in vocabularies
+        for measure in MEASURES
+    )
+    return measured.select("language", "script", *vocabularies).distinct().groupBy("language", "script").agg(*quartiles)
 
 
-def _outside_bands(rules: QualityRules) -> dict[str, Column]:
-    """For each measure, whether it lies outside the band of the document's script or that of its language."""
+def _outside_bands(vocabulary: str, rules: QualityRules) -> dict[str, Column]:
+    """For each measure of a vocabulary, whether it lies outside the band of the script or that of the language."""
     entries = ((F.lit(script), F.lit(list(map(float, band)))) for script, band in rules.script_bands.items())
     limits = F.try_element_at(F.create_map(*chain.from_iterable(entries)), "script")
-    script = Band(*(limits[place] for place in range(len(Band._fields))))
-    widening = F.sqrt(F.greatest(rules.steady_tokens / F.greatest("n_tokens", F.lit(1)), F.lit(1.0)))
+    script, values = Band(*(limits[place] for place in range(len(Band._fields)))), F.col(vocabulary)
+    widening = F.sqrt(F.greatest(rules.steady_tokens / F.greatest(values["n_tokens"], F.lit(1)), F.lit(1.0)))
 
-    def language_limit(name: str, direction: int, scale: Column | None = None) -> Column:
-        low, median, high = (F.col(f"{name}_quartiles")[place] for place in range(3))
+    def language_limit(measure: str, direction: int, scale: Column | None = None) -> Column:
+        low, median, high = (F.col(f"{vocabulary}_{measure}")[place] for place in range(3))
         least_margin = rules.tolerance * (median if scale is None else scale)
         return median + direction * widening * F.greatest(rules.spreads * (high - low) / _QUARTILE_RANGE, least_margin)
 
-    chars, fallback, entropy = _FERTILITY
+    chars, fallback, entropy = MEASURES
     min_chars = F.greatest(script.min_chars_per_token, language_limit(chars, -1))
     return {
-        chars: ~F.col(chars).between(min_chars, script.max_chars_per_token),
-        fallback: F.col(fallback) > F.least(script.max_byte_fallback_share, language_limit(fallback, 1, F.lit(1.0))),
-        entropy: F.col(entropy) < F.greatest(script.min_token_entropy, language_limit(entropy, -1)),
+        chars: ~values[chars].between(min_chars, script.max_chars_per_token),
+        fallback: values[fallback] > F.least(script.max_byte_fallback_share, language_limit(fallback, 1, F.lit(1.0))),
+        entropy: values[entropy] < F.greatest(script.min_token_entropy, language_limit(entropy, -1)),
     }
 
 
-def judge_quality(docs: DataFrame, model_path: str, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Measure and judge documents (`doc_id`, `text`, `lang`) with the local SentencePiece model at `model_path`.
+def judge_quality(docs: DataFrame, vocabulary_paths: Sequence[str], rules: QualityRules = QualityRules()) -> DataFrame:
+    """Measure and judge documents (`doc_id`, `text`, `lang`) with local `.model` and `.tiktoken` vocabularies.
 
     Returns `doc_id`; the counts `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that equal an
     earlier one) and `n_repeat_words` (words in eight-word windows that occur twice); `base_failed` (too few words or
-    too many repeated ones); `kept`; the first broken rule as `reason`; and the main `script`, `n_tokens` and the three
-    tokenizer measures. Texts are read once and whole, and only their measures are shuffled.
+    too many repeated ones); `kept`; the first broken rule as `reason`; the main `script` by the first vocabulary; and
+    the `fertility` under each vocabulary. Texts are read once and whole, and only their measures are shuffled.
 
     A null or blank text has zero counts and null measures, and fails as too short. Null is a language like any
     other. Repeated rows get the same verdict each. An empty table gives an empty result.
     """
+    vocabularies = {f"vocabulary{number}": path for number, path in enumerate(vocabulary_paths)}
     short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    measured = staged(measure_documents(docs, model_path, list(rules.script_bands)))
-    norms = lookup_table(_language_norms(measured.where(~(short | repetitive))))
-    broken = {"too_short": short, "repetitive": repetitive, **_outside_bands(rules)}
+    measured = staged(_measured(docs, vocabularies, list(rules.script_bands))).select("*", "vocabulary0.script")
+    norms = lookup_table(_language_norms(measured.where(~(short | repetitive)), list(vocabularies)))
+
+    outside = [_outside_bands(vocabulary, rules) for vocabulary in vocabularies]
+    broken = {"too_short": short, "repetitive": repetitive}
+    broken |= {measure: reduce(or_, (bands[measure] for bands in outside)) for measure in MEASURES}
     reason = F.coalesce(*(F.when(condition, name) for name, condition in broken.items()))
-    return measured.join(norms, ["language", "script"], "left").select(
-        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+    judged = measured.join(norms, ["language", "script"], "left").withColumn("reason", reason)
+    return judged.select(
+        *("doc_id", *_COUNTS),
         (short | repetitive).alias("base_failed"),
-        reason.isNull().alias("kept"),
-        reason.alias("reason"),
-        *("script", "n_tokens", *_FERTILITY),
+        F.col("reason").isNull().alias("kept"),
+        *("reason", "script"),
+        F.array(*vocabularies).alias("fertility"),
     )
 
 
-def keep_good_documents(docs: DataFrame, model_path: str, rules: QualityRules = QualityRules()) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, vocabulary_paths: Sequence[str], rules: QualityRules = QualityRules()
+) -> DataFrame:
     """The documents, with all their columns, without the ids that `judge_quality` rejects."""
-    rejected = judge_quality(docs, model_path, rules).where(~F.col("kept"))
+    rejected = judge_quality(docs, vocabulary_paths, rules).where(~F.col("kept"))
     return rows_with_ids(docs, rejected.select("doc_id"), present=False)

@@ -19,7 +19,7 @@ from stallwatch.llm.quality import judge_quality
 from stallwatch.llm.sharding import assign_shards, shard_of
 from stallwatch.llm.vocabulary import vocabulary_path
 
-QUALITY_VOCABULARY = "piece_bpe_32k.model"
+QUALITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 TRAINING_VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -36,6 +36,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
+def quality_vocabularies() -> list[str]:
+    """The paths of the vocabularies that judge quality."""
+    return list(map(vocabulary_path, QUALITY_VOCABULARIES))
+
+
 def pseudonym_secret(spark: SparkSession) -> str:
     """The secret in the session's settings. Without one, a public value serves for trials."""
     if secret := spark.conf.get(SECRET_SETTING, None):
@@ -90,7 +95,7 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality measures of each document, and whether it is kept."""
-    return judge_quality(read_corpus_table(spark, data_dir, "documents"), vocabulary_path(QUALITY_VOCABULARY))
+    return judge_quality(read_corpus_table(spark, data_dir, "documents"), quality_vocabularies())
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

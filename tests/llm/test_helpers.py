@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from stallwatch.llm import balancing, embeddings, extraction, jaccard, packing, quality
+from stallwatch.llm import balancing, embeddings, extraction, fertility, jaccard, packing
 from stallwatch.llm.components import component_roots, first_connected
 from stallwatch.llm.prefix_sums import with_prefix_sums
 from stallwatch.llm.vocabulary import WordEncoder
@@ -111,7 +111,7 @@ def test_a_table_over_the_limit_is_not_broadcast(spark, monkeypatch):
 
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     tasks = [extraction._parse, extraction._main_texts, jaccard._join_tile, embeddings._link_tile]
-    tasks += [packing._load_encoder, packing.OpenBins, quality._FertilityMeter]
+    tasks += [packing._load_encoder, packing.OpenBins, fertility.FertilityMeter]
     load = "import pickle, sys; sys.modules['stallwatch'] = None; pickle.loads(sys.stdin.buffer.read())"
     content = cloudpickle.dumps(tasks, pickle.HIGHEST_PROTOCOL)
     subprocess.run([sys.executable, "-c", load], input=content, cwd=tmp_path, check=True)

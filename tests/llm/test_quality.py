@@ -6,14 +6,18 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from stallwatch.llm import queries
+from stallwatch.llm.fertility import FertilityMeter
 from stallwatch.llm.quality import judge_quality, keep_good_documents
 from stallwatch.llm.queries_sql import QUALITY_COUNTS
 from stallwatch.llm.vocabulary import vocabulary_path
+from stallwatch.llm.words import split_words
 from tests.llm.support import ODD_TEXTS, documents, prose, sql_result, words_of
 from tests.support import assert_same_rows, by_key, supplied
 
@@ -29,38 +33,49 @@ PROSE = {
 
 
 @pytest.fixture(scope="module")
-def model_path():
-    return vocabulary_path(queries.QUALITY_VOCABULARY)
+def paths():
+    return queries.quality_vocabularies()
 
 
-def test_counts_of_odd_rows_equal_sql(spark, model_path):
+def test_counts_of_odd_rows_equal_sql(spark, paths):
     chance = random.Random(3)
     run = " ".join(prose(0, 9))
     texts = [*ODD_TEXTS, "a " * 8, "a " * 9, f"{run} x {run}", "a\n\n \na\r\na\n \n<#>", " ".join(prose(1, 60_000))]
-    texts += [f"{run} {' '.join(prose(2, unique))} {run}" for unique in (41, 42)]
+    texts += [f"{run} {' '.join(prose(2, unique))} {run}" for unique in (41, 42)] + ["\xa0" * 1_500_000]
     texts += ["".join(chance.choices(["a ", "b ", "a\n"], k=chance.randrange(60))) for _ in range(80)]
     docs = documents(spark, [*texts, run, run], ids=[*range(len(texts)), -1, -1], lang=None)
-    judged = judge_quality(docs, model_path)
+    judged = judge_quality(docs, paths)
     assert judged.count() == len(texts) + 2 and judged.where("base_failed AND kept").isEmpty()
     counts = judged.select(judged.columns[:7]).distinct()
     assert_same_rows(counts.collect(), sql_result(QUALITY_COUNTS, docs.distinct()))
-    assert judged.where("doc_id IN (0, 1, 2)").select("reason", "token_entropy").collect() == [("too_short", None)] * 3
+    blank = judged.where("doc_id IN (0, 1, 2)").select("reason", "fertility.token_entropy")
+    assert blank.collect() == [("too_short", [None, None])] * 3
 
 
-def test_measures_equal_those_of_the_whole_text_and_prose_is_kept(spark, model_path):
-    model = SentencePieceProcessor(model_file=model_path)
-    texts = [*PROSE.values(), PROSE["Latin"] + " \U0001f9f6"]
-    for row in judge_quality(documents(spark, texts), model_path).collect():
-        text = texts[row.doc_id]
+def test_measures_equal_those_of_the_whole_text_and_prose_is_kept(spark, paths):
+    model = SentencePieceProcessor(model_file=paths[0])
+    texts = [*PROSE.values(), PROSE["Latin"] + " 1984 \U0001f9f6"]
+    for row in judge_quality(documents(spark, texts), paths).collect():
+        text, measures = texts[row.doc_id], row.fertility[0]
         ids = model.encode(" ".join(words_of(text)))
         collisions = sum(count * (count - 1) for count in Counter(ids).values()) / (len(ids) * (len(ids) - 1))
-        assert (row.kept, row.script, row.n_tokens) == (True, list(PROSE)[row.doc_id % 3], len(ids))
-        assert row.chars_per_token == pytest.approx(sum(map(str.isalnum, text)) / len(ids))
-        assert row.byte_fallback_share == pytest.approx(sum(model.is_byte(ids)) / len(ids))
-        assert row.token_entropy == pytest.approx(-math.log2(collisions))
+        assert (row.kept, row.script, measures.n_tokens) == (True, list(PROSE)[row.doc_id % 3], len(ids))
+        assert measures.chars_per_token == sum(map(str.isalpha, text)) / (len(ids) - sum(map(str.isdigit, text)))
+        assert measures.byte_fallback_share == pytest.approx(sum(model.is_byte(ids)) / len(ids))
+        assert measures.token_entropy == pytest.approx(-math.log2(collisions))
 
 
-def test_each_measure_rejects_its_kind_of_junk_however_many_copies_it_has(spark, model_path):
+def test_a_rank_file_counts_tokens_and_broken_characters_like_its_tokenizer():
+    text, tokenizer = f"{PROSE['Greek']} it's so.", Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    with open(vocabulary_path("byte_bpe_50k.tiktoken"), "rb") as ranks:
+        (measures,) = FertilityMeter(".tiktoken", [], ranks.read())(split_words(pa.array([text]))).to_pylist()
+    tokens = [tokenizer.decode([number]) for number in tokenizer.encode(f" {text}").ids]
+    assert measures["n_tokens"] == len(tokens)
+    assert measures["byte_fallback_share"] == sum("\ufffd" in token for token in tokens) / len(tokens) > 0
+    assert measures["chars_per_token"] == sum(map(str.isalpha, text)) / len(tokens)
+
+
+def test_each_measure_rejects_its_kind_of_junk_however_many_copies_it_has(spark, paths):
     # Deliberately corrupted texts, made up for the test.
     words = prose(99, 300)
     junk = {
@@ -71,13 +86,13 @@ def test_each_measure_rejects_its_kind_of_junk_however_many_copies_it_has(spark,
     }
     texts = [*junk.values(), *[junk["chars_per_token"]] * 100, *(" ".join(prose(n, 300)) for n in range(40))]
     docs = documents(spark, texts)
-    reasons = by_key(judge_quality(docs, model_path), "reason")
+    reasons = by_key(judge_quality(docs, paths), "reason")
     assert [reasons[number] for number in range(len(texts))] == [*junk, *["chars_per_token"] * 100, *[None] * 40]
-    kept = keep_good_documents(docs, model_path)
+    kept = keep_good_documents(docs, paths)
     assert kept.columns == docs.columns and kept.count() == 40
 
     spiked = " ".join(word + chr(0x1F9C0 + at) * (at % 5 == 0) for at, word in enumerate(PROSE["Latin"].split()))
-    assert judge_quality(documents(spark, [spiked], ids=[None]), model_path).first().reason == "byte_fallback_share"
+    assert judge_quality(documents(spark, [spiked], ids=[None]), paths).first().reason == "byte_fallback_share"
 
 
 def test_verdicts_on_the_supplied_documents_agree_with_their_labels(spark):
@@ -87,5 +102,5 @@ def test_verdicts_on_the_supplied_documents_agree_with_their_labels(spark):
     assert kept[1] > 0.99 and kept[0] < 0.03, kept
 
 
-def test_an_empty_table_gives_an_empty_result(spark, model_path):
-    assert keep_good_documents(documents(spark, []), model_path).collect() == []
+def test_an_empty_table_gives_an_empty_result(spark, paths):
+    assert keep_good_documents(documents(spark, []), paths).collect() == []
