@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from datetime import date, timedelta
-from itertools import count
+from itertools import count, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -168,8 +168,8 @@ def test_ten_batches_rewrite_no_state_and_pile_up_no_folders(spark, inbox, tmp_p
 
     entries = [json.loads(path.read_text()) for path in sorted(tmp_path.glob(f"out/{state}/_journal/*.json"))]
     assert [entry["batch"] for entry in entries[-10:]] == list(range(10))
-    for entry in entries[-10:]:
-        assert sum(pq.read_table(tmp_path / "out" / state / folder).num_rows for folder in entry["added"]) <= 7
+    for before, after in pairwise(entry["folders"] for entry in entries):
+        assert all(before[folder] < min(after.values()) for folder in before.keys() - after.keys())
     assert (entries[0]["folders"].keys() <= entries[-1]["folders"].keys()) != retires
     assert len(list(tmp_path.glob(f"out/{result}/rows-*"))) <= 2
 
