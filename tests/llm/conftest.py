@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import SparkSession
 
+from stallwatch.llm.vocabulary import FOLDER_VARIABLE
+
 
 @pytest.fixture
 def without_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> SparkSession:
@@ -11,3 +15,10 @@ def without_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) ->
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
+
+
+@pytest.fixture(scope="session")
+def vocabularies() -> None:
+    """Skips a test where there are no vocabulary files."""
+    if FOLDER_VARIABLE not in os.environ:
+        pytest.skip(f"{FOLDER_VARIABLE} is not set.")

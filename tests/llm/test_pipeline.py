@@ -9,6 +9,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
 
@@ -36,10 +38,14 @@ def test_documents_become_packed_sequences(spark, tmp_path):
     assert Counter(row.doc_id for row in packed) == Counter(row.doc_id for row in mixed)
 
 
-@pytest.mark.parametrize(("name", "rows"), list(zip(NAMES, [2, 7, 8, 9, 8])))
-def test_every_stage_takes_odd_rows_and_no_rows(spark, name, rows):
+@pytest.mark.parametrize("name", NAMES)
+def test_every_stage_takes_odd_rows_and_no_rows(spark, name):
     stage = dict(corpus_pipeline.STAGES)[name]
     texts = [*ODD_TEXTS, *[" ".join(prose(0, 200))] * 2]
     docs = documents(spark, texts, [None] * len(texts), [0, 1, 2, 3, 4, None, 6, 6], lang=None)
-    assert stage(spark, docs, "").count() == pytest.approx(rows, abs=3 * (name == "source_mix"))
+    rows = stage(spark, docs, "").collect()
+    if name == "source_mix":
+        assert sum(len(words_of(row.text)) for row in rows) == 1.5 * 406
+    else:
+        assert len(rows) == {"quality_rules": 2, "jaccard_join": 7}.get(name, 8)
     assert stage(spark, docs.limit(0), "").collect() == []

@@ -21,6 +21,8 @@ from stallwatch.llm.words import split_words
 from tests.llm.support import ODD_TEXTS, documents, prose, sql_result, words_of
 from tests.support import assert_same_rows, by_key, supplied
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 # Ordinary prose in three scripts, written for the test.
 PROSE = {
     "Latin": "The harbour was quiet that morning, and the few boats that had stayed out overnight came back with "
