@@ -1,9 +1,11 @@
 """Near-duplicate classes of embeddings, by cross-polytope hashing and exact cosines.
 
 Equal vectors collapse into one node. Each hash table sends a node to one cell, and a task verifies the candidates
-that meet in the cell's buckets. Tasks emit link counts and spanning forests, never the pairs themselves. A crowded
-cell is cut into parts and every two parts meet in a task of their own, so no candidate is dropped; only there does
-the work grow with the square of a group of near copies, as counting its links requires.
+that meet in the cell's buckets. Tasks emit link counts and spanning forests, never the pairs themselves.
+
+A crowded cell is cut into parts, and every two parts meet in a task of their own, so no candidate is dropped. Near
+copies within half the linking angle of one pivot form a clique: they all link by the triangle inequality, so they are
+counted without being compared with each other, and even a huge group of them costs only linear work.
 """
 
 from __future__ import annotations
@@ -16,15 +18,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.llm.balancing import lookup_table, part_counts, with_parts
+from stallwatch.llm.balancing import lookup_table
 from stallwatch.llm.components import component_roots, first_connected, with_component_ids
 from stallwatch.llm.cross_polytope import CrossPolytopeHash, unit_vectors
+from stallwatch.llm.expressions import bind
 from stallwatch.workspace import checkpoint, staged, staging_scope
 
 _MIN_CELL_BITS = 4
+_LINKS = "node long, root long, links long"
+
+# Keeps rounding from admitting a vector to a clique that it only just misses.
+_ROUNDING_MARGIN = 1e-9
 
 
 class CosineSearch(NamedTuple):
@@ -63,6 +70,63 @@ def _with_cells(nodes: DataFrame, hashing: CrossPolytopeHash, tables: range) ->
     return nodes.mapInArrow(locate, nodes.withColumn("cells", F.lit(None).cast("array<long>")).schema)
 
 
+def _entries(located: DataFrame) -> DataFrame:
+    """Each node once per `table`, with a `cell` that no other table and no other length of vector shares."""
+    entries = located.select("*", F.posexplode("cells").alias("table", "cell")).drop("cells")
+    return entries.withColumn("cell", F.xxhash64("table", "length", "cell"))
+
+
+def _cosine(one: Column, other: Column) -> Column:
+    def scaled(vector: Column) -> Column:
+        largest = F.array_max(F.transform(vector, lambda value: F.abs(value)))
+        return bind(largest, lambda largest: F.transform(vector, lambda value: value / largest))
+
+    def dot(left: Column, right: Column) -> Column:
+        return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+
+    return bind(scaled(one), lambda a: bind(scaled(other), lambda b: dot(a, b) / F.sqrt(dot(a, a) * dot(b, b))))
+
+
+def _cliques(located: DataFrame, search: CosineSearch) -> DataFrame:
+    """The `clique` of each `node` that is close to the pivot of one of its crowded cells: the first such pivot."""
+    entries = _entries(located)
+    cells = entries.groupBy("cell").agg(F.count("*").alias("nodes"), F.min("node").alias("clique"))
+    pivots = lookup_table(cells.where(F.col("nodes") > search.part_size).drop("nodes"))
+    vectors = located.select("node", "vector")
+    pivot_vectors = staged(vectors.toDF("clique", "pivot").join(pivots, "clique", "left_semi"))
+    trials = entries.join(pivots, "cell").select("node", "clique").distinct().join(vectors, "node")
+    is_close = _cosine(F.col("vector"), F.col("pivot")) >= math.sqrt((1 + search.cosine) / 2) + _ROUNDING_MARGIN
+    return trials.join(pivot_vectors, "clique").where(is_close).groupBy("node").agg(F.min("clique").alias("clique"))
+
+
+def _tiles(entries: DataFrame, part_size: int) -> DataFrame:
+    """Each entry once for every `tile` that it takes part in: its whole cell, or a pair of a crowded cell's parts.
+
+    The members of a crowded cell's main clique get the last parts, which never meet each other.
+    """
+    members = F.when(F.col("clique").isNotNull(), F.col("count"))
+    sizes = [F.sum("count").alias("nodes"), F.coalesce(F.max(members), F.lit(0)).alias("insiders")]
+    crowded = (
+        entries.groupBy("cell", "clique")
+        .count()
+        .groupBy("cell")
+        .agg(F.max_by("clique", members).alias("main_clique"), *sizes)
+        .where(F.col("nodes") > part_size)
+    )
+    open_parts = F.coalesce(F.ceil((F.col("nodes") - F.col("insiders")) / part_size), F.lit(1))
+    closed_parts = F.coalesce(F.ceil(F.col("insiders") / part_size), F.lit(0))
+    is_insider, draw = F.col("clique") == F.col("main_clique"), F.xxhash64("node", "cell")
+    part = F.when(is_insider, open_parts + F.pmod(draw, closed_parts)).otherwise(F.pmod(draw, open_parts))
+    last_partner = open_parts - 1 + F.when(is_insider, 0).otherwise(closed_parts)
+    sides = F.least("part", "other").alias("low_part"), F.greatest("part", "other").alias("high_part")
+    return (
+        entries.join(lookup_table(crowded), "cell", "left")
+        .withColumn("part", part)
+        .withColumn("other", F.explode(F.when(last_partner >= 0, F.sequence(F.lit(0), last_partner))))
+        .select(F.xxhash64("cell", *sides).alias("tile"), *sides, "table", "part", "node", "clique", "copies", "vector")
+    )
+
+
 def _link_tile(tile: pa.Table, hashing: CrossPolytopeHash, cosine: float) -> pa.Table:
     """For each node with a new link in the tile: how many vectors it links, and the first node that it reaches."""
     tile = tile.sort_by("node")
@@ -74,7 +138,8 @@ def _link_tile(tile: pa.Table, hashing: CrossPolytopeHash, cosine: float) -> pa.
         visitors, probe = np.nonzero(buckets == bucket)
         residents = visitors[probe == 0]
         linked[np.ix_(visitors, residents)] = units[visitors] @ units[residents].T >= cosine
-    np.fill_diagonal(linked, False)
+    cliques = pc.coalesce(tile["clique"], tile["node"]).to_numpy()
+    linked &= cliques[:, None] != cliques
     if low_part != high_part:
         linked &= parts[:, None] != parts
 
@@ -91,22 +156,24 @@ def _link_tile(tile: pa.Table, hashing: CrossPolytopeHash, cosine: float) -> pa.
     return pa.table({"node": nodes, "root": nodes[first_connected(linked)], "links": linked @ copies})
 
 
-def _links(nodes: DataFrame, hashing: CrossPolytopeHash, tables: range, search: CosineSearch) -> DataFrame:
-    """What `_link_tile` finds in all cells of `tables`."""
+def _links(nodes: DataFrame, search: CosineSearch) -> DataFrame:
+    """Rows of a `node`, a number of its `links` that no other row counts, and a `root` that it is connected with."""
+    count, length = nodes.agg(F.count("*"), F.mode("length", deterministic=True)).first()
+    cell_bits = max(_MIN_CELL_BITS, (2 * count // search.part_size).bit_length())
+    hashing = CrossPolytopeHash(cell_bits, search.probes, search.seed)
+    tables = range(hashing.tables_needed(search.cosine, search.recall, length or 0))
     located = staged(_with_cells(nodes, hashing, tables))
-    entries = (
-        located.select(*nodes.columns, F.posexplode("cells").alias("table", "cell"))
-        .withColumn("table", F.col("table") + tables.start)
-        .withColumn("cell", F.xxhash64("table", "length", "cell"))
-    )
-    parted = with_parts(entries, part_counts(entries, "cell", F.lit(1), search.part_size), "cell", "node")
-    sides = F.least("part", "other").alias("low_part"), F.greatest("part", "other").alias("high_part")
-    tiled = parted.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        F.xxhash64("cell", *sides).alias("tile"), *sides, "table", "part", "node", "copies", "vector"
-    )
-    return tiled.groupBy("tile").applyInArrow(
-        lambda tile: _link_tile(tile, hashing, search.cosine), "node long, root long, links long"
-    )
+    members = located.join(lookup_table(_cliques(located, search)), "node", "left")
+
+    def found_from(first_table: int) -> DataFrame:
+        entries = _entries(members).where(F.col("table").between(first_table, first_table + search.tables_per_job - 1))
+        tiles = _tiles(entries, search.part_size).groupBy("tile")
+        return staged(tiles.applyInArrow(lambda tile: _link_tile(tile, hashing, search.cosine), _LINKS))
+
+    rooted = members.select("node", F.coalesce("clique", "node").alias("root"), "copies")
+    fellows = rooted.groupBy("root").agg((F.sum("copies") - 1).alias("links")).where(F.col("links") > 0)
+    certain = staged(rooted.join(lookup_table(fellows), "root").select("node", "root", "links"))
+    return reduce(DataFrame.union, map(found_from, tables[:: search.tables_per_job]), certain)
 
 
 def embedding_classes(embeddings: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
@@ -126,16 +193,8 @@ def embedding_classes(embeddings: DataFrame, search: CosineSearch = CosineSearch
     rows = embeddings.select("vec_id", F.when(usable, F.xxhash64(vector)).alias("node"), vector.alias("vector"))
     with staging_scope(embeddings.sparkSession):
         distinct = rows.where(F.col("node").isNotNull()).groupBy("node", "vector").agg(F.count("*").alias("copies"))
-        nodes = staged(distinct.withColumn("length", F.size("vector")))
-        count, length = nodes.agg(F.count("*"), F.mode("length", deterministic=True)).first()
-        cell_bits = max(_MIN_CELL_BITS, (2 * count // search.part_size).bit_length())
-        hashing = CrossPolytopeHash(cell_bits, search.probes, search.seed)
-        tables = range(hashing.tables_needed(search.cosine, search.recall, length or 0))
-        jobs = (tables[start : start + search.tables_per_job] for start in tables[:: search.tables_per_job])
-        links = reduce(DataFrame.union, (staged(_links(nodes, hashing, job, search)) for job in jobs))
-
-        among_copies = nodes.where(F.col("copies") > 1).select("node", (F.col("copies") - 1).alias("links"))
-        counts = links.select("node", "links").union(among_copies).groupBy("node").agg(F.sum("links").alias("n_links"))
+        links = _links(staged(distinct.withColumn("length", F.size("vector"))), search)
+        counts = links.groupBy("node").agg(F.sum("links").alias("n_links"))
         members = staged(rows.drop("vector").join(lookup_table(counts), "node", "left"))
         return checkpoint(
             with_component_ids(members, component_roots(links), "vec_id").select(

@@ -8,14 +8,14 @@ from functools import reduce
 import numpy as np
 import pytest
 
-from stallwatch.llm import queries
+from stallwatch.llm import embeddings, queries
 from stallwatch.llm.cross_polytope import CrossPolytopeHash, hadamard, unit_vectors
 from stallwatch.llm.embeddings import CosineSearch, embedding_classes
 from tests.llm.support import smallest_reachable, table, with_clashing_columns
 from tests.support import assert_same_rows, supplied
 
 
-def embeddings(spark, rows, element="double"):
+def vector_table(spark, rows, element="double"):
     return with_clashing_columns(table(spark, rows, f"vec_id long, embedding array<{element}>"))
 
 
@@ -51,7 +51,7 @@ def test_pairs_just_above_the_limit_are_mostly_found_and_those_below_never(spark
     chance = np.random.default_rng(1)
     first = unit_vectors(chance.standard_normal((2000, 64)))
     vectors = np.vstack([first, partners(first[:1000], 0.9001, chance), partners(first[1000:], 0.8999, chance)])
-    found = embedding_classes(embeddings(spark, enumerate(vectors.tolist()), "float")).collect()
+    found = embedding_classes(vector_table(spark, enumerate(vectors.tolist()), "float")).collect()
     assert np.mean([row.n_links == 1 for row in found if row.vec_id % 2000 < 1000]) >= 0.97
     assert all(row.n_links <= (row.vec_id % 2000 < 1000) for row in found)
     assert all(row.component_id == (row.vec_id % 2000 if row.n_links else row.vec_id) for row in found)
@@ -64,20 +64,39 @@ def test_each_link_of_a_crowded_cell_is_counted_exactly_once(spark):
     for _ in range(30):
         chain.append(partners(chain[-1], 0.93, chance))
     strangers = chance.standard_normal((99, 24))
-    vectors = chance.permutation(np.vstack([crowd, crowd[:20], crowd[:5] * 3, *chain, strangers]))
+    tight = np.repeat(crowd[:2], 90, axis=0) + chance.standard_normal((180, 24)) * chance.random((180, 1)) * 0.2
+    vectors = chance.permutation(np.vstack([crowd, crowd[:20], crowd[:5] * 3, tight, tight[:9], *chain, strangers]))
     search = CosineSearch(recall=1 - 1e-8, part_size=64)
-    found = embedding_classes(embeddings(spark, enumerate(vectors.tolist())), search)
+    found = embedding_classes(vector_table(spark, enumerate(vectors.tolist())), search)
     assert_same_rows(found.collect(), brute_force(vectors))
 
 
+def test_work_on_a_large_group_of_near_copies_is_linear(without_broadcasts, monkeypatch):
+    chance = np.random.default_rng(3)
+    group = chance.standard_normal(32) + chance.standard_normal((3000, 32)) * 0.05
+    vectors = np.vstack([group, chance.standard_normal((300, 32))])
+    growth, tiles = [], embeddings._tiles
+
+    def counted(entries, part_size):
+        tiled = tiles(entries, part_size)
+        growth.append(tiled.count() / entries.count())
+        return tiled
+
+    monkeypatch.setattr(embeddings, "_tiles", counted)
+    rows = vector_table(without_broadcasts, enumerate(vectors.tolist()))
+    found = sorted(embedding_classes(rows, CosineSearch(part_size=100)).collect())
+    assert [row[1:3] for row in found] == [(2999, 0)] * 3000 + [(0, vec_id) for vec_id in range(3000, 3300)]
+    assert max(growth) < 1.5
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1e300, 2e300]), (21, [1e-300, 2e-300]), (21, [1e-300, 2e-300])]
     rows += [(30, [1.0, 2.0, 0.0]), (31, [-1.0, -2.0]), (None, [5.0])]
     alone = [(vec_id, 0, vec_id, True) for vec_id in (*range(12), 30, 31, None)]
     linked = [(20, 2, 20, True), (21, 2, 20, False), (21, 2, 20, False)]
-    assert_same_rows(embedding_classes(embeddings(spark, rows)).collect(), alone + linked)
-    assert embedding_classes(embeddings(spark, [])).collect() == []
+    assert_same_rows(embedding_classes(vector_table(spark, rows)).collect(), alone + linked)
+    assert embedding_classes(vector_table(spark, [])).collect() == []
 
 
 def test_supplied_embeddings_equal_brute_force(spark):
