@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import tempfile
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -26,6 +27,7 @@ from stallwatch.plans import (
 from stallwatch.session import build_session
 from stallwatch.sources.outputs import Outputs
 from stallwatch.streaming import catalogue, orders, rescoring, returns
+from stallwatch.workspace import allow_local_folder
 
 Job = Callable[..., DataFrame]
 
@@ -117,6 +119,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stallwatch").setLevel(logging.INFO)
+    allow_local_folder(tempfile.mkdtemp)
     spark = build_session()
     job = options.pop("job")
     if boosting := {name: options.pop(name) for name in ("trees", "partitions", "model_store") if name in options}:

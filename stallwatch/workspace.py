@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -24,18 +23,25 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _setup_lock = threading.Lock()
+_make_local_folder: Callable[[], str] | None = None
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
 
+def allow_local_folder(make_folder: Callable[[], str]) -> None:
+    """Let a session on a single machine that names no shared folder get one from `make_folder`."""
+    global _make_local_folder
+    _make_local_folder = make_folder
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. Only `allow_local_folder` lets a local session leave it unset."""
     context = spark.sparkContext
     with _setup_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if _make_local_folder is None or not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="stallwatch-")
+            folder = _make_local_folder()
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder

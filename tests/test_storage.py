@@ -135,10 +135,16 @@ def test_a_scope_removes_only_the_tables_staged_inside_it(spark):
     assert set(scratch.iterdir()) == before and outside.count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+@pytest.mark.parametrize(("master", "allowed"), [("yarn", True), ("local[2]", False), ("local[2]", True)])
+def test_only_a_local_session_that_is_allowed_to_may_lack_a_shared_folder(monkeypatch, master, allowed):
+    monkeypatch.setattr("stallwatch.workspace._make_local_folder", (lambda: "scratch") if allowed else None)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    if allowed and master != "yarn":
+        assert shared_folder(session) == "scratch"
+    else:
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session)
 
 
 def test_concurrent_jobs_inherit_the_callers_properties(spark):
