@@ -9,6 +9,7 @@ Run it as `spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR`.
 from __future__ import annotations
 
 import sys
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ from stallwatch.llm.pii import pseudonymised
 from stallwatch.llm.quality import keep_good_documents
 from stallwatch.session import build_session
 from stallwatch.sources.outputs import Outputs
+from stallwatch.workspace import allow_local_folder
+
+# Only for trials on one machine. A cluster must name its shared folder in spark.checkpoint.dir.
+allow_local_folder(tempfile.mkdtemp)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
