@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallwatch.llm.balancing import lookup_table
 from stallwatch.llm.prefix_sums import with_prefix_sums
-from stallwatch.llm.words import first_words, word_count
+from stallwatch.llm.words import WORD, first_words, word_count
 from stallwatch.operators.ranking import numbered, running_totals
 from stallwatch.workspace import staged
 
@@ -63,13 +64,17 @@ def source_targets(sources: DataFrame, volume: float, max_epochs: float) -> Data
     return sources.select("source", "source_size", F.least("limit", F.col("weight") * share).alias("target"))
 
 
+def _whole_epochs() -> Column:
+    return F.call_function("div", F.round("target").cast("long"), F.greatest("source_size", F.lit(1)))
+
+
 def plan_mix(
     docs: DataFrame, weighting: Weighting, volume: float = 1.0, max_epochs: float = 2.0, seed: int = 0
 ) -> DataFrame:
     """Decide how many words the mix takes from each document (`doc_id`, `source`, `text`), repeats counted.
 
-    Returns `doc_id`, `size` (words), `source_size`, `target` (see `source_targets`), `taken` and `source`. Each
-    source gives whole epochs while they fit its target. The last epoch takes documents in the order of a seeded
+    Returns `doc_id`, `size` (words), `source_size`, `target` (see `source_targets`), `taken`, `source` and `seed`.
+    Each source gives whole epochs while they fit its target. The last epoch takes documents in the order of a seeded
     hash and cuts one of them, so `taken` adds up to the target rounded to a word. Only sizes are shuffled.
 
     A null or blank text has size 0 and gives nothing. Null is a source like any other. Repeated rows are separate
@@ -79,40 +84,52 @@ def plan_mix(
         raise ValueError("volume must not be negative and max_epochs must be positive.")
     sized = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     sources = weighting(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
-    keyed = sized.withColumn("key", F.xxhash64(F.lit(seed), "doc_id"))
+    keyed = sized.withColumn("seed", F.lit(seed)).withColumn("key", F.xxhash64("seed", "doc_id"))
     targets = source_targets(sources, volume, max_epochs)
     summed = with_prefix_sums(keyed, "source", "key", "size", ties=["doc_id", "size"], facts=targets)
 
-    budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    in_last_epoch = F.least(F.greatest(budget % epoch - F.col("before"), F.lit(0)), "size")
-    taken = F.call_function("div", budget, epoch) * F.col("size") + in_last_epoch
-    return summed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
+    last_epoch = F.round("target").cast("long") - _whole_epochs() * F.col("source_size")
+    taken = _whole_epochs() * F.col("size") + F.least(F.greatest(last_epoch - F.col("before"), F.lit(0)), "size")
+    return summed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "seed")
+
+
+def _cuts(plan: DataFrame) -> DataFrame:
+    """For each source: its whole `epochs`, the `key` at which the last one ends, and the words `left` for that key."""
+    epochs = F.col("epochs")
+    keys = [F.xxhash64("source").alias("source"), F.xxhash64("seed", "doc_id").alias("key"), "seed", "epochs"]
+    return (
+        plan.where(F.col("size") > 0)
+        .withColumn("epochs", _whole_epochs())
+        .groupBy(*keys)
+        .agg(F.sum("size").alias("size"), F.sum("taken").alias("taken"), F.count("*").alias("rows"))
+        .withColumn("left", F.col("taken") - epochs * F.col("size"))
+        .where(F.col("left") < F.col("size"))
+        .groupBy("source")
+        .agg(F.min(F.struct("key", "seed", "epochs", "left", "rows")).alias("cut"))
+        .select("source", "cut.*")
+    )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mixed corpus, with the columns of `docs`: one row each time that `plan` takes a document.
+    """The mixed corpus, with the columns of `docs`: one row each time that their `plan` takes a document.
 
-    Repeats keep their `doc_id`. The one row per source that meets the budget has its `text` cut after the last
-    word taken. Rows that agree in id, source and size count as one document, which is taken for all of them.
+    A document's own hash tells on which side of its source's cut it lies, so no text is shuffled by id. Repeats keep
+    their `doc_id`, and the one row per source that meets the budget has its `text` cut after the last word taken.
+    Texts without words are left out.
     """
-    size, taken = F.col("size"), F.col("taken")
-    takes = (
-        plan.where(size > 0)
-        .groupBy(F.struct("doc_id", "source", "size").alias("identity"))
-        .agg(
-            F.sum(F.call_function("div", taken, size)).alias("whole"),
-            F.sum(taken % size).alias("rest"),
-            F.count("*").alias("rows"),
-        )
-        .withColumn("times", F.col("whole") + (F.col("rest") > 0).cast("long"))
-    )
-    takes = staged(takes.where(F.col("times") > 0))
-    identity = F.struct("doc_id", "source", word_count(F.col("text")).alias("size"))
-    chosen = docs.select(identity.alias("identity"), F.struct("*").alias("doc")).join(takes, "identity")
-    if not takes.where(F.col("rows") > 1).isEmpty():
-        chosen = chosen.dropDuplicates(["identity"])
-
-    repeated = chosen.withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
-    whole_text = F.col("doc.text")
-    text = F.when(F.col("epoch") <= F.col("whole"), whole_text).otherwise(first_words(whole_text, F.col("rest")))
-    return repeated.withColumn("doc", F.col("doc").withField("text", text)).select("doc.*")
+    cuts, text, left = lookup_table(_cuts(plan)), F.col("doc.text"), F.col("left")
+    worded = docs.where(F.col("text").rlike(WORD))
+    placed = worded.select(F.xxhash64("source").alias("source"), F.struct("*").alias("doc")).join(cuts, "source")
+    key, size = F.xxhash64("seed", "doc.doc_id"), word_count(text)
+    at_cut = key == F.col("key")
+    if not cuts.where(F.col("rows") > 1).isEmpty():
+        # Rows that share the id at a cut take what is left in turn.
+        in_turn = Window.partitionBy("source").orderBy(size).rowsBetween(Window.unboundedPreceding, 0)
+        tied = placed.where(at_cut).withColumn("left", left - F.sum(size).over(in_turn) + size)
+        placed = placed.where(~at_cut).union(tied)
+
+    times = F.col("epochs") + ((key < F.col("key")) | at_cut & (left > 0)).cast("long")
+    repeated = placed.withColumn("epoch", F.explode(F.when(times > 0, F.sequence(F.lit(1).cast("long"), times))))
+    is_cut = at_cut & (F.col("epoch") > F.col("epochs")) & (left < size)
+    taken_text = F.when(is_cut, first_words(text, left)).otherwise(text)
+    return repeated.withColumn("doc", F.col("doc").withField("text", taken_text)).select("doc.*")

@@ -81,6 +81,17 @@ def test_the_mix_holds_exactly_the_planned_words(odd_docs):
     assert words == Counter(by_key(plan.groupBy("doc_id").agg(F.sum("taken").alias("words")), "words"))
 
 
+def test_repeats_of_the_document_at_the_cut_share_what_is_left(spark):
+    docs = documents(spark, ["a b c d "] * 5, ids=[7] * 5)
+    mixed = apply_mix(docs, queries.training_mix(docs))
+    assert Counter(row.text for row in mixed.collect()) == {"a b c d ": 7, "a b": 1}
+
+
+def test_applying_the_mix_shuffles_no_text(spark):
+    docs = queries.read_corpus_table(spark, supplied("sf0.001"), "documents")
+    assert "hashpartitioning" not in plan_of(apply_mix(docs, queries.training_mix(docs)))
+
+
 def test_named_weights_leave_out_other_sources_and_the_seed_picks_the_documents(spark):
     docs = documents(spark, ["a b"] * 300, ["books", "web", None] * 100)
     plans = [by_key(plan_mix(docs, named_weights({"books": 3, "web": 1}), 0.2, seed=n), "taken") for n in (1, 2)]
