@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +14,27 @@ from stallwatch.workspace import staged
 MAX_BROADCAST_ROWS = 250_000
 
 
+def derived_table(rows: DataFrame) -> DataFrame:
+    """Stage what a shuffle has made from stored tables, in few files if they had few.
+
+    Adaptive execution normally merges small partitions. In a session where it does not, each of a job's many
+    scratch tables would otherwise be one tiny file per shuffle partition.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get("spark.sql.adaptive.coalescePartitions.enabled") == "false":
+        files = max(Counter(map(posixpath.dirname, rows.inputFiles())).values(), default=0)
+        if 0 < 2 * files < int(settings.get("spark.sql.shuffle.partitions")):
+            rows = rows.repartition(files)
+    return staged(rows)
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Narrow rows of bounded width, made ready to be the right side of a join.
 
     They are stored and counted. Up to `MAX_BROADCAST_ROWS` they are broadcast, so the left side stays where it
     is. Beyond that both sides are shuffled, and adaptive execution splits the left side's hot keys.
     """
-    table = staged(rows)
+    table = derived_table(rows)
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 

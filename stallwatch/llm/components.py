@@ -6,8 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.llm.balancing import lookup_table
-from stallwatch.workspace import staged
+from stallwatch.llm.balancing import derived_table, lookup_table
 
 
 def first_connected(linked: np.ndarray) -> np.ndarray:
@@ -28,7 +27,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges and shorten long paths by a factor each time, until every component is a star.
     """
     ordered = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
-    edges = staged(ordered.where(F.col("node") != F.col("root")).distinct())
+    edges = derived_table(ordered.where(F.col("node") != F.col("root")).distinct())
     while True:
         least = _least_neighbours(edges)
         hung = edges.join(least.withColumnRenamed("node", "root"), "root", "left")
@@ -37,7 +36,7 @@ def component_roots(links: DataFrame) -> DataFrame:
         lifted = hung.select("node", F.coalesce("least", "root").alias("root"))
         gathered = lifted.join(_least_neighbours(lifted), "node")
         moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        edges = staged(gathered.select(moved.alias("node"), F.col("least").alias("root")).distinct())
+        edges = derived_table(gathered.select(moved.alias("node"), F.col("least").alias("root")).distinct())
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def with_component_ids(members: DataFrame, roots: DataFrame, id_column: str) ->
     """
     noded = members.where(F.col("node").isNotNull())
     copies = noded.groupBy("node").agg(F.min(id_column).alias("first_id"), F.count("*").alias("copies"))
-    connected = staged(
+    connected = derived_table(
         copies.join(roots, "node", "left")
         .where((F.col("copies") > 1) | F.col("root").isNotNull())
         .select("node", F.coalesce("root", "node").alias("root"), "first_id")

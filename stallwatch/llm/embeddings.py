@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.llm.balancing import lookup_table
+from stallwatch.llm.balancing import derived_table, lookup_table
 from stallwatch.llm.components import component_roots, first_connected, with_component_ids
 from stallwatch.llm.cross_polytope import CrossPolytopeHash, unit_vectors
 from stallwatch.llm.expressions import bind
@@ -168,7 +168,7 @@ def _links(nodes: DataFrame, search: CosineSearch) -> DataFrame:
     def found_from(first_table: int) -> DataFrame:
         entries = _entries(members).where(F.col("table").between(first_table, first_table + search.tables_per_job - 1))
         tiles = _tiles(entries, search.part_size).groupBy("tile")
-        return staged(tiles.applyInArrow(lambda tile: _link_tile(tile, hashing, search.cosine), _LINKS))
+        return derived_table(tiles.applyInArrow(lambda tile: _link_tile(tile, hashing, search.cosine), _LINKS))
 
     rooted = members.select("node", F.coalesce("clique", "node").alias("root"), "copies")
     fellows = rooted.groupBy("root").agg((F.sum("copies") - 1).alias("links")).where(F.col("links") > 0)
@@ -193,7 +193,7 @@ def embedding_classes(embeddings: DataFrame, search: CosineSearch = CosineSearch
     rows = embeddings.select("vec_id", F.when(usable, F.xxhash64(vector)).alias("node"), vector.alias("vector"))
     with staging_scope(embeddings.sparkSession):
         distinct = rows.where(F.col("node").isNotNull()).groupBy("node", "vector").agg(F.count("*").alias("copies"))
-        links = _links(staged(distinct.withColumn("length", F.size("vector"))), search)
+        links = _links(derived_table(distinct.withColumn("length", F.size("vector"))), search)
         counts = links.groupBy("node").agg(F.sum("links").alias("n_links"))
         members = staged(rows.drop("vector").join(lookup_table(counts), "node", "left"))
         return checkpoint(

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.llm.balancing import lookup_table, part_counts, rows_with_ids, with_parts
+from stallwatch.llm.balancing import derived_table, lookup_table, part_counts, rows_with_ids, with_parts
 from stallwatch.llm.components import component_roots, first_connected, with_component_ids
 from stallwatch.llm.shingles import overlaps, shingle_sets
 from stallwatch.workspace import checkpoint, staged, staging_scope
@@ -71,7 +71,7 @@ def _ordered_sets(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """
     occurrences = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     counts = occurrences.groupBy("shingle").count().where(F.col("count") > 1)
-    frequencies = staged(counts.select("shingle", (3 * F.log2("count")).cast("long").alias("frequency")))
+    frequencies = derived_table(counts.select("shingle", (3 * F.log2("count")).cast("long").alias("frequency")))
     ranked = F.shiftleft("frequency", 56).bitwiseOR(F.shiftrightunsigned("shingle", 8))
     ordered = (
         occurrences.join(frequencies.hint("shuffle_hash"), "shingle")
@@ -91,7 +91,7 @@ def _leaders(ordered: DataFrame) -> DataFrame:
     """For each `group`, its `leader`: of the sets that share a prefix shingle with it, the least private one."""
     rank = F.struct((1 - F.size("prefix") / F.col("size")).alias("privacy"), "node")
     groups = ordered.groupBy("group", "prefix").agg(F.min(rank).alias("rank"))
-    postings = staged(groups.select("group", "rank.*", F.explode("prefix").alias("shingle")))
+    postings = derived_table(groups.select("group", "rank.*", F.explode("prefix").alias("shingle")))
     best = lookup_table(postings.groupBy("shingle").agg(F.min(F.struct("privacy", "node")).alias("best")))
     return postings.join(best, "shingle").groupBy("group").agg(F.min("best")["node"].alias("leader"))
 
@@ -115,14 +115,15 @@ def _open_tiles(members: DataFrame, roots: DataFrame, join: JaccardJoin) -> Data
     placed = members.join(roots, "node", "left").join(roots.toDF("leader", "leader_root"), "leader", "left")
     placed = placed.withColumn("root", F.coalesce("root", "node"))
     # Sets that reached their leader are packed apart from those that did not, so their packs need not meet again.
-    packed = staged(_packed(placed, F.xxhash64("leader", F.col("root") == F.coalesce("leader_root", "leader")), join))
+    reached = F.col("root") == F.coalesce("leader_root", "leader")
+    packed = derived_table(_packed(placed, F.xxhash64("leader", reached), join))
 
     groups = packed.select("pack", "root", "size", "prefix").distinct()
     # If a shingle is the first that two sets share, only it and the later ones can be shared at all. That limits the
     # size of a partner to the set's `reach`.
     shared = (F.size("prefix") + join.suffix_length(F.col("size"))).alias("shared")
     reach = (F.col("shared") - F.col("place")) * (100 + join.percent) / join.percent - F.col("size")
-    postings = staged(
+    postings = derived_table(
         groups.select("pack", "root", "size", shared, F.posexplode("prefix").alias("place", "shingle"))
         .groupBy("shingle", "pack")
         .agg(
@@ -142,7 +143,7 @@ def _open_tiles(members: DataFrame, roots: DataFrame, join: JaccardJoin) -> Data
         .select(F.sort_array(F.array_distinct(F.array("a.pack", "b.pack"))).alias("packs"))
         .distinct()
     )
-    tiles = staged(pairs.select(F.xxhash64("packs").alias("tile"), F.explode("packs").alias("pack")))
+    tiles = derived_table(pairs.select(F.xxhash64("packs").alias("tile"), F.explode("packs").alias("pack")))
     return tiles.join(packed, "pack").select("tile", "node")
 
 
@@ -189,7 +190,7 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     with staging_scope(docs.sparkSession):
         screened = staged(shingle_sets(docs, join.width, _SCREENED_PREFIXES * (101 - join.percent) / 100))
         contending = rows_with_ids(docs.select("doc_id", "text"), _contenders(screened, join))
-        ordered = staged(_ordered_sets(staged(shingle_sets(contending, join.width)), join))
+        ordered = derived_table(_ordered_sets(staged(shingle_sets(contending, join.width)), join))
         members = ordered.drop("shared").join(lookup_table(_leaders(ordered)), "group")
 
         roots = component_roots(_links(_family_tiles(members, join), ordered, join))
@@ -203,6 +204,6 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     classes = similarity_classes(docs, join)
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
     ids = classes.groupBy("doc_id").agg(F.bool_or(is_first).alias("stays"), F.count("*").alias("rows"))
-    ids = staged(ids.where(~F.col("stays") | (F.col("rows") > 1)))
+    ids = derived_table(ids.where(~F.col("stays") | (F.col("rows") > 1)))
     kept = rows_with_ids(docs, ids.where(~F.col("stays")).select("doc_id"), present=False)
     return kept if ids.where("stays").isEmpty() else kept.dropDuplicates(["doc_id"])
