@@ -6,7 +6,7 @@ from stallwatch.plans.shared_sql import ANCHOR, catalogue_after
 _FIELD = r'("(?:[^"]|"")*"|[^",\r\n]*)'
 
 # Every line with its unquoted fields as the list `f`, which is null if the quoting is broken.
-_RECORDS = f"""
+SPLIT_LINES = f"""
 SELECT *, CASE WHEN regexp_full_match(line_text || ',', '(?:{_FIELD},)+') THEN [
     CASE WHEN starts_with(raw, '"') THEN replace(raw[2:-2], '""', '"') ELSE raw END
     FOR raw IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)
@@ -48,7 +48,7 @@ def checked_feed(table: str) -> str:
                        WHEN f[1] = '' THEN 'missing_id'
                        WHEN {valid} THEN 'ok'
                        ELSE 'bad_value' END AS status
-        FROM ({_RECORDS}) WHERE table_name = '{table}'
+        FROM ({SPLIT_LINES}) WHERE table_name = '{table}'
     )
     """
 
@@ -85,7 +85,7 @@ LOAD_MARKETPLACE_TABLES = " UNION ALL ".join(
 ORDERS_CSV_TYPED_READ = f"SELECT * FROM ({checked_feed('seller_orders')}) WHERE status <> 'skipped'"
 
 CSV_SCHEMA_INFERENCE = f"""
-WITH records AS (SELECT * FROM ({_RECORDS}) WHERE line_text <> '' AND f IS NOT NULL),
+WITH records AS (SELECT * FROM ({SPLIT_LINES}) WHERE line_text <> '' AND f IS NOT NULL),
 headers AS (SELECT * FROM records QUALIFY line_id = min(line_id) OVER (PARTITION BY table_name)),
 cells AS (
     SELECT h.table_name, place, h.f[place] AS column_name, r.f[place] AS cell
