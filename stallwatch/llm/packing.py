@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import os
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,9 @@ _ID = np.dtype("<u4")
 # Text that a tokenizer encodes differently word by word if it keeps white space or looks across it.
 _SPACING_PROBE = " It's one,  two\tand\r\nthree 45 .\n\nThe\x0bend\x0cof it "
 
+# A word that texts hardly ever hold, to tell words apart when they are encoded in one go.
+_DIVIDER = "\x01"
+
 
 def _load_encoder(content: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to all their ids in a row and the bounds of each text's ids."""
@@ -45,9 +48,18 @@ def _load_encoder(content: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.n
         ids = pa.array(encode(texts.to_pylist()), pa.large_list(pa.uint32()))
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()
 
-    if encode([_SPACING_PROBE])[0] != sum(encode(_SPACING_PROBE.split()), []):
+    (divider,) = encode([_DIVIDER])
+
+    def encode_words(words: list[str]) -> Sequence:
+        ids = np.array(encode([f" {_DIVIDER} ".join(["", *words, ""])])[0], np.uint32)
+        dividers = np.flatnonzero(ids == divider[0])
+        if len(dividers) != len(words) + 1:
+            return encode(words)
+        return pa.ListArray.from_arrays(dividers - np.arange(len(dividers)), np.delete(ids, dividers))
+
+    if len(divider) != 1 or encode([_SPACING_PROBE])[0] != sum(encode(_SPACING_PROBE.split()), []):
         return encode_whole
-    by_word = WordEncoder(encode)
+    by_word = WordEncoder(encode_words)
     return lambda texts: by_word(split_words(texts))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -15,9 +15,9 @@ from stallwatch.llm.words import Words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 256 << 20
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 64 << 20
 
-_WORDS_PER_CALL = 10_000
+_WORDS_PER_CALL = 256
 
 
 def vocabulary_path(name: str) -> str:
@@ -42,11 +42,11 @@ def once_per_worker[Loaded](spark: SparkSession, path: str, load: Callable[[byte
 class WordEncoder:
     """Token ids of texts, for a tokenizer that never looks beyond the word at hand.
 
-    Most words of a text have been seen before, so their ids are copied from a cache, which starts afresh
-    when it outgrows `cache_bytes`.
+    `encode` gives the ids of each of some words. Most words of a text have been seen before, so their ids are copied
+    from a cache, which starts afresh when it outgrows `cache_bytes`.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], cache_bytes: int = CACHE_BYTES) -> None:
+    def __init__(self, encode: Callable[[list[str]], Sequence], cache_bytes: int = CACHE_BYTES) -> None:
         self._encode = encode
         self._cache_bytes = cache_bytes
         self._forget()

@@ -19,7 +19,10 @@ from stallwatch.llm.vocabulary import vocabulary_path
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashing_columns
 from tests.support import supplied
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 TEXTS = [*ODD_TEXTS, "It's <|endoftext|> ΟΔΟΣ \u0301x 1234 a'll\r\n'd", "x" * 20_000, " ".join(prose(1, 30_000))]
+TEXTS.append("with the \x01 divider\x01")
 
 
 def expected_pieces(docs, vocabulary, capacity):
