@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. Its result is written as
 Parquet and read again, so a lost executor never costs more than a part of one stage.
 
+In every stage, null is an id, a language and a source like any other, texts of any length are read whole, and an empty
+table gives an empty one. Extra columns pass through the first four stages, whatever their names. Repeated rows stay
+repeated, except that deduplication keeps one of them.
+
 Run it as `spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR`.
 """
 

@@ -184,7 +184,8 @@ def embedding_classes(embeddings: DataFrame, search: CosineSearch = CosineSearch
     chosen from the number of vectors so that `search.recall` holds at every size.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing; nor do vectors
-    of different lengths. Repeated rows link with each other and each get a row. An empty table gives an empty result.
+    of different lengths. Repeated rows link with each other and each get a row, and a null id is never the smallest.
+    Other columns are ignored, whatever their names. An empty table gives an empty result.
     """
     if not (0 < search.cosine <= 1 and 0 < search.recall < 1):
         raise ValueError("cosine and recall must lie between 0 and 1.")

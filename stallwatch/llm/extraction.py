@@ -124,7 +124,8 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
     bounded size, each of which sees the template; every page is in one group and is read whole.
 
     Null or empty HTML gives an empty text. A page without a host has no fellow pages, and is judged by its markup
-    alone. Repeated rows each get their text. An empty table gives an empty result.
+    alone. Repeated rows each get their text, as do rows without an id. Of equally good article elements the first is
+    taken. Other columns are ignored, whatever their names. An empty table gives an empty result.
     """
     host = host_of(F.col("url"))
     site = F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("page_id"))

@@ -183,7 +183,8 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     whole sequence as one. The classes are exact, short of a collision of 64-bit hashes, for any `pack_size`.
 
     A null or blank text has an empty set and links with nothing, not even its like. Long texts are used whole.
-    Repeated rows each get a row, in the same class. An empty table gives an empty result.
+    A pair right at the threshold links. Repeated rows each get a row, in the same class, and a null id is never the
+    smallest. Other columns are ignored, whatever their names. An empty table gives an empty result.
     """
     if join.width < 1 or not 0 < join.percent <= 100 or join.pack_size < 1:
         raise ValueError("width and pack_size must be positive, and percent between 1 and 100.")

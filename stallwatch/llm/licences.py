@@ -110,7 +110,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     A text that is null, empty or without a known licence gives null, null, an empty list and false. Of equally
     restrictive licences the first by name is given. Rows with the same id each get what was found in any of them.
-    An empty table gives an empty result.
+    Null is an id like any other. Long texts are read whole, and other columns are ignored, whatever their names. An
+    empty table gives an empty result.
     """
     squeezed = F.col("squeezed")
     paragraphs = F.split(_unwrapped(F.replace(squeezed, F.lit("\n\n"), F.lit(" "))), " ")

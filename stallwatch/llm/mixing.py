@@ -78,7 +78,8 @@ def plan_mix(
     hash and cuts one of them, so `taken` adds up to the target rounded to a word. Only sizes are shuffled.
 
     A null or blank text has size 0 and gives nothing. Null is a source like any other. Repeated rows are separate
-    documents. An empty table gives an empty plan.
+    documents, and rows with the same id, null included, are taken smallest first. Long texts are counted whole. Other
+    columns are ignored, whatever their names. An empty table gives an empty plan.
     """
     if volume < 0 or max_epochs <= 0:
         raise ValueError("volume must not be negative and max_epochs must be positive.")

@@ -70,7 +70,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     document's ids before it), `length`, and `ids` as little-endian unsigned 32-bit numbers.
 
     A null or empty text gives one piece that holds only `end_id`. Repeated rows give repeated pieces, and an empty
-    table gives none.
+    table gives none. A null id stays null, and other columns are ignored, whatever their names.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive.")

@@ -270,7 +270,8 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     maps to itself with a chance of one in the number of values of its format.
 
     A null text stays null and an empty one empty, both without replacements. Texts of any length are scanned
-    whole. Repeated rows stay repeated, an empty table stays empty, and a column `replacements` is replaced.
+    whole. Repeated rows stay repeated, an empty table stays empty, and a column `replacements` is replaced. All other
+    columns pass through as they are, whatever their names and nulls.
     """
     kept = docs.drop("replacements")
     result = kept.select(F.struct("*").alias("doc"), pseudonymised(F.col("text"), secret).alias("new"))

@@ -166,8 +166,9 @@ def judge_quality(docs: DataFrame, vocabulary_paths: Sequence[str], rules: Quali
     too many repeated ones); `kept`; the first broken rule as `reason`; the main `script` by the first vocabulary; and
     the `fertility` under each vocabulary. Texts are read once and whole, and only their measures are shuffled.
 
-    A null or blank text has zero counts and null measures, and fails as too short. Null is a language like any
-    other. Repeated rows get the same verdict each. An empty table gives an empty result.
+    A null or blank text has zero counts and null measures, and fails as too short. Null is a language, or an id,
+    like any other. A measure right on a limit passes. Repeated rows get the same verdict each. Other columns are
+    ignored, whatever their names. An empty table gives an empty result.
     """
     vocabularies = {f"vocabulary{number}": path for number, path in enumerate(vocabulary_paths)}
     short = F.col("n_words") < rules.min_words

@@ -88,7 +88,8 @@ def judge_urls(
     an exact hash join that removes the false ones, so `bits_per_url` changes the cost but never the result.
 
     A null URL, or one without `://`, has an empty host and path and is allowed; in the list it is ignored. Repeated
-    pages stay repeated, and repeated list entries count once. Either table may be empty.
+    pages stay repeated, and repeated list entries count once. Of equally long rules a blocking one wins. URLs of any
+    length are read whole, and the pages' other columns pass through. Either table may be empty.
     """
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"A verdict is '{ALLOW}' or '{BLOCK}', not {sorted(unknown)}.")
