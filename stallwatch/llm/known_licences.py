@@ -63,7 +63,7 @@ _BODIES = {
     "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
 }
 
-# Long licences, by the digest that `licences.digest_of` gives for their published text.
+# Long licences, by the digest and the outline that `licences.catalogue_of` gives for their published text.
 PUBLISHED_DIGESTS = {
     "Apache-2.0": "6fad973ed558618897b0d3ec66f243938e31262447bffef8d4ef27b18277c336",
     "CC0-1.0": "114f8308b0a53c2ceb182c64937890ca3a82e11d1b776feefb7357220a1e7430",
@@ -74,6 +74,16 @@ PUBLISHED_DIGESTS = {
     "LGPL-3.0": "06415989195353c00ea68df86bcaa947fed6e4d95beb4f518cba49be7d7b0a15",
     "MPL-2.0": "5bab12f7e56bb4d18b744621a8a2204b62f9e5c5485ee313a30a5cd833b5576b",
 }
+PUBLISHED_OUTLINES = {
+    "Apache-2.0": "apachelicens.{8148}erthelicense",
+    "CC0-1.0": "creativecomm.{5529}useofthework",
+    "GFDL-1.3": "gnufreedocum.{17781}freesoftware",
+    "GPL-2.0": "gnugeneralpu.{13851}fthislicense",
+    "GPL-3.0": "gnugeneralpu.{27055}ynotlgplhtml",
+    "LGPL-2.1": "gnulessergen.{20364}lthereistoit",
+    "LGPL-3.0": "gnulessergen.{5566}orthelibrary",
+    "MPL-2.0": "mozilapublic.{11611}iclicensev20",
+}
 
 # The GNU licences and their versions, and the elements of the Creative Commons licences.
 _GNU = {

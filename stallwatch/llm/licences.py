@@ -3,6 +3,9 @@
 Copies of a licence differ in case, layout, punctuation, list numbers, copyright lines and spelling, as the SPDX
 matching guidelines set out. All of that is normalised away, and the SHA-256 of what remains is looked up in a
 catalogue. One changed word makes a different licence and matches nothing.
+
+A long licence can also stand inside a longer text, as a file's header or in a bundle of notices. Its outline, a
+pattern of its first and last characters and their distance, cuts out the passages whose digests are worth looking up.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.llm.balancing import lookup_table
-from stallwatch.llm.known_licences import PUBLISHED_DIGESTS, RESERVED, known_texts
+from stallwatch.llm.known_licences import PUBLISHED_DIGESTS, PUBLISHED_OUTLINES, RESERVED, known_texts
+from stallwatch.workspace import staged
 
 # What licences ask of a user, from most to least restrictive, with a pattern for their identifiers.
 TERMS = {
@@ -43,6 +47,10 @@ _COPYRIGHT = r"(?:copyright\h*+(?:\(c\)|©|\d{4}|[\[<{])|©|\(c\)\h*+\d{4}).*?(?
 _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-h])[.)](?=\h)"
 _RESERVATION = "alrightsreserved"
 
+# In canonical characters. A shorter notice counts only on its own, since the sentence around it could deny it.
+_MIN_OUTLINED_LENGTH = 200
+_EDGE_LENGTH = 12
+
 
 def _squeezed(text: Column) -> Column:
     """Only the letters, digits and line breaks, in lower case, without copyright lines and list numbers.
@@ -53,27 +61,42 @@ def _squeezed(text: Column) -> Column:
     return F.regexp_replace(F.replace(unmarked, F.lit("&"), F.lit("and")), r"[^a-z\p{L}\p{N}\n]+|a(?<!\wa)(?!\w)", "")
 
 
-def _digest(squeezed: Column) -> Column:
-    """The digest of a squeezed text without line breaks."""
+def _canonical(squeezed: Column) -> Column:
+    """The canonical form of a squeezed text without line breaks."""
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
         squeezed = F.replace(squeezed, F.lit(spelling), F.lit(usual))
     # "All rights reserved" belongs to the copyright line, unless it is all that is said.
-    return F.unhex(F.sha2(F.regexp_replace(squeezed, f"{_RESERVATION}(?:(?=.)|(?<=.{_RESERVATION}))", ""), 256))
+    return F.regexp_replace(squeezed, f"{_RESERVATION}(?:(?=.)|(?<=.{_RESERVATION}))", "")
+
+
+def _digest(canonical: Column) -> Column:
+    return F.unhex(F.sha2(canonical, 256)).alias("digest")
+
+
+def _opening(text: Column) -> Column:
+    return F.substring(text, 1, _EDGE_LENGTH).alias("opening")
+
+
+def _outline(canonical: Column) -> Column:
+    gap = F.format_string(".{%d}", F.length(canonical) - 2 * _EDGE_LENGTH)
+    pattern = F.concat(_opening(canonical), gap, F.substring(canonical, -_EDGE_LENGTH, _EDGE_LENGTH))
+    return F.when(F.length(canonical) >= _MIN_OUTLINED_LENGTH, pattern).alias("outline")
 
 
 def _unwrapped(squeezed: Column) -> Column:
     return F.replace(squeezed, F.lit("\n"), F.lit(""))
 
 
-def digest_of(text: Column) -> Column:
-    """The SHA-256 of the canonical form of a whole text."""
-    return _digest(_unwrapped(_squeezed(text)))
+def canonical_text(text: Column) -> Column:
+    """The canonical form of a whole text, which has only letters and digits."""
+    return _canonical(_unwrapped(_squeezed(text))).alias("canonical")
 
 
 def catalogue_of(texts: DataFrame) -> DataFrame:
-    """The catalogue (`licence`, `digest`) of licence texts (`licence`, `text`). Texts that say nothing are left out."""
-    digests = texts.select("licence", digest_of(F.col("text")).alias("digest"))
-    return digests.where(F.col("licence").isNotNull() & (F.col("digest") != digest_of(F.lit(""))))
+    """The catalogue (`licence`, `digest`, `outline`) of texts (`licence`, `text`), except those that say nothing."""
+    canonical = F.col("canonical")
+    named = texts.select("licence", canonical_text(F.col("text"))).where(F.col("licence").isNotNull())
+    return named.where(canonical != "").select("licence", _digest(canonical), _outline(canonical))
 
 
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
@@ -85,8 +108,11 @@ def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
 def standard_catalogue(spark: SparkSession) -> DataFrame:
     """The catalogue of common software and Creative Commons licences, their headers and one-sentence notices."""
     texts = spark.createDataFrame(pa.table(list(zip(*known_texts())), names=["licence", "text"]))
-    published = spark.createDataFrame(pa.table(list(zip(*PUBLISHED_DIGESTS.items())), names=["licence", "digest"]))
-    return catalogue_of(texts).union(published.withColumn("digest", F.unhex("digest")))
+    entries = [
+        {"licence": licence, "digest": bytes.fromhex(digest), "outline": PUBLISHED_OUTLINES[licence]}
+        for licence, digest in PUBLISHED_DIGESTS.items()
+    ]
+    return catalogue_of(texts).union(spark.createDataFrame(pa.Table.from_pylist(entries)))
 
 
 def _graded(licence: Column) -> Column:
@@ -101,34 +127,59 @@ def _graded(licence: Column) -> Column:
     return F.coalesce(*known, grade(0, "other"))
 
 
+def _units(texts: DataFrame) -> DataFrame:
+    """The `digest` and `opening` of each `doc`'s entire text, at `place` 0, and of its paragraphs and lines."""
+    squeezed, canonical = F.col("squeezed"), F.col("canonical")
+    paragraphs = F.split(_unwrapped(F.replace(squeezed, F.lit("\n\n"), F.lit(" "))), " ")
+    units = F.array_distinct(F.concat(F.array(_unwrapped(squeezed)), paragraphs, F.split(squeezed, "\n")))
+    return (
+        texts.select("doc", _squeezed(F.col("text")).alias("squeezed"))
+        .select("doc", F.posexplode(units).alias("place", "unit"))
+        .select("doc", "place", _canonical(F.col("unit")).alias("canonical"))
+        .select("doc", "place", _digest(canonical), _opening(canonical))
+    )
+
+
+def _passages(texts: DataFrame, leads: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The `digest` of each passage that fits an outline, in the texts and for the openings that `leads` name."""
+    return (
+        texts.join(lookup_table(leads.distinct()), "doc")
+        .select("doc", "opening", canonical_text(F.col("text")))
+        .join(outlines, "opening")
+        .select("doc", F.explode(F.regexp_extract_all("canonical", F.col("outline"), 0)).alias("passage"))
+        .select("doc", _digest(F.col("passage")))
+    )
+
+
 def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Look up each document (`doc_id`, `text`) in `catalogue`: its entire text, each paragraph and each line.
 
     Returns `doc_id`, the most restrictive `licence` found and its `terms` (see `TERMS`), all `licences` in order,
     and `is_licence_text`, which is true if the document holds nothing else. Only digests are joined, and only hits
-    are shuffled.
+    are shuffled. A document in which a line opens like a long licence is read again, for passages of any number of
+    paragraphs.
 
     A text that is null, empty or without a known licence gives null, null, an empty list and false. Of equally
     restrictive licences the first by name is given. Rows with the same id each get what was found in any of them.
     Null is an id like any other. Long texts are read whole, and other columns are ignored, whatever their names. An
     empty table gives an empty result.
     """
-    squeezed = F.col("squeezed")
-    paragraphs = F.split(_unwrapped(F.replace(squeezed, F.lit("\n\n"), F.lit(" "))), " ")
-    units = F.array_distinct(F.concat(F.array(_unwrapped(squeezed)), paragraphs, F.split(squeezed, "\n")))
-    digests = (
-        docs.select(F.struct("doc_id").alias("doc"), _squeezed(F.col("text")).alias("squeezed"))
-        .select("doc", F.posexplode(units).alias("place", "unit"))
-        .select("doc", "place", F.coalesce(_digest(F.col("unit")), F.lit(b"")).alias("digest"))
-    )
+    texts, catalogue = docs.select(F.struct("doc_id").alias("doc"), "text"), staged(catalogue)
+    known = lookup_table(catalogue.select("licence", "digest").distinct())
+    long_ones = catalogue.select("outline", _opening(F.col("outline"))).dropna().distinct()
+    openings = lookup_table(long_ones.select("opening", F.lit(True).alias("is_lead")).distinct())
+    looked_up = _units(texts).join(known, "digest", "left").join(openings, "opening", "left")
+    hits = staged(looked_up.where(F.col("licence").isNotNull() | F.col("is_lead")))
+    passages = _passages(texts, hits.where("is_lead").select("doc", "opening"), lookup_table(long_ones))
     found = (
-        digests.join(lookup_table(catalogue.select("licence", "digest").distinct()), "digest")
+        hits.where(F.col("licence").isNotNull())
+        .unionByName(passages.join(known, "digest"), allowMissingColumns=True)
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set("licence")).alias("licences"), F.min("place").alias("place"))
         .withColumn("strictest", F.array_min(F.transform("licences", _graded)))
     )
     return (
-        docs.select(F.struct("doc_id").alias("doc"))
+        texts.select("doc")
         .join(found, "doc", "left")
         .select(
             *("doc.doc_id", "strictest.licence", "strictest.terms"),

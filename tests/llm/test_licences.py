@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwatch.llm import queries
-from stallwatch.llm.known_licences import PUBLISHED_DIGESTS, RESERVED, known_texts
-from stallwatch.llm.licences import read_catalogue, scan_licences, standard_catalogue
+from stallwatch.llm.known_licences import PUBLISHED_DIGESTS, PUBLISHED_OUTLINES, RESERVED, known_texts
+from stallwatch.llm.licences import catalogue_of, read_catalogue, scan_licences, standard_catalogue
 from stallwatch.workspace import staged
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import by_key, supplied
@@ -66,6 +66,33 @@ def test_notices_inside_a_text_are_found_and_the_strictest_is_named(spark, catal
     ]
 
 
+def test_licences_of_several_paragraphs_are_found_inside_longer_texts(spark, catalogue):
+    mit, bsd = (FULL_TEXTS[licence].replace(".\n", ".\n\n") for licence in ("MIT", "BSD-3-Clause"))
+    filler = " ".join(prose(0, 100_000))
+    texts = [
+        f"#!/bin/sh\n{textwrap.indent(mit, '# ')}\nexit 0",
+        f"{filler}\n{bsd}\n\n{filler}\n\nCopyright (c) 2031 Ada Example\n\n{mit}\n\n{filler}",
+        f"{mit[:300]}\n\n{mit}",
+        f"code\n\n{mit.replace('free of', 'rich in')}\n\ncode",
+        f"code\n\n{mit[:-40]}\n\n{filler}",
+    ]
+    assert [row[2:] for row in scanned(spark, catalogue, texts)] == [
+        (["MIT"], False),
+        (["BSD-3-Clause", "MIT"], False),
+        (["MIT"], False),
+        ([], False),
+        ([], False),
+    ]
+
+
+def test_passages_are_found_by_shuffled_joins_and_under_a_null_id(without_broadcasts):
+    spark, mit = without_broadcasts, FULL_TEXTS["MIT"].replace(".\n", ".\n\n")
+    catalogue = catalogue_of(documents(spark, [mit]).withColumn("licence", F.lit("MIT")))
+    docs = documents(spark, [f"code\n{mit}", mit, "code"], ids=[None, 1, 2])
+    found = by_key(scan_licences(docs, catalogue), "licence", "is_licence_text")
+    assert found == {None: ("MIT", False), 1: ("MIT", True), 2: (None, False)}
+
+
 def test_odd_and_repeated_rows_each_get_a_row(spark, catalogue):
     assert scanned(spark, catalogue, [*ODD_TEXTS, "Copyright 2031 Ada Example"]) == [NOTHING] * 7
     docs = documents(spark, ["License: MIT"] * 3, ids=[1, 1, None])
@@ -86,8 +113,15 @@ def test_a_folder_of_texts_is_a_catalogue(spark, tmp_path):
 
 @pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="This system has no copies of the common licences.")
 def test_published_digests_are_those_of_the_published_texts(spark):
-    digests = {bytes(row.digest).hex() for row in read_catalogue(spark, str(SYSTEM_LICENCES)).collect()}
-    assert set(PUBLISHED_DIGESTS.values()) <= digests
+    outlines = {bytes(row.digest).hex(): row.outline for row in read_catalogue(spark, str(SYSTEM_LICENCES)).collect()}
+    assert {licence: outlines[digest] for licence, digest in PUBLISHED_DIGESTS.items()} == PUBLISHED_OUTLINES
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="This system has no copies of the common licences.")
+def test_every_published_text_is_found_in_a_bundle_of_them_all(spark, catalogue):
+    bundle = "\nThe next part comes under these terms:\n".join(path.read_text() for path in SYSTEM_LICENCES.iterdir())
+    ((_, _, licences, is_licence_text),) = scanned(spark, catalogue, [bundle])
+    assert set(PUBLISHED_DIGESTS) <= set(licences) and not is_licence_text
 
 
 def test_every_licence_line_of_the_supplied_documents_is_found(spark):
