@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import posixpath
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.workspace import staged
+from stallwatch.workspace import checkpoint, staged
 
 # So many rows of a few numbers or a digest take about 25 MB as a hash table.
 MAX_BROADCAST_ROWS = 250_000
@@ -45,6 +46,23 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame, present: bool = True) -> Data
     return rows.join(table, rows[column].eqNullSafe(table[column]), "left_semi" if present else "left_anti")
 
 
+def told_apart(rows: DataFrame, column: str) -> DataFrame:
+    """Add a number as `column` that differs even between equal rows. It is stored, so a retried task sees the same."""
+    return checkpoint(rows.withColumn(column, F.xxhash64(F.lit("row"), F.monotonically_increasing_id())))
+
+
+def with_draws(rows: DataFrame, identity: Sequence[str], limit: int) -> DataFrame:
+    """Add `draw`, a hash to deal rows out by, which no more than `limit` of them share.
+
+    It is the hash of the `identity` columns. Where more rows than that have the same, each gets a draw of its own.
+    """
+    drawn = rows.withColumn("draw", F.xxhash64(*identity))
+    crowded = derived_table(drawn.groupBy("draw").count().where(F.col("count") > limit).select("draw"))
+    if crowded.isEmpty():
+        return drawn
+    return rows_with_ids(drawn, crowded, present=False).union(told_apart(rows_with_ids(drawn, crowded), "draw"))
+
+
 def part_counts(rows: DataFrame, key: str, weight: Column, limit: int) -> DataFrame:
     """For each value of the numeric `key` that weighs more than `limit`, the number of `parts` it needs."""
     counts = rows.groupBy(key).agg(F.ceil(F.sum(weight) / limit).alias("parts"))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.llm.balancing import part_counts, with_parts
+from stallwatch.llm.balancing import part_counts, with_draws, with_parts
 from stallwatch.llm.html_blocks import PageBlocks, page_blocks
 from stallwatch.llm.suffix_array import sharing_pages
 from stallwatch.llm.urls import host_of
@@ -28,6 +28,8 @@ BLOCK_SEPARATOR = "\n\n"
 # In a group, a page weighs as one more for each so many bytes of HTML.
 _BYTES_PER_PLACE = 16_384
 
+_CARRIED = ["page_id", "url", "site", "draw"]
+
 # In scripts that are written without spaces, each character is a token.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
@@ -113,7 +115,7 @@ def _main_texts(group: pa.Table, settings: Extraction) -> pa.Table:
 
 def _parse(batch: pa.RecordBatch) -> dict:
     parsed = map(page_blocks, batch["html"].to_numpy(zero_copy_only=False))
-    return {name: batch[name] for name in ("page_id", "url", "site")} | dict(zip(PageBlocks._fields, zip(*parsed)))
+    return {name: batch[name] for name in _CARRIED} | dict(zip(PageBlocks._fields, zip(*parsed)))
 
 
 def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) -> DataFrame:
@@ -121,21 +123,23 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined in page
     order by a blank line. Only visible text is shuffled, once. A large host is dealt by page id into groups of
-    bounded size, each of which sees the template; every page is in one group and is read whole.
+    bounded size, each of which sees the template; every page is in one group and is read whole. The rows of an id
+    that would overfill a group, null included, are dealt one by one.
 
     Null or empty HTML gives an empty text. A page without a host has no fellow pages, and is judged by its markup
     alone. Repeated rows each get their text, as do rows without an id. Of equally good article elements the first is
     taken. Other columns are ignored, whatever their names. An empty table gives an empty result.
     """
     host = host_of(F.col("url"))
-    site = F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("page_id"))
-    sited = pages.select("page_id", "url", site.alias("site"), "html")
+    site = F.when(host != "", F.xxhash64(host)).otherwise(F.col("draw"))
+    drawn = with_draws(pages.select("page_id", "url", "html"), ["page_id"], settings.group_size)
+    sited = drawn.withColumn("site", site)
     weight = 1 + F.coalesce(F.octet_length("html"), F.lit(0)) / _BYTES_PER_PLACE
     counts = part_counts(sited, "site", weight, settings.group_size)
 
     columns = "declared boolean, blocks array<string>, holders array<int>, closeness array<int>"
-    parsed = map_slices(sited.withColumn("html", text_of("html")), "html", _parse, ["page_id", "url", "site"], columns)
+    parsed = map_slices(sited.withColumn("html", text_of("html")), "html", _parse, _CARRIED, columns)
     schema = parsed.select("page_id", "url").schema.add("text", "string")
-    grouped = with_parts(parsed, counts, "site", "page_id").withColumn("group", F.xxhash64("site", "part"))
+    grouped = with_parts(parsed, counts, "site", "draw").withColumn("group", F.xxhash64("site", "part"))
     texts = grouped.groupBy("group").applyInArrow(lambda group: _main_texts(group, settings), schema)
     return texts.withColumn("n_chars", F.length("text").cast("long"))

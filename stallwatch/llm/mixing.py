@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.llm.balancing import lookup_table
-from stallwatch.llm.prefix_sums import with_prefix_sums
+from stallwatch.llm.prefix_sums import with_prefix_sums, with_sums_in_order
 from stallwatch.llm.words import WORD, first_words, word_count
 from stallwatch.operators.ranking import numbered, running_totals
 from stallwatch.workspace import staged
@@ -125,9 +125,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     at_cut = key == F.col("key")
     if not cuts.where(F.col("rows") > 1).isEmpty():
         # Rows that share the id at a cut take what is left in turn.
-        in_turn = Window.partitionBy("source").orderBy(size).rowsBetween(Window.unboundedPreceding, 0)
-        tied = placed.where(at_cut).withColumn("left", left - F.sum(size).over(in_turn) + size)
-        placed = placed.where(~at_cut).union(tied)
+        tied = with_sums_in_order(placed.where(at_cut).withColumn("size", size), "source", ["size"], "size")
+        placed = placed.where(~at_cut).union(tied.withColumn("left", left - F.col("before")).select(*placed.columns))
 
     times = F.col("epochs") + ((key < F.col("key")) | at_cut & (left > 0)).cast("long")
     repeated = placed.withColumn("epoch", F.explode(F.when(times > 0, F.sequence(F.lit(1).cast("long"), times))))

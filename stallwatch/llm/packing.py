@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stallwatch.llm.balancing import with_draws
 from stallwatch.llm.vocabulary import WordEncoder, once_per_worker
 from stallwatch.llm.words import bounds_of, map_slices, owners_of, split_words, text_of
 from stallwatch.workspace import staged
@@ -24,6 +25,9 @@ from stallwatch.workspace import staged
 OPEN_BINS = 1024
 WAVES_PER_STREAM = 8
 
+# More repeats of a piece than this are spread over the waves.
+_REPEATS_PER_WAVE = 4096
+
 _ID = np.dtype("<u4")
 
 # Text that a tokenizer encodes differently word by word if it keeps white space or looks across it.
@@ -143,8 +147,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int = OPEN_BINS) ->
     for one `OpenBins`. Each wave arrives longest piece first, so its short pieces plug the gaps before the next
     wave makes the fullest bins close. Streams are independent, and their number grows with the input.
 
-    The result does not depend on how the input is partitioned. Pieces of equal length go by id, and repeated
-    pieces each get a place. A length that is null or outside 1 to `capacity` is refused. No pieces give no rows.
+    Pieces of equal length go by id, and repeated pieces each get a place. Thousands under one id, null included, are
+    dealt one by one; only then does the result depend on how the input is partitioned. A length that is null or
+    outside 1 to `capacity` is refused. No pieces give no rows.
     """
     if open_bins < 1:
         raise ValueError("open_bins must be positive.")
@@ -154,9 +159,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int = OPEN_BINS) ->
     if misfits:
         raise ValueError(f"{misfits} pieces have no length between 1 and {capacity}.")
     wave_count = max(1, math.ceil(2 * (tokens or 0) / (capacity * open_bins)))
-    wave = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(wave_count))
     arriving = (
-        pieces.select(F.struct("*").alias("row"), wave.alias("wave"))
+        with_draws(pieces.select(F.struct("*").alias("row")), ["row.doc_id", "row.piece"], _REPEATS_PER_WAVE)
+        .withColumn("wave", F.pmod("draw", F.lit(wave_count)))
         .withColumn("stream", F.col("wave") % math.ceil(wave_count / WAVES_PER_STREAM))
         .repartition("stream")
         .sortWithinPartitions("stream", "wave", F.col("row.length").desc(), "row.doc_id", "row.piece")

@@ -7,9 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stallwatch.llm.balancing import derived_table, told_apart
+from stallwatch.operators.ranking import running_totals
+
 # Enough ranges that even a single group fills all shuffle partitions evenly.
 _RANGES_PER_PARTITION = 8
 
+# Chance alone puts no range this many rows above twice an even share of its group.
+_SURPLUS_ROWS = 10_000
+
+
+def with_sums_in_order(rows: DataFrame, group: str, order: Sequence[str], amount: str) -> DataFrame:
+    """Add `before` for any `order`, from sampled ranges that also cut through a run of equal rows."""
+    summed = running_totals(told_apart(rows, "_place"), [*order, "_place"], [amount], by=[group])
+    return summed.select(*rows.columns, (F.col(f"{amount}_so_far") - F.col(amount)).alias("before"))
+
 
 def with_prefix_sums(
     rows: DataFrame, group: str, key: str, amount: str, ties: Sequence[str] = (), facts: DataFrame | None = None
@@ -18,7 +30,8 @@ def with_prefix_sums(
 
     Rows are ordered by `key`, a 64-bit hash, and then by `ties`. The hash is uniform, so its leading bits cut
     every group into even ranges without sampling. Each range is sorted and summed by itself, then shifted by the
-    totals of the ranges before it. `rows` are read twice, so they should be stored or cheap.
+    totals of the ranges before it. `rows` are read twice, so they should be stored or cheap. If a much repeated key
+    crowds its range, `with_sums_in_order` gives the same sums instead.
 
     The columns of `facts`, one row per group, are added too. They reach the rows by way of the ranges, so a hot
     group does not become a hot join key.
@@ -31,10 +44,20 @@ def with_prefix_sums(
     def earlier(window: WindowSpec) -> Column:
         return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(amount)
 
-    totals = ranged.groupBy("_group", "_range").agg(F.sum(amount).alias(amount))
-    offsets = totals.withColumn("_offset", earlier(Window.partitionBy("_group").orderBy("_range"))).drop(amount)
-    if facts is not None:
-        offsets = offsets.join(facts.withColumn("_group", F.struct(group)).drop(group), "_group")
+    def with_facts(grouped: DataFrame) -> DataFrame:
+        if facts is None:
+            return grouped
+        keyed = facts.withColumn("_group", F.struct(group)).drop(group)
+        return grouped.join(keyed, F.struct(group) == F.col("_group")).drop("_group")
+
+    sums = F.sum(amount).alias(amount), F.count("*").alias("_rows")
+    totals, same_group = derived_table(ranged.groupBy("_group", "_range").agg(*sums)), Window.partitionBy("_group")
+    surplus = F.col("_rows") - 2 * F.sum("_rows").over(same_group) / 2**range_bits
+    if not totals.select(surplus.alias("surplus")).where(F.col("surplus") > _SURPLUS_ROWS).isEmpty():
+        return with_facts(with_sums_in_order(ranged.drop("_group", "_range"), group, [key, *ties], amount))
+
+    offsets = with_facts(totals.select("_group.*", "_range", earlier(same_group.orderBy("_range")).alias("_offset")))
+    offsets = offsets.withColumn("_group", F.struct(group)).drop(group)
     within_range = earlier(Window.partitionBy("_group", "_range").orderBy(key, *ties))
     summed = ranged.join(offsets, ["_group", "_range"]).withColumn("before", F.col("_offset") + within_range)
     return summed.drop("_group", "_range", "_offset")

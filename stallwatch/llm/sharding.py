@@ -58,7 +58,7 @@ def assign_shards(rows: DataFrame, shard_count: int, key: str = "doc_id") -> Dat
     """Add each row's `shard` and its `slot` there, from 0 without gaps, replacing columns of those names.
 
     Slots follow a second hash of the key, so a shard read in slot order is shuffled, and rows keep their
-    relative order when shards are added. They are counted in ranges; no task holds a whole shard.
+    relative order when shards are added. They are counted in ranges; no task holds a whole shard or hot key.
 
     Rows with the same key, null included, share a shard and take neighbouring slots. Other columns pass through
     as they are, nulls and long texts too. An empty table gives an empty result.
