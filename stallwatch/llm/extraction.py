@@ -4,24 +4,29 @@ Markup gives away some furniture, also where its text changes from page to page,
 rest of a site's template shows by repetition: the token streams of a host's pages are concatenated, a suffix array
 finds the long runs that many distinct pages share, the blocks that those runs cover are removed, and the unique
 runs around the headline are kept.
+
+A large host is dealt into groups, each with a suffix array of bounded size. The groups name the runs that may be
+frequent on the host, all groups count those, and every page is judged by the sums.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stallwatch.llm.balancing import part_counts, with_draws, with_parts
 from stallwatch.llm.html_blocks import PageBlocks, page_blocks
-from stallwatch.llm.suffix_array import sharing_pages
+from stallwatch.llm.suffix_array import covering_counts, run_counts, sharing_pages
 from stallwatch.llm.urls import host_of
-from stallwatch.llm.words import bounds_of, map_slices, owners_of, run_sums, split_words, text_of
+from stallwatch.llm.words import Words, bounds_of, map_slices, owners_of, run_sums, split_words, text_of, window_hashes
 
 BLOCK_SEPARATOR = "\n\n"
 
@@ -35,7 +40,7 @@ _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar
 
 
 class Evidence(NamedTuple):
-    """When a run counts as template: it is on `min_pages` pages and `page_share` of its group.
+    """When a run counts as template: it is on `min_pages` pages and `page_share` of its host's pages with text.
 
     It must also be on more pages than the page's own text, which is the least repeated `own_share` of its tokens.
     That keeps copies and versions of one article from erasing each other.
@@ -47,8 +52,9 @@ class Evidence(NamedTuple):
 
 
 class Extraction(NamedTuple):
-    """Runs of `min_run` tokens are compared among about `group_size` pages, and remove a block at `coverage`.
+    """Runs of `min_run` tokens are compared among all pages of a host, and remove a block at `coverage`.
 
+    A task holds about `group_size` pages at a time, which has no effect on the texts.
     Articles may quote the same passage, so removing text from a declared article takes stronger evidence.
     """
 
@@ -58,17 +64,99 @@ class Extraction(NamedTuple):
     in_article: Evidence = Evidence(min_pages=4, page_share=0.7, own_share=0.3)
     elsewhere: Evidence = Evidence(min_pages=2, page_share=0.3, own_share=0.1)
 
+    @property
+    def rare_share(self) -> float:
+        """Half the least share of a host's pages that a template run is on."""
+        return min(self.in_article.page_share, self.elsewhere.page_share) / 2
+
 
-def _token_streams(blocks: pa.Array, page_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All blocks as one row of tokens, and each block's bounds in it.
+class _Streams:
+    """The blocks of a group's pages as one row of `tokens`, with the bounds of each block and each page in it.
 
     A block is its words and a separator. The last separator of a page is that page's own.
     """
-    words = split_words(pc.replace_substring_regex(blocks, _UNSPACED, r" \0 "))
-    separators = np.full(len(blocks), len(words.distinct))
-    filled = np.flatnonzero(np.diff(page_bounds))
-    separators[page_bounds[filled + 1] - 1] += 1 + filled
-    return np.insert(words.codes, words.bounds[1:], separators), words.bounds + np.arange(len(words.bounds))
+
+    def __init__(self, group: pa.Table) -> None:
+        blocks, first_blocks = pc.list_flatten(group["blocks"]).combine_chunks(), bounds_of(_block_counts(group))
+        words = split_words(pc.replace_substring_regex(blocks, _UNSPACED, r" \0 "))
+        separators = np.full(len(blocks), len(words.distinct))
+        filled = np.flatnonzero(np.diff(first_blocks))
+        separators[first_blocks[filled + 1] - 1] += 1 + filled
+        self.tokens = np.insert(words.codes, words.bounds[1:], separators)
+        self.block_bounds = words.bounds + np.arange(len(words.bounds))
+        self.page_bounds = self.block_bounds[first_blocks]
+        self.owners = owners_of(self.page_bounds)
+        self._distinct = words.distinct
+
+    def hashed_runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and hash of each run that ends before its page's own separator. Hashes hold across groups."""
+        starts = np.flatnonzero(np.arange(len(self.tokens)) + length < self.page_bounds[self.owners + 1])
+        spellings = pa.concat_arrays([self._distinct, pa.array([BLOCK_SEPARATOR], self._distinct.type)])
+        stream = Words(spellings, np.minimum(self.tokens, len(self._distinct)), np.array([0, len(self.tokens)]))
+        return starts, window_hashes(stream, length)[0].view(np.int64)[starts]
+
+
+def _block_counts(group: pa.Table) -> np.ndarray:
+    return pc.list_value_length(group["blocks"]).to_numpy()
+
+
+def _host_list(host: pa.Table, name: str) -> np.ndarray:
+    return pc.list_flatten(host[name]).to_numpy()
+
+
+def _look_up(streams: _Streams, runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where in the streams one of the hashed `runs` starts, and which of them."""
+    starts, hashes = streams.hashed_runs(length)
+    which = pc.index_in(hashes, pa.array(runs)).fill_null(-1).to_numpy()
+    return starts[which >= 0], which[which >= 0].astype(np.int64)
+
+
+def _run_rows(group: pa.Table, runs: np.ndarray | tuple = (), pages: np.ndarray | tuple = ()) -> pa.Table:
+    sites = pa.repeat(group["site"][0], len(runs))
+    return pa.table({"site": sites, "run": pa.array(runs, pa.int64()), "pages": pa.array(pages, pa.int64())})
+
+
+def _census(group: pa.Table) -> pa.Table:
+    """One row with the group's number of pages with text, or none if the group is its whole host."""
+    row = group.select(["site", "group"]).slice(0, 1)
+    row = row.append_column("pages", pa.array([np.count_nonzero(_block_counts(group))], pa.int64()))
+    return row if group["parts"][0].as_py() > 1 else row.slice(0, 0)
+
+
+def _surpluses(group: pa.Table, host: pa.Table, settings: Extraction) -> pa.Table:
+    """The runs that are on more than the rare share of the group's pages, and on how many more."""
+    rows, host_pages = _run_rows(group), 0
+    if len(host) and (pages := np.count_nonzero(_block_counts(group))):
+        streams, host_pages = _Streams(group), host["host_pages"][0].as_py()
+        starting, distinct = run_counts(streams.tokens, streams.owners, settings.min_run)
+        surplus = np.zeros_like(starting)
+        surplus[distinct] = starting[distinct] - int(settings.rare_share * pages)
+        starts, hashes = streams.hashed_runs(settings.min_run)
+        named = surplus[starts] > 0
+        rows = _run_rows(group, hashes[named], surplus[starts[named]])
+    return rows.append_column("host_pages", pa.repeat(host_pages, len(rows)))
+
+
+def _candidate_counts(group: pa.Table, host: pa.Table, settings: Extraction) -> pa.Table:
+    """How many of the group's pages have each of the host's `runs`."""
+    runs = _host_list(host, "runs")
+    if not len(runs):
+        return _run_rows(group)
+    streams = _Streams(group)
+    starts, which = _look_up(streams, runs, settings.min_run)
+    found, pages = np.unique(np.unique(which << 32 | streams.owners[starts]) >> 32, return_counts=True)
+    return _run_rows(group, runs[found], pages)
+
+
+def _host_sharing(streams: _Streams, host: pa.Table, min_run: int) -> np.ndarray:
+    """`sharing_pages` over the whole host. A run that is too rare to be template may count as unshared."""
+    if not len(host):
+        return sharing_pages(streams.tokens, streams.owners, min_run)
+    starting = np.ones(len(streams.tokens), np.int64)
+    if len(runs := _host_list(host, "runs")):
+        starts, which = _look_up(streams, runs, min_run)
+        starting[starts] = _host_list(host, "run_pages")[which]
+    return covering_counts(starting, min_run)
 
 
 def _is_template(
@@ -91,22 +179,22 @@ def _around_headline(sizes: np.ndarray, holders: np.ndarray, closeness: np.ndarr
     return closeness >= min(closeness[longest_run].min(), np.flatnonzero(3 * within >= within[0])[-1])
 
 
-def _main_texts(group: pa.Table, settings: Extraction) -> pa.Table:
+def _main_texts(group: pa.Table, host: pa.Table, settings: Extraction) -> pa.Table:
     """The main text of each page in one group of a host."""
     blocks, holders, closeness = (pc.list_flatten(group[name]).combine_chunks() for name in PageBlocks._fields[1:])
-    page_bounds = bounds_of(pc.list_value_length(group["blocks"]).to_numpy())
-    tokens, block_bounds = _token_streams(blocks, page_bounds)
-    sharing = sharing_pages(tokens, owners_of(block_bounds[page_bounds]), settings.min_run)
+    page_bounds, streams = bounds_of(_block_counts(group)), _Streams(group)
+    sharing = _host_sharing(streams, host, settings.min_run)
     blocks, holders, closeness = blocks.to_numpy(zero_copy_only=False), holders.to_numpy(), closeness.to_numpy()
 
     texts, declared = [""] * len(group), group["declared"].to_pylist()
     filled = np.flatnonzero(np.diff(page_bounds))
+    host_pages = host["host_pages"][0].as_py() if len(host) else len(filled)
     for page in filled:
         span = slice(page_bounds[page], page_bounds[page + 1])
-        bounds = block_bounds[span.start : span.stop + 1]
+        bounds = streams.block_bounds[span.start : span.stop + 1]
         evidence = settings.in_article if declared[page] else settings.elsewhere
         own_tokens = sharing[bounds[0] : bounds[-1]]
-        kept = ~_is_template(own_tokens, bounds - bounds[0], len(filled), evidence, settings.coverage)
+        kept = ~_is_template(own_tokens, bounds - bounds[0], host_pages, evidence, settings.coverage)
         if not declared[page] and kept.any():
             kept &= _around_headline(np.diff(bounds) * kept, holders[span], closeness[span])
         texts[page] = BLOCK_SEPARATOR.join(blocks[span][kept])
@@ -118,13 +206,43 @@ def _parse(batch: pa.RecordBatch) -> dict:
     return {name: batch[name] for name in _CARRIED} | dict(zip(PageBlocks._fields, zip(*parsed)))
 
 
+def _map_groups(
+    groups: GroupedData, hosts: DataFrame, step: Callable[..., pa.Table], settings: Extraction, schema: StructType | str
+) -> DataFrame:
+    """Apply `step` to each group and its row of `hosts`. A group that is its whole host has no such row."""
+    return groups.cogroup(hosts.groupBy("group")).applyInArrow(lambda group, host: step(group, host, settings), schema)
+
+
+def _host_counts(groups: GroupedData, settings: Extraction) -> DataFrame:
+    """For each group of a divided host: `host_pages`, the `runs` that may be template, and their exact `run_pages`.
+
+    A template run is on twice the rare share of the host's pages. However they are dealt, its surpluses over that
+    share of each group then add up to the rare share of the host, so no template run is missed. And as a run with such
+    a surplus is on that many pages, a host's list is at most 1 / `rare_share` times as long as its average page.
+    """
+    census = groups.applyInArrow(_census, "site long, group long, pages long")
+    hosts = census.select("site", "group", F.sum("pages").over(Window.partitionBy("site")).alias("host_pages"))
+    run_rows, total, runs = "site long, run long, pages long", F.sum("pages").alias("pages"), F.collect_list("run")
+
+    surpluses = _map_groups(groups, hosts, _surpluses, settings, f"{run_rows}, host_pages long")
+    summed = surpluses.groupBy("site", "host_pages", "run").agg(total)
+    frequent = summed.where(F.col("pages") >= F.floor(F.col("host_pages") * settings.rare_share))
+    candidates = hosts.join(frequent.groupBy("site").agg(runs.alias("runs")), "site", "left")
+
+    counts = _map_groups(groups, candidates, _candidate_counts, settings, run_rows).groupBy("site", "run").agg(total)
+    listed = counts.groupBy("site").agg(F.collect_list(F.struct("run", "pages")).alias("counts"))
+    lists = listed.select("site", F.col("counts.run").alias("runs"), F.col("counts.pages").alias("run_pages"))
+    return hosts.join(lists, "site", "left")
+
+
 def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) -> DataFrame:
     """For each page (`page_id`, `url`, `html`): `page_id`, `url`, its main `text` and that text's `n_chars`.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined in page
     order by a blank line. Only visible text is shuffled, once. A large host is dealt by page id into groups of
-    bounded size, each of which sees the template; every page is in one group and is read whole. The rows of an id
-    that would overfill a group, null included, are dealt one by one.
+    bounded size; every page is in one group, is read whole, and is judged by counts over its whole host, which are
+    exact up to collisions of 64-bit hashes. The rows of an id that would overfill a group, null included, are dealt
+    one by one.
 
     Null or empty HTML gives an empty text. A page without a host has no fellow pages, and is judged by its markup
     alone. Repeated rows each get their text, as do rows without an id. Of equally good article elements the first is
@@ -141,5 +259,6 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
     parsed = map_slices(sited.withColumn("html", text_of("html")), "html", _parse, _CARRIED, columns)
     schema = parsed.select("page_id", "url").schema.add("text", "string")
     grouped = with_parts(parsed, counts, "site", "draw").withColumn("group", F.xxhash64("site", "part"))
-    texts = grouped.groupBy("group").applyInArrow(lambda group: _main_texts(group, settings), schema)
+    groups = grouped.groupBy("group")
+    texts = _map_groups(groups, _host_counts(groups, settings), _main_texts, settings, schema)
     return texts.withColumn("n_chars", F.length("text").cast("long"))

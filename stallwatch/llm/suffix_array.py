@@ -25,8 +25,8 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = intervals
 
 
-def sharing_pages(tokens: np.ndarray, page: np.ndarray, min_run: int) -> np.ndarray:
-    """For each token, the most pages that share one run of `min_run` tokens covering it.
+def run_counts(tokens: np.ndarray, page: np.ndarray, min_run: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, how many pages have the run of `min_run` tokens that it starts; and one start of each run.
 
     `page` numbers the page of each token. Every page must end in a token of its own, so that no run spans two.
     """
@@ -35,7 +35,17 @@ def sharing_pages(tokens: np.ndarray, page: np.ndarray, min_run: int) -> np.ndar
     pages_per_interval = np.bincount(visits[np.diff(visits, prepend=-1) != 0] >> 32)
     starting = np.empty(len(tokens), np.int32)
     starting[order] = pages_per_interval[intervals]
+    return starting, order[np.diff(intervals, prepend=-1) != 0]
+
+
+def covering_counts(starting: np.ndarray, min_run: int) -> np.ndarray:
+    """For each token, the highest count of a run that covers it, given that of the run which each token starts."""
     covering = starting.copy()
     for shift in range(1, min_run):
         np.maximum(covering[shift:], starting[:-shift], out=covering[shift:])
     return covering
+
+
+def sharing_pages(tokens: np.ndarray, page: np.ndarray, min_run: int) -> np.ndarray:
+    """For each token, the most pages that share one run of `min_run` tokens covering it."""
+    return covering_counts(run_counts(tokens, page, min_run)[0], min_run)

@@ -110,6 +110,29 @@ def test_a_template_without_telling_markup_is_removed_by_repetition(spark, group
     assert extracted(spark, pages, Extraction(group_size=group_size)) == list(map(article, range(202)))
 
 
+@pytest.mark.parametrize("group_size", [3, 256, 10_000])
+def test_one_very_long_page_does_not_change_the_texts_of_its_host(spark, group_size):
+    pages = [f"<article>{marked_up(article(number))}<p>{sentence(1)}</article>" for number in range(6)]
+    pages[0] += f"<script>{' ' * 20_000_000}</script>"
+    texts = extracted(spark, [("http://news.test/", page) for page in pages], Extraction(group_size=group_size))
+    assert texts == list(map(article, range(6)))
+
+
+@pytest.mark.parametrize("group_size", [1, 4, 15, 256])
+def test_runs_at_the_thresholds_are_judged_by_the_whole_host(without_broadcasts, group_size):
+    pages, expected = [], []
+    for tag, needed in (("article", 42), ("div", 18)):
+        for number in range(60):
+            expected.append(article(number) + [sentence(1)] * (number < needed - 1))
+            notice = f"<p>{sentence(2)}" * (number >= 60 - needed)
+            pages.append((f"http://{tag}.test/", f"<{tag}>{marked_up(expected[-1])}{notice * 2}</{tag}>"))
+        pages += [(f"http://{tag}.test/", "")] * 20
+        expected += [[""]] * 20
+    pages += [("http://mirror.test/", marked_up(article(0)))] * 20
+    expected += [article(0)] * 20
+    assert extracted(without_broadcasts, pages, Extraction(group_size=group_size)) == expected
+
+
 def test_unmarked_comments_go_and_quotations_and_copies_stay(spark):
     quotation, notice = sentence(1), sentence(2)
     articles = [article(number) + [quotation] * (number % 3 == 0) for number in range(12)]
