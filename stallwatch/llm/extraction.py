@@ -3,7 +3,7 @@
 Markup gives away some furniture, also where its text changes from page to page, as in adverts and comments. The
 rest of a site's template shows by repetition: the token streams of a host's pages are concatenated, a suffix array
 finds the long runs that many distinct pages share, the blocks that those runs cover are removed, and the unique
-runs around the headline are kept.
+runs are kept, except for a thread of comments after the article.
 
 A large host is dealt into groups, each with a suffix array of bounded size. The groups name the runs that may be
 frequent on the host, all groups count those, and every page is judged by the sums.
@@ -172,19 +172,28 @@ def _is_template(
     return run_sums(covered, bounds) >= coverage * (np.diff(bounds) - 1)
 
 
-def _around_headline(sizes: np.ndarray, holders: np.ndarray, closeness: np.ndarray) -> np.ndarray:
-    """The blocks of the smallest element that holds the headline, the longest run of paragraphs and a third of all."""
-    longest_run = holders == np.bincount(holders, sizes).argmax()
-    within = np.cumsum(np.bincount(closeness, sizes)[::-1])[::-1]
-    return closeness >= min(closeness[longest_run].min(), np.flatnonzero(3 * within >= within[0])[-1])
+def _is_comment(sizes: np.ndarray, holders: np.ndarray, closeness: np.ndarray, threaded: np.ndarray) -> np.ndarray:
+    """Which of a page's unique blocks are comments that the markup does not name. In doubt, none are.
+
+    The headline's container must hold an article of its own: a run of at least three blocks, more than twice as long
+    as any comment. All that follows that container must be laid out as a thread.
+    """
+    beside_headline, none = closeness > 0, np.zeros(len(sizes), bool)
+    if not beside_headline.any() or threaded[beside_headline].any():
+        return none
+    after = np.arange(len(sizes)) > np.flatnonzero(beside_headline)[-1]
+    if not after.any() or not threaded[after].all():
+        return none
+    body = sizes[beside_headline & (holders == np.bincount(holders, sizes * beside_headline).argmax())]
+    return after if len(body) >= 3 and body.sum() > 2 * np.bincount(holders, sizes * after).max() else none
 
 
 def _main_texts(group: pa.Table, host: pa.Table, settings: Extraction) -> pa.Table:
     """The main text of each page in one group of a host."""
-    blocks, holders, closeness = (pc.list_flatten(group[name]).combine_chunks() for name in PageBlocks._fields[1:])
+    columns = (pc.list_flatten(group[name]).combine_chunks() for name in PageBlocks._fields[1:])
+    blocks, *layout = (column.to_numpy(zero_copy_only=False) for column in columns)
     page_bounds, streams = bounds_of(_block_counts(group)), _Streams(group)
     sharing = _host_sharing(streams, host, settings.min_run)
-    blocks, holders, closeness = blocks.to_numpy(zero_copy_only=False), holders.to_numpy(), closeness.to_numpy()
 
     texts, declared = [""] * len(group), group["declared"].to_pylist()
     filled = np.flatnonzero(np.diff(page_bounds))
@@ -195,8 +204,8 @@ def _main_texts(group: pa.Table, host: pa.Table, settings: Extraction) -> pa.Tab
         evidence = settings.in_article if declared[page] else settings.elsewhere
         own_tokens = sharing[bounds[0] : bounds[-1]]
         kept = ~_is_template(own_tokens, bounds - bounds[0], host_pages, evidence, settings.coverage)
-        if not declared[page] and kept.any():
-            kept &= _around_headline(np.diff(bounds) * kept, holders[span], closeness[span])
+        if not declared[page]:
+            kept[np.flatnonzero(kept)] = ~_is_comment(np.diff(bounds)[kept], *(column[span][kept] for column in layout))
         texts[page] = BLOCK_SEPARATOR.join(blocks[span][kept])
     return group.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
@@ -255,7 +264,8 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
     weight = 1 + F.coalesce(F.octet_length("html"), F.lit(0)) / _BYTES_PER_PLACE
     counts = part_counts(sited, "site", weight, settings.group_size)
 
-    columns = "declared boolean, blocks array<string>, holders array<int>, closeness array<int>"
+    layout = "holders array<int>, closeness array<int>, threaded array<boolean>"
+    columns = f"declared boolean, blocks array<string>, {layout}"
     parsed = map_slices(sited.withColumn("html", text_of("html")), "html", _parse, _CARRIED, columns)
     schema = parsed.select("page_id", "url").schema.add("text", "string")
     grouped = with_parts(parsed, counts, "site", "draw").withColumn("group", F.xxhash64("site", "part"))

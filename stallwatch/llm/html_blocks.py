@@ -50,19 +50,23 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 _DESCRIPTIVE_CLASSES = ("has-", "with-", "no-", "tag-", "category-")
 
 MAX_LINK_SHARE = 0.5
+MIN_THREAD_ENTRIES = 3
+MAX_ENTRY_CHARS = 500
 
 
 class PageBlocks(NamedTuple):
     """The blocks that may belong to a page's article, in page order.
 
     `declared` tells whether the markup says that they do. Each block has the number of the element that holds it and
-    its fellow paragraphs, and its closeness: how many elements hold both it and the headline.
+    its fellow paragraphs; its closeness, which is how many containers inside the page's main part hold both it and the
+    headline; and whether it is `threaded`, that is laid out like a comment.
     """
 
     declared: bool
     blocks: list[str]
     holders: list[int]
     closeness: list[int]
+    threaded: list[bool]
 
 
 @dataclass(slots=True)
@@ -74,6 +78,7 @@ class _Element:
     holder: int = 0
     first: int = 0
     end: int = 0
+    parent_box: int = 0
     role: str = ""
     unread: bool = False
     in_link: bool = False
@@ -152,7 +157,7 @@ class _Page:
 
         parent = self._stack[-1]
         role = _role(tag, attributes, parent.in_article) if attributes or tag not in _PARAGRAPHS else ""
-        element = _Element(tag, parent.box, parent.holder, len(self.texts), role=role)
+        element = _Element(tag, parent.box, parent.holder, len(self.texts), parent_box=parent.box, role=role)
         element.unread = parent.unread or role == "unread"
         element.in_link = parent.in_link or tag == "a" and "href" in attributes.lower()
         element.in_article = parent.in_article or role == "article"
@@ -199,6 +204,26 @@ def _outside_furniture(page: _Page) -> list[bool]:
     return [depth == 0 for depth in accumulate(nesting[:-1])]
 
 
+def _threaded(page: _Page) -> list[bool]:
+    """Whether each block lies in a thread: a container of nothing but several short divs of plain paragraphs."""
+    chars, children = _Totals([len(text) for text in page.texts]), defaultdict(list)
+    for element in page.elements[1:]:
+        if chars[element]:
+            children[element.parent_box].append(element)
+
+    def is_entry(element: _Element) -> bool:
+        plain = all(child.tag == "p" for child in children.get(element.box, ()))
+        return element.tag == "div" and plain and chars[element] <= MAX_ENTRY_CHARS
+
+    threaded = [False] * len(page.texts)
+    for box, entries in children.items():
+        thread = page.elements[box]
+        if thread.tag in ("div", "section") and len(entries) >= MIN_THREAD_ENTRIES:
+            if sum(chars[entry] for entry in entries if is_entry(entry)) == chars[thread]:
+                threaded[thread.first : thread.end] = [True] * (thread.end - thread.first)
+    return threaded
+
+
 def page_blocks(html: str) -> PageBlocks:
     """The blocks of the page's article element; without one, the blocks of its main part that are not mostly links."""
     page = _Page(html.removeprefix("\N{BYTE ORDER MARK}"))
@@ -215,20 +240,21 @@ def page_blocks(html: str) -> PageBlocks:
     # Teasers and comments are marked up as articles too, but have neither the headline nor much of the text.
     if article and (headlines[article] or 3 * chars[article] >= chars[main]):
         texts = [page.texts[block] for block in range(article.first, article.end) if usable[block]]
-        return PageBlocks(True, texts, [0] * len(texts), [0] * len(texts))
+        return PageBlocks(True, texts, [0] * len(texts), [0] * len(texts), [False] * len(texts))
 
     span = range(main.first, main.end)
     blocks = [block for block in span if usable[block] and page.link_shares[block] <= MAX_LINK_SHARE]
     headline = next((block for block in blocks if is_headline[block]), -1)
     nesting = [0] * (len(page.texts) + 1)
-    for element in page.elements:
-        if element.first <= headline < element.end and element.tag != "section":
+    for element in page.elements[main.box + 1 :]:
+        if element.first <= headline < element.end and element.tag != "body":
             nesting[element.first] += 1
             nesting[element.end] -= 1
-    closeness = list(accumulate(nesting))
+    closeness, threaded = list(accumulate(nesting)), _threaded(page)
     return PageBlocks(
         False,
         [page.texts[block] for block in blocks],
         [page.boxes[block].holder for block in blocks],
         [closeness[block] for block in blocks],
+        [threaded[block] for block in blocks],
     )

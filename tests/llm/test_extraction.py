@@ -146,6 +146,27 @@ def test_unmarked_comments_go_and_quotations_and_copies_stay(spark):
     assert extracted(spark, pages) == articles
 
 
+def test_an_article_in_several_containers_is_kept_whole(spark):
+    opening, boxes = "<div><h1>{}</h1><p>{}<p>{}</div>", "<div><p>{}</p></div>" * 3
+    layouts = [
+        ("<div><div><h1>{}</h1><p>{}</p></div><div><p>{}</p></div><div><p>{}</p></div></div>", [1, 400, 300, 300]),
+        (f"<body>{opening}{boxes}</body>", [4, 200, 200, 20, 20, 20]),
+        (f"<div>{opening}<div>{boxes}</div></div>", [4, 200, 200, 20, 20, 20]),
+        (f"{opening}<div>{boxes}</div>", [4, 200, 200, 150, 150, 150]),
+        (f"{opening}<div>{boxes}</div>", [4, 20, 20, 25, 25, 25]),
+        (f"{opening}<div><h2>{{}}</h2>{boxes}</div>", [4, 200, 200, 3, 20, 20, 20]),
+        (f"{opening}<div>{boxes}</div><p>{{}}", [4, 200, 200, 20, 20, 20, 50]),
+        (f"{opening}<ul><li>{{}}<li>{{}}<li>{{}}</ul>", [4, 200, 200, 20, 20, 20]),
+        (f"<div>{boxes}</div>{opening}", [20, 20, 20, 4, 200, 200]),
+        (f"<div><h1>{{}}</h1><p>{{}}</div><div>{boxes}</div>", [4, 100, 20, 20, 20]),
+    ]
+    pages, articles = [], []
+    for number, (layout, lengths) in enumerate(layouts):
+        articles.append([sentence(100 * number + place, length) for place, length in enumerate(lengths)])
+        pages.append(("http://news.test/", layout.format(*articles[-1])))
+    assert extracted(spark, pages) == articles
+
+
 def test_a_template_is_found_in_a_script_without_spaces(spark):
     def line(number):
         return "".join(chr(0x4E00 + 40 * number + place) for place in range(30))
