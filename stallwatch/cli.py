@@ -7,6 +7,7 @@ import inspect
 import logging
 import tempfile
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,7 +124,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     job = options.pop("job")
     if boosting := {name: options.pop(name) for name in ("trees", "partitions", "model_store") if name in options}:
-        options["settings"] = Boosting(**boosting)
+        options["settings"] = replace(Boosting.for_session(spark), **boosting)
     if "scores_dir" in options:
         options["scores"] = scoring.read_scores(spark, options.pop("scores_dir"))
     job(spark, **options).show(truncate=40)

@@ -59,8 +59,9 @@ class Experiment:
     model_dir: str | None = None
 
     @classmethod
-    def prepare(cls, market: Marketplace, cutoff: date, settings: Boosting, folds: int = FOLDS) -> Experiment:
-        """Build the cohort at `cutoff` and deal it into split and folds."""
+    def prepare(cls, market: Marketplace, cutoff: date, settings: Boosting | None, folds: int = FOLDS) -> Experiment:
+        """Build the cohort at `cutoff` and deal it into split and folds. Without `settings`, the session's apply."""
+        settings = settings or Boosting.for_session(market.sellers.sparkSession)
         inputs = ModelInputs.discover(market.sellers)
         cohort = checkpoint(assign_samples(model_cohort(market, cutoff, inputs), folds=folds, seed=settings.seed))
         return cls(cohort, inputs, ClassCounts.of(cohort).is_imbalanced, settings, folds)

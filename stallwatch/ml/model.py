@@ -21,6 +21,8 @@ from stallwatch.operators.features import FEATURES
 from stallwatch.sources.folders import Journal
 from stallwatch.workspace import checkpoint
 
+PARTITIONS_SETTING = "spark.stallwatch.boosting.partitions"
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -43,6 +45,18 @@ class Boosting:
     partitions: int = 2
     model_store: str | None = field(default=None, repr=False)
 
+    @classmethod
+    def for_session(cls, spark: SparkSession) -> Boosting:
+        """The settings of a job that is given none, with the `partitions` of `PARTITIONS_SETTING`.
+
+        Without that setting a cluster gets one for each core, so that every executor shares in a fit. A local
+        session has no executors to reach and keeps the default, which gives the same scores on any machine.
+        """
+        context = spark.sparkContext
+        is_local = context.master.partition("[")[0] == "local"
+        default = cls.partitions if is_local else max(cls.partitions, context.defaultParallelism)
+        return cls(partitions=int(spark.conf.get(PARTITIONS_SETTING, str(default))))
+
     def estimator(self) -> GBTClassifier:
         """The unfitted estimator."""
         return GBTClassifier(
@@ -123,7 +137,7 @@ class TrainingSet:
         """Deal the rows of `train` into `partitions` for boosting.
 
         Row sampling follows a row's position, so the layout depends on the rows' content alone. The same
-        sellers then give the same model, whatever files they came from and however large the cluster is.
+        sellers and `partitions` then give the same model, whatever files they came from and wherever it is fitted.
         """
         identity = [column for column in ("seller_id", "synthetic_id") if column in train.columns]
         laid_out = train.repartition(partitions, *identity).sortWithinPartitions(*identity)

@@ -35,7 +35,7 @@ BACKTEST_CUTOFFS = tuple(month_ends(DEFAULT_CUTOFF, 10)[::3])
 
 
 def _experiment(
-    spark: SparkSession, data_dir: str, cutoff: date, settings: Boosting, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, cutoff: date, settings: Boosting | None, model_dir: str | None = None
 ) -> Experiment:
     return replace(Experiment.prepare(read_marketplace(spark, data_dir), cutoff, settings), model_dir=model_dir)
 
@@ -45,7 +45,7 @@ def churn_risk_run(
     data_dir: str,
     output_dir: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
-    settings: Boosting = Boosting(),
+    settings: Boosting | None = None,
 ) -> DataFrame:
     """The early-warning job: export each trading seller's out-of-fold churn probability, tier and action.
 
@@ -80,7 +80,7 @@ def holdout_churn_scores(
     spark: SparkSession,
     data_dir: str,
     cutoff: date = DEFAULT_CUTOFF,
-    settings: Boosting = Boosting(),
+    settings: Boosting | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Fit the model on four fifths of the cohort and give every seller's probability and class."""
@@ -94,7 +94,7 @@ def out_of_fold_scores(
     spark: SparkSession,
     data_dir: str,
     cutoff: date = DEFAULT_CUTOFF,
-    settings: Boosting = Boosting(),
+    settings: Boosting | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Score every cohort seller with a model that never saw it."""
@@ -106,7 +106,7 @@ def score_calibration(
     spark: SparkSession,
     data_dir: str,
     cutoff: date = DEFAULT_CUTOFF,
-    settings: Boosting = Boosting(),
+    settings: Boosting | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Set predicted beside observed churn in ten bands of the out-of-fold score, which oversampling pushes up."""
@@ -117,7 +117,7 @@ def churn_model_evaluation(
     spark: SparkSession,
     data_dir: str,
     cutoff: date = DEFAULT_CUTOFF,
-    settings: Boosting = Boosting(),
+    settings: Boosting | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Evaluate the model by five-fold cross-validation and on the holdout."""
@@ -130,7 +130,7 @@ def churn_shapley_values(
     spark: SparkSession,
     data_dir: str,
     cutoff: date = DEFAULT_CUTOFF,
-    settings: Boosting = Boosting(),
+    settings: Boosting | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Explain each holdout seller's log-odds of leaving as a sum of contributions of its inputs."""
@@ -142,7 +142,7 @@ def churn_drivers(
     spark: SparkSession,
     data_dir: str,
     cutoff: date = DEFAULT_CUTOFF,
-    settings: Boosting = Boosting(),
+    settings: Boosting | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Rank the ten inputs that move the holdout model's predictions most."""
@@ -154,7 +154,7 @@ def seller_risk_reasons(
     spark: SparkSession,
     data_dir: str,
     cutoff: date = DEFAULT_CUTOFF,
-    settings: Boosting = Boosting(),
+    settings: Boosting | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Give the three inputs that raise each seller's published score most, by the model that scored it."""
@@ -168,7 +168,7 @@ def score_with_saved_model(
     output_dir: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
     as_of: date = NEXT_CUTOFF,
-    settings: Boosting = Boosting(),
+    settings: Boosting | None = None,
 ) -> DataFrame:
     """Train at the cutoff, store the model, and score the sellers trading at `as_of` from the stored copy."""
     outputs = Outputs(spark, output_dir)
@@ -195,7 +195,7 @@ def leakage_model_comparison(
     data_dir: str,
     cutoff: date = DEFAULT_CUTOFF,
     later: date = NEXT_CUTOFF,
-    settings: Boosting = Boosting(),
+    settings: Boosting | None = None,
 ) -> DataFrame:
     """Show how far features from after the cutoff flatter the model, on the same cohort and split."""
     market = read_marketplace(spark, data_dir)
@@ -212,7 +212,7 @@ def leakage_model_comparison(
 
 
 def boosting_learning_curve(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, settings: Boosting = Boosting()
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, settings: Boosting | None = None
 ) -> DataFrame:
     """Trace training and holdout loss after every tree, to see how many the model needs."""
     return explain.learning_curve(_experiment(spark, data_dir, cutoff, settings).fit_holdout())
@@ -229,14 +229,14 @@ def churn_model_tuning(
     output_dir: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
     grid: tuning.SearchGrid = tuning.SearchGrid(),
-    settings: Boosting = Boosting(),
+    settings: Boosting | None = None,
 ) -> DataFrame:
     """Rank the settings in `grid` by cross-validation, and store the best as a model of the whole cohort."""
     outputs = Outputs(spark, output_dir)
     experiment = Experiment.prepare(read_marketplace(spark, data_dir), cutoff, settings, grid.folds)
     ranking = outputs.write_report("model_tuning", tuning.search(experiment, grid), ["candidate_rank"])
     if best := ranking.first():
-        settings = replace(settings, trees=best.trees, depth=best.depth, learning_rate=best.learning_rate)
+        settings = replace(experiment.settings, trees=best.trees, depth=best.depth, learning_rate=best.learning_rate)
         model = replace(experiment, settings=settings, oversample=best.oversample).fit_everyone()
         model.save(spark, outputs.path(MODEL_FOLDER))
     return ranking.withColumn("is_best", F.col("candidate_rank") == 1)
@@ -247,13 +247,14 @@ def churn_walk_forward_backtest(
     data_dir: str,
     output_dir: str | None = None,
     cutoffs: Sequence[date] = BACKTEST_CUTOFFS,
-    settings: Boosting = Boosting(),
+    settings: Boosting | None = None,
 ) -> DataFrame:
     """Replay quarterly retraining, to see if the model warns of sellers who stop trading in the next quarter.
 
     `cutoffs` are quarter ends in order. At each but the first, the trading sellers are scored by a model of who
     went silent after the cutoff before, which was known by then. Each date's quality is exported as a report.
     """
+    settings = settings or Boosting.for_session(spark)
     market = read_marketplace(spark, data_dir)
     inputs = ModelInputs.discover(market.sellers)
     sellers = features.with_snapshot_features(market.sellers, market.listings)

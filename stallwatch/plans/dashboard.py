@@ -113,7 +113,7 @@ def filtered_model_dashboard(
     report_tables: ReportTables | None = None,
     categories: Names = (),
     risk_tiers: Names = (),
-    settings: Boosting = Boosting(),
+    settings: Boosting | None = None,
 ) -> DataFrame:
     """Replace all fourteen views, for every filter, from the churn model's scores; returns their headline figures.
 

@@ -33,7 +33,7 @@ def marketplace_full_refresh(
     data_dir: str,
     output_dir: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
-    settings: Boosting = Boosting(),
+    settings: Boosting | None = None,
     rerun: Sequence[str] = (),
 ) -> DataFrame:
     """Run the three stages, each into a folder of its name; returns one row that reconciles their outputs.

@@ -39,7 +39,7 @@ def stream_churn_rescoring(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     model_dir: str | None = None,
-    settings: Boosting = Boosting(),
+    settings: Boosting | None = None,
 ) -> DataFrame:
     """Rescore the trading sellers as of the latest order after every batch; those who stop drop out.
 

@@ -6,6 +6,7 @@ import math
 from dataclasses import replace
 from datetime import date
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from stallwatch.ml import explain, metrics
 from stallwatch.ml.experiment import Experiment, pooled_scores
 from stallwatch.ml.inputs import ModelInputs
-from stallwatch.ml.model import Boosting, ChurnModel, TrainingSet
+from stallwatch.ml.model import PARTITIONS_SETTING, Boosting, ChurnModel, TrainingSet
 from stallwatch.ml.sampling import FOLDS, ClassCounts
 from stallwatch.ml.tuning import SearchGrid
 from stallwatch.operators.features import DEFAULT_CUTOFF, FEATURES, NEXT_CUTOFF
@@ -164,6 +165,25 @@ def test_a_stored_model_scores_like_the_fitted_one(spark, holdout, tmp_path):
     assert loaded.score(holdout.held_out).collect() == holdout.held_out_scores().collect()
 
 
+@pytest.mark.parametrize(
+    ("master", "cores", "partitions"),
+    [("yarn", 48, 48), ("local-cluster[3,2,1024]", 6, 6), ("yarn", 1, 2), ("local[8]", 8, 2)],
+)
+def test_a_fit_is_spread_over_all_cores_of_a_cluster(master, cores, partitions):
+    session = Mock(conf={}, sparkContext=Mock(master=master, defaultParallelism=cores))
+    assert Boosting.for_session(session) == Boosting(partitions=partitions)
+
+
+def test_a_job_takes_its_partitions_from_the_session_and_stores_them(spark, three_sellers, tmp_path, monkeypatch):
+    session, lay_out = spark.newSession(), Mock(wraps=TrainingSet.lay_out)
+    session.conf.set(PARTITIONS_SETTING, 5)
+    monkeypatch.setattr(TrainingSet, "lay_out", lay_out)
+    grid = SearchGrid(trees=(1,), depths=(2,), learning_rates=(0.1,), folds=2)
+    churn_model.churn_model_tuning(session, three_sellers, str(tmp_path), grid=grid)
+    assert {call.args[-1] for call in lay_out.call_args_list} == {5}
+    assert ChurnModel.load(spark, str(tmp_path / "churn_model")).settings.partitions == 5
+
+
 def test_the_model_store_reuses_a_fit_only_for_the_same_rows_and_settings(holdout, folds, tmp_path):
     settings = Boosting(trees=1, model_store=str(tmp_path))
     attempts = [(holdout, settings), (holdout, settings), (folds[0], settings), (holdout, replace(settings, depth=2))]
