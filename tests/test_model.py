@@ -184,6 +184,17 @@ def test_a_job_takes_its_partitions_from_the_session_and_stores_them(spark, thre
     assert ChurnModel.load(spark, str(tmp_path / "churn_model")).settings.partitions == 5
 
 
+def test_trial_fits_divide_a_cluster_and_the_best_model_gets_all_of_it(spark, three_sellers, tmp_path, monkeypatch):
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", defaultParallelism=12))
+    for_session, lay_out = Boosting.for_session, Mock(wraps=TrainingSet.lay_out)
+    monkeypatch.setattr(Boosting, "for_session", lambda _, *shared: for_session(cluster, *shared))
+    monkeypatch.setattr(TrainingSet, "lay_out", lay_out)
+    grid = SearchGrid(trees=(1,), depths=(2,), learning_rates=(0.1,), folds=2)
+    churn_model.churn_model_tuning(spark, three_sellers, str(tmp_path), grid=grid)
+    assert [call.args[-1] for call in lay_out.call_args_list] == [3, 3, 3, 3, 12]
+    assert for_session(cluster, SearchGrid().fits_side_by_side()).partitions == 2
+
+
 def test_the_model_store_reuses_a_fit_only_for_the_same_rows_and_settings(holdout, folds, tmp_path):
     settings = Boosting(trees=1, model_store=str(tmp_path))
     attempts = [(holdout, settings), (holdout, settings), (folds[0], settings), (holdout, replace(settings, depth=2))]
