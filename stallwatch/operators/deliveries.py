@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType, StringType, StructType
 from stallwatch.functions.csv_fields import is_well_quoted, matches, split_record, typed_value
 from stallwatch.functions.numbers import total
 from stallwatch.operators.merges import latest_per_key
-from stallwatch.operators.reshape import literal_table, union_all
+from stallwatch.operators.reshape import literal_table, side_by_side, union_all
 from stallwatch.sources.schemas import FEED_SCHEMAS
 from stallwatch.workspace import staged
 
@@ -46,12 +46,17 @@ def _status(schema: StructType) -> Column:
     return status.otherwise(OK)
 
 
+def _computed_once(value: Column) -> Column:
+    """`value` as a generated column. A filter on a plain one would compute it again wherever it is mentioned."""
+    return F.explode(F.array(value))
+
+
 def check_lines(lines: DataFrame, tables: Sequence[str] = tuple(FEED_SCHEMAS)) -> DataFrame:
     """The lines of the named feeds, each with its unquoted `fields` and its `status`."""
     table = F.col("table_name")
     status = F.coalesce(*(F.when(table == name, _status(FEED_SCHEMAS[name])) for name in tables))
-    split = lines.where(table.isin(*tables)).withColumn("fields", split_record(F.col("line_text")))
-    return split.withColumn("status", status)
+    split = lines.where(table.isin(*tables)).withColumn("fields", _computed_once(split_record(F.col("line_text"))))
+    return split.withColumn("status", _computed_once(status))
 
 
 def stage_checked_lines(lines: DataFrame, tables: Sequence[str] = tuple(FEED_SCHEMAS)) -> DataFrame:
@@ -98,13 +103,15 @@ def control_totals(rows: DataFrame) -> DataFrame:
 
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     amounts = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.agg(
+    sums = rows.agg(
         F.count("*").alias("rows_loaded"),
-        F.count_distinct(rows.columns[0]).alias("distinct_ids"),
         summed([F.col(name).isNull().cast("int") for name in rows.columns]).alias("null_values"),
         summed([F.length(name) for name in texts]).alias("text_length"),
         summed([F.col(name) for name in amounts]).cast("decimal(38,2)").alias("money_total"),
     )
+    # In the same aggregate as the sums, every id would carry a subtotal of each of them through the shuffle.
+    ids = rows.agg(F.count_distinct(rows.columns[0]).alias("distinct_ids"))
+    return side_by_side(sums, ids).select("rows_loaded", "distinct_ids", *sums.columns[1:])
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:

@@ -52,10 +52,12 @@ def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     a folder. The tables replace earlier ones, are registered as views, and can be the `data_dir` of the other jobs.
     """
 
-    def records(name: str) -> DataFrame:
-        return read_records(spark, posixpath.join(data_dir, CSV_NAMES[name])).withColumn("table_name", F.lit(name))
+    def checked_records(name: str) -> DataFrame:
+        records = read_records(spark, posixpath.join(data_dir, CSV_NAMES[name]))
+        return deliveries.check_lines(records.withColumn("table_name", F.lit(name)), [name])
 
-    checked = deliveries.stage_checked_lines(union_all(concurrently(spark, records, FEED_SCHEMAS)))
+    # The reader has stored the lines. Tables and quarantine each check them, which saves a second copy of every feed.
+    checked = union_all(concurrently(spark, checked_records, FEED_SCHEMAS))
     market, quarantine = _store_feeds(Outputs(spark, output_dir), checked)
 
     def summary(name: str, stored: DataFrame) -> DataFrame:

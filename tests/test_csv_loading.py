@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,6 +15,7 @@ from stallwatch.plans import ingest, reports
 from stallwatch.sources import csv_records
 from stallwatch.sources.schemas import FEED_SCHEMAS
 from stallwatch.sources.tables import CSV_NAMES, read_table
+from stallwatch.workspace import shared_folder
 from tests.marketplaces import AWKWARD_TEXTS, THREE_SELLERS
 from tests.support import by_key
 
@@ -80,6 +82,25 @@ def test_files_become_typed_tables_that_the_reports_accept(spark, three_sellers,
     assert from_files.collect() == from_tables.collect()
 
 
+def test_a_load_needs_less_scratch_space_than_a_third_of_its_files(spark, tmp_path):
+    chance = random.Random(2)
+    orders = [
+        (f"order-{n:08d}", f"seller-{chance.randrange(500)}", "2024-06-01", chance.randrange(9999), 1, "Hats")
+        for n in range(40_000)
+    ]
+    for table, schema in FEED_SCHEMAS.items():
+        rows = [schema.names, *(orders + orders[:5] if table == "seller_orders" else [])]
+        (tmp_path / CSV_NAMES[table]).write_text("\n".join(map(record, rows)))
+    scratch = Path(shared_folder(spark), "stallwatch")
+    earlier = set(scratch.glob("staged-*"))
+
+    totals = ingest.load_csv_files(spark, str(tmp_path), str(tmp_path / "loaded"))
+    expected = (40_005, 40_000, sum(order[3] for order in orders + orders[:5]))
+    assert by_key(totals, "rows_loaded", "distinct_ids", "money_total")["orders"] == expected
+    files = (path for folder in set(scratch.glob("staged-*")) - earlier for path in folder.rglob("*.parquet"))
+    assert sum(path.stat().st_size for path in files) < (tmp_path / "orders.csv").stat().st_size / 3
+
+
 def test_reading_an_export_directly_stops_at_a_record_that_does_not_fit(spark, tmp_path):
     (tmp_path / "returns.csv").write_text(",".join(FEED_SCHEMAS["order_returns"].names) + '\nr1,,,,"a\nb"\nr2,short\n')
     with pytest.raises(PySparkException, match="Line 4 of .*returns.csv"):
