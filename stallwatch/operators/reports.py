@@ -64,8 +64,10 @@ def return_rates(sellers: DataFrame, orders: DataFrame, returns: DataFrame) -> D
         F.count("*").alias("total_returns"),
         *(F.count_if(F.col("return_reason") == reason).alias(name) for name, reason in REASON_COLUMNS.items()),
     )
+    # Few orders repeat, so counting them ahead of the shuffle would sort and spill the whole log for nothing.
     per_seller = (
-        orders.groupBy("order_id")
+        orders.repartition("order_id")
+        .groupBy("order_id")
         .agg(F.any_value("seller_id").alias("seller_id"), F.count("*").alias("copies"))
         .join(returns_per_order, "order_id", "left")
         .groupBy("seller_id")

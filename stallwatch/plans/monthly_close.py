@@ -70,10 +70,18 @@ def delivery_to_reports_run(
 def _merge_feed(table: StoredTable, checked: DataFrame, data_dir: str, name: str) -> None:
     columns = FEED_SCHEMAS[name].names
     if not table.exists():
-        table.replace(read_table(checked.sparkSession, data_dir, name).select(*columns).distinct())
+        rows = read_table(checked.sparkSession, data_dir, name).select(*columns)
+        distinct = _distinct_by_month(rows, _LOG_DATES[name]) if name in _LOG_DATES else rows.distinct()
+        table.replace(distinct, rebalance=False)
     table.upsert(staged(deliveries.last_accepted_rows(checked, name)), columns[0])
 
 
+def _distinct_by_month(log: DataFrame, day: str) -> DataFrame:
+    """Each row once, in even ranges of month and id. Copies meet there, so one shuffle serves both ends."""
+    ranged = log.withColumn("month", month_number(day)).repartitionByRange("month", log.columns[0])
+    return ranged.distinct().drop("month")
+
+
 def _overview(spark: SparkSession, reports_dir: str) -> DataFrame:
     """One row per seller, from the published files."""
     parts = [read_report(spark, reports_dir, name).select("seller_id", *kept) for name, kept in _OVERVIEW.items()]

@@ -5,7 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from stallwatch.functions.dates import month_number
+from stallwatch.operators import deliveries
 from stallwatch.plans import ingest, ingest_sql, monthly_close
 from stallwatch.sources.stored_table import StoredTable
 from tests.marketplaces import THREE_SELLERS
@@ -117,3 +120,27 @@ def test_the_close_finishes_a_stopped_delivery_before_it_takes_the_next(spark, t
     assert len(csv_records(tmp_path / "out" / "reports" / "seller_gmv_summary.csv")) == 3
     quarantine = StoredTable(spark, f"{output_dir}/quarantined_lines").read()
     assert quarantine.select("file_name", "line_id", "reason").collect() == [("july.csv", 1, "bad_value")]
+
+
+def test_the_first_close_drops_copies_and_gathers_months_in_one_shuffle(spark, table, tmp_path, monkeypatch, capsys):
+    orders = [("o1", "a", "2024-01-05"), ("o2", "a", "2024-02-05"), ("o3", "b", None), ("o4", "b", "2024-01-06")]
+    data_dir = write_tables(tmp_path / "in", seller_orders=orders * 3)
+    checked = deliveries.check_lines(table("csv_lines", [(1, "seller_orders", "july.csv", "o2,c,2024-03-01,,,")]))
+    stored = StoredTable(spark, str(tmp_path / "orders"), month_number("order_date"))
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path, **options):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    monthly_close._merge_feed(stored, checked, data_dir, "seller_orders")
+    assert sorted(row[:3] for row in stored.read().collect()) == [
+        ("o1", "a", date(2024, 1, 5)),
+        ("o2", "c", date(2024, 3, 1)),
+        ("o3", "b", None),
+        ("o4", "b", date(2024, 1, 6)),
+    ]
+    assert stored.partitions() == {0, 202401, 202403}
+    assert plans[0].count("Exchange") == 1
