@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stallwatch.ml.distances import distance_steps
-from stallwatch.ml.neighbours import nearest_neighbours
+from stallwatch.ml.neighbours import NEIGHBOURS, nearest_neighbours
 from stallwatch.ml.projection_trees import Forest, near_neighbours
 from stallwatch.ml.sampling import ClassCounts, assign_samples
 from stallwatch.operators.features import FEATURES
+from stallwatch.operators.ranking import top_per_group
 from stallwatch.plans import features
 from tests.support import assert_same_rows, by_key, supplied, write_tables
 
@@ -86,6 +88,17 @@ def test_visitors_of_a_busy_box_are_shared_out(spark, monkeypatch):
     assert_same_rows(search(spark, points, box_size=40), brute_force(points))
 
 
+def test_other_boxes_offer_only_what_can_beat_the_neighbours_at_home(spark, monkeypatch):
+    ranking = Mock(wraps=top_per_group)
+    monkeypatch.setattr("stallwatch.ml.neighbours.top_per_group", ranking)
+    points = np.random.default_rng(9).random((200, 6))
+    assert_same_rows(search(spark, points, box_size=60), brute_force(points))
+
+    candidates = ranking.call_args.args[0]
+    at_home = (NEIGHBOURS + 1) * len(points)
+    assert at_home < candidates.count() < 2.2 * at_home
+
+
 def test_distances_count_the_category_indicators_without_spelling_them_out(spark):
     chance = np.random.default_rng(6)
     points, categories = chance.integers(0, 2, (150, 2)).astype(float), chance.integers(-1, 40, 150)
