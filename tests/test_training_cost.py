@@ -9,9 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stallwatch.ml import neighbours
+from stallwatch.ml import model, neighbours
+from stallwatch.ml.inputs import ModelInputs
+from stallwatch.ml.model import Boosting, TrainingSet
+from stallwatch.ml.sampling import ClassCounts
 from stallwatch.operators.features import FEATURES
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, by_key
 from tests.test_sampling import brute_force, search, sellers_at
 
 # The JVM only interprets a method with more bytes of code than this.
@@ -45,3 +48,18 @@ def test_a_point_is_matched_with_its_neighbours_once_for_all_subsets(spark, watc
     expected = [(subset, *row) for subset, members in enumerate(subsets) for row in brute_force(points, among=members)]
     assert_same_rows(found.collect(), expected)
     assert stored.call_args.args[0].count() == len(points)
+
+
+def test_a_single_fit_stores_its_rows_once_and_learns_the_same(spark, table, watch):
+    copies = watch(model, "checkpoint")
+    points = np.random.default_rng(2).random((200, len(FEATURES)))
+    sellers = sellers_at(spark, points).withColumn("label", F.col("number") % 2)
+    inputs = ModelInputs.discover(table("sellers", []))
+    training = TrainingSet.lay_out(sellers, inputs, ClassCounts.of(sellers), partitions=3)
+
+    def scores(rows):
+        return by_key(rows.fit(Boosting(trees=3)).score(sellers), "churn_probability")
+
+    direct = scores(training)
+    assert copies.call_count == 1
+    assert scores(training.stored()) == direct and len(set(direct.values())) > 10
