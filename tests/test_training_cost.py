@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwatch.ml import model, neighbours
+from stallwatch.ml.experiment import Experiment
 from stallwatch.ml.inputs import ModelInputs
 from stallwatch.ml.model import Boosting, TrainingSet
 from stallwatch.ml.sampling import ClassCounts
-from stallwatch.operators.features import FEATURES
+from stallwatch.operators.features import DEFAULT_CUTOFF, FEATURES
+from stallwatch.sources.tables import read_marketplace
 from tests.support import assert_same_rows, by_key
 from tests.test_sampling import brute_force, search, sellers_at
 
@@ -63,3 +65,11 @@ def test_a_single_fit_stores_its_rows_once_and_learns_the_same(spark, table, wat
     direct = scores(training)
     assert copies.call_count == 1
     assert scores(training.stored()) == direct and len(set(direct.values())) > 10
+
+
+def test_counting_the_classes_reads_only_the_labels_of_the_cohort(spark, three_sellers, capsys):
+    experiment = Experiment.prepare(read_marketplace(spark, three_sellers), DEFAULT_CUTOFF, None)
+    counts = experiment.cohort.groupBy("label").count()
+    counts.explain()
+    assert "ReadSchema: struct<label:int>" in capsys.readouterr().out
+    assert by_key(counts, "count") == {0: 1, 1: 1}
