@@ -15,6 +15,7 @@ from stallwatch.ml.inputs import ModelInputs
 from stallwatch.ml.model import Boosting, TrainingSet
 from stallwatch.ml.sampling import ClassCounts
 from stallwatch.operators.features import DEFAULT_CUTOFF, FEATURES
+from stallwatch.plans import churn_model
 from stallwatch.sources.tables import read_marketplace
 from tests.support import assert_same_rows, by_key
 from tests.test_sampling import brute_force, search, sellers_at
@@ -73,3 +74,19 @@ def test_counting_the_classes_reads_only_the_labels_of_the_cohort(spark, three_s
     counts.explain()
     assert "ReadSchema: struct<label:int>" in capsys.readouterr().out
     assert by_key(counts, "count") == {0: 1, 1: 1}
+
+
+def test_each_fit_of_the_backtest_reads_only_the_cohort_of_its_date(spark, three_sellers, watch, capsys):
+    experiments = watch(churn_model, "Experiment")
+    scores = churn_model.churn_walk_forward_backtest(spark, three_sellers, settings=Boosting(trees=1))
+    assert scores.columns == ["as_of", "seller_id", "orders_90d", "went_silent", "churn_probability"]
+    assert by_key(scores.where(F.col("as_of") == DEFAULT_CUTOFF).drop("as_of"), "orders_90d") == {"a": 2, "b": 1}
+
+    for call in experiments.call_args_list:
+        call.args[0].explain()
+    dates_read = re.findall(r"PartitionFilters: \[[^]]* = ([\d-]+)\)", capsys.readouterr().out)
+    assert sorted(dates_read) == [cutoff.isoformat() for cutoff in churn_model.BACKTEST_CUTOFFS[:-1]]
+
+
+def test_a_backtest_without_sellers_gives_no_rows(spark, empty):
+    assert churn_model.churn_walk_forward_backtest(spark, empty).collect() == []
