@@ -65,10 +65,11 @@ def return_rates(sellers: DataFrame, orders: DataFrame, returns: DataFrame) -> D
         *(F.count_if(F.col("return_reason") == reason).alias(name) for name, reason in REASON_COLUMNS.items()),
     )
     # Few orders repeat, so counting them ahead of the shuffle would sort and spill the whole log for nothing.
+    # The seller is part of the key, since text among the aggregates rules out Spark's compiled hash aggregation.
     per_seller = (
         orders.repartition("order_id")
-        .groupBy("order_id")
-        .agg(F.any_value("seller_id").alias("seller_id"), F.count("*").alias("copies"))
+        .groupBy("order_id", "seller_id")
+        .agg(F.count("*").alias("copies"))
         .join(returns_per_order, "order_id", "left")
         .groupBy("seller_id")
         .agg(F.count("*").alias("total_orders"), *(total(F.col("copies") * F.col(name)).alias(name) for name in counts))

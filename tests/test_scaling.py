@@ -13,7 +13,7 @@ from stallwatch.plans import analytics, dashboard, scoring
 from stallwatch.plans import features as feature_jobs
 from stallwatch.sources.tables import read_marketplace, read_table
 from stallwatch.streaming.orders import stream_order_ingest
-from tests.support import supplied
+from tests.support import by_key, supplied
 
 
 @contextmanager
@@ -81,6 +81,19 @@ def test_return_rates_shuffle_each_log_once(plan_of, market):
     assert plan.count("Exchange hashpartitioning(order_id") == 2
 
 
+def test_return_rates_count_the_copies_of_an_order_by_hashing(plan_of, table):
+    sellers = table("sellers", [("a",), ("b",), ("idle",)])
+    copies = {("plain", "a"): 1, ("repeated", "a"): 3, ("returned", "a"): 1, ("both", "a"): 2, ("other", "b"): 1}
+    orders = table("seller_orders", [order for order, count in copies.items() for _ in range(count)] + [("nobody's",)])
+    returned = ["returned", "both", "both", "nobody's", "unknown"]
+    returns = table("order_returns", [(f"r{n}", order, "b", None, "damaged") for n, order in enumerate(returned)])
+    rates = reports.return_rates(sellers, orders, returns)
+
+    assert "SortAggregate" not in plan_of(rates)
+    figures = by_key(rates, "total_orders", "total_returns", "return_rate_pct", "damage_returns", "size_returns")
+    assert figures == {"a": (4, 5, 125, 5, 0), "b": (1, 0, 0, 0, 0), "idle": (0, 0, None, 0, 0)}
+
+
 @pytest.mark.parametrize(
     "job",
     [
