@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.ml import model, neighbours
 from stallwatch.ml.experiment import Experiment
-from stallwatch.ml.inputs import ModelInputs
+from stallwatch.ml.inputs import ModelInputs, model_cohort
 from stallwatch.ml.model import Boosting, TrainingSet
 from stallwatch.ml.sampling import ClassCounts
 from stallwatch.operators.features import DEFAULT_CUTOFF, FEATURES
@@ -53,6 +53,34 @@ def test_a_point_is_matched_with_its_neighbours_once_for_all_subsets(spark, watc
     assert stored.call_args.args[0].count() == len(points)
 
 
+def test_a_pair_that_several_subsets_find_is_ranked_once(spark, watch):
+    ranking = watch(neighbours, "top_per_group")
+    points = np.random.default_rng(3).integers(0, 8, (150, 3)).astype(float)
+    subsets = [[number for number in range(len(points)) if number % 5 != fold] for fold in range(5)]
+    conditions = [F.col("number").isin(members) for members in subsets]
+    found = neighbours.nearest_neighbours(sellers_at(spark, points), conditions, box_size=80)
+    expected = [(subset, *row) for subset, members in enumerate(subsets) for row in brute_force(points, among=members)]
+    assert_same_rows(found.collect(), expected)
+    pairs = ranking.call_args.args[0].select("seller_id", "neighbour_id").collect()
+    assert len(pairs) == len(set(pairs))
+
+
+def test_each_seller_of_the_cohort_is_built_once(spark, three_sellers, monkeypatch):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(label):
+        built.add(1)
+        return label
+
+    def counted_cohort(*arguments):
+        return model_cohort(*arguments).withColumn("label", counted.asNondeterministic()("label"))
+
+    monkeypatch.setattr("stallwatch.ml.experiment.model_cohort", counted_cohort)
+    experiment = Experiment.prepare(read_marketplace(spark, three_sellers), DEFAULT_CUTOFF, None)
+    assert experiment.cohort.count() == built.value == 2
+
+
 def test_a_single_fit_stores_its_rows_once_and_learns_the_same(spark, table, watch):
     copies = watch(model, "checkpoint")
     points = np.random.default_rng(2).random((200, len(FEATURES)))
